@@ -45,6 +45,12 @@ def _haversine(angle: Column) -> Column:
     return F.pow(F.sin(angle / 2), 2)
 
 
+def unit_vector(point: Point) -> list[Column]:
+    """The point as x, y and z on a globe of radius 1, where nearer means a shorter chord."""
+    lon, lat = map(F.radians, point)
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+
+
 def map_cell(
     point: Point, cells_per_degree: int, names: tuple[str, str] = ("cell_x", "cell_y")
 ) -> list[Column]:

@@ -28,11 +28,6 @@ class RunReport:
     processed: list[str]
     refusals: dict[str, SchemaMismatchError]
 
-    def raise_refusals(self) -> None:
-        """Fail if any delivery was refused, now that all the others have been loaded."""
-        if self.refusals:
-            raise ExceptionGroup(f"refused {list(self.refusals)}", list(self.refusals.values()))
-
 
 def run_months(
     lake: Lake, deliveries: Sequence[Delivery], resume: bool = False, months_per_job: int = 12

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.plans.analyst import DAY_AND_BIN, SUMS, analyst_trips, measures_from_sums, sums
-from cablake.schemas import DAILY_METRICS_SCHEMA, MONTH
+from cablake.plans.analyst import add_trips
+from cablake.schemas import DAILY_METRICS_SCHEMA, DAILY_SUMS_SCHEMA, MONTH
 from cablake.sources.storage import Location
 from cablake.sources.tables import empty_table, local_table
 
@@ -27,9 +27,7 @@ class DailyMetrics:
 
     def read(self) -> DataFrame:
         """The current table."""
-        if not (version := self._version()):
-            return empty_table(self._spark, DAILY_METRICS_SCHEMA)
-        return self._spark.read.schema(DAILY_METRICS_SCHEMA).parquet(self._path(version, "metrics"))
+        return self._sums(self._version()).select(DAILY_METRICS_SCHEMA.names)
 
     def merged_months(self) -> list[str]:
         """The source months that the current table covers."""
@@ -39,24 +37,22 @@ class DailyMetrics:
         return sorted(row[MONTH] for row in ledger.collect())
 
     def merge(self, staged: DataFrame, months: Sequence[str]) -> list[str]:
-        """Add those of ``months`` that are not in yet, reading only their trips, and return them."""
-        merged = self.merged_months()
+        """Add and return those of ``months`` that are not in yet, reading only their trips."""
+        version, merged = self._version(), self.merged_months()
         if not (new := sorted(set(months) - set(merged))):
             return []
-        version = self._version()
-        rows = analyst_trips(staged.where(F.col(MONTH).isin(new))).groupBy(*DAY_AND_BIN).agg(*sums())
-        if version:
-            stored = self._spark.read.schema(rows.schema).parquet(self._path(version, "metrics"))
-            rows = rows.unionByName(stored)
-        totals = [F.sum(name).alias(name) for name in SUMS if name not in DAILY_METRICS_SCHEMA.names]
-        table = rows.groupBy(*DAY_AND_BIN).agg(*measures_from_sums(), *totals)
+        table = add_trips(self._sums(version), staged.where(F.col(MONTH).isin(new)))
         ledger = local_table(self._spark, [(month,) for month in merged + new], _LEDGER_SCHEMA)
-
-        table.write.parquet(self._path(version + 1, "metrics"), mode="overwrite")
+        table.drop("is_changed").write.parquet(self._path(version + 1, "sums"), mode="overwrite")
         ledger.coalesce(1).write.parquet(self._path(version + 1, "months"), mode="overwrite")
         self._folder(version + 1).mark_finished()
         return new
 
+    def _sums(self, version: int) -> DataFrame:
+        if not version:
+            return empty_table(self._spark, DAILY_SUMS_SCHEMA)
+        return self._spark.read.schema(DAILY_SUMS_SCHEMA).parquet(self._path(version, "sums"))
+
     def _version(self) -> int:
         return max(map(int, self._location.finished_partitions("version")), default=0)
 

@@ -1,7 +1,7 @@
 """The raw area: deliveries are stored unchanged, but only if they have the agreed schema."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,12 @@ def land_each(lake: Lake, deliveries: Sequence[Delivery]) -> dict[str, SchemaMis
     return refusals
 
 
+def raise_refusals(refusals: Mapping[str, SchemaMismatchError]) -> None:
+    """Fail with all the refusals together, if there are any."""
+    if refusals:
+        raise ExceptionGroup(f"refused {', '.join(refusals)}", list(refusals.values()))
+
+
 def land_with_receipt(lake: Lake, deliveries: Sequence[Delivery]) -> DataFrame:
     """Land the deliveries; per monthly file, report the rows offered and the rows now stored."""
     refusals = land_each(lake, deliveries)

@@ -14,8 +14,7 @@ from cablake.plans.staging import is_usable, usable
 from cablake.schemas import MODEL_SCHEMA, MONTH
 from cablake.sources.lake import Lake
 from cablake.sources.monthly import valid_month
-from cablake.sources.storage import Location
-from cablake.sources.tables import local_table
+from cablake.sources.tables import local_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -61,16 +60,7 @@ def publish_mllib_model(lake: Lake, month: str) -> str:
     return path
 
 
-def publish_yearly_metrics(lake: Lake, staged: DataFrame) -> DataFrame:
-    """Replace the yearly table, and return it as stored."""
-    return _replace(lake.yearly_metrics, analyst.yearly_measures(staged))
-
-
 def publish_fare_quotes(lake: Lake, requests: DataFrame) -> DataFrame:
     """Price past requests with the stored models, and return the quotes as stored."""
-    return _replace(lake.fare_quotes, pricing.quote_as_of_request(requests, lake.models.read()))
-
-
-def _replace(table: Location, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(table.uri, mode="overwrite")
-    return table.spark.read.schema(rows.schema).parquet(table.uri)
+    quotes = pricing.quote_as_of_request(requests, lake.models.read())
+    return replace_table(lake.fare_quotes, quotes)

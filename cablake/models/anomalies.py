@@ -15,54 +15,69 @@ from cablake.functions.values import finite_or_null
 from cablake.operators.joins import Lookup
 from cablake.plans.trip_quality import CHARGES
 from cablake.schemas import END, FARE, MONTH, PICKUP, START
+from cablake.sources.scratch import materialize
 
 DISTRICTS_PER_DEGREE = 10
+# Each facet's binned value, followed by those that make up the context it is judged in.
+FACETS = {
+    "fare_for_distance": ("fare", "miles"),
+    "duration_for_distance": ("minutes", "miles"),
+    "distance_for_places": ("miles", "straight_km"),
+    "total_for_charges": ("unexplained",),
+    "tip_for_payment": ("tip", "fare", "payment"),
+    "surcharge_for_time": ("surcharge", "hour_of_week"),
+    "passengers": ("passengers",),
+    "pickup_place": ("start",),
+    "dropoff_place": ("end",),
+    "delivery_delay": ("months_late",),
+}
 
 
 def score_trips(staged: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, the sum of the facets' surprises, and the ``oddest_facet``.
+    """Add ``anomaly_score``, the sum of the facets' surprises, and the ``oddest_facet``."""
 
-    ``staged`` is read twice: to count the bins, and to look each trip's bins up.
-    """
-    facets = _facets()
-    contexts = {name: F.xxhash64(F.lit(name), *given) for name, (_, *given) in facets.items()}
-    bins = {name: F.xxhash64(contexts[name], value) for name, (value, *_) in facets.items()}
+    def key(facet: str, values: tuple[str, ...]) -> Column:
+        return F.xxhash64(F.lit(facet), *(f"bin_{value}" for value in values))
 
-    each_facet = (F.struct(contexts[n].alias("context"), bins[n].alias("bin")) for n in facets)
-    counts = staged.select(F.inline(F.array(*each_facet))).groupBy("context", "bin").count()
+    binned = materialize(staged.withColumns({f"bin_{n}": F.hash(b) for n, b in _bins().items()}))
+    each_facet = (
+        F.struct(key(facet, values[1:]).alias("context"), key(facet, values).alias("bin"))
+        for facet, values in FACETS.items()
+    )
+    counts = binned.select(F.inline(F.array(*each_facet))).groupBy("context", "bin").count()
     commonest = F.max("count").over(Window.partitionBy("context"))
     surprises = Lookup(counts.select("bin", F.log(commonest / F.col("count")).alias("surprise")))
 
-    scored = staged
-    for name in facets:
-        with_surprise = surprises.join_to(scored.withColumn("bin", bins[name]), ["bin"], "left")
-        scored = with_surprise.withColumnRenamed("surprise", name)
-    oddest = F.greatest(*(F.struct(F.col(n).alias("by"), F.lit(n).alias("facet")) for n in facets))
+    scored = binned
+    for facet, values in FACETS.items():
+        looked_up = surprises.join_to(scored.withColumn("bin", key(facet, values)), ["bin"], "left")
+        scored = looked_up.withColumnRenamed("surprise", facet)
+    oddest = F.greatest(*(F.struct(F.col(f).alias("by"), F.lit(f).alias("facet")) for f in FACETS))
     return scored.select(
         *staged.columns,
-        sum(map(F.col, facets)).alias("anomaly_score"),
+        sum(map(F.col, FACETS)).alias("anomaly_score"),
         F.when(oddest.by > 0, oddest.facet).alias("oddest_facet"),
     )
 
 
-def _facets() -> dict[str, tuple[Column, ...]]:
-    """Each facet's binned value, followed by the context that it is judged in."""
-    miles = _band("trip_distance")
-    unexplained = F.col("total_amt") - sum(map(F.col, CHARGES))
+def _bins() -> dict[str, Column]:
     return {
-        "fare_for_distance": (_band(FARE), miles),
-        "duration_for_distance": (_band("trip_duration"), miles),
-        "distance_for_places": (miles, _band("haversine_distance")),
-        "total_for_charges": (_band(unexplained),),
-        "tip_for_payment": (_band("tip_amt"), _band(FARE), F.col("payment_type")),
-        "surcharge_for_time": (_band("surcharge"), F.hour(PICKUP), F.weekday(PICKUP)),
-        "passengers": (_band("passenger_count"),),
-        "pickup_place": (F.xxhash64(*map_cell(START, DISTRICTS_PER_DEGREE)),),
-        "dropoff_place": (F.xxhash64(*map_cell(END, DISTRICTS_PER_DEGREE)),),
-        "delivery_delay": (month_number(month_start(MONTH)) - month_number(PICKUP),),
+        "fare": _band(FARE),
+        "miles": _band("trip_distance"),
+        "minutes": _band("trip_duration"),
+        "straight_km": _band("haversine_distance"),
+        "unexplained": _band(F.col("total_amt") - sum(map(F.col, CHARGES))),
+        "tip": _band("tip_amt"),
+        "surcharge": _band("surcharge"),
+        "passengers": _band("passenger_count"),
+        "payment": F.col("payment_type"),
+        "hour_of_week": F.weekday(PICKUP) * 24 + F.hour(PICKUP),
+        "start": F.struct(map_cell(START, DISTRICTS_PER_DEGREE)),
+        "end": F.struct(map_cell(END, DISTRICTS_PER_DEGREE)),
+        "months_late": month_number(month_start(MONTH)) - month_number(PICKUP),
     }
 
 
 def _band(value: ColumnOrName) -> Column:
     """Bins that are narrow around zero and then widen by 40% each, for either sign."""
-    return F.rint(F.asinh(finite_or_null(as_column(value) * 2)) * 3).cast("int")
+    return F.rint(F.asinh(finite_or_null(as_column(value) * 2)) * 3)

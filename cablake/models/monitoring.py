@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.functions.clock import next_month
+from cablake.functions.clock import month_of, month_start
 from cablake.functions.values import is_finite, is_true
 from cablake.models.linear import NO_TRIPS, moments_by
 from cablake.operators.ordered import with_running_totals
@@ -36,31 +36,38 @@ def monthly_drift(staged: DataFrame) -> DataFrame:
     Each distinct value is counted once and enters two comparisons: its own month's as current and
     the next month's as previous. The distance is the widest gap between the two running shares.
     """
+    # Months and measures travel as small numbers, which sort much faster than their names.
+    values = F.posexplode(F.array(*FEATURES_AND_FARE)).alias("measure", "value")
     counts = (
-        staged.unpivot(MONTH, list(FEATURES_AND_FARE), "measure", "value")
+        staged.withColumn("first_day", month_start(MONTH))
+        .select("first_day", values)
         .where(is_finite("value"))
-        .groupBy(MONTH, "measure", "value")
+        .groupBy("first_day", "measure", "value")
         .count()
     )
-    comparisons = F.posexplode(F.array(MONTH, next_month(MONTH))).alias("age", MONTH)
-    sides = (
-        counts.select("measure", "value", "count", comparisons)
-        .groupBy(MONTH, "measure", "value")
-        .agg(
-            F.sum(F.col("count") * (1 - F.col("age"))).alias("current"),
-            F.sum(F.col("count") * F.col("age")).alias("previous"),
-        )
+    sides = counts.withColumn("age", F.explode(F.lit([0, 1]))).select(
+        F.add_months("first_day", F.col("age")).alias("first_day"),
+        "measure",
+        "value",
+        (F.col("count") * (1 - F.col("age"))).alias("current"),
+        (F.col("count") * F.col("age")).alias("previous"),
     )
     current, previous = (
         F.try_divide(f"{side}_so_far", f"{side}_total") for side in ("current", "previous")
     )
-    return (
-        with_running_totals(sides, [MONTH, "measure"], "value", ["current", "previous"])
-        .groupBy(MONTH, "measure")
+    distances = (
+        with_running_totals(sides, ["first_day", "measure"], "value", ["current", "previous"])
+        .groupBy("first_day", "measure")
         .agg(
             F.max("current_total").alias("value_count"),
             F.max("previous_total").alias("previous_count"),
             F.max(F.abs(current - previous)).alias("drift"),
         )
-        .where(F.isnotnull("drift"))
+    )
+    return distances.where(F.isnotnull("drift")).select(
+        month_of("first_day").alias(MONTH),
+        F.get(F.lit(list(FEATURES_AND_FARE)), "measure").alias("measure"),
+        "value_count",
+        "previous_count",
+        "drift",
     )

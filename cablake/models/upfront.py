@@ -17,7 +17,7 @@ from cablake.models.holdout import split_by_day
 from cablake.plans.staging import PLAUSIBLE_LIMITS
 from cablake.schemas import COORDINATES, END, FARE, PICKUP, START
 
-HASHED_FEATURES = 1024
+HASHED_FEATURES = 512
 DISTRICTS_PER_DEGREE = 40
 # The penalty halves the effect of a category that has only about this many training trips.
 SHRINKAGE_TRIPS = 5

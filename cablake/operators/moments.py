@@ -11,7 +11,11 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from cablake.schemas import DOUBLE, LONG, schema_of
+
+MOMENTS_TYPE = schema_of(rows=LONG, means=ArrayType(DOUBLE), covariances=ArrayType(DOUBLE))
 # A spread this small against the mean is floating-point noise, not variation.
 NOISE = 1e-12
 
@@ -44,6 +48,11 @@ class Moments:
             return cls.empty(len(row.means))
         return cls(row.rows, np.array(row.means), symmetric_matrix(row.covariances))
 
+    def to_row(self) -> Row:
+        """The value of `MOMENTS_TYPE` that `from_row` turns back into these moments."""
+        upper_triangle = self.covariance[np.triu_indices_from(self.covariance)]
+        return Row(rows=self.rows, means=self.means.tolist(), covariances=upper_triangle.tolist())
+
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together."""
         if not (self.rows and other.rows):

@@ -13,28 +13,35 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``<weight>_so_far`` and ``<weight>_total`` for each weight, within groups.
 
-    ``order`` must be unique within a group. The rows are cut into even ranges, however large one
-    group is; each range is summed on its own and shifted by the totals of the ranges before it.
+    Rows equal in ``order`` share their total, and ``groups`` must not be null. The rows are cut into
+    even ranges, however large one group is; each range is summed on its own and shifted by the
+    totals of the ranges before it.
     """
     # Spark samples to choose the ranges, so they are stored to be the same for both readers.
     ranged = materialize(
         rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_part", F.struct(*groups, "_range"))
-
-    group = Window.partitionBy(*(f"_part.{name}" for name in groups))
-    earlier_parts = group.orderBy("_part._range").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    part = [*groups, "_range"]
+    group = Window.partitionBy(*groups)
+    earlier_parts = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy("_part")
+        ranged.groupBy(part)
         .agg(*(F.sum(w).alias(w) for w in weights))
         .select(
-            "_part",
+            *part,
             *(F.zeroifnull(F.sum(w).over(earlier_parts)).alias(f"{w}_so_far") for w in weights),
             *(F.sum(w).over(group).alias(f"{w}_total") for w in weights),
         )
     )
-    in_part = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{w}_so_far": F.col(f"{w}_so_far") + F.sum(w).over(in_part) for w in weights}
-    return ranged.join(offsets, "_part").withColumns(so_far).drop("_part", "_range")
+    in_part = {f"_{w}": F.sum(w).over(Window.partitionBy(part).orderBy(order)) for w in weights}
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        ranged.repartitionById(ranges, "_range")
+        .withColumns(in_part)
+        .join(offsets, part)
+        .withColumns({f"{w}_so_far": F.col(f"{w}_so_far") + F.col(f"_{w}") for w in weights})
+        .drop("_range", *in_part)
+    )
 
 
 def exact_percentiles(
@@ -42,8 +49,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group with its row count and ``wanted`` = ``{name: (column, percent)}``.
 
-    The p-th percentile of n values is the one at position ``ceil(p * n / 100)``. The columns must
-    hold no nulls. Equal values are counted before the shuffle, and no task holds a whole group.
+    The p-th percentile of n values is the one at position ``ceil(p * n / 100)``. Groups and columns
+    must hold no nulls. Equal values are counted before the shuffle, and no task holds a whole group.
     """
     columns = sorted({column for column, _ in wanted.values()})
     counts = (

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.functions.columns import as_column
-from cablake.functions.geo import GlobeGrid, Point, great_circle_metres, is_on_globe
+from cablake.functions.geo import GlobeGrid, Point, great_circle_metres, is_on_globe, unit_vector
 from cablake.functions.values import is_finite
+from cablake.operators.filters import where_derived
 from cablake.operators.joins import Lookup
 
 # Cell sizes in degrees, finest first. As powers of two they divide coordinates exactly.
@@ -99,28 +100,31 @@ def with_nearest_site(
     max_metres: float,
     site: Point = ("lon", "lat"),
 ) -> DataFrame:
-    """Add ``id_column`` and ``metres`` of the nearest site; both null beyond ``max_metres``.
+    """The points within ``max_metres`` of a site, with ``id_column`` and ``metres`` of the nearest.
 
     Ties go to the lowest id. Sites without real coordinates are never nearest.
     """
-    grid = GlobeGrid(cell_metres=max_metres / 2)
-    position = ("lon", "lat")
+    grid = GlobeGrid(cell_metres=max_metres / 4)
+    position, axes = ("_lon", "_lat"), ("_x", "_y", "_z")
     index = Lookup(
         sites.where(is_on_globe(site))
         .groupBy(*(as_column(axis).alias(name) for axis, name in zip(site, position)))
-        .agg(F.min(id_column).alias("id"))
+        .agg(F.min(id_column).alias(id_column))
+        .withColumns(dict(zip(axes, unit_vector(position))))
         .withColumn("_cell", F.explode(grid.cells_within(position, max_metres)))
         .groupBy("_cell")
-        .agg(F.collect_list(F.struct("id", *position)).alias("_sites"))
+        .agg(F.collect_list(F.struct(id_column, *position, *axes)).alias("_sites"))
     )
 
-    def distance_and_id(candidate: Column) -> Column:
-        metres = great_circle_metres(point, (candidate.lon, candidate.lat))
-        return F.struct(metres.alias("metres"), candidate.id.alias(id_column))
+    def by_chord(candidate: Column) -> Column:
+        dx, dy, dz = (F.pow(candidate[axis] - F.col(axis), 2) for axis in axes)
+        return F.struct((dx + dy + dz).alias("_chord"), candidate.alias("_site"))
 
-    return (
-        index.join_to(points.withColumn("_cell", grid.cell(point)), ["_cell"], "left")
-        .withColumn("_best", F.array_min(F.transform("_sites", distance_and_id)))
-        .withColumn("_best", F.when(F.col("_best.metres") <= max_metres, F.col("_best")))
-        .select(*points.columns, f"_best.{id_column}", "_best.metres")
+    located = points.withColumns({"_cell": grid.cell(point), **dict(zip(axes, unit_vector(point)))})
+    metres = great_circle_metres(point, ("_site._lon", "_site._lat"))
+    nearest = (
+        index.join_to(located, ["_cell"])
+        .select("*", F.inline(F.array(F.array_min(F.transform("_sites", by_chord)))))
+        .select(*points.columns, f"_site.{id_column}", metres.alias("metres"))
     )
+    return where_derived(nearest, F.col("metres") <= max_metres)

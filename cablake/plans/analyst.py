@@ -8,7 +8,8 @@ from cablake.operators.enrichment import with_pickup_date, with_time_bin, withou
 from cablake.schemas import FARE, MONTH, PICKUP, VENDOR
 
 DAY_AND_BIN = ("pickup_date", "time_bin")
-SUMS = ("fare_sum", "fares", "total_passengers", "total_trips", "distance_sum", "distances")
+SUMS_BEHIND_MEANS = ("fare_sum", "fares", "distance_sum", "distances")
+SUMS = (*SUMS_BEHIND_MEANS, "total_passengers", "total_trips")
 
 
 def measures() -> list[Column]:
@@ -53,6 +54,20 @@ def daily_measures(trips: DataFrame, *also_by: str) -> DataFrame:
     return trips.groupBy(*also_by, *DAY_AND_BIN).agg(*measures())
 
 
+def add_trips(daily_sums: DataFrame, staged: DataFrame) -> DataFrame:
+    """A table of daily measures and their sums with more trips added; ``is_changed`` says where."""
+    added = analyst_trips(staged).groupBy(*DAY_AND_BIN).agg(*sums(), F.lit(True).alias("is_new"))
+    return (
+        daily_sums.unionByName(added, allowMissingColumns=True)
+        .groupBy(*DAY_AND_BIN)
+        .agg(
+            *measures_from_sums(),
+            *(F.sum(name).alias(name) for name in SUMS_BEHIND_MEANS),
+            (F.count("is_new") > 0).alias("is_changed"),
+        )
+    )
+
+
 def reading_order() -> list[Column]:
     """Sort keys: by date, the unknown date first, then from morning to night."""
     return [F.asc_nulls_first("pickup_date"), time_bin_rank("time_bin")]

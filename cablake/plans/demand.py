@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cablake.functions.clock import SECONDS_PER_DAY, TIME_BINS, date_of, month_start, seconds_between
 from cablake.functions.values import finite_or_null
 from cablake.operators.enrichment import with_pickup_date
+from cablake.operators.filters import where_derived
 from cablake.operators.ordered import in_overlapping_blocks
 from cablake.plans.analyst import DAY_AND_BIN, analyst_trips
 from cablake.plans.staging import is_plausible, plausible
@@ -103,12 +104,11 @@ def daily_peaks(staged: DataFrame) -> DataFrame:
     # A trip of plausible duration touches two dates at most, and has ended by its dropoff.
     dates = F.array(date_of(PICKUP), date_of(F.col(DROPOFF) - timedelta(seconds=1)))
     changes = (
-        staged.where(is_plausible(["trip_duration"]))
+        where_derived(staged, is_plausible(["trip_duration"]))
         .select(PICKUP, DROPOFF, F.explode(F.array_distinct(dates)).alias("service_date"))
-        .select("service_date", F.stack(F.lit(2), begins, F.lit(1), ends, F.lit(-1)))
-        .toDF("service_date", "second", "change")
+        .select("service_date", F.posexplode(F.array(begins, ends)).alias("is_end", "second"))
         .groupBy("service_date", second)
-        .agg(F.sum(change).alias("change"))
+        .agg(F.sum(1 - 2 * F.col("is_end")).alias("change"))
     )
     under_way = F.sum(change).over(Window.partitionBy("service_date").orderBy(second))
     peak_second = F.max_by(second, F.struct("under_way", -second))

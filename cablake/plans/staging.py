@@ -7,9 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cablake.functions.clock import month_of
+from cablake.functions.clock import date_of, month_start
 from cablake.functions.values import is_finite
 from cablake.operators import cleaning, enrichment
+from cablake.operators.filters import where_derived
 from cablake.schemas import FARE, FEATURES_AND_FARE, MONTH, PICKUP
 
 # The most that a believable trip costs, and covers in miles, minutes and straight kilometres.
@@ -60,14 +61,14 @@ def is_plausible(measures: Sequence[str] = FEATURES_AND_FARE) -> Column:
 
 def usable(staged: DataFrame) -> DataFrame:
     """The trips that a model can learn from."""
-    return staged.where(is_usable())
+    return where_derived(staged, is_usable())
 
 
 def plausible(staged: DataFrame) -> DataFrame:
     """The trips whose fare, distances and duration are all believable."""
-    return staged.where(is_plausible())
+    return where_derived(staged, is_plausible())
 
 
 def on_time(staged: DataFrame) -> DataFrame:
     """The trips delivered in the month of their pickup: neither late nor with a wrong clock."""
-    return staged.where(month_of(PICKUP) == F.col(MONTH))
+    return where_derived(staged, F.trunc(date_of(PICKUP), "month") == month_start(MONTH))

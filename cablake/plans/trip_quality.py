@@ -11,6 +11,7 @@ from cablake.functions.values import is_true, to_cents
 from cablake.operators.ordered import in_overlapping_blocks, top_rows
 from cablake.plans.staging import is_plausible, on_time
 from cablake.schemas import COORDINATES, END, FARE, MONTH, PICKUP, START, VENDOR
+from cablake.sources.scratch import materialize
 
 CHARGES = (FARE, "surcharge", "mta_tax", "tip_amt", "tolls_amt")
 LARGEST_AMOUNT = 1e9
@@ -98,7 +99,8 @@ def longest_silences(staged: DataFrame, count: int = 10) -> DataFrame:
     No task orders a vendor's whole history: gaps within a day come from that day's distinct
     seconds, and gaps across days from each day's first and last pickup.
     """
-    times = on_time(staged).where(F.isnotnull(VENDOR)).select(VENDOR, PICKUP).distinct()
+    trips = on_time(staged.where(F.isnotnull(VENDOR)))
+    times = materialize(trips.select(VENDOR, PICKUP).distinct())
     days = times.groupBy(VENDOR, date_of(PICKUP)).agg(
         F.min(PICKUP).alias("first"), F.max(PICKUP).alias("last")
     )

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from cablake.jobs import backfill, landing, processing, staging
 from cablake.jobs.daily_metrics import DailyMetrics
 from cablake.models.features import unpack_features
-from cablake.plans import history
+from cablake.plans import analyst, history
 from cablake.plans.staging import stage
 from cablake.queries.inputs import delivery, new_lake, staged_trips
 from cablake.schemas import COEFFICIENTS, MONTH
 from cablake.sources.deliveries import Delivery
 from cablake.sources.lake import Lake
-from cablake.sources.tables import local_table, read_table
+from cablake.sources.tables import local_table, read_table, replace_table
 
 LAYOUTS = ("cab_trips", "text_trips", "zone_trips")
 
@@ -84,13 +84,14 @@ def fit_fare_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def yearly_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The stored yearly table: the analyst measures per pickup year and time of day."""
-    return processing.publish_yearly_metrics(new_lake(spark), staged_trips(spark, tables))
+    yearly = analyst.yearly_measures(staged_trips(spark, tables))
+    return replace_table(new_lake(spark).reports / "yearly", yearly)
 
 
 def run_months_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
     """What each area holds of each month after landing, staging and processing them all."""
     lake = new_lake(spark)
-    backfill.run_months(lake, [delivery(spark, tables)]).raise_refusals()
+    landing.raise_refusals(backfill.run_months(lake, [delivery(spark, tables)]).refusals)
     return backfill.inventory(lake)
 
 

@@ -98,4 +98,4 @@ def forecast_bin_demand(spark: SparkSession, tables: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every staged trip with a score of how unusual it is, and its most unusual facet."""
-    return anomalies.score_trips(materialize(staged_trips(spark, tables)))
+    return anomalies.score_trips(staged_trips(spark, tables))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cablake.jobs.staging import quarantine_months
 from cablake.plans import raw_quality, trip_quality
+from cablake.plans.staging import clean
 from cablake.queries.inputs import delivery, new_lake, raw_trips, staged_trips
 from cablake.sources.tables import read_table
 
@@ -53,4 +54,5 @@ def late_trips_by_month(spark: SparkSession, tables: str) -> DataFrame:
 
 def vendor_reporting_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Each vendor's ten longest stretches without a pickup."""
-    return trip_quality.longest_silences(staged_trips(spark, tables))
+    # Repeats cannot change a gap, so the shuffle that would remove them is spared.
+    return trip_quality.longest_silences(clean(raw_trips(spark, tables)))

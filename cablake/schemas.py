@@ -36,6 +36,11 @@ def schema_of(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def columns_of(schema: T.StructType, *names: str) -> T.StructType:
+    """The named fields of ``schema``, in the order given."""
+    return T.StructType([schema[name] for name in names])
+
+
 # The layout agreed with the publisher of the monthly files: spelling, order and types all count.
 AGREED_SCHEMA = schema_of(
     vendor_name=TEXT,
@@ -108,6 +113,9 @@ DAILY_METRICS_SCHEMA = schema_of(
     total_trips=LONG,
     avg_distance=DOUBLE,
 )
+DAILY_SUMS_SCHEMA = schema_of(
+    DAILY_METRICS_SCHEMA, fare_sum=DOUBLE, fares=LONG, distance_sum=DOUBLE, distances=LONG
+)
 ANALYST_SCHEMA = schema_of(schema_of(source_month=TEXT), DAILY_METRICS_SCHEMA, row_order=INT)
 
 HISTORY_SCHEMA = schema_of(

@@ -8,7 +8,7 @@ from cablake.sources.storage import Location
 
 
 class Lake:
-    """Every stored table, in three areas: raw as delivered, staging, and processed outputs."""
+    """Every stored table: raw as delivered, staged, processed, and published by streams."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -32,6 +32,8 @@ class Lake:
         self.history = MonthlyTable(processed / "history", schemas.HISTORY_SCHEMA)
         self.route_sketches = MonthlyTable(processed / "routes", schemas.ROUTE_SKETCH_SCHEMA)
         self.mllib_models = processed / "mllib_fare_models"
-        self.yearly_metrics = processed / "yearly_metrics"
         self.daily_metrics = processed / "daily_metrics"
         self.fare_quotes = processed / "fare_quotes"
+        self.reports = processed / "reports"
+
+        self.streams = self.root / "streams"

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cablake.schemas import MONTH
+from cablake.sources.storage import Location
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +22,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def replace_table(location: Location, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` in place of whatever table was there, and read them back."""
+    rows.write.parquet(location.uri, mode="overwrite")
+    return location.spark.read.schema(rows.schema).parquet(location.uri)
+
+
 def months_in(rows: DataFrame) -> list[str]:
     """The source months that occur in ``rows``, earliest first."""
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())

@@ -1,34 +1,90 @@
 """Dropping repeated rows from a stream."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, DoubleType, StructType
+
+from cablake.operators.joins import BROADCAST_ROWS
+from cablake.schemas import LONG, MONTH, schema_of
+from cablake.sources.monthly import valid_month
+from cablake.sources.storage import Location
+from cablake.sources.tables import empty_table
+
 
+@dataclass(frozen=True)
+class FirstCopies:
+    """A table, addressed by month, of the first copy of each distinct row of a stream.
 
-def first_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, however late its copies come; null equals null and NaN equals NaN.
+    Copies may come at any time, so ``dropDuplicates`` would have to keep every row ever seen in the
+    executors' state. Here each stored row carries a fingerprint of the row it was made from, and as
+    copies share their source month, a batch looks only at the fingerprints of its own months.
 
-    Nothing may be dropped for being late, so every distinct row stays in the state store.
+    ``convert`` works row by row and must yield the columns of ``schema``, the month among them.
     """
-    return thin_out_copies(rows).dropDuplicates()
+
+    location: Location
+    schema: StructType
+    convert: Callable[[DataFrame], DataFrame]
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the rows that no earlier batch held. A rerun stores the same ones."""
+        sizes = dict(batch.groupBy(MONTH).count().collect())
+        months = [self.location / f"{MONTH}={valid_month(month)}" for month in sizes]
+        marked = batch.withColumn("fingerprint", _fingerprint(batch))
+
+        seen = self._read(months).where(F.col("batch") < batch_id).select("fingerprint")
+        if sum(sizes.values()) <= BROADCAST_ROWS:
+            # A small batch goes to the stored fingerprints, which then need no shuffle.
+            seen = seen.join(F.broadcast(marked.select("fingerprint")), "fingerprint", "left_semi")
+        (
+            self.convert(marked)
+            .select("fingerprint", *self.schema.names)
+            .distinct()
+            .join(seen, "fingerprint", "left_anti")
+            .withColumn("batch", F.lit(batch_id))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.location.uri, mode="overwrite", partitionBy=[MONTH, "batch"])
+        )
+        return self._read(month / f"batch={batch_id}" for month in months).select(self.schema.names)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        return self._read([self.location]).select(self.schema.names)
+
+    def _read(self, folders: Iterable[Location]) -> DataFrame:
+        spark = self.location.spark
+        schema = schema_of(self.schema, fingerprint=BinaryType(), batch=LONG)
+        if not (paths := [folder.uri for folder in folders if folder.exists()]):
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.location.uri).parquet(*paths)
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    """160 bits of the row's SHA-256, the same for rows that ``distinct`` takes for equal."""
+    # Adding zero turns -0.0 into 0.0.
+    values = [
+        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name
+        for field in rows.schema
+    ]
+    text = F.to_json(F.struct(values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 20)
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that lie close together, in the task that reads them.
 
     Unlike a batch ``distinct``, a stream's ``dropDuplicates`` shuffles every copy of a row to the
-    same task. This stands in for the missing step, leaving one copy per Arrow batch.
+    same task. This stands in for the missing first step, leaving one copy per Arrow batch.
     """
 
     def distinct_per_batch(batches):
-        import pyarrow as pa
-
         for batch in batches:
             table = pa.Table.from_batches([batch])
             distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
             yield from distinct.cast(batch.schema).to_batches()
 
-    # Arrow and the state store compare bytes, so each NaN and zero is given a single bit pattern.
-    doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
-    canonical = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in doubles}
-    return rows.withColumns(canonical).mapInArrow(distinct_per_batch, rows.schema)
+    return rows.mapInArrow(distinct_per_batch, rows.schema)

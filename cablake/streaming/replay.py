@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from cablake.sources.scratch import scratch_folder
 from cablake.streaming.runtime import StreamJob, catch_up, running
 
+# A batch comes from only some of the writing tasks; small row groups let all tasks share in reading.
+ROW_GROUP_BYTES = 4 * 2**20
+
 
 def replay(
     job: StreamJob, table: DataFrame, arrival: Column | None = None, batches: int = 3
@@ -23,7 +26,8 @@ def replay(
     ordered = table.withColumn("arrival", arrival.cast("double"))
     cuts = ordered.approxQuantile("arrival", [n / batches for n in range(1, batches)], 0.01)
     batch = sum(((F.col("arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-    ordered.withColumn("batch", batch).drop("arrival").write.parquet(waiting.uri, partitionBy="batch")
+    writer = ordered.withColumn("batch", batch).drop("arrival").write
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(waiting.uri, partitionBy="batch")
 
     def deliver(number: int) -> None:
         if (files := waiting / f"batch={number}").exists():

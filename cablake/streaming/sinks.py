@@ -15,6 +15,14 @@ from cablake.sources.tables import empty_table
 WITHDRAWN = "withdrawn"
 
 
+def for_each_batch(
+    rows: DataFrame, location: Location, handle: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """A query that passes each batch and its id to ``handle``, checkpointed under ``location``."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return writer.option("checkpointLocation", (location / "checkpoint").uri)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only gains rows, written through Spark's exactly-once file sink."""
@@ -56,8 +64,7 @@ class UpsertTable:
         def write(batch: DataFrame, batch_id: int) -> None:
             self.upsert(changes_from(batch, batch_id) if changes_from else batch, batch_id)
 
-        writer = rows.writeStream.outputMode("update").foreachBatch(write)
-        return writer.option("checkpointLocation", (self.location / "checkpoint").uri)
+        return for_each_batch(rows, self.location, write)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows, at most one per key."""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cablake.functions.clock import time_slot
-from cablake.schemas import LONG, WALL_CLOCK, ZONE_TRIP_SCHEMA, schema_of
+from cablake.schemas import LONG, MONTH, WALL_CLOCK, ZONE_TRIP_SCHEMA, columns_of, schema_of
 from cablake.sources.storage import Location
-from cablake.streaming.repeats import first_copies
+from cablake.streaming.repeats import FirstCopies
 from cablake.streaming.sinks import WITHDRAWN, UpsertTable
 
 ZONE = "pickup_zone_id"
@@ -68,15 +68,19 @@ class BusySpellsStream:
     input_schema = ZONE_TRIP_SCHEMA
 
     def __init__(self, location: Location, max_gap: timedelta = timedelta(minutes=30)):
+        pickups = columns_of(ZONE_TRIP_SCHEMA, MONTH, ZONE, "pickup_at")
+        self._pickups = FirstCopies(
+            location / "pickups", pickups, lambda trips: trips.dropna(subset=pickups.names)
+        )
         self._table = UpsertTable(location, SPELL_SCHEMA, (ZONE, "first_pickup"))
         self._max_gap = max_gap
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        pickups = first_copies(rows.dropna(subset=[ZONE, "pickup_at"])).select(ZONE, "pickup_at")
-        return [self._table.writer(pickups, self._changes)]
+        return [self._table.writer(rows, self._changes)]
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _changes(self, new_trips: DataFrame, batch_id: int) -> DataFrame:
-        return spell_changes(self._table.read(before_batch=batch_id), new_trips, self._max_gap)
+    def _changes(self, trips: DataFrame, batch_id: int) -> DataFrame:
+        spells = self._table.read(before_batch=batch_id)
+        return spell_changes(spells, self._pickups.add(trips, batch_id), self._max_gap)

@@ -5,38 +5,37 @@ None has a watermark: pickup clocks can be years off, and a late trip must still
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from cablake import schemas
-from cablake.models.linear import Fit, least_squares, trip_moments
-from cablake.operators.moments import Moments
-from cablake.plans import corrections
-from cablake.plans.analyst import DAY_AND_BIN, analyst_trips, daily_measures
+from cablake.models.linear import NO_TRIPS, Fit, least_squares, trip_moments
+from cablake.operators.moments import MOMENTS_TYPE, Moments
+from cablake.plans import analyst, corrections
 from cablake.plans.staging import clean
+from cablake.schemas import FARE, FEATURES_AND_FARE, MONTH, PICKUP, columns_of, schema_of
 from cablake.sources.storage import Location
 from cablake.sources.tables import local_table
-from cablake.streaming.repeats import first_copies
-from cablake.streaming.sinks import AppendTable, UpsertTable
+from cablake.streaming.repeats import FirstCopies
+from cablake.streaming.sinks import UpsertTable, for_each_batch
 
 
-def stage_stream(raw: DataFrame) -> DataFrame:
-    """Staging for a stream: repeats are recognised across batches and restarts."""
-    return clean(first_copies(raw))
+def _staged_table(location: Location, *columns: str) -> FirstCopies:
+    return FirstCopies(location / "trips", columns_of(schemas.STAGED_SCHEMA, *columns), clean)
 
 
 class StagedTripsStream:
-    """Appends staged trips to a table partitioned by source month."""
+    """Appends staged trips to a table addressed by month, without repeats across batches."""
 
     input_schema = schemas.RAW_SCHEMA
 
     def __init__(self, location: Location):
-        self._table = AppendTable(location, schemas.STAGED_SCHEMA)
+        self._location = location
+        self._trips = _staged_table(location, *schemas.STAGED_SCHEMA.names)
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(stage_stream(rows)).partitionBy(schemas.MONTH)]
+        return [for_each_batch(rows, self._location, self._trips.add)]
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._trips.read()
 
 
 class DailyMetricsStream:
@@ -45,49 +44,58 @@ class DailyMetricsStream:
     input_schema = schemas.RAW_SCHEMA
 
     def __init__(self, location: Location):
-        self._table = UpsertTable(location, schemas.DAILY_METRICS_SCHEMA, DAY_AND_BIN)
+        needed = (MONTH, PICKUP, FARE, "passenger_count", "haversine_distance")
+        self._trips = _staged_table(location, *needed)
+        self._table = UpsertTable(location, schemas.DAILY_SUMS_SCHEMA, analyst.DAY_AND_BIN)
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(daily_measures(analyst_trips(stage_stream(rows))))]
+        return [self._table.writer(rows, self._changes)]
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().select(schemas.DAILY_METRICS_SCHEMA.names)
+
+    def _changes(self, raw: DataFrame, batch_id: int) -> DataFrame:
+        so_far, new_trips = self._table.read(before_batch=batch_id), self._trips.add(raw, batch_id)
+        return analyst.add_trips(so_far, new_trips).where("is_changed").drop("is_changed")
 
 
 class FareModelStream:
     """Publishes the fare model over all history after each batch.
 
-    The stream's state holds the moments of all trips so far, so no trip is read a second time.
+    The moments of all trips so far are stored with the model, and a batch only adds its own.
     """
 
     input_schema = schemas.RAW_SCHEMA
 
     def __init__(self, location: Location):
-        self._table = UpsertTable(location, schemas.FIT_SCHEMA, keys=())
+        self._spark = location.spark
+        self._trips = _staged_table(location, MONTH, *FEATURES_AND_FARE)
+        self._table = UpsertTable(location, schema_of(schemas.FIT_SCHEMA, moments=MOMENTS_TYPE), ())
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(trip_moments(stage_stream(rows)), self._refit)]
+        return [self._table.writer(rows, self._refit)]
 
     def read(self) -> DataFrame:
         """One row; before the first batch, that of a fit to no trips."""
-        fits = self._table.read().collect() or [Fit(training_rows=0)]
-        return local_table(self._table.location.spark, fits, schemas.FIT_SCHEMA)
+        fit = self._table.read().drop("moments").first() or Fit(training_rows=0)
+        return local_table(self._spark, [fit], schemas.FIT_SCHEMA)
 
-    @staticmethod
-    def _refit(moments: DataFrame, _batch_id: int) -> DataFrame:
-        fits = [least_squares(Moments.from_row(row.moments)) for row in moments.collect()]
-        return local_table(moments.sparkSession, fits, schemas.FIT_SCHEMA)
+    def _refit(self, raw: DataFrame, batch_id: int) -> DataFrame:
+        so_far = self._table.read(before_batch=batch_id).select("moments")
+        parts = so_far.union(trip_moments(self._trips.add(raw, batch_id))).collect()
+        moments = sum((Moments.from_row(part.moments) for part in parts), NO_TRIPS)
+        model = (*least_squares(moments), moments.to_row())
+        return local_table(self._spark, [model], self._table.schema)
 
 
 class CorrectionsStream:
     """Keeps the correction in force for each trip. Voids stay, so an older put revives nothing."""
 
     input_schema = schemas.RAW_CORRECTION_SCHEMA
-    _CONTENT = ("correction_id", "issued_at", "change_kind", "fare_amt", "total_amt")
 
     def __init__(self, location: Location):
-        names = (*corrections.TRIP_KEY, *self._CONTENT)
-        schema = StructType([schemas.STAGED_CORRECTION_SCHEMA[name] for name in names])
+        content = ("correction_id", "issued_at", "change_kind", FARE, "total_amt")
+        schema = columns_of(schemas.STAGED_CORRECTION_SCHEMA, *corrections.TRIP_KEY, *content)
         self._table = UpsertTable(location, schema, corrections.TRIP_KEY)
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
