@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cablake.functions.columns import ColumnOrName, as_column
+from cablake.functions.columns import ColumnOrName, as_column, constant_array
 
 # First and last pickup hour of each daytime bin, in reading order. All other hours are night.
 DAYTIME_HOURS = {"morning": (5, 11), "afternoon": (12, 17), "evening": (18, 22)}
@@ -43,12 +43,12 @@ def time_bin(moment: ColumnOrName) -> Column:
     names = [NIGHT] * 24
     for name, (first, last) in DAYTIME_HOURS.items():
         names[first : last + 1] = [name] * (last + 1 - first)
-    return F.coalesce(F.get(F.lit(names), F.hour(moment)), F.lit(NIGHT))
+    return F.coalesce(F.get(constant_array(names, "string"), F.hour(moment)), F.lit(NIGHT))
 
 
 def time_bin_rank(name: ColumnOrName) -> Column:
     """A bin's place in reading order, from 1; unknown names rank with night."""
-    place = F.array_position(F.lit(list(TIME_BINS)), as_column(name))
+    place = F.array_position(constant_array(TIME_BINS, "string"), as_column(name))
     return F.when(place > 0, place).otherwise(len(TIME_BINS))
 
 

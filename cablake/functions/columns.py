@@ -1,4 +1,7 @@
-"""Lets expression helpers take a column or its name, as Spark's own functions do."""
+"""Ways to name a column or a constant in an expression."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +12,17 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column with that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column's name as it is written in SQL.
+
+    Formulas that nearly every plan uses are written in SQL, which reaches the JVM in one call
+    where each operator of the column API takes a dozen.
+    """
+    return "`" + name.replace("`", "``") + "`"
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array literal that reaches the JVM in one piece, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -1,48 +1,57 @@
-"""Positions on the globe: validity, distance and grids. Points are (longitude, latitude)."""
+"""Positions on the globe. A point is the names of its longitude and latitude columns."""
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cablake.functions.columns import ColumnOrName, as_column
+from cablake.functions.columns import quoted
 
-Point = tuple[ColumnOrName, ColumnOrName]
+Point = tuple[str, str]
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 # Greatest absolute longitude and latitude, in degrees.
-POINT_LIMITS = (180.0, 90.0)
+POINT_LIMITS = (180, 90)
 
 
-def is_on_globe(point: Point) -> Column:
-    """Whether both coordinates lie within their limits; NaN does not."""
-    lon, lat = (as_column(axis).between(-limit, limit) for axis, limit in zip(point, POINT_LIMITS))
-    return lon & lat
+def is_on_globe(*points: Point) -> Column:
+    """Whether every coordinate lies within its limits; NaN does not."""
+    checks = (
+        f"{quoted(axis)} BETWEEN -{limit} AND {limit}"
+        for point in points
+        for axis, limit in zip(point, POINT_LIMITS, strict=True)
+    )
+    return F.expr(" AND ".join(checks))
 
 
 def has_no_position(point: Point) -> Column:
     """Whether the point is (0, 0), which meters write when they have no fix."""
-    lon, lat = map(as_column, point)
-    return (lon == 0) & (lat == 0)
+    lon, lat = map(quoted, point)
+    return F.expr(f"{lon} = 0 AND {lat} = 0")
 
 
 def great_circle_km(start: Point, end: Point) -> Column:
-    """The haversine distance between two points, in kilometres."""
-    lon1, lat1, lon2, lat2 = map(F.radians, (*start, *end))
-    share = _haversine(lat2 - lat1) + F.cos(lat1) * F.cos(lat2) * _haversine(lon2 - lon1)
+    """The distance between two points along the globe, in kilometres."""
+    share = _haversine(start, end)
     # Between antipodes the share can come out a hair above 1, which would make the root NaN.
-    rest = F.greatest(1 - share, F.lit(0.0))
-    return F.atan2(F.sqrt(share), F.sqrt(rest)) * (2 * EARTH_RADIUS_KM)
+    half_angle = f"atan2(sqrt({share}), sqrt(greatest(1 - {share}, 0)))"
+    return F.expr(f"{half_angle} * {2 * EARTH_RADIUS_KM}")
 
 
-def great_circle_metres(start: Point, end: Point) -> Column:
-    """The haversine distance between two points, in metres."""
-    return great_circle_km(start, end) * 1000
+def is_within(start: Point, end: Point, metres: float) -> Column:
+    """Whether two points are at most ``metres`` apart, at half the cost of measuring how far."""
+    return F.expr(_haversine(start, end)) <= math.sin(arc_radians(metres) / 2) ** 2
 
 
-def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(angle / 2), 2)
+def _haversine(start: Point, end: Point) -> str:
+    lon1, lat1, lon2, lat2 = (f"radians({quoted(axis)})" for axis in (*start, *end))
+    northward, eastward = (f"pow(sin(({b} - {a}) / 2), 2)" for a, b in ((lat1, lat2), (lon1, lon2)))
+    return f"({northward} + cos({lat1}) * cos({lat2}) * {eastward})"
+
+
+def arc_radians(metres: float) -> float:
+    """The angle at the globe's centre that a distance along its surface spans."""
+    return metres / (EARTH_RADIUS_KM * 1000)
 
 
 def unit_vector(point: Point) -> list[Column]:
@@ -56,60 +65,6 @@ def map_cell(
 ) -> list[Column]:
     """The two indexes of the square of the flat map that holds the point."""
     return [
-        F.floor(as_column(axis) * float(cells_per_degree)).cast("int").alias(name)
-        for axis, name in zip(point, names)
+        F.expr(f"int(floor(double({quoted(axis)}) * {cells_per_degree})) AS {quoted(name)}")
+        for axis, name in zip(point, names, strict=True)
     ]
-
-
-def _arc_degrees(metres: float) -> float:
-    return math.degrees(metres / (EARTH_RADIUS_KM * 1000))
-
-
-@dataclass(frozen=True)
-class GlobeGrid:
-    """Cells about ``cell_metres`` wide everywhere, which turn radius searches into equi-joins.
-
-    Bands of latitude are cut into fewer cells towards the poles and wrap at the date line, so a
-    search circle touches only a handful of cells wherever it lies.
-    """
-
-    cell_metres: float
-
-    def cell(self, point: Point) -> Column:
-        """The id of the cell that holds the point."""
-        lon, lat = map(as_column, point)
-        band = self._band(lat)
-        return self._cell_id(band, self._step(band, lon))
-
-    def cells_within(self, point: Point, metres: float) -> Column:
-        """The ids of all cells that may hold a position at most ``metres`` from the point."""
-        lon, lat = map(as_column, point)
-        # The slack keeps positions at exactly the limit from being lost to floating point.
-        reach = _arc_degrees(metres * 1.0001)
-        lon_reach = F.when(F.abs(lat) + 2 * reach >= 90, 180.0).otherwise(
-            F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(lat))))
-        )
-
-        def cells_of(band: Column) -> Column:
-            steps = F.sequence(self._step(band, lon - lon_reach), self._step(band, lon + lon_reach))
-            return F.transform(steps, lambda step: self._cell_id(band, step))
-
-        bands = F.sequence(self._band(lat - reach), self._band(lat + reach))
-        return F.array_distinct(F.flatten(F.transform(bands, cells_of)))
-
-    @property
-    def _degrees(self) -> float:
-        return _arc_degrees(self.cell_metres)
-
-    def _band(self, lat: Column) -> Column:
-        return F.floor(lat / self._degrees)
-
-    def _cells_in(self, band: Column) -> Column:
-        shrinkage = F.cos((band + 0.5) * math.radians(self._degrees))
-        return F.greatest(F.floor(shrinkage * (360 / self._degrees)), F.lit(1))
-
-    def _step(self, band: Column, lon: Column) -> Column:
-        return F.floor(lon / 360 * self._cells_in(band))
-
-    def _cell_id(self, band: Column, step: Column) -> Column:
-        return F.shiftleft(band, 32) + F.pmod(step, self._cells_in(band))

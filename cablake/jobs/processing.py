@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from cablake.functions.values import is_true
 from cablake.models import linear, pricing
 from cablake.models.features import assemble_features
-from cablake.plans import analyst
+from cablake.plans import analyst, history, sketches
 from cablake.plans.staging import is_usable, usable
 from cablake.schemas import MODEL_SCHEMA, MONTH
+from cablake.session import run_side_by_side
+from cablake.sources.deliveries import Delivery
 from cablake.sources.lake import Lake
 from cablake.sources.monthly import valid_month
 from cablake.sources.tables import local_table, replace_table
@@ -22,9 +25,8 @@ log = logging.getLogger(__name__)
 def process_months(lake: Lake, months: Sequence[str]) -> None:
     """Replace the months' feature tables, fare models and analyst tables."""
     staged = lake.staging.read(months)
-    publish_features(lake, staged, months)
-    publish_models(lake, staged, months)
-    publish_analyst_tables(lake, staged, months)
+    outputs = (publish_features, publish_models, publish_analyst_tables)
+    run_side_by_side(lake.spark, *(partial(publish, lake, staged, months) for publish in outputs))
 
 
 def publish_features(lake: Lake, staged: DataFrame, months: Sequence[str]) -> int:
@@ -53,6 +55,17 @@ def publish_analyst_tables(lake: Lake, staged: DataFrame, months: Sequence[str])
     lake.analyst.replace(analyst.monthly_tables(staged), months)
 
 
+def publish_route_sketches(lake: Lake, staged: DataFrame, months: Sequence[str]) -> None:
+    """Store the months' route sketches, from which any span's distinct routes can be told."""
+    lake.route_sketches.replace(sketches.route_sketches(staged), months)
+
+
+def publish_history(lake: Lake, deliveries: Sequence[Delivery]) -> None:
+    """Replace the deliveries' months in the history that spans all layouts."""
+    months = sorted({month for delivery in deliveries for month in delivery.months})
+    lake.history.replace(history.unify_layouts({d.name: d.rows for d in deliveries}), months)
+
+
 def publish_mllib_model(lake: Lake, month: str) -> str:
     """Save a month's fare model for ``LinearRegressionModel.load``, and return its path."""
     path = (lake.mllib_models / valid_month(month)).uri

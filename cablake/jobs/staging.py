@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame
 from cablake.plans import corrections
 from cablake.plans.raw_quality import bad_coordinate_rows
 from cablake.plans.staging import stage
+from cablake.session import run_side_by_side
 from cablake.sources.lake import Lake
 from cablake.sources.monthly import UnfinishedMonthError
 from cablake.sources.tables import months_in
 
 
 def stage_months(lake: Lake, months: Sequence[str]) -> None:
-    """Replace the months' staged trips by their cleaned raw rows."""
-    lake.staging.replace(stage(lake.raw.read(months)), months)
+    """Replace the months' staged trips by their cleaned raw rows.
+
+    Corrections that were merged into these months before stay in force.
+    """
+    staged = stage(lake.raw.read(months))
+    if corrected := sorted(set(months) & set(lake.corrections.months())):
+        lake.corrected.replace(corrections.apply(staged, lake.corrections.read(corrected)), months)
+    else:
+        lake.staging.replace(staged, months)
 
 
 def quarantine_months(lake: Lake, raw: DataFrame, months: Sequence[str]) -> None:
@@ -32,15 +40,16 @@ def merge_corrections(lake: Lake, raw_corrections: DataFrame) -> None:
     if unstaged := sorted(set(months) & set(lake.raw.months()) - set(lake.staging.months())):
         raise UnfinishedMonthError(f"stage {unstaged} before correcting them")
 
-    rejected = lake.set_aside_corrections.read_finished(months).unionByName(
-        corrections.set_aside(raw_corrections)
-    )
-    lake.set_aside_corrections.replace(rejected.distinct(), months)
+    def store_set_aside() -> None:
+        known = lake.set_aside_corrections.read_finished(months)
+        together = known.unionByName(corrections.set_aside(raw_corrections))
+        lake.set_aside_corrections.replace(together.distinct(), months)
 
-    accepted = lake.corrections.read_finished(months).unionByName(
-        corrections.accepted(raw_corrections)
-    )
-    lake.corrections.replace(corrections.in_force(accepted), months)
+    def store_in_force() -> None:
+        known = lake.corrections.read_finished(months)
+        together = known.unionByName(corrections.accepted(raw_corrections))
+        lake.corrections.replace(corrections.in_force(together), months)
 
+    run_side_by_side(lake.spark, store_set_aside, store_in_force)
     merged = corrections.apply(lake.staging.read_finished(months), lake.corrections.read(months))
     lake.corrected.replace(merged, months)

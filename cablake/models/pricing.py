@@ -47,7 +47,7 @@ def quote_with_newest(requests: DataFrame, models: DataFrame) -> DataFrame:
 
 def _quote(requests_with_model: DataFrame) -> DataFrame:
     miles_given, minutes_given = (is_finite(name) & (F.col(name) >= 0) for name in PLAN)
-    is_valid = is_true(is_on_globe(START) & is_on_globe(END) & miles_given & minutes_given)
+    is_valid = is_true(is_on_globe(START, END) & miles_given & minutes_given)
     status = F.when(~is_valid, "invalid").when(F.isnull("model_month"), "no_model")
     fare = predicted_fare((*PLAN, great_circle_km(START, END)))
     return requests_with_model.select(

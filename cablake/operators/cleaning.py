@@ -6,7 +6,7 @@ the job, whether or not the session is in ANSI mode.
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,12 @@ class HeaderClashError(ValueError):
     """Several headers would get the same name."""
 
 
-def text_columns(rows: DataFrame, names: Sequence[str]) -> set[str]:
-    """Those of ``names`` that hold text, looked up as Spark looks up any column name."""
-    fields = rows.select(*names).schema
-    return {name for name, field in zip(names, fields) if isinstance(field.dataType, StringType)}
+def text_columns(rows: DataFrame, names: Collection[str]) -> list[str]:
+    """Those of ``names`` that hold text. As anywhere in Spark, their case does not count."""
+    types = {field.name.lower(): field.dataType for field in rows.schema}
+    if absent := [name for name in names if name.lower() not in types]:
+        raise ValueError(f"no columns {absent} among {rows.columns}")
+    return [name for name in names if isinstance(types[name.lower()], StringType)]
 
 
 def drop_repeats(rows: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -63,7 +65,7 @@ def cast_numbers(
     rows: DataFrame, types: Mapping[str, NumericType] = TRIP_NUMBER_TYPES
 ) -> DataFrame:
     """Convert text or numbers to the given types; what is unreadable or does not fit is null."""
-    text = text_columns(rows, list(types))
+    text = text_columns(rows, types)
 
     def converted(name: str, target: NumericType) -> Column:
         return parse_number(name, target) if name in text else F.col(name).try_cast(target)
@@ -83,7 +85,7 @@ def parse_times(rows: DataFrame, columns: Sequence[str] = RAW_TIMES) -> DataFram
 
 def keep_on_globe(rows: DataFrame, start: Point = RAW_START, end: Point = RAW_END) -> DataFrame:
     """Keep the rows whose two ends both have real coordinates."""
-    return rows.where(is_on_globe(start) & is_on_globe(end))
+    return rows.where(is_on_globe(start, end))
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:

@@ -11,4 +11,5 @@ def where_derived(rows: DataFrame, condition: Column) -> DataFrame:
     times would be parsed and distances computed several times over, and little would be skipped in
     return. A generator that yields one row or none has the same effect and stays where it is.
     """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
+    one_row_if_met = F.explode(F.when(condition, F.array(F.lit(True))))
+    return rows.withColumn("_kept", one_row_if_met).drop("_kept")

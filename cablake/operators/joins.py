@@ -3,17 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.sources.scratch import materialize, scratch_folder
 from cablake.sources.tables import local_table
 
+# A table is broadcast only if, as stored, it stays within both of these.
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_ROWS = 1_000_000
 # Only this many of the heaviest keys are split; any other key holds under 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 MAX_SALTS = 4096
+# Keys are weighed on a sample in which a full portion of a hot key shows up about this often.
+SIGHTINGS_PER_SALT = 100
 
 
 class Lookup:
@@ -23,12 +26,13 @@ class Lookup:
     shuffled at all; if not, the join is shuffled with its hot keys split.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS):
         folder = scratch_folder(rows.sparkSession, "lookup")
         self.rows = materialize(rows, folder)
-        self.is_small = folder.size() <= BROADCAST_BYTES and self.rows.count() <= BROADCAST_ROWS
+        self.is_small = folder.size() <= BROADCAST_BYTES and self.rows.count() <= broadcast_rows
 
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of ``facts`` with this table."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(facts, self.rows, keys, how)
@@ -43,25 +47,18 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``left`` over many tasks.
 
-    A first pass counts the keys of ``left``. The rows of a key with more than ``rows_per_salt``
-    are dealt into that many portions, and only those keys' rows of ``right`` are copied to each.
+    The rows of a key with more than about ``rows_per_salt`` are dealt into portions of that size,
+    and only those keys' rows of ``right`` are copied to each. Which keys are split affects the
+    balance of the work and never the result.
     """
     key_hash = F.xxhash64(*keys)
-    heaviest = (
-        left.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"))
-        .take(HOT_KEYS)
-    )
-    if not heaviest:
+    if not (portions := _portions_of_hot_keys(left.select(key_hash), rows_per_salt)):
         return left.join(right, list(keys), how)
 
-    portions = [(key, min(math.ceil(rows / rows_per_salt), MAX_SALTS)) for key, rows in heaviest]
     hot = F.broadcast(local_table(left.sparkSession, portions, "_key bigint, _salts bigint"))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side, salt):
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
@@ -71,3 +68,18 @@ def salted_join(
     dealt = salted(left, F.pmod(F.xxhash64(*left.columns), salts))
     copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _portions_of_hot_keys(keys: DataFrame, rows_per_salt: int) -> list[tuple[int, int]]:
+    """The heaviest keys that need more than one portion, each with how many."""
+    sightings = min(SIGHTINGS_PER_SALT, rows_per_salt)
+    heaviest = (
+        keys.sample(sightings / rows_per_salt, seed=1)
+        .toDF("key")
+        .groupBy("key")
+        .count()
+        .where(F.col("count") > sightings)
+        .orderBy(F.desc("count"))
+        .take(HOT_KEYS)
+    )
+    return [(key, min(math.ceil(seen / sightings), MAX_SALTS)) for key, seen in heaviest]

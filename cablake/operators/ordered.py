@@ -13,9 +13,9 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``<weight>_so_far`` and ``<weight>_total`` for each weight, within groups.
 
-    Rows equal in ``order`` share their total, and ``groups`` must not be null. The rows are cut into
-    even ranges, however large one group is; each range is summed on its own and shifted by the
-    totals of the ranges before it.
+    Rows equal in ``order`` share their total, and ``groups`` must not be null. The rows are cut
+    into even ranges, however large one group is; each range is summed on its own and shifted by
+    the totals of the ranges before it.
     """
     # Spark samples to choose the ranges, so they are stored to be the same for both readers.
     ranged = materialize(
@@ -34,10 +34,8 @@ def with_running_totals(
         )
     )
     in_part = {f"_{w}": F.sum(w).over(Window.partitionBy(part).orderBy(order)) for w in weights}
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ranged.repartitionById(ranges, "_range")
-        .withColumns(in_part)
+        ranged.withColumns(in_part)
         .join(offsets, part)
         .withColumns({f"{w}_so_far": F.col(f"{w}_so_far") + F.col(f"_{w}") for w in weights})
         .drop("_range", *in_part)
@@ -50,7 +48,7 @@ def exact_percentiles(
     """One row per group with its row count and ``wanted`` = ``{name: (column, percent)}``.
 
     The p-th percentile of n values is the one at position ``ceil(p * n / 100)``. Groups and columns
-    must hold no nulls. Equal values are counted before the shuffle, and no task holds a whole group.
+    must hold no nulls. Equal values are counted before the shuffle; no task holds a whole group.
     """
     columns = sorted({column for column, _ in wanted.values()})
     counts = (
@@ -82,7 +80,11 @@ def in_overlapping_blocks(rows: DataFrame, block: Column, block_reached: Column)
 
 
 def top_rows(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, rank_as: str
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    rank_as: str = "rank",
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 

@@ -7,10 +7,10 @@ never multiplied or regrouped, so it does not matter how many of them share a po
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cablake.functions.columns import as_column
-from cablake.functions.geo import GlobeGrid, Point, great_circle_metres, is_on_globe, unit_vector
+from cablake.functions.geo import Point, great_circle_km, is_on_globe, unit_vector
 from cablake.functions.values import is_finite
 from cablake.operators.filters import where_derived
+from cablake.operators.grid import GlobeGrid
 from cablake.operators.joins import Lookup
 
 # Cell sizes in degrees, finest first. As powers of two they divide coordinates exactly.
@@ -19,37 +19,43 @@ POLYGON_CELL_SIZES = (2.0**-8, 2.0**-4, 2.0**0, 2.0**4)
 MAX_CELLS_ACROSS = 128
 
 
-def with_containing_polygon(
-    points: DataFrame, point: Point, polygons: DataFrame, id_column: str, ring: str = "ring"
-) -> DataFrame:
-    """Add ``id_column``: the lowest id among the polygons that contain the point, else null.
+class PolygonIndex:
+    """Polygons filed by map cell, built once and usable for any number of point columns.
 
     ``ring`` is an array of (lon, lat) structs, closed implicitly and filled by the even-odd rule.
     One with fewer than three points, or with a coordinate that is not finite, contains nothing.
     """
-    lon, lat = map(as_column, point)
-    index = Lookup(_polygon_index(polygons, id_column, ring))
 
-    def crosses_eastward_ray(edge: Column) -> Column:
-        straddles = (edge.y1 > lat) != (edge.y2 > lat)
-        return straddles & (lon < edge.x1 + (lat - edge.y1) * edge.slope)
+    def __init__(self, polygons: DataFrame, id_column: str, ring: str = "ring"):
+        self._id_type = polygons.schema[id_column].dataType
+        self._cells = Lookup(_polygons_by_cell(polygons, id_column, ring))
+        self._sizes = [size for (size,) in self._cells.rows.select("_size").distinct().collect()]
 
-    def id_if_inside(polygon: Column) -> Column:
-        return F.when(F.size(F.filter(polygon.edges, crosses_eastward_ray)) % 2 == 1, polygon.id)
+    def locate(self, points: DataFrame, point: Point, name: str) -> DataFrame:
+        """Add ``name``: the lowest id among the polygons that contain the point, else null."""
+        lon, lat = map(F.col, point)
 
-    placed = points.withColumn(id_column, F.lit(None).cast(polygons.schema[id_column].dataType))
-    for (size,) in index.rows.select("_size").distinct().collect():
-        cell = {"_size": F.lit(size), "_x": F.floor(lon / size), "_y": F.floor(lat / size)}
-        lowest = F.array_min(F.transform("_polygons", id_if_inside))
-        placed = (
-            index.join_to(placed.withColumns(cell), list(cell), "left")
-            .withColumn(id_column, F.least(id_column, lowest))
-            .drop("_polygons", *cell)
-        )
-    return placed
+        def crosses_eastward_ray(edge: Column) -> Column:
+            straddles = (edge.y1 > lat) != (edge.y2 > lat)
+            return straddles & (lon < edge.x1 + (lat - edge.y1) * edge.slope)
 
+        def id_if_inside(polygon: Column) -> Column:
+            crossings = F.size(F.filter(polygon.edges, crosses_eastward_ray))
+            return F.when(crossings % 2 == 1, polygon.id)
 
-def _polygon_index(polygons: DataFrame, id_column: str, ring_column: str) -> DataFrame:
+        lowest = F.array_min(F.transform("_polygons", id_if_inside))
+        placed = points.withColumn(name, F.lit(None).cast(self._id_type))
+        for size in self._sizes:
+            cell = {"_size": F.lit(size), "_x": F.floor(lon / size), "_y": F.floor(lat / size)}
+            placed = (
+                self._cells.join_to(placed.withColumns(cell), list(cell), "left")
+                .withColumn(name, F.least(name, lowest))
+                .drop("_polygons", *cell)
+            )
+        return placed
+
+
+def _polygons_by_cell(polygons: DataFrame, id_column: str, ring_column: str) -> DataFrame:
     """Per cell, the polygons that may cover it, each with the edges a ray from there can meet."""
     ring, size = F.col(ring_column), F.col("_size")
 
@@ -106,25 +112,31 @@ def with_nearest_site(
     """
     grid = GlobeGrid(cell_metres=max_metres / 4)
     position, axes = ("_lon", "_lat"), ("_x", "_y", "_z")
+
+    def with_axes(rows: DataFrame, at: Point) -> DataFrame:
+        return rows.withColumns(dict(zip(axes, unit_vector(at), strict=True)))
+
     index = Lookup(
         sites.where(is_on_globe(site))
-        .groupBy(*(as_column(axis).alias(name) for axis, name in zip(site, position)))
-        .agg(F.min(id_column).alias(id_column))
-        .withColumns(dict(zip(axes, unit_vector(position))))
-        .withColumn("_cell", F.explode(grid.cells_within(position, max_metres)))
+        .groupBy(*site)
+        .agg(F.min(id_column))
+        .toDF(*position, id_column)
+        .transform(with_axes, position)
+        .transform(grid.with_cells_within, position, max_metres, "_cell")
         .groupBy("_cell")
         .agg(F.collect_list(F.struct(id_column, *position, *axes)).alias("_sites"))
     )
 
     def by_chord(candidate: Column) -> Column:
         dx, dy, dz = (F.pow(candidate[axis] - F.col(axis), 2) for axis in axes)
-        return F.struct((dx + dy + dz).alias("_chord"), candidate.alias("_site"))
+        details = (candidate[name].alias(name) for name in (id_column, *position))
+        return F.struct((dx + dy + dz).alias("_chord"), *details)
 
-    located = points.withColumns({"_cell": grid.cell(point), **dict(zip(axes, unit_vector(point)))})
-    metres = great_circle_metres(point, ("_site._lon", "_site._lat"))
     nearest = (
-        index.join_to(located, ["_cell"])
+        index.join_to(points.withColumn("_cell", grid.cell(point)), ["_cell"])
+        .transform(with_axes, point)
         .select("*", F.inline(F.array(F.array_min(F.transform("_sites", by_chord)))))
-        .select(*points.columns, f"_site.{id_column}", metres.alias("metres"))
+        .withColumn("metres", great_circle_km(point, position) * 1000)
+        .select(*points.columns, id_column, "metres")
     )
     return where_derived(nearest, F.col("metres") <= max_metres)

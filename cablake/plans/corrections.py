@@ -30,7 +30,7 @@ def _fault() -> Column:
         F.when(~is_true(F.col("change_kind").isin(PUT, VOID)), "unknown_kind")
         .when(F.isnull(VENDOR), "no_vendor")
         .when(parse_timestamp("Trip_Pickup_DateTime").isNull(), "no_pickup_time")
-        .when(~is_true(is_on_globe(RAW_START) & is_on_globe(RAW_END)), "bad_coordinates")
+        .when(~is_true(is_on_globe(RAW_START, RAW_END)), "bad_coordinates")
     )
 
 
@@ -42,7 +42,8 @@ def in_force(corrections: DataFrame) -> DataFrame:
     """
     precedence = ["issued_at", "correction_id"]
     content = [name for name in corrections.columns if name not in (*TRIP_KEY, *precedence)]
-    latest = corrections.groupBy(*TRIP_KEY).agg(F.max(F.struct(*precedence, *content)).alias("last"))
+    last = F.max(F.struct(*precedence, *content)).alias("last")
+    latest = corrections.groupBy(*TRIP_KEY).agg(last)
     return latest.select(*TRIP_KEY, "last.*").select(corrections.columns)
 
 

@@ -38,17 +38,17 @@ def percentiles_by_distance(staged: DataFrame) -> DataFrame:
 def dearest_trips(staged: DataFrame, count: int = 3) -> DataFrame:
     """The trips ranked at most ``count`` by fare on their date; equal fares share a rank.
 
-    Fares are ranked rather than trips, and the trips are then picked out where they lie, so even
-    a flat fare shared by most of a day's trips does not gather them in one task.
+    A narrow first pass finds each date's highest fares, and only the trips that have one are kept.
+    These are ranked through their counts, so even a flat fare that most of a day's trips share does
+    not gather them in one task.
     """
+    price = ["pickup_date", FARE]
     shown = [VENDOR, PICKUP, "trip_distance", "trip_duration", FARE]
-    trips = with_pickup_date(materialize(staged.where(is_finite(FARE)).select(shown)))
-    fares = trips.where(F.isnotnull(PICKUP)).groupBy("pickup_date", FARE).count()
-    as_dear = F.sum("count").over(Window.partitionBy("pickup_date").orderBy("place"))
-    ranks = (
-        top_rows(fares, ["pickup_date"], [F.desc(FARE)], count, "place")
-        .select("pickup_date", FARE, (as_dear - F.col("count") + 1).alias("fare_rank"))
-        .where(F.col("fare_rank") <= count)
-    )
-    ranked = Lookup(ranks).join_to(trips, ["pickup_date", FARE])
-    return ranked.select("pickup_date", F.col("fare_rank").cast("int"), *shown)
+    trips = with_pickup_date(staged.where(is_finite(FARE))).select("pickup_date", *shown)
+    highest = top_rows(trips.select(price).distinct(), ["pickup_date"], [F.desc(FARE)], count)
+    dearest = materialize(Lookup(highest).join_to(trips, price, "left_semi"))
+
+    as_dear = F.sum(F.count("*")).over(Window.partitionBy("pickup_date").orderBy(F.desc(FARE)))
+    ranks = dearest.groupBy(price).agg((as_dear - F.count("*") + 1).cast("int").alias("fare_rank"))
+    ranked = Lookup(ranks.where(F.col("fare_rank") <= count)).join_to(dearest, price)
+    return ranked.select("pickup_date", "fare_rank", *shown)

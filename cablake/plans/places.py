@@ -8,7 +8,7 @@ from cablake.functions.values import finite_or_null
 from cablake.operators.enrichment import with_pickup_date, with_time_bin
 from cablake.operators.graphs import connected_components
 from cablake.operators.ordered import top_rows
-from cablake.operators.spatial import with_containing_polygon, with_nearest_site
+from cablake.operators.spatial import PolygonIndex, with_nearest_site
 from cablake.plans.analyst import measures
 from cablake.plans.staging import plausible
 from cablake.schemas import END, FARE, START
@@ -63,7 +63,7 @@ def top_destinations(staged: DataFrame, count: int = 5) -> DataFrame:
 
 def zone_measures(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """The analyst measures per pickup zone; trips outside all zones share a row of nulls."""
-    placed = with_containing_polygon(staged, START, zones, "zone_id")
+    placed = PolygonIndex(zones, "zone_id").locate(staged, START, "zone_id")
     names = zones.select("zone_id", "zone_name", "borough")
     return names.join(placed.groupBy("zone_id").agg(*measures()), "zone_id", "right")
 

@@ -1,10 +1,14 @@
 """Checks of rows as they were delivered, before staging drops or changes any."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from cablake.functions.clock import parse_timestamp
+from cablake.functions.columns import constant_array
 from cablake.functions.geo import POINT_LIMITS, is_on_globe
 from cablake.functions.values import finite_or_null, is_missing, is_true, normalize_code
 from cablake.schemas import MONTH, RAW_END, RAW_EXTRAS, RAW_START, RAW_TIMES, VENDOR
@@ -48,7 +52,7 @@ def bad_coordinate_rows(raw: DataFrame) -> DataFrame:
 
 
 def _passes_coordinate_check() -> Column:
-    return is_true(is_on_globe(RAW_START) & is_on_globe(RAW_END))
+    return is_true(is_on_globe(RAW_START, RAW_END))
 
 
 def _distinct_with_copies(raw: DataFrame) -> DataFrame:
@@ -58,40 +62,38 @@ def _distinct_with_copies(raw: DataFrame) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, NaNs, exact distinct values, range and longest text of each column in each month.
 
-    One scan serves all columns. Equal values are counted before the shuffle and different ones
+    Columns of one type share a scan. Equal values are counted before the shuffle and different ones
     spread over the cluster, so neither a constant column nor a unique one loads a single task.
     """
-    fields = [field for field in raw.schema if field.name != MONTH]
-    value_counts = (
-        raw.select(MONTH, F.inline(F.array(*(_cell(i, field) for i, field in enumerate(fields)))))
-        .groupBy(MONTH, "place", "as_string", "as_bigint", "as_double")
+    names_by_type = defaultdict(list)
+    for field in raw.drop(MONTH).schema:
+        names_by_type[field.dataType].append(field.name)
+    profiles = (_profile(raw, names, kind) for kind, names in names_by_type.items())
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _profile(raw: DataFrame, names: list[str], kind: DataType) -> DataFrame:
+    value, copies = F.col("value"), F.col("count")
+    number = (value if isinstance(kind, NumericType) else F.lit(None)).cast("double")
+    text = value if isinstance(kind, StringType) else F.lit(None)
+    is_null, is_nan, finite = F.isnull(value), F.isnan(number), finite_or_null(number)
+    return (
+        raw.select(MONTH, F.posexplode(F.array(names)).alias("column_name", "value"))
+        .groupBy(MONTH, "column_name", value)
         .count()
+        .groupBy(MONTH, "column_name")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(is_null, copies).otherwise(0)).alias("null_count"),
+            F.sum(F.when(is_nan, copies).otherwise(0)).alias("nan_count"),
+            F.count_if(~(is_null | is_nan)).alias("distinct_count"),
+            F.min(finite).alias("min_value"),
+            F.max(finite).alias("max_value"),
+            F.max(F.length(text)).alias("max_length"),
+        )
+        # Until here a column went by its place, which is cheaper to shuffle than its name.
+        .withColumn("column_name", F.get(constant_array(names, "string"), "column_name"))
     )
-    number = F.coalesce("as_double", F.col("as_bigint").cast("double"))
-    is_null, is_nan = number.isNull() & F.isnull("as_string"), F.isnan("as_double")
-    column_name = F.get(F.lit([field.name for field in fields]), "place").alias("column_name")
-    return value_counts.groupBy(MONTH, column_name).agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(is_nan, F.col("count")).otherwise(0)).alias("nan_count"),
-        F.count_if(~is_null & ~is_nan).alias("distinct_count"),
-        F.min(finite_or_null(number)).alias("min_value"),
-        F.max(finite_or_null(number)).alias("max_value"),
-        F.max(F.length("as_string")).alias("max_length"),
-    )
-
-
-def _cell(place: int, field: StructField) -> Column:
-    """A column's value in the one of three slots that holds it without loss."""
-    if isinstance(field.dataType, IntegralType):
-        own_slot = "bigint"
-    else:
-        own_slot = "double" if isinstance(field.dataType, FractionalType) else "string"
-    slots = (
-        (F.col(field.name) if slot == own_slot else F.lit(None)).cast(slot).alias(f"as_{slot}")
-        for slot in ("string", "bigint", "double")
-    )
-    return F.struct(F.lit(place).alias("place"), *slots)
 
 
 def reissue_balance(current: DataFrame, reissued: DataFrame) -> DataFrame:

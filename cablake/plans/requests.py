@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cablake.functions.clock import micros_between, time_slot
-from cablake.functions.geo import GlobeGrid, great_circle_metres, is_on_globe
+from cablake.functions.geo import is_on_globe, is_within
+from cablake.functions.values import is_true
+from cablake.operators.grid import GlobeGrid
 from cablake.operators.joins import salted_join
 from cablake.schemas import COORDINATES, END, FARE, PICKUP, START
 
@@ -25,50 +27,50 @@ def match_to_trips(
     """Per request, how many trips fit it, and the earliest and then cheapest of them.
 
     A trip fits if it starts within ``max_wait`` after the request and both its ends lie within
-    ``max_metres`` of the request's. Each trip is filed once, under its start cell, end cell and time
-    slot; a request is sent to the few files it can reach. Trips that cannot be told apart are
+    ``max_metres`` of the request's. Each trip is filed once, under its start cell, end cell and
+    time slot; a request is sent to the few files it can reach. Trips that cannot be told apart are
     counted beforehand, crowded files are split, and pairs are reduced in the task that finds them.
     """
     grid = GlobeGrid(cell_metres=4 * max_metres)
+    request = ["request_id", "requested_at"]
     asked_at, pickup = F.col("requested_at"), F.col(PICKUP)
     deadline = asked_at + max_wait
-    asked = (
-        requests.select("request_id", asked_at, *COORDINATES)
-        .toDF("request_id", "requested_at", *ASKED_START, *ASKED_END)
-        .distinct()
-    )
+
     slots = F.sequence(time_slot(asked_at, max_wait), time_slot(deadline, max_wait))
     searches = (
-        asked.where(is_on_globe(ASKED_START) & is_on_globe(ASKED_END))
-        .withColumn("start_cell", F.explode(grid.cells_within(ASKED_START, max_metres)))
-        .withColumn("end_cell", F.explode(grid.cells_within(ASKED_END, max_metres)))
+        requests.where(is_on_globe(START, END))
+        .select(*request, *COORDINATES)
+        .toDF(*request, *ASKED_START, *ASKED_END)
+        .distinct()
+        .transform(grid.with_cells_within, ASKED_START, max_metres, "start_cell")
+        .transform(grid.with_cells_within, ASKED_END, max_metres, "end_cell")
         .withColumn("slot", F.explode(slots))
+        .withColumn("file", F.xxhash64("start_cell", "end_cell", "slot"))
     )
-    filing = {
-        "start_cell": grid.cell(START),
-        "end_cell": grid.cell(END),
-        "slot": time_slot(pickup, max_wait),
-    }
+    own_file = F.xxhash64(grid.cell(START), grid.cell(END), time_slot(pickup, max_wait))
     departures = (
         staged.groupBy(pickup, *COORDINATES)
         .agg(F.count("*").alias("trips"), F.min(FARE).alias(FARE))
-        .withColumns(filing)
+        .withColumn("file", own_file)
+    )
+    fits = (
+        pickup.between(asked_at, deadline)
+        & is_within(ASKED_START, START, max_metres)
+        & is_within(ASKED_END, END, max_metres)
     )
-    matches = (
-        salted_join(searches, departures, list(filing), rows_per_salt=REQUESTS_PER_TASK)
-        .where(pickup.between(asked_at, deadline))
-        .where(great_circle_metres(ASKED_START, START) <= max_metres)
-        .where(great_circle_metres(ASKED_END, END) <= max_metres)
-        .groupBy("request_id")
+    first = F.min(F.when(pickup.isNotNull(), F.struct(pickup, F.isnull(FARE), FARE)))
+    return (
+        salted_join(searches, departures, ["file"], rows_per_salt=REQUESTS_PER_TASK)
+        .where(is_true(fits))
+        .select(*request, pickup, FARE, "trips")
+        # A row without a trip keeps each request in the result, and spares an outer join.
+        .unionByName(requests.select(request), allowMissingColumns=True)
+        .groupBy(request)
         .agg(
-            F.sum("trips").alias("candidates"),
-            F.min(F.struct(pickup, F.isnull(FARE), FARE)).alias("first"),
+            F.zeroifnull(F.sum("trips")).alias("candidates"),
+            first[PICKUP].alias(PICKUP),
+            first[FARE].alias(FARE),
+            (micros_between(asked_at, first[PICKUP]) / 1e6).alias("wait_seconds"),
         )
-    )
-    return asked.join(matches, "request_id", "left").select(
-        "request_id",
-        F.zeroifnull("candidates").alias("candidates"),
-        f"first.{PICKUP}",
-        f"first.{FARE}",
-        (micros_between(asked_at, f"first.{PICKUP}") / 1e6).alias("wait_seconds"),
+        .drop("requested_at")
     )

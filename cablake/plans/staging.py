@@ -1,20 +1,22 @@
 """From raw rows to staged trips, and the kinds of staged trip that later plans choose between."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.functions.clock import date_of, month_start
-from cablake.functions.values import is_finite
 from cablake.operators import cleaning, enrichment
 from cablake.operators.filters import where_derived
 from cablake.schemas import FARE, FEATURES_AND_FARE, MONTH, PICKUP
 
 # The most that a believable trip costs, and covers in miles, minutes and straight kilometres.
-PLAUSIBLE_LIMITS = {FARE: 500, "trip_distance": 100, "trip_duration": 180, "haversine_distance": 100}
+PLAUSIBLE_LIMITS = {
+    FARE: 500,
+    "trip_distance": 100,
+    "trip_duration": 180,
+    "haversine_distance": 100,
+}
 
 
 def stage(raw: DataFrame) -> DataFrame:
@@ -51,12 +53,12 @@ def clean_values(raw: DataFrame) -> DataFrame:
 
 def is_usable() -> Column:
     """Whether a model can learn from the trip: its features and fare are all finite."""
-    return reduce(and_, map(is_finite, FEATURES_AND_FARE))
+    return F.expr(" AND ".join(f"abs({name}) < double('inf')" for name in FEATURES_AND_FARE))
 
 
 def is_plausible(measures: Sequence[str] = FEATURES_AND_FARE) -> Column:
     """Whether each of the trip's ``measures`` is above 0 and within its limit."""
-    return reduce(and_, ((F.col(m) > 0) & (F.col(m) <= PLAUSIBLE_LIMITS[m]) for m in measures))
+    return F.expr(" AND ".join(f"{m} > 0 AND {m} <= {PLAUSIBLE_LIMITS[m]}" for m in measures))
 
 
 def usable(staged: DataFrame) -> DataFrame:

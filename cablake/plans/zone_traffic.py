@@ -82,8 +82,11 @@ def travel_times(zone_trips: DataFrame, zones: DataFrame) -> DataFrame:
         .where((F.col("source") != F.col("target")) & F.col("seconds").between(*LINK_SECONDS))
     )
     places = zones.where(F.isnotnull("ring")).select("zone_id")
+    # Spark keeps a count per distinct value, and a link has only so many whole seconds to count.
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)").cast("long")
     links = materialize(
-        exact_percentiles(rides, ["source", "target"], {"cost": ("seconds", 50)}, "rides")
+        rides.groupBy("source", "target")
+        .agg(median.alias("cost"))
         .join(places.toDF("source"), "source", "left_semi")
         .join(places.toDF("target"), "target", "left_semi")
         .select("source", "target", "cost")

@@ -108,9 +108,8 @@ def replace_reissued_months(spark: SparkSession, tables: str) -> DataFrame:
 
 def unify_trip_layouts(spark: SparkSession, tables: str) -> DataFrame:
     """The stored history of the distinct rows of all three layouts, in their common columns."""
-    lake, layouts = new_lake(spark), _all_layouts(spark, tables)
-    months = sorted({month for layout in layouts for month in layout.months})
-    lake.history.replace(history.unify_layouts({d.name: d.rows for d in layouts}), months)
+    lake = new_lake(spark)
+    processing.publish_history(lake, _all_layouts(spark, tables))
     return lake.history.read()
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cablake.jobs.processing import publish_route_sketches
 from cablake.plans import analyst, demand, fares, sketches
 from cablake.plans.staging import stage
 from cablake.queries.inputs import delivery, new_lake, staged_trips
@@ -57,5 +58,5 @@ def approx_trip_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def approx_distinct_routes(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct routes per month and so far, from one stored sketch per month."""
     lake, trips = new_lake(spark), delivery(spark, tables)
-    lake.route_sketches.replace(sketches.route_sketches(stage(trips.rows)), trips.months)
+    publish_route_sketches(lake, stage(trips.rows), trips.months)
     return sketches.route_counts(lake.route_sketches.read())

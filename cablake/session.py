@@ -1,8 +1,10 @@
-"""Starting a Spark session and adjusting it for the length of a block."""
+"""Starting a Spark session, adjusting it for a block, and sharing it between threads."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +28,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Submit independent steps at once, so that one's last tasks do not leave the cluster idle.
+
+    All steps run to their end; the first failure is raised afterwards.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for outcome in outcomes:
+        outcome.result()

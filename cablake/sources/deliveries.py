@@ -1,6 +1,6 @@
 """Parquet data that is offered to the raw area."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ class Delivery:
     content: DataFrame
     rows: DataFrame
 
-    def only(self, months: Sequence[str]) -> "Delivery":
+    def only(self, months: Collection[str]) -> "Delivery":
         """The same delivery, restricted to those of its months that are among ``months``."""
         return replace(self, months=tuple(month for month in self.months if month in months))
 

@@ -63,15 +63,15 @@ class MonthlyTable:
         the table as it was. Other months are never touched.
         """
         folders = [self.folder(month) for month in months]
-        listings = [folder.names() for folder in folders]
+        old_files = [folder.any_entry() for folder in folders]
         (
             rows.where(F.col(MONTH).isin(*months))
             .select(self.schema.names)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.location.uri, mode="overwrite", partitionBy=MONTH)
         )
-        for folder, listing in zip(folders, listings):
-            if folder.names() == listing:
+        for folder, old_file in zip(folders, old_files, strict=True):
+            if old_file and old_file.exists():
                 # Spark passes over a month without rows, which would keep its old content.
                 no_rows = empty_table(self.location.spark, self.schema).drop(MONTH)
                 no_rows.write.parquet(folder.uri, mode="overwrite")

@@ -27,6 +27,14 @@ class Location:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def any_entry(self) -> "Location | None":
+        """One of the things that lie in this folder; None if it is empty or does not exist."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return None
+        entries = system.listStatusIterator(path)
+        return self / entries.next().getPath().getName() if entries.hasNext() else None
+
     def size(self) -> int:
         """The bytes stored here, subfolders included."""
         system, path = self._resolve()

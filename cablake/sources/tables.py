@@ -45,6 +45,5 @@ def local_table(
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame with the given columns and no rows."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns)
+    """A DataFrame with the given columns and no rows, which Spark plans no work for."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

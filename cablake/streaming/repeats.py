@@ -4,16 +4,21 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
+from cablake.functions.columns import quoted
 from cablake.operators.joins import BROADCAST_ROWS
 from cablake.schemas import LONG, MONTH, schema_of
 from cablake.sources.monthly import valid_month
 from cablake.sources.storage import Location
 from cablake.sources.tables import empty_table
 
+# The two halves of a row's 128-bit hash. Among a trillion rows of one month, the chance that any
+# two different ones share it is about one in 10**15.
+FINGERPRINT = ["fingerprint_1", "fingerprint_2"]
+
 
 @dataclass(frozen=True)
 class FirstCopies:
@@ -30,21 +35,23 @@ class FirstCopies:
     schema: StructType
     convert: Callable[[DataFrame], DataFrame]
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Fingerprint and convert a stream, whose batches can then be given to `add`."""
+        return self.convert(_with_fingerprint(rows)).select(*FINGERPRINT, *self.schema.names)
+
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the rows that no earlier batch held. A rerun stores the same ones."""
         sizes = dict(batch.groupBy(MONTH).count().collect())
         months = [self.location / f"{MONTH}={valid_month(month)}" for month in sizes]
-        marked = batch.withColumn("fingerprint", _fingerprint(batch))
+        identity = [*FINGERPRINT, MONTH]
 
-        seen = self._read(months).where(F.col("batch") < batch_id).select("fingerprint")
+        seen = self._read(months).where(F.col("batch") < batch_id).select(identity)
         if sum(sizes.values()) <= BROADCAST_ROWS:
             # A small batch goes to the stored fingerprints, which then need no shuffle.
-            seen = seen.join(F.broadcast(marked.select("fingerprint")), "fingerprint", "left_semi")
+            seen = seen.join(F.broadcast(batch.select(FINGERPRINT)), FINGERPRINT, "left_semi")
         (
-            self.convert(marked)
-            .select("fingerprint", *self.schema.names)
-            .distinct()
-            .join(seen, "fingerprint", "left_anti")
+            batch.dropDuplicates(identity)
+            .join(seen, identity, "left_anti")
             .withColumn("batch", F.lit(batch_id))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.location.uri, mode="overwrite", partitionBy=[MONTH, "batch"])
@@ -57,21 +64,18 @@ class FirstCopies:
 
     def _read(self, folders: Iterable[Location]) -> DataFrame:
         spark = self.location.spark
-        schema = schema_of(self.schema, fingerprint=BinaryType(), batch=LONG)
+        schema = schema_of(self.schema, **dict.fromkeys(FINGERPRINT, LONG), batch=LONG)
         if not (paths := [folder.uri for folder in folders if folder.exists()]):
             return empty_table(spark, schema)
         return spark.read.schema(schema).option("basePath", self.location.uri).parquet(*paths)
 
 
-def _fingerprint(rows: DataFrame) -> Column:
-    """160 bits of the row's SHA-256, the same for rows that ``distinct`` takes for equal."""
-    # Adding zero turns -0.0 into 0.0.
-    values = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name
-        for field in rows.schema
-    ]
-    text = F.to_json(F.struct(values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.substring(F.unhex(F.sha2(text, 256)), 1, 20)
+def _with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Add the fingerprint, which is the same for rows that ``distinct`` takes for equal."""
+    # The hash passes over nulls, so where they are is hashed as well.
+    content = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
+    halves = {half: F.expr(f"xxhash64({seed}, {content})") for seed, half in enumerate(FINGERPRINT)}
+    return rows.withColumns(halves)
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ class BusySpellsStream:
         self._max_gap = max_gap
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(rows, self._changes)]
+        return [self._table.writer(self._pickups.prepare(rows), self._changes)]
 
     def read(self) -> DataFrame:
         return self._table.read()

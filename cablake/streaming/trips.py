@@ -32,7 +32,7 @@ class StagedTripsStream:
         self._trips = _staged_table(location, *schemas.STAGED_SCHEMA.names)
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [for_each_batch(rows, self._location, self._trips.add)]
+        return [for_each_batch(self._trips.prepare(rows), self._location, self._trips.add)]
 
     def read(self) -> DataFrame:
         return self._trips.read()
@@ -49,13 +49,14 @@ class DailyMetricsStream:
         self._table = UpsertTable(location, schemas.DAILY_SUMS_SCHEMA, analyst.DAY_AND_BIN)
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(rows, self._changes)]
+        return [self._table.writer(self._trips.prepare(rows), self._changes)]
 
     def read(self) -> DataFrame:
         return self._table.read().select(schemas.DAILY_METRICS_SCHEMA.names)
 
-    def _changes(self, raw: DataFrame, batch_id: int) -> DataFrame:
-        so_far, new_trips = self._table.read(before_batch=batch_id), self._trips.add(raw, batch_id)
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        so_far = self._table.read(before_batch=batch_id)
+        new_trips = self._trips.add(batch, batch_id)
         return analyst.add_trips(so_far, new_trips).where("is_changed").drop("is_changed")
 
 
@@ -73,16 +74,16 @@ class FareModelStream:
         self._table = UpsertTable(location, schema_of(schemas.FIT_SCHEMA, moments=MOMENTS_TYPE), ())
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(rows, self._refit)]
+        return [self._table.writer(self._trips.prepare(rows), self._refit)]
 
     def read(self) -> DataFrame:
         """One row; before the first batch, that of a fit to no trips."""
         fit = self._table.read().drop("moments").first() or Fit(training_rows=0)
         return local_table(self._spark, [fit], schemas.FIT_SCHEMA)
 
-    def _refit(self, raw: DataFrame, batch_id: int) -> DataFrame:
+    def _refit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         so_far = self._table.read(before_batch=batch_id).select("moments")
-        parts = so_far.union(trip_moments(self._trips.add(raw, batch_id))).collect()
+        parts = so_far.union(trip_moments(self._trips.add(batch, batch_id))).collect()
         moments = sum((Moments.from_row(part.moments) for part in parts), NO_TRIPS)
         model = (*least_squares(moments), moments.to_row())
         return local_table(self._spark, [model], self._table.schema)
