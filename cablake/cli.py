@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from cablake.jobs import backfill, landing, processing, staging
 from cablake.jobs.daily_metrics import DailyMetrics
@@ -42,6 +42,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.handler(args)
 
 
+def _check(args: argparse.Namespace) -> None:
+    """Say how monthly files depart from the agreed schema, without storing anything."""
+    complaints = [
+        f"{delivery.name}: {difference}"
+        for delivery in _deliveries(_lake(args), args)
+        for difference in landing.departures(delivery)
+    ]
+    if complaints:
+        raise SystemExit("\n".join(complaints))
+
+
 def _land(args: argparse.Namespace) -> None:
     """Store monthly files in the raw area, if they have the agreed schema."""
     lake = _lake(args)
@@ -96,6 +107,18 @@ def _merge_daily(args: argparse.Namespace) -> None:
     DailyMetrics(lake.daily_metrics).merge(lake.staging.read(args.month), args.month)
 
 
+def _sketch_routes(args: argparse.Namespace) -> None:
+    """Store the summaries from which distinct routes are estimated."""
+    lake = _lake(args)
+    processing.publish_route_sketches(lake, lake.staging.read(args.month), args.month)
+
+
+def _history(args: argparse.Namespace) -> None:
+    """Add monthly files of any known layout to the trip history."""
+    lake = _lake(args)
+    processing.publish_history(lake, _deliveries(lake, args))
+
+
 def _quote(args: argparse.Namespace) -> None:
     """Price past fare requests with the stored monthly models."""
     lake = _lake(args)
@@ -132,12 +155,18 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 
 def _deliveries(lake: Lake, args: argparse.Namespace) -> list[Delivery]:
-    pattern = args.source or (lake.root / "incoming" / "{month}.parquet").uri
+    pattern = args.source or (lake.incoming / "{month}.parquet").uri
     if len(args.month) > 1 and "{month}" not in pattern:
         raise SystemExit("--source needs {month} in it to tell several months apart")
     return [monthly_file(lake.spark, pattern.replace("{month}", m), m) for m in args.month]
 
 
+def _choice_of(names: Collection[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     root, months, source = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     root.add_argument("--root", required=True, help="storage root of the lake")
@@ -153,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
+    command("check", _check, root, months, source)
     command("land", _land, root, months, source)
     command("stage", _stage, root, months)
     command("process", _process, root, months)
@@ -165,17 +195,17 @@ def _parser() -> argparse.ArgumentParser:
     command("quarantine", _quarantine, root, months)
     command("correct", _correct, root).add_argument("--corrections", required=True, metavar="PATH")
     command("merge-daily", _merge_daily, root, months)
+    command("sketch-routes", _sketch_routes, root, months)
+    command("history", _history, root, months, source)
     command("export-model", _export_model, root, months)
     command("quote", _quote, root).add_argument("--requests", required=True, metavar="PATH")
-    command("report", _report, root).add_argument("name", choices=REPORTS)
+    command("report", _report, root, _choice_of(REPORTS))
 
-    stream = command("stream", _stream, root)
-    stream.add_argument("name", choices=STREAMS)
+    stream = command("stream", _stream, root, _choice_of(STREAMS))
     stream.add_argument("--inbox", required=True, help="folder that the files arrive in")
     stream.add_argument("--every", type=int, help="seconds between looks; default: catch up, stop")
 
-    query = command("query", _query)
-    query.add_argument("name", choices=QUERIES)
+    query = command("query", _query, _choice_of(QUERIES))
     query.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     query.add_argument("--output", help="new folder for the result; default: show the first rows")
     return parser

@@ -1,7 +1,7 @@
 """Ways to name a column or a constant in an expression."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal that reaches the JVM in one piece, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

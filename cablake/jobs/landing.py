@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablake.operators.schema_check import SchemaMismatchError, compare_schemas, require_schema
+from cablake.operators.schema_check import Difference, SchemaMismatchError, compare_schemas
 from cablake.schemas import MONTH
 from cablake.sources.deliveries import Delivery
 from cablake.sources.lake import Lake
@@ -21,9 +21,16 @@ DIFFERENCE_SCHEMA = (
 )
 
 
+def departures(delivery: Delivery) -> list[Difference]:
+    """Each way in which any file of the delivery departs from the agreed schema."""
+    found = (difference for schema in delivery.schemas() for difference in compare_schemas(schema))
+    return list(dict.fromkeys(found))
+
+
 def land(lake: Lake, delivery: Delivery) -> None:
     """Replace the delivery's months in the raw area, or raise and leave it as it was."""
-    require_schema(delivery.content)
+    if differences := departures(delivery):
+        raise SchemaMismatchError(differences)
     lake.raw.replace(delivery.rows, delivery.months)
     log.info("landed %s from %s", ", ".join(delivery.months), delivery.name)
 
@@ -67,9 +74,5 @@ def land_with_receipt(lake: Lake, deliveries: Sequence[Delivery]) -> DataFrame:
 
 def explain_refusals(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     """One row for each column in which a delivery departs from the agreed schema."""
-    rows = [
-        (delivery.name, *difference)
-        for delivery in deliveries
-        for difference in compare_schemas(delivery.content.schema)
-    ]
+    rows = [(each.name, *difference) for each in deliveries for difference in departures(each)]
     return local_table(spark, rows, DIFFERENCE_SCHEMA)

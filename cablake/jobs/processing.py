@@ -4,14 +4,12 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cablake.functions.values import is_true
 from cablake.models import linear, pricing
 from cablake.models.features import assemble_features
 from cablake.plans import analyst, history, sketches
-from cablake.plans.staging import is_usable, usable
+from cablake.plans.staging import usable
 from cablake.schemas import MODEL_SCHEMA, MONTH
 from cablake.session import run_side_by_side
 from cablake.sources.deliveries import Delivery
@@ -31,10 +29,8 @@ def process_months(lake: Lake, months: Sequence[str]) -> None:
 
 def publish_features(lake: Lake, staged: DataFrame, months: Sequence[str]) -> int:
     """Store the months' feature tables; log and return how many trips were unusable."""
-    tally = Observation()
-    watched = staged.observe(tally, F.count_if(~is_true(is_usable())).alias("left_out"))
-    lake.features.replace(assemble_features(usable(watched), keep=[MONTH]), months)
-    left_out = tally.get.get("left_out", 0)
+    lake.features.replace(assemble_features(usable(staged), keep=[MONTH]), months)
+    left_out = staged.count() - lake.features.read(months).count()
     log.info("left %d trips without finite features or fare out of %s", left_out, list(months))
     return left_out
 
@@ -68,7 +64,7 @@ def publish_history(lake: Lake, deliveries: Sequence[Delivery]) -> None:
 
 def publish_mllib_model(lake: Lake, month: str) -> str:
     """Save a month's fare model for ``LinearRegressionModel.load``, and return its path."""
-    path = (lake.mllib_models / valid_month(month)).uri
+    path = (lake.mllib_models / f"fare-{valid_month(month)}").uri
     linear.fit_mllib_model(lake.features.read([month])).write().overwrite().save(path)
     return path
 

@@ -4,7 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cablake.models import anomalies, clusters, evaluation, forecast, monitoring, robust
+from cablake.models import (
+    anomalies,
+    clusters,
+    evaluation,
+    forecast,
+    monitoring,
+    pricing,
+    robust,
+    tips,
+    upfront,
+)
 from cablake.plans import (
     analyst,
     demand,
@@ -12,21 +22,29 @@ from cablake.plans import (
     history,
     places,
     raw_quality,
+    requests,
     sketches,
     trip_quality,
+    zone_traffic,
 )
 from cablake.sources.lake import Lake
-from cablake.sources.tables import replace_table
+from cablake.sources.tables import read_table, replace_table
 
+# Fetches one of a plan's arguments from a lake.
+Source = Callable[[Lake], object]
 Report = Callable[[Lake], DataFrame]
 
 
-def _of_raw(plan: Callable[[DataFrame], DataFrame]) -> Report:
-    return lambda lake: plan(lake.raw.read())
+def _report(plan: Callable[..., DataFrame], *arguments: Source) -> Report:
+    return lambda lake: plan(*(fetch(lake) for fetch in arguments))
+
+
+def _raw(lake: Lake) -> DataFrame:
+    return lake.raw.read()
 
 
-def _of_staged(plan: Callable[..., DataFrame], *extras: Callable[[Lake], object]) -> Report:
-    return lambda lake: plan(lake.staging.read(), *(extra(lake) for extra in extras))
+def _staged(lake: Lake) -> DataFrame:
+    return lake.staging.read()
 
 
 def _months(lake: Lake) -> list[str]:
@@ -41,38 +59,68 @@ def _models(lake: Lake) -> DataFrame:
     return lake.models.read()
 
 
+def _route_sketches(lake: Lake) -> DataFrame:
+    return lake.route_sketches.read()
+
+
+def _model_path(name: str) -> Source:
+    return lambda lake: (lake.mllib_models / name).uri
+
+
+def _incoming(table: str) -> Source:
+    return lambda lake: read_table(lake.spark, lake.incoming.uri, table)
+
+
+_zones, _stands = _incoming("city_zones"), _incoming("cab_stands")
+_requests, _zone_trips = _incoming("fare_requests"), _incoming("zone_trips")
+_quotes = _report(pricing.quote_as_of_request, _requests, _models)
+_matches = _report(requests.match_to_trips, _requests, _staged)
+
 REPORTS: dict[str, Report] = {
-    "row-balance": _of_raw(raw_quality.row_balance),
-    "column-profile": _of_raw(raw_quality.column_profile),
-    "fault-counts": _of_staged(trip_quality.fault_counts),
-    "total-mismatches": _of_staged(trip_quality.total_mismatches),
-    "resends": _of_staged(trip_quality.resends),
-    "arrival-delays": _of_staged(trip_quality.arrival_delays),
-    "vendor-silences": _of_staged(trip_quality.longest_silences),
-    "unique-trips": _of_staged(history.unique_trips),
-    "yearly": _of_staged(analyst.yearly_measures),
-    "calendar-rollup": _of_staged(analyst.rollup_by_calendar),
-    "week-profile": _of_staged(demand.week_profile),
-    "daily-trend": _of_staged(demand.trend, _dates),
-    "unusual-demand": _of_staged(demand.unusual_bins, _dates),
-    "daily-peaks": _of_staged(demand.daily_peaks),
-    "demand-forecast": _of_staged(forecast.latest_month_forecast, _months),
-    "payment-mix": _of_staged(fares.payment_mix),
-    "fare-percentiles": _of_staged(fares.percentiles_by_distance),
-    "dearest-trips": _of_staged(fares.dearest_trips),
-    "quantiles": _of_staged(sketches.quantile_estimates),
-    "cell-balance": _of_staged(places.cell_balance),
-    "top-destinations": _of_staged(places.top_destinations),
-    "frequent-spots": _of_staged(places.frequent_spots),
-    "hotspots": _of_staged(places.hotspots),
-    "demand-areas": _of_staged(clusters.demand_areas),
-    "backtest": _of_staged(evaluation.backtest, _models),
-    "residuals": _of_staged(evaluation.residuals_by_segment, _models),
-    "penalty-tuning": _of_staged(evaluation.cross_validate),
-    "robust-fit": _of_staged(robust.huber_fit),
-    "correlations": _of_staged(monitoring.correlations),
-    "drift": _of_staged(monitoring.monthly_drift),
-    "anomalies": _of_staged(anomalies.score_trips),
+    "row-balance": _report(raw_quality.row_balance, _raw),
+    "column-profile": _report(raw_quality.column_profile, _raw),
+    "fault-counts": _report(trip_quality.fault_counts, _staged),
+    "total-mismatches": _report(trip_quality.total_mismatches, _staged),
+    "resends": _report(trip_quality.resends, _staged),
+    "swapped-ends": _report(trip_quality.swapped_ends, _staged, _zones),
+    "arrival-delays": _report(trip_quality.arrival_delays, _staged),
+    "vendor-silences": _report(trip_quality.longest_silences, _staged),
+    "unique-trips": _report(history.unique_trips, _staged),
+    "zone-layout": _report(history.to_zone_layout, _staged, _zones),
+    "yearly": _report(analyst.yearly_measures, _staged),
+    "calendar-rollup": _report(analyst.rollup_by_calendar, _staged),
+    "week-profile": _report(demand.week_profile, _staged),
+    "daily-trend": _report(demand.trend, _staged, _dates),
+    "unusual-demand": _report(demand.unusual_bins, _staged, _dates),
+    "daily-peaks": _report(demand.daily_peaks, _staged),
+    "payment-mix": _report(fares.payment_mix, _staged),
+    "fare-percentiles": _report(fares.percentiles_by_distance, _staged),
+    "price-index": _report(fares.price_index, _staged),
+    "dearest-trips": _report(fares.dearest_trips, _staged),
+    "quantiles": _report(sketches.quantile_estimates, _staged),
+    "distinct-routes": _report(sketches.route_counts, _route_sketches),
+    "cell-balance": _report(places.cell_balance, _staged),
+    "top-destinations": _report(places.top_destinations, _staged),
+    "zone-measures": _report(places.zone_measures, _staged, _zones),
+    "stand-usage": _report(places.stand_usage, _staged, _stands),
+    "frequent-spots": _report(places.frequent_spots, _staged),
+    "hotspots": _report(places.hotspots, _staged),
+    "borough-flows": _report(zone_traffic.flows_between_boroughs, _zone_trips, _zones),
+    "overcharges": _report(zone_traffic.overcharges, _zone_trips),
+    "travel-times": _report(zone_traffic.travel_times, _zone_trips, _zones),
+    "request-matches": _matches,
+    "quote-accuracy": _report(evaluation.quotes_against_rides, _quotes, _matches),
+    "backtest": _report(evaluation.backtest, _staged, _models),
+    "residuals": _report(evaluation.residuals_by_segment, _staged, _models),
+    "penalty-tuning": _report(evaluation.cross_validate, _staged),
+    "robust-fit": _report(robust.huber_fit, _staged),
+    "correlations": _report(monitoring.correlations, _staged),
+    "drift": _report(monitoring.monthly_drift, _staged),
+    "upfront-fares": _report(upfront.held_out_quotes, _staged, _model_path("upfront")),
+    "tip-likelihood": _report(tips.held_out_probabilities, _staged, _model_path("tips")),
+    "demand-areas": _report(clusters.demand_areas, _staged),
+    "demand-forecast": _report(forecast.latest_month_forecast, _staged, _months),
+    "anomalies": _report(anomalies.score_trips, _staged),
 }
 
 

@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cablake.functions.clock import month_number, month_start
-from cablake.functions.columns import ColumnOrName, as_column
+from cablake.functions.columns import ColumnOrName, constant_array
 from cablake.functions.geo import map_cell
 from cablake.functions.values import finite_or_null
 from cablake.operators.joins import Lookup
 from cablake.plans.trip_quality import CHARGES
 from cablake.schemas import END, FARE, MONTH, PICKUP, START
-from cablake.sources.scratch import materialize
 
 DISTRICTS_PER_DEGREE = 10
 # Each facet's binned value, followed by those that make up the context it is judged in.
@@ -39,7 +38,7 @@ def score_trips(staged: DataFrame) -> DataFrame:
     def key(facet: str, values: tuple[str, ...]) -> Column:
         return F.xxhash64(F.lit(facet), *(f"bin_{value}" for value in values))
 
-    binned = materialize(staged.withColumns({f"bin_{n}": F.hash(b) for n, b in _bins().items()}))
+    binned = staged.withColumns({f"bin_{name}": F.hash(band) for name, band in _bins().items()})
     each_facet = (
         F.struct(key(facet, values[1:]).alias("context"), key(facet, values).alias("bin"))
         for facet, values in FACETS.items()
@@ -52,11 +51,13 @@ def score_trips(staged: DataFrame) -> DataFrame:
     for facet, values in FACETS.items():
         looked_up = surprises.join_to(scored.withColumn("bin", key(facet, values)), ["bin"], "left")
         scored = looked_up.withColumnRenamed("surprise", facet)
-    oddest = F.greatest(*(F.struct(F.col(f).alias("by"), F.lit(f).alias("facet")) for f in FACETS))
+    greatest = F.greatest(*FACETS)
+    place = F.array_position(F.array(*FACETS), greatest).cast("int")
+    oddest = F.element_at(constant_array(FACETS, "string"), place)
     return scored.select(
         *staged.columns,
         sum(map(F.col, FACETS)).alias("anomaly_score"),
-        F.when(oddest.by > 0, oddest.facet).alias("oddest_facet"),
+        F.when(greatest > 0, oddest).alias("oddest_facet"),
     )
 
 
@@ -80,4 +81,4 @@ def _bins() -> dict[str, Column]:
 
 def _band(value: ColumnOrName) -> Column:
     """Bins that are narrow around zero and then widen by 40% each, for either sign."""
-    return F.rint(F.asinh(finite_or_null(as_column(value) * 2)) * 3)
+    return F.rint(F.asinh(finite_or_null(value) * 2.0) * 3)

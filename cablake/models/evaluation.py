@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.functions.clock import next_month
+from cablake.functions.values import finite_or_null
 from cablake.models.linear import NO_TRIPS, mean_squared_error, moments_by, predicted_fare, solve
 from cablake.operators.enrichment import with_time_bin
 from cablake.operators.moments import Moments
@@ -57,6 +58,28 @@ def residuals_by_segment(staged: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def quotes_against_rides(quotes: DataFrame, matches: DataFrame, leeway: float = 0.2) -> DataFrame:
+    """Per model, how its quotes compared with the fares of the rides that followed them.
+
+    Quotes rest on planned miles and minutes, so riders meet larger errors than a backtest shows.
+    A quote is close if it is off by at most ``leeway`` of the fare.
+    """
+    paid = finite_or_null(FARE)
+    error = F.col("predicted_fare") - paid
+    return (
+        quotes.where(F.col("status") == "priced")
+        .join(matches, "request_id", "left")
+        .groupBy("model_month")
+        .agg(
+            F.count("*").alias("quotes"),
+            F.count(paid).alias("rides"),
+            F.avg(error).alias("mean_error"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg((F.abs(error) <= leeway * paid).cast("int")).alias("close_share"),
+        )
+    )
+
+
 def cross_validate(
     staged: DataFrame, penalties: Sequence[float] = (0, 0.01, 0.1, 1, 10), folds: int = 5
 ) -> DataFrame:

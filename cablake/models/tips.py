@@ -1,7 +1,6 @@
 """How likely a trip is to bring a recorded tip, before the way of payment is known."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ HASHED_FEATURES = 4096
 DOUBT = 1e-6
 
 
-def train(trips: DataFrame) -> PipelineModel:
+def train(trips: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression of ``tipped`` to plausible trips, of which there must be some.
 
     Every trait takes few values, so alike trips are counted first and the optimiser iterates over
@@ -25,17 +24,15 @@ def train(trips: DataFrame) -> PipelineModel:
     """
     traits = _traits()
     counts = materialize(trips.withColumns(traits).groupBy(*traits, "tipped").count())
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(traits), outputCol="features")
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
-    labelled = counts.withColumn("label", F.col("tipped").cast("double"))
-    return Pipeline(stages=[hasher, regression.setFamily("binomial")]).fit(labelled)
+    regression = LogisticRegression(weightCol="count", family="binomial", regParam=1e-3, tol=1e-5)
+    return regression.fit(_hashed(counts).withColumn("label", F.col("tipped").cast("double")))
 
 
-def with_tip_probability(model: PipelineModel, trips: DataFrame) -> DataFrame:
+def with_tip_probability(model: LogisticRegressionModel, trips: DataFrame) -> DataFrame:
     """Add ``tip_probability``. A null or unseen vendor or rate code simply has no effect on it."""
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(chance, F.lit(DOUBT)), F.lit(1 - DOUBT))
-    scored = model.transform(trips.withColumns(_traits()))
+    scored = model.transform(_hashed(trips.withColumns(_traits())))
     return scored.select(*trips.columns, bounded.alias("tip_probability"))
 
 
@@ -47,7 +44,7 @@ def held_out_probabilities(staged: DataFrame, model_path: str) -> DataFrame:
     if training.isEmpty():
         return test.select(*shown, F.lit(0.5).alias("tip_probability"))
     train(training).write().overwrite().save(model_path)
-    return with_tip_probability(PipelineModel.load(model_path), test).drop("rate_code")
+    return with_tip_probability(LogisticRegressionModel.load(model_path), test).drop("rate_code")
 
 
 def _traits() -> dict[str, Column]:
@@ -57,3 +54,8 @@ def _traits() -> dict[str, Column]:
         "time_of_day": time_bin(PICKUP),
         "log_fare": F.rint(F.log(FARE) * 10) / 10,
     }
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, outputCol="features")
+    return hasher.setInputCols(list(_traits())).transform(rows)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cablake.functions.clock import parse_timestamp
 from cablake.functions.geo import is_on_globe
-from cablake.functions.values import is_true
+from cablake.functions.values import finite_or_null, is_true
 from cablake.operators.joins import Lookup
 from cablake.plans.staging import clean
 from cablake.schemas import COORDINATES, MONTH, PICKUP, RAW_END, RAW_START, VENDOR
@@ -56,3 +56,28 @@ def apply(staged: DataFrame, corrections_in_force: DataFrame) -> DataFrame:
     untouched = named_trips.join_to(staged, TRIP_KEY, "left_anti").select(staged.columns)
     puts = corrections_in_force.where(F.col("change_kind") == PUT).drop("issued_at", "change_kind")
     return untouched.unionByName(puts, allowMissingColumns=True)
+
+
+def impact(staged: DataFrame, corrections_in_force: DataFrame) -> DataFrame:
+    """Per month and vendor, what `apply` would do to the trips and their finite totals.
+
+    The corrections are counted by what they would do; a void is idle if it names no staged trip.
+    """
+    total = finite_or_null("total_amt")
+    stored = staged.groupBy(*TRIP_KEY).agg(
+        F.count("*").alias("stored_trips"), F.sum(total).alias("stored_total")
+    )
+    is_put, is_known = F.col("change_kind") == PUT, F.isnotnull("stored_trips")
+    gain = F.zeroifnull(F.when(is_put, total)) - F.zeroifnull("stored_total")
+    return (
+        corrections_in_force.join(stored, list(TRIP_KEY), "left")
+        .groupBy(MONTH, VENDOR)
+        .agg(
+            F.count_if(is_put & is_known).alias("amendments"),
+            F.count_if(is_put & ~is_known).alias("additions"),
+            F.count_if(~is_put & is_known).alias("removals"),
+            F.count_if(~is_put & ~is_known).alias("idle_voids"),
+            (F.count_if(is_put) - F.zeroifnull(F.sum("stored_trips"))).alias("trips_change"),
+            F.sum(gain).alias("takings_change"),
+        )
+    )

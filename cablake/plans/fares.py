@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cablake.functions.clock import next_month
 from cablake.functions.values import is_finite
 from cablake.operators.enrichment import with_pickup_date, with_time_bin
 from cablake.operators.joins import Lookup
 from cablake.operators.ordered import exact_percentiles, top_rows
-from cablake.plans.staging import plausible
+from cablake.plans.staging import on_time, plausible
 from cablake.schemas import FARE, MONTH, PICKUP, VENDOR
 from cablake.sources.scratch import materialize
 
@@ -35,6 +36,37 @@ def percentiles_by_distance(staged: DataFrame) -> DataFrame:
     return exact_percentiles(trips, ["mile_band", "time_bin"], wanted, count_as="trips")
 
 
+def price_index(staged: DataFrame, tariff_step: float = 0.03) -> DataFrame:
+    """What like trips cost in each month against the month before, to date changes of tariff.
+
+    The average fare also moves when rides get longer or slower, so plausible trips are compared
+    only with those of the same half mile and five minutes. ``price_ratio`` is the geometric mean
+    over the month's trips; off 1 by more than ``tariff_step``, it outdates the earlier models.
+    """
+    likeness = {
+        "half_miles": F.floor(F.col("trip_distance") * 2),
+        "five_minutes": F.floor(F.col("trip_duration") / 5),
+    }
+    month_by_month = Window.partitionBy(*likeness).orderBy(MONTH)
+    follows_on = next_month(F.lag(MONTH).over(month_by_month)) == F.col(MONTH)
+    rise = F.col("log_fare") - F.lag("log_fare").over(month_by_month)
+    ratio = F.exp(F.sum(F.col("trips") * F.col("rise")) / F.sum("trips"))
+    return (
+        on_time(plausible(staged))
+        .withColumns(likeness)
+        .groupBy(MONTH, *likeness)
+        .agg(F.count("*").alias("trips"), F.avg(F.log(FARE)).alias("log_fare"))
+        .withColumn("rise", F.when(follows_on, rise))
+        .where(F.isnotnull("rise"))
+        .groupBy(MONTH)
+        .agg(
+            F.sum("trips").alias("compared_trips"),
+            ratio.alias("price_ratio"),
+            (F.abs(ratio - 1) > tariff_step).alias("is_tariff_change"),
+        )
+    )
+
+
 def dearest_trips(staged: DataFrame, count: int = 3) -> DataFrame:
     """The trips ranked at most ``count`` by fare on their date; equal fares share a rank.
 

@@ -7,16 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cablake.operators import cleaning
+from cablake.operators.spatial import PolygonIndex
 from cablake.plans.staging import clean_values
-from cablake.schemas import DROPOFF, FLOAT, HISTORY_SCHEMA, INT, MONTH, PICKUP, VENDOR
+from cablake.schemas import (
+    DROPOFF,
+    END,
+    FLOAT,
+    HISTORY_SCHEMA,
+    INT,
+    MONTH,
+    PICKUP,
+    START,
+    VENDOR,
+    ZONE_TRIP_SCHEMA,
+)
 
 # What the zone layout's payment codes mean, spelled as staging spells payment types.
 PAYMENT_CODES = {1: "CREDIT", 2: "CASH", 3: "NO CHARGE", 4: "DISPUTE", 5: "CHÈQUE"}
-# The zone layout's columns that the history knows under another name.
+# The zone layout's columns that staging knows under another name.
 ZONE_LAYOUT_NAMES = {
     "vendor_code": VENDOR,
+    "pickup_at": PICKUP,
+    "dropoff_at": DROPOFF,
     "fare_amount": "fare_amt",
     "tip_amount": "tip_amt",
+    "tolls_amount": "tolls_amt",
     "total_amount": "total_amt",
 }
 
@@ -29,16 +44,16 @@ def unify_layouts(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, rows in deliveries.items():
-        convert = _from_zone_layout if "pickup_zone_id" in rows.columns else _from_coordinate_layout
-        converted = convert(cleaning.drop_repeats(rows)).withColumn("delivery", F.lit(name))
-        parts.append(converted.select(HISTORY_SCHEMA.names))
+        convert = _from_zone_layout if "pickup_zone_id" in rows.columns else clean_values
+        parts.append(
+            convert(cleaning.drop_repeats(rows))
+            .withColumnsRenamed({PICKUP: "pickup_at", DROPOFF: "dropoff_at"})
+            .withColumn("delivery", F.lit(name))
+            .select(HISTORY_SCHEMA.names)
+        )
     return reduce(DataFrame.unionByName, parts)
 
 
-def _from_coordinate_layout(rows: DataFrame) -> DataFrame:
-    return clean_values(rows).withColumnsRenamed({PICKUP: "pickup_at", DROPOFF: "dropoff_at"})
-
-
 def _from_zone_layout(rows: DataFrame) -> DataFrame:
     names = (F.when(F.col("payment_code") == code, name) for code, name in PAYMENT_CODES.items())
     return (
@@ -50,6 +65,22 @@ def _from_zone_layout(rows: DataFrame) -> DataFrame:
     )
 
 
+def to_zone_layout(staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """Staged trips in the later layout, so that zone reports reach back to the earlier months.
+
+    An end that lies in no zone, and a payment type that has no code, become null.
+    """
+    index = PolygonIndex(zones, "zone_id")
+    codes = (F.when(F.col("payment_type") == name, code) for code, name in PAYMENT_CODES.items())
+    return (
+        staged.transform(index.locate, START, "pickup_zone_id")
+        .transform(index.locate, END, "dropoff_zone_id")
+        .withColumn("payment_code", F.coalesce(*codes))
+        .withColumnsRenamed({ours: theirs for theirs, ours in ZONE_LAYOUT_NAMES.items()})
+        .to(ZONE_TRIP_SCHEMA)
+    )
+
+
 def unique_trips(staged: DataFrame) -> DataFrame:
     """Each trip once, however many months delivered it and however it was spelled.
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cablake.functions.clock import date_of, month_number, month_of, month_start, seconds_between
-from cablake.functions.geo import has_no_position
+from cablake.functions.geo import great_circle_km, has_no_position
 from cablake.functions.values import is_true, to_cents
 from cablake.operators.ordered import in_overlapping_blocks, top_rows
+from cablake.operators.spatial import PolygonIndex
 from cablake.plans.staging import is_plausible, on_time
 from cablake.schemas import COORDINATES, END, FARE, MONTH, PICKUP, START, VENDOR
 from cablake.sources.scratch import materialize
@@ -75,6 +76,34 @@ def resends(staged: DataFrame, within: timedelta = timedelta(seconds=60)) -> Dat
     )
 
 
+def swapped_ends(staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trips with longitude and latitude mixed up at an end, with their coordinates repaired.
+
+    Such an end passes the range check and puts thousands of kilometres into the averages. It is
+    recognised by lying in no zone as recorded, but in one once its coordinates are exchanged.
+    """
+    index = PolygonIndex(zones, "zone_id")
+    ends = {"start": START, "end": END}
+    trips = staged.withColumnRenamed("haversine_distance", "recorded_km")
+    # Hardly any trip is in a zone when exchanged, so this test goes first.
+    for end, (lon, lat) in ends.items():
+        trips = index.locate(trips, (lat, lon), f"{end}_exchanged")
+    trips = trips.dropna(how="all", subset=[f"{end}_exchanged" for end in ends])
+    for end, (lon, lat) in ends.items():
+        is_swapped = F.isnotnull(f"{end}_exchanged") & F.isnull("zone_id")
+        repaired = {
+            lon: F.when(is_swapped, F.col(lat)).otherwise(F.col(lon)),
+            lat: F.when(is_swapped, F.col(lon)).otherwise(F.col(lat)),
+            f"{end}_swapped": is_swapped,
+        }
+        trips = index.locate(trips, (lon, lat), "zone_id").withColumns(repaired)
+    flags = [f"{end}_swapped" for end in ends]
+    repaired_km = great_circle_km(START, END).alias("repaired_km")
+    return trips.where(F.greatest(*flags)).select(
+        MONTH, VENDOR, PICKUP, *COORDINATES, *flags, "recorded_km", repaired_km
+    )
+
+
 def arrival_delays(staged: DataFrame) -> DataFrame:
     """How each pickup month's trips are spread over the deliveries, and the share in by each."""
     month = Window.partitionBy("first_day")

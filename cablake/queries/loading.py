@@ -9,9 +9,10 @@ from cablake.models.features import unpack_features
 from cablake.plans import analyst, history
 from cablake.plans.staging import stage
 from cablake.queries.inputs import delivery, new_lake, staged_trips
-from cablake.schemas import COEFFICIENTS, MONTH
+from cablake.schemas import COEFFICIENTS, FEATURES_AND_FARE, MONTH
 from cablake.sources.deliveries import Delivery
 from cablake.sources.lake import Lake
+from cablake.sources.scratch import materialize
 from cablake.sources.tables import local_table, read_table, replace_table
 
 LAYOUTS = ("cab_trips", "text_trips", "zone_trips")
@@ -69,7 +70,8 @@ def analyst_metrics(spark: SparkSession, tables: str) -> DataFrame:
 def fare_features(spark: SparkSession, tables: str) -> DataFrame:
     """Each month's stored feature table, with the vector spread over three columns."""
     lake, trips = new_lake(spark), delivery(spark, tables)
-    processing.publish_features(lake, stage(trips.rows), trips.months)
+    staged = materialize(stage(trips.rows).select(MONTH, *FEATURES_AND_FARE))
+    processing.publish_features(lake, staged, trips.months)
     return unpack_features(lake.features.read())
 
 
@@ -113,6 +115,12 @@ def unify_trip_layouts(spark: SparkSession, tables: str) -> DataFrame:
     return lake.history.read()
 
 
+def trips_in_zone_layout(spark: SparkSession, tables: str) -> DataFrame:
+    """Every staged trip in the later layout, with zones in place of its exact locations."""
+    zones = read_table(spark, tables, "city_zones")
+    return history.to_zone_layout(staged_trips(spark, tables), zones)
+
+
 def merge_trip_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """The stored staged trips after vendors' puts and voids have been merged into them."""
     lake = _lake_with_staging(spark, tables)

@@ -11,14 +11,16 @@ from cablake.models import (
     forecast,
     linear,
     monitoring,
+    pricing,
     robust,
     tips,
     upfront,
 )
 from cablake.models.features import assemble_features, unpack_features
+from cablake.plans.requests import match_to_trips
 from cablake.plans.staging import stage, usable
 from cablake.queries.inputs import delivery, new_lake, staged_trips
-from cablake.schemas import FEATURES_AND_FARE, MONTH, PICKUP, VENDOR
+from cablake.schemas import COORDINATES, FEATURES_AND_FARE, MONTH, PICKUP, VENDOR
 from cablake.sources.scratch import materialize, scratch_folder
 from cablake.sources.tables import read_table
 
@@ -30,12 +32,21 @@ def score_fare_requests(spark: SparkSession, tables: str) -> DataFrame:
     return processing.publish_fare_quotes(lake, read_table(spark, tables, "fare_requests"))
 
 
+def quote_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """How near each monthly model's quotes came to what the riders went on to pay."""
+    needed = (MONTH, PICKUP, *COORDINATES, *FEATURES_AND_FARE)
+    trips = materialize(staged_trips(spark, tables).select(*needed))
+    asked = read_table(spark, tables, "fare_requests")
+    quotes = pricing.quote_as_of_request(asked, linear.monthly_models(trips))
+    return evaluation.quotes_against_rides(quotes, match_to_trips(asked, trips))
+
+
 def mllib_fare_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Every usable trip's fare as predicted by an all-months MLlib model, saved and loaded again."""
     features = materialize(assemble_features(usable(staged_trips(spark, tables)), keep=[MONTH]))
     if features.isEmpty():
         return unpack_features(features.withColumn("predicted_fare", features.fare_amt))
-    path = (scratch_folder(spark, "mllib") / "model").uri
+    path = _new_model_path(spark)
     linear.fit_mllib_model(features).save(path)
     model = LinearRegressionModel.load(path).setPredictionCol("predicted_fare")
     return unpack_features(model.transform(features))
@@ -54,7 +65,8 @@ def backtest_fare_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def fare_residuals_by_segment(spark: SparkSession, tables: str) -> DataFrame:
     """For which vendors and times of day the monthly models price too high or too low."""
-    trips = materialize(staged_trips(spark, tables).select(MONTH, VENDOR, PICKUP, *FEATURES_AND_FARE))
+    needed = (MONTH, VENDOR, PICKUP, *FEATURES_AND_FARE)
+    trips = materialize(staged_trips(spark, tables).select(*needed))
     return evaluation.residuals_by_segment(trips, linear.monthly_models(trips))
 
 
@@ -75,14 +87,12 @@ def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def upfront_fare_model(spark: SparkSession, tables: str) -> DataFrame:
     """Held-out trips with the fare that could have been quoted from their places and time."""
-    model_path = (scratch_folder(spark, "upfront") / "model").uri
-    return upfront.held_out_quotes(staged_trips(spark, tables), model_path)
+    return upfront.held_out_quotes(staged_trips(spark, tables), _new_model_path(spark))
 
 
 def tip_likelihood_model(spark: SparkSession, tables: str) -> DataFrame:
     """Held-out trips with their predicted chance of a recorded tip."""
-    model_path = (scratch_folder(spark, "tips") / "model").uri
-    return tips.held_out_probabilities(staged_trips(spark, tables), model_path)
+    return tips.held_out_probabilities(staged_trips(spark, tables), _new_model_path(spark))
 
 
 def pickup_clusters(spark: SparkSession, tables: str) -> DataFrame:
@@ -99,3 +109,7 @@ def forecast_bin_demand(spark: SparkSession, tables: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every staged trip with a score of how unusual it is, and its most unusual facet."""
     return anomalies.score_trips(staged_trips(spark, tables))
+
+
+def _new_model_path(spark: SparkSession) -> str:
+    return (scratch_folder(spark, "models") / "model").uri

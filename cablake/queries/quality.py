@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cablake.jobs.staging import quarantine_months
-from cablake.plans import raw_quality, trip_quality
+from cablake.plans import corrections, raw_quality, trip_quality
 from cablake.plans.staging import clean
 from cablake.queries.inputs import delivery, new_lake, raw_trips, staged_trips
 from cablake.sources.tables import read_table
@@ -32,6 +32,12 @@ def reissue_changes(spark: SparkSession, tables: str) -> DataFrame:
     return raw_quality.reissue_balance(raw_trips(spark, tables), reissued)
 
 
+def correction_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """What merging the vendors' corrections would do to each month's trips and takings."""
+    accepted = corrections.accepted(read_table(spark, tables, "trip_corrections"))
+    return corrections.impact(staged_trips(spark, tables), corrections.in_force(accepted))
+
+
 def implausible_trip_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per month and vendor, the staged trips whose values would distort averages and models."""
     return trip_quality.fault_counts(staged_trips(spark, tables))
@@ -47,6 +53,12 @@ def resent_trips(spark: SparkSession, tables: str) -> DataFrame:
     return trip_quality.resends(staged_trips(spark, tables))
 
 
+def repair_swapped_coordinates(spark: SparkSession, tables: str) -> DataFrame:
+    """The trips whose meter mixed up longitude and latitude, with where they really went."""
+    zones = read_table(spark, tables, "city_zones")
+    return trip_quality.swapped_ends(staged_trips(spark, tables), zones)
+
+
 def late_trips_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """In which deliveries each calendar month's trips came, and how complete it was after each."""
     return trip_quality.arrival_delays(staged_trips(spark, tables))

@@ -45,6 +45,11 @@ def fare_percentiles_by_distance(spark: SparkSession, tables: str) -> DataFrame:
     return fares.percentiles_by_distance(staged_trips(spark, tables))
 
 
+def monthly_price_index(spark: SparkSession, tables: str) -> DataFrame:
+    """What like trips cost against the month before, and whether the tariff must have changed."""
+    return fares.price_index(staged_trips(spark, tables))
+
+
 def top_fares_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """Each date's three dearest trips, and all that tie with them."""
     return fares.dearest_trips(staged_trips(spark, tables))

@@ -28,10 +28,7 @@ staged AS (
 ), corrections_in_force AS (
     SELECT *,
         date_diff('second', trip_pickup_datetime, trip_dropoff_datetime) / 60 AS trip_duration,
-        2 * 6371 * asin(least(1, sqrt(
-            pow(sin(radians(end_lat - start_lat) / 2), 2) + cos(radians(start_lat))
-            * cos(radians(end_lat)) * pow(sin(radians(end_lon - start_lon) / 2), 2)
-        ))) AS haversine_distance
+        $great_circle_km AS haversine_distance
     FROM (
         SELECT $clean_columns, source_month, correction_id, issued_at, change_kind
         FROM trip_corrections
@@ -51,9 +48,6 @@ staged AS (
         AND abs(end_lon) <= 180 AND abs(end_lat) <= 90 AS is_located,
         (is_located AND isfinite(planned_miles) AND planned_miles >= 0
             AND isfinite(planned_minutes) AND planned_minutes >= 0) IS TRUE AS is_valid,
-        CASE WHEN is_located THEN 2 * 6371 * asin(least(1, sqrt(
-            pow(sin(radians(end_lat - start_lat) / 2), 2) + cos(radians(start_lat))
-            * cos(radians(end_lat)) * pow(sin(radians(end_lon - start_lon) / 2), 2)
-        ))) END AS km
+        CASE WHEN is_located THEN $great_circle_km END AS km
     FROM (SELECT DISTINCT * FROM fare_requests)
 )

@@ -1,10 +1,7 @@
 -- The staged rows of a table called delivered.
 SELECT * EXCLUDE (source_month),
     date_diff('second', trip_pickup_datetime, trip_dropoff_datetime) / 60 AS trip_duration,
-    2 * 6371 * asin(least(1, sqrt(
-        pow(sin(radians(end_lat - start_lat) / 2), 2) + cos(radians(start_lat))
-        * cos(radians(end_lat)) * pow(sin(radians(end_lon - start_lon) / 2), 2)
-    ))) AS haversine_distance,
+    $great_circle_km AS haversine_distance,
     source_month
 FROM (SELECT $clean_columns, source_month FROM (SELECT DISTINCT * FROM delivered))
 WHERE abs(start_lon) <= 180 AND abs(start_lat) <= 90

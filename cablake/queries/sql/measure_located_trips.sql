@@ -1,8 +1,5 @@
 SELECT source_month, start_lon, start_lat, end_lon, end_lat,
-    2 * 6371 * asin(least(1, sqrt(
-        pow(sin(radians(end_lat - start_lat) / 2), 2) + cos(radians(start_lat))
-        * cos(radians(end_lat)) * pow(sin(radians(end_lon - start_lon) / 2), 2)
-    ))) AS haversine_distance
+    $great_circle_km AS haversine_distance
 FROM (SELECT source_month, $clean_columns FROM cab_trips)
 WHERE abs(start_lon) <= 180 AND abs(start_lat) <= 90
     AND abs(end_lon) <= 180 AND abs(end_lat) <= 90

@@ -1,19 +1,6 @@
-WITH edges AS (
-    SELECT zone_id, unnest(ring) AS a, unnest(ring[2:] || [ring[1]]) AS b
-    FROM city_zones
-    WHERE len(ring) >= 3 AND len([p FOR p IN ring IF isfinite(p.lon + p.lat)]) = len(ring)
-), contained AS (
-    SELECT start_lon, start_lat, zone_id
-    FROM (SELECT DISTINCT start_lon, start_lat FROM staged)
-    JOIN edges ON least(a.lat, b.lat) <= start_lat AND start_lat < greatest(a.lat, b.lat)
-    GROUP BY start_lon, start_lat, zone_id
-    HAVING count(*) FILTER (
-        start_lon < a.lon + (start_lat - a.lat) * (b.lon - a.lon) / (b.lat - a.lat)
-    ) % 2 = 1
-)
+WITH points AS (SELECT start_lon AS lon, start_lat AS lat FROM staged)
 SELECT zone_id, zone_name, borough, $measures
 FROM staged
-LEFT JOIN (SELECT start_lon, start_lat, min(zone_id) AS zone_id FROM contained GROUP BY 1, 2)
-    USING (start_lon, start_lat)
+LEFT JOIN ($zones_of_points) ON lon = start_lon AND lat = start_lat
 LEFT JOIN city_zones USING (zone_id)
 GROUP BY zone_id, zone_name, borough

@@ -1,15 +1,21 @@
-"""Parquet data that is offered to the raw area."""
+"""Parquet data that is offered to the raw area. No schema is imposed on it, to hide no fault."""
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cablake.schemas import MONTH
 from cablake.sources.monthly import valid_month
+from cablake.sources.storage import Location
 from cablake.sources.tables import months_in
 
+FOOTER_READERS = 32
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -27,19 +33,29 @@ class Delivery:
         """The same delivery, restricted to those of its months that are among ``months``."""
         return replace(self, months=tuple(month for month in self.months if month in months))
 
+    def schemas(self) -> list[StructType]:
+        """The schema of the content, and if its parts are not all alike, that of each kind.
+
+        Spark takes a table's schema from one part and reads a column that another part lacks as
+        null, so every part's footer is looked at.
+        """
+        spark = self.content.sparkSession
+        parts = [Location(spark, unquote(uri)) for uri in self.content.inputFiles()]
+        with ThreadPoolExecutor(FOOTER_READERS) as pool:
+            examples = dict(zip(pool.map(Location.parquet_columns, parts), parts, strict=True))
+        tables = [self.content]
+        if len(examples) > 1:
+            tables += [spark.read.parquet(part.uri).drop(MONTH) for part in examples.values()]
+        return [table.schema for table in tables]
+
 
 def monthly_file(spark: SparkSession, path: str, month: str) -> Delivery:
     """One month's Parquet file, or folder of parts."""
-    content = _as_stored(spark, path)
+    content = spark.read.parquet(path)
     return Delivery(path, (valid_month(month),), content, content.withColumn(MONTH, F.lit(month)))
 
 
 def archive(spark: SparkSession, path: str, name: str | None = None) -> Delivery:
     """Monthly files of one layout, bundled into a Parquet table with a ``source_month`` column."""
-    rows = _as_stored(spark, path)
+    rows = spark.read.parquet(path)
     return Delivery(name or path, tuple(months_in(rows)), rows.drop(MONTH), rows)
-
-
-def _as_stored(spark: SparkSession, path: str) -> DataFrame:
-    # Reading every footer, and imposing no schema, lets a column in any part fail the check.
-    return spark.read.option("mergeSchema", True).parquet(path)

@@ -15,6 +15,8 @@ class Lake:
         self.root = Location(spark, root)
         raw, staging, processed = (self.root / area for area in ("raw", "staging", "processed"))
 
+        # Where deliveries, and tables such as the city's zones, are looked for. It is only read.
+        self.incoming = self.root / "incoming"
         self.raw = MonthlyTable(raw / "trips", schemas.RAW_SCHEMA)
 
         self.staging = MonthlyTable(staging / "trips", schemas.STAGED_SCHEMA)
@@ -31,7 +33,7 @@ class Lake:
         self.analyst = MonthlyTable(processed / "analyst", schemas.ANALYST_SCHEMA)
         self.history = MonthlyTable(processed / "history", schemas.HISTORY_SCHEMA)
         self.route_sketches = MonthlyTable(processed / "routes", schemas.ROUTE_SKETCH_SCHEMA)
-        self.mllib_models = processed / "mllib_fare_models"
+        self.mllib_models = processed / "mllib_models"
         self.daily_metrics = processed / "daily_metrics"
         self.fare_quotes = processed / "fare_quotes"
         self.reports = processed / "reports"

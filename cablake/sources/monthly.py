@@ -57,20 +57,20 @@ class MonthlyTable:
         return self.read([month for month in self.months() if month in months])
 
     def replace(self, rows: DataFrame, months: Sequence[str]) -> None:
-        """Replace each of ``months`` by its part of ``rows``, in one Spark job.
+        """Replace each of ``months`` by its part of ``rows``.
 
-        Spark swaps the folders in only after every task has succeeded, so a failed attempt leaves
-        the table as it was. Other months are never touched.
+        One Spark job writes them all, and swaps the folders in only after every task has succeeded,
+        so a failed attempt leaves the table as it was. Other months are never touched.
         """
-        folders = [self.folder(month) for month in months]
-        old_files = [folder.any_entry() for folder in folders]
+        old_files = {month: self.folder(month).any_entry() for month in months}
         (
             rows.where(F.col(MONTH).isin(*months))
             .select(self.schema.names)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.location.uri, mode="overwrite", partitionBy=MONTH)
         )
-        for folder, old_file in zip(folders, old_files, strict=True):
+        for month, old_file in old_files.items():
+            folder = self.folder(month)
             if old_file and old_file.exists():
                 # Spark passes over a month without rows, which would keep its old content.
                 no_rows = empty_table(self.location.spark, self.schema).drop(MONTH)

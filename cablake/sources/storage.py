@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,14 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def parquet_columns(self) -> str:
+        """The columns that this Parquet file's footer declares, as Parquet writes them out."""
+        hadoop = self.spark._jvm.org.apache.parquet.hadoop
+        system, path = self._resolve()
+        file = hadoop.util.HadoopInputFile.fromPath(path, system.getConf())
+        with closing(hadoop.ParquetFileReader.open(file)) as reader:
+            return reader.getFileMetaData().getSchema().getFields().toString()
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
