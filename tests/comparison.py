@@ -1,13 +1,18 @@
 """Comparing a Spark result with what DuckDB computes from the same tables."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from cablake.queries.sql import with_shared_steps
+
 TABLES = (
     "cab_trips",
     "reissued_trips",
@@ -28,6 +33,24 @@ def run_sql(statement: str, tables: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def frame_of(source: str, tables: str) -> pd.DataFrame:
+    """The rows of an input table, or of a shared step such as ``staged`` or ``plausible``."""
+    return run_sql(with_shared_steps(f"SELECT * FROM {source}"), tables).to_pandas()
+
+
+def rows_of(columns: str, source: str, tables: str) -> list[tuple]:
+    """Like `frame_of`, for some columns as plain tuples."""
+    found = run_sql(with_shared_steps(f"SELECT {columns} FROM {source}"), tables)
+    return [tuple(row.values()) for row in found.to_pylist()]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` shows it."""
+    with redirect_stdout(StringIO()) as shown:
+        result.explain("formatted")
+    return shown.getvalue()
+
+
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; floats to nine digits, null apart from NaN."""
     actual = result.toArrow()
