@@ -81,7 +81,10 @@ def inventory(lake: Lake) -> DataFrame:
     analyst = (
         lake.analyst.read()
         .groupBy(MONTH)
-        .agg(F.count("*").alias("analyst_rows"), F.sum("total_passengers").alias("total_passengers"))
+        .agg(
+            F.count("*").alias("analyst_rows"),
+            F.sum("total_passengers").alias("total_passengers"),
+        )
     )
     counts = ["raw_rows", "staged_rows", "feature_rows", "analyst_rows"]
     return (

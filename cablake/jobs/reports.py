@@ -27,6 +27,7 @@ from cablake.plans import (
     trip_quality,
     zone_traffic,
 )
+from cablake.session import shuffles_sized_for
 from cablake.sources.lake import Lake
 from cablake.sources.tables import read_table, replace_table
 
@@ -126,4 +127,5 @@ REPORTS: dict[str, Report] = {
 
 def publish_report(lake: Lake, name: str) -> DataFrame:
     """Compute the named report, replace its earlier edition, and return it as stored."""
-    return replace_table(lake.reports / name, REPORTS[name](lake))
+    with shuffles_sized_for(lake.spark, lake.raw.size(lake.raw.months())):
+        return replace_table(lake.reports / name, REPORTS[name](lake))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cablake.plans import corrections
 from cablake.plans.raw_quality import bad_coordinate_rows
 from cablake.plans.staging import stage
-from cablake.session import run_side_by_side
+from cablake.session import run_side_by_side, shuffles_sized_for
 from cablake.sources.lake import Lake
 from cablake.sources.monthly import UnfinishedMonthError
 from cablake.sources.tables import months_in
@@ -18,11 +18,11 @@ def stage_months(lake: Lake, months: Sequence[str]) -> None:
 
     Corrections that were merged into these months before stay in force.
     """
-    staged = stage(lake.raw.read(months))
+    table, trips = lake.staging, stage(lake.raw.read(months))
     if corrected := sorted(set(months) & set(lake.corrections.months())):
-        lake.corrected.replace(corrections.apply(staged, lake.corrections.read(corrected)), months)
-    else:
-        lake.staging.replace(staged, months)
+        table, trips = lake.corrected, corrections.apply(trips, lake.corrections.read(corrected))
+    with shuffles_sized_for(lake.spark, lake.raw.size(months)):
+        table.replace(trips, months)
 
 
 def quarantine_months(lake: Lake, raw: DataFrame, months: Sequence[str]) -> None:

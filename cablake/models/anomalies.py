@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cablake.functions.clock import month_number, month_start
-from cablake.functions.columns import ColumnOrName, constant_array
+from cablake.functions.columns import constant_array
 from cablake.functions.geo import map_cell
 from cablake.functions.values import finite_or_null
 from cablake.operators.joins import Lookup
@@ -38,7 +38,7 @@ def score_trips(staged: DataFrame) -> DataFrame:
     def key(facet: str, values: tuple[str, ...]) -> Column:
         return F.xxhash64(F.lit(facet), *(f"bin_{value}" for value in values))
 
-    binned = staged.withColumns({f"bin_{name}": F.hash(band) for name, band in _bins().items()})
+    binned = _with_bins(staged)
     each_facet = (
         F.struct(key(facet, values[1:]).alias("context"), key(facet, values).alias("bin"))
         for facet, values in FACETS.items()
@@ -61,24 +61,30 @@ def score_trips(staged: DataFrame) -> DataFrame:
     )
 
 
-def _bins() -> dict[str, Column]:
-    return {
-        "fare": _band(FARE),
-        "miles": _band("trip_distance"),
-        "minutes": _band("trip_duration"),
-        "straight_km": _band("haversine_distance"),
-        "unexplained": _band(F.col("total_amt") - sum(map(F.col, CHARGES))),
-        "tip": _band("tip_amt"),
-        "surcharge": _band("surcharge"),
-        "passengers": _band("passenger_count"),
+def _with_bins(staged: DataFrame) -> DataFrame:
+    measures = {
+        "fare": FARE,
+        "miles": "trip_distance",
+        "minutes": "trip_duration",
+        "straight_km": "haversine_distance",
+        "unexplained": F.col("total_amt") - sum(map(F.col, CHARGES)),
+        "tip": "tip_amt",
+        "surcharge": "surcharge",
+        "passengers": "passenger_count",
+    }
+    bins = {
+        **{name: F.get("bands", place) for place, name in enumerate(measures)},
         "payment": F.col("payment_type"),
         "hour_of_week": F.weekday(PICKUP) * 24 + F.hour(PICKUP),
         "start": F.struct(map_cell(START, DISTRICTS_PER_DEGREE)),
         "end": F.struct(map_cell(END, DISTRICTS_PER_DEGREE)),
         "months_late": month_number(month_start(MONTH)) - month_number(PICKUP),
     }
+    banded = staged.withColumn("bands", F.transform(F.array(*measures.values()), _band))
+    # Hashing gives null a bin of its own.
+    return banded.withColumns({f"bin_{name}": F.hash(value) for name, value in bins.items()})
 
 
-def _band(value: ColumnOrName) -> Column:
+def _band(value: Column) -> Column:
     """Bins that are narrow around zero and then widen by 40% each, for either sign."""
-    return F.rint(F.asinh(finite_or_null(value) * 2.0) * 3)
+    return F.rint(F.asinh(finite_or_null(value) * 2) * 3)

@@ -105,5 +105,5 @@ def predicted_fare(features: tuple[ColumnOrName, ...] = FEATURES) -> Column:
 
 
 def fit_mllib_model(feature_table: DataFrame) -> LinearRegressionModel:
-    """The same least-squares fit as an MLlib model, for pipelines and tools that load those."""
+    """The same least-squares fit as an MLlib model, for tools that load those."""
     return LinearRegression(labelCol=FARE).fit(feature_table)

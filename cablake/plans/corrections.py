@@ -12,6 +12,8 @@ from cablake.schemas import COORDINATES, MONTH, PICKUP, RAW_END, RAW_START, VEND
 
 # Trips have no id; a correction names its trip by these staged columns.
 TRIP_KEY = (MONTH, VENDOR, PICKUP, *COORDINATES)
+# Of several corrections to one trip, the last in this order is in force.
+PRECEDENCE = ("issued_at", "correction_id")
 PUT, VOID = "put", "void"
 
 
@@ -37,12 +39,10 @@ def _fault() -> Column:
 def in_force(corrections: DataFrame) -> DataFrame:
     """Per trip, the accepted correction issued last, ties going to the greatest id.
 
-    An aggregate rather than a window: a trip corrected very often is reduced before the shuffle,
-    and the same plan runs on a stream.
+    An aggregate rather than a window: a trip corrected very often is reduced before the shuffle.
     """
-    precedence = ["issued_at", "correction_id"]
-    content = [name for name in corrections.columns if name not in (*TRIP_KEY, *precedence)]
-    last = F.max(F.struct(*precedence, *content)).alias("last")
+    content = [name for name in corrections.columns if name not in (*TRIP_KEY, *PRECEDENCE)]
+    last = F.max(F.struct(*PRECEDENCE, *content)).alias("last")
     latest = corrections.groupBy(*TRIP_KEY).agg(last)
     return latest.select(*TRIP_KEY, "last.*").select(corrections.columns)
 

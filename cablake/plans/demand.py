@@ -6,7 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cablake.functions.clock import SECONDS_PER_DAY, TIME_BINS, date_of, month_start, seconds_between
+from cablake.functions.clock import (
+    SECONDS_PER_DAY,
+    TIME_BINS,
+    date_of,
+    month_start,
+    seconds_between,
+)
 from cablake.functions.values import finite_or_null
 from cablake.operators.enrichment import with_pickup_date
 from cablake.operators.filters import where_derived

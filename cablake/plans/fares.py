@@ -7,11 +7,13 @@ from cablake.functions.clock import next_month
 from cablake.functions.values import is_finite
 from cablake.operators.enrichment import with_pickup_date, with_time_bin
 from cablake.operators.joins import Lookup
-from cablake.operators.ordered import exact_percentiles, top_rows
+from cablake.operators.ordered import exact_percentiles
 from cablake.plans.staging import on_time, plausible
 from cablake.schemas import FARE, MONTH, PICKUP, VENDOR
 from cablake.sources.scratch import materialize
 
+PORTIONS_PER_DAY = 64
+
 
 def payment_mix(staged: DataFrame) -> DataFrame:
     """Each month's paid trips, takings and tips by payment type."""
@@ -70,17 +72,19 @@ def price_index(staged: DataFrame, tariff_step: float = 0.03) -> DataFrame:
 def dearest_trips(staged: DataFrame, count: int = 3) -> DataFrame:
     """The trips ranked at most ``count`` by fare on their date; equal fares share a rank.
 
-    A narrow first pass finds each date's highest fares, and only the trips that have one are kept.
-    These are ranked through their counts, so even a flat fare that most of a day's trips share does
-    not gather them in one task.
+    Even a flat fare that most of a day's trips share does not gather them in one task: trips first
+    have to rank within a portion of their day, and those left are ranked through their counts.
     """
-    price = ["pickup_date", FARE]
+    price, dearest_first = ["pickup_date", FARE], F.desc(FARE)
     shown = [VENDOR, PICKUP, "trip_distance", "trip_duration", FARE]
-    trips = with_pickup_date(staged.where(is_finite(FARE))).select("pickup_date", *shown)
-    highest = top_rows(trips.select(price).distinct(), ["pickup_date"], [F.desc(FARE)], count)
-    dearest = materialize(Lookup(highest).join_to(trips, price, "left_semi"))
-
-    as_dear = F.sum(F.count("*")).over(Window.partitionBy("pickup_date").orderBy(F.desc(FARE)))
-    ranks = dearest.groupBy(price).agg((as_dear - F.count("*") + 1).cast("int").alias("fare_rank"))
-    ranked = Lookup(ranks.where(F.col("fare_rank") <= count)).join_to(dearest, price)
+    portion = Window.partitionBy("pickup_date", F.pmod(F.xxhash64(*shown), PORTIONS_PER_DAY))
+    finalists = materialize(
+        with_pickup_date(staged.where(is_finite(FARE)).select(shown))
+        .withColumn("rank", F.rank().over(portion.orderBy(dearest_first)))
+        .where(F.col("rank") <= count)
+    )
+    trips = F.count("*")
+    dearer = F.sum(trips).over(Window.partitionBy("pickup_date").orderBy(dearest_first)) - trips
+    ranks = finalists.groupBy(price).agg((dearer + 1).cast("int").alias("fare_rank"))
+    ranked = Lookup(ranks.where(F.col("fare_rank") <= count)).join_to(finalists, price)
     return ranked.select("pickup_date", "fare_rank", *shown)

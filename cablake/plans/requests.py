@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cablake.functions.clock import micros_between, time_slot
 from cablake.functions.geo import is_on_globe, is_within
-from cablake.functions.values import is_true
 from cablake.operators.grid import GlobeGrid
 from cablake.operators.joins import salted_join
 from cablake.schemas import COORDINATES, END, FARE, PICKUP, START
@@ -27,42 +26,39 @@ def match_to_trips(
     """Per request, how many trips fit it, and the earliest and then cheapest of them.
 
     A trip fits if it starts within ``max_wait`` after the request and both its ends lie within
-    ``max_metres`` of the request's. Each trip is filed once, under its start cell, end cell and
-    time slot; a request is sent to the few files it can reach. Trips that cannot be told apart are
-    counted beforehand, crowded files are split, and pairs are reduced in the task that finds them.
+    ``max_metres`` of the request's. Trips are filed once, under their start cell, end cell and time
+    slot, and a request is sent to the few files it can reach. There it meets one timetable per
+    exact route rather than every trip, and crowded files are split over several tasks.
     """
     grid = GlobeGrid(cell_metres=4 * max_metres)
-    request = ["request_id", "requested_at"]
-    asked_at, pickup = F.col("requested_at"), F.col(PICKUP)
+    request, asked_at = ["request_id", "requested_at"], F.col("requested_at")
     deadline = asked_at + max_wait
-
     slots = F.sequence(time_slot(asked_at, max_wait), time_slot(deadline, max_wait))
     searches = (
         requests.where(is_on_globe(START, END))
         .select(*request, *COORDINATES)
         .toDF(*request, *ASKED_START, *ASKED_END)
         .distinct()
+        .withColumn("deadline", deadline)
         .transform(grid.with_cells_within, ASKED_START, max_metres, "start_cell")
         .transform(grid.with_cells_within, ASKED_END, max_metres, "end_cell")
         .withColumn("slot", F.explode(slots))
         .withColumn("file", F.xxhash64("start_cell", "end_cell", "slot"))
     )
-    own_file = F.xxhash64(grid.cell(START), grid.cell(END), time_slot(pickup, max_wait))
-    departures = (
-        staged.groupBy(pickup, *COORDINATES)
-        .agg(F.count("*").alias("trips"), F.min(FARE).alias(FARE))
-        .withColumn("file", own_file)
-    )
-    fits = (
-        pickup.between(asked_at, deadline)
-        & is_within(ASKED_START, START, max_metres)
-        & is_within(ASKED_END, END, max_metres)
-    )
-    first = F.min(F.when(pickup.isNotNull(), F.struct(pickup, F.isnull(FARE), FARE)))
+    own_file = F.xxhash64(grid.cell(START), grid.cell(END), "slot")
+    routes = _timetables(staged, max_wait).withColumn("file", own_file).drop("slot")
+
+    in_time = F.filter("timetable", lambda at: at[PICKUP].between(asked_at, F.col("deadline")))
+    first = F.min("first")
     return (
-        salted_join(searches, departures, ["file"], rows_per_salt=REQUESTS_PER_TASK)
-        .where(is_true(fits))
-        .select(*request, pickup, FARE, "trips")
+        salted_join(searches, routes, ["file"], rows_per_salt=REQUESTS_PER_TASK)
+        .where(is_within(ASKED_START, START, max_metres) & is_within(ASKED_END, END, max_metres))
+        .withColumn("in_time", in_time)
+        .select(
+            *request,
+            F.aggregate("in_time.trips", F.lit(0).cast("long"), lambda a, b: a + b).alias("trips"),
+            F.array_min("in_time").alias("first"),
+        )
         # A row without a trip keeps each request in the result, and spares an outer join.
         .unionByName(requests.select(request), allowMissingColumns=True)
         .groupBy(request)
@@ -74,3 +70,18 @@ def match_to_trips(
         )
         .drop("requested_at")
     )
+
+
+def _timetables(staged: DataFrame, slot_length: timedelta) -> DataFrame:
+    """Per exact route and time slot, each pickup time with its lowest fare and number of trips.
+
+    Staged times are whole seconds, so a timetable is never longer than its slot has seconds.
+    Entries compare by time and then by fare, with a null fare last.
+    """
+    entry = F.struct(PICKUP, F.isnull(FARE).alias("is_unpriced"), FARE, "trips")
+    return (
+        staged.groupBy(*COORDINATES, PICKUP)
+        .agg(F.count("*").alias("trips"), F.min(FARE).alias(FARE))
+        .groupBy(*COORDINATES, time_slot(PICKUP, slot_length).alias("slot"))
+        .agg(F.collect_list(entry).alias("timetable"))
+    )

@@ -42,7 +42,7 @@ def quote_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mllib_fare_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Every usable trip's fare as predicted by an all-months MLlib model, saved and loaded again."""
+    """Every usable trip's fare as predicted by an all-months MLlib model, saved and reloaded."""
     features = materialize(assemble_features(usable(staged_trips(spark, tables)), keep=[MONTH]))
     if features.isEmpty():
         return unpack_features(features.withColumn("predicted_fare", features.fare_amt))

@@ -30,7 +30,7 @@ def daily_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unusual_demand_bins(spark: SparkSession, tables: str) -> DataFrame:
-    """The dates and times of day with at least twice or at most half their weekday's usual trips."""
+    """Dates and times of day with at least twice or at most half their weekday's usual trips."""
     trips = delivery(spark, tables)
     return demand.unusual_bins(stage(trips.rows), demand.dates_spanning(spark, trips.months))
 

@@ -33,8 +33,7 @@ staged AS (
         SELECT $clean_columns, source_month, correction_id, issued_at, change_kind
         FROM trip_corrections
     )
-    WHERE abs(start_lon) <= 180 AND abs(start_lat) <= 90
-        AND abs(end_lon) <= 180 AND abs(end_lat) <= 90
+    WHERE $is_located
         AND vendor_name IS NOT NULL AND trip_pickup_datetime IS NOT NULL
         AND change_kind IN ('put', 'void')
     QUALIFY 1 = row_number() OVER (
@@ -44,8 +43,7 @@ staged AS (
     )
 ), checked_requests AS (
     SELECT *,
-        abs(start_lon) <= 180 AND abs(start_lat) <= 90
-        AND abs(end_lon) <= 180 AND abs(end_lat) <= 90 AS is_located,
+        $is_located AS is_located,
         (is_located AND isfinite(planned_miles) AND planned_miles >= 0
             AND isfinite(planned_minutes) AND planned_minutes >= 0) IS TRUE AS is_valid,
         CASE WHEN is_located THEN $great_circle_km END AS km

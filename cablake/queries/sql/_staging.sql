@@ -4,5 +4,4 @@ SELECT * EXCLUDE (source_month),
     $great_circle_km AS haversine_distance,
     source_month
 FROM (SELECT $clean_columns, source_month FROM (SELECT DISTINCT * FROM delivered))
-WHERE abs(start_lon) <= 180 AND abs(start_lat) <= 90
-    AND abs(end_lon) <= 180 AND abs(end_lat) <= 90
+WHERE $is_located

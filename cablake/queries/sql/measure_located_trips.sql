@@ -1,5 +1,4 @@
 SELECT source_month, start_lon, start_lat, end_lon, end_lat,
     $great_circle_km AS haversine_distance
 FROM (SELECT source_month, $clean_columns FROM cab_trips)
-WHERE abs(start_lon) <= 180 AND abs(start_lat) <= 90
-    AND abs(end_lon) <= 180 AND abs(end_lat) <= 90
+WHERE $is_located

@@ -13,7 +13,8 @@ WITH stored AS (
 SELECT delivery, column_name,
     CASE
         WHEN stored.kind IS NULL THEN 'missing' WHEN agreed.kind IS NULL THEN 'extra'
-        WHEN agreed.kind <> stored.kind THEN 'retyped' WHEN agreed.place <> stored.place THEN 'moved'
+        WHEN agreed.kind <> stored.kind THEN 'retyped'
+        WHEN agreed.place <> stored.place THEN 'moved'
     END AS problem,
     agreed.kind AS expected_type, stored.kind AS found_type,
     agreed.place AS expected_position, stored.place AS found_position

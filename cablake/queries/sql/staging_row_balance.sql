@@ -7,8 +7,7 @@ SELECT source_month, sum(copies)::BIGINT AS raw_rows,
         OR has_dropoff AND trip_dropoff_datetime IS NULL)) AS lost_time_rows
 FROM (
     SELECT source_month, copies,
-        abs(start_lon) <= 180 AND abs(start_lat) <= 90
-        AND abs(end_lon) <= 180 AND abs(end_lat) <= 90 AS is_staged,
+        $is_located AS is_staged,
         NOT (isnan(surcharge) OR isnan(mta_tax) OR isnan(Tip_Amt) OR isnan(Tolls_Amt))
             AS is_complete,
         Trip_Pickup_DateTime IS NOT NULL AS has_pickup,

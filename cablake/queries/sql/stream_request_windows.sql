@@ -7,5 +7,5 @@ FROM (
     FROM checked_requests
 )
 WHERE received_at <= requested_at + INTERVAL 10 MINUTE
-    AND abs(start_lon) <= 180 AND abs(start_lat) <= 90
+    AND abs(start_lon::VARCHAR::DOUBLE) <= 180 AND abs(start_lat::VARCHAR::DOUBLE) <= 90
 GROUP BY ALL

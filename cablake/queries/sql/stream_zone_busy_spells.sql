@@ -9,7 +9,8 @@ WITH moments AS (
 SELECT pickup_zone_id, min(pickup_at) AS first_pickup, max(pickup_at) AS last_pickup,
     sum(trips)::BIGINT AS trips
 FROM (
-    SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY pickup_zone_id ORDER BY pickup_at) AS spell
+    SELECT *,
+        sum(if(continues, 0, 1)) OVER (PARTITION BY pickup_zone_id ORDER BY pickup_at) AS spell
     FROM moments
 )
 GROUP BY pickup_zone_id, spell

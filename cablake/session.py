@@ -2,11 +2,17 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# This much Parquet holds about 1.5 million trips, which take some 400 MB in a task's hash table.
+PARQUET_BYTES_PER_PARTITION = 64 * 2**20
+# Beyond this, keeping track of the shuffle's blocks costs more than letting tasks spill.
+MAX_PARTITIONS = 100_000
+
 
 def get_session(name: str = "cablake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one.
@@ -30,6 +36,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def shuffles_sized_for(spark: SparkSession, parquet_bytes: int) -> AbstractContextManager[None]:
+    """Inside the block, start shuffles with enough partitions for this much Parquet input.
+
+    Spark merges partitions that turn out small, but never splits those of an aggregation.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    return default_settings(spark, {INITIAL_PARTITIONS: str(max(usual, needed))})
+
+
 def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent steps at once, so that one's last tasks do not leave the cluster idle.
 

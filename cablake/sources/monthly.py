@@ -41,6 +41,10 @@ class MonthlyTable:
         """The finished months, earliest first."""
         return self.location.finished_partitions(MONTH)
 
+    def size(self, months: Sequence[str]) -> int:
+        """The bytes that these finished months take."""
+        return sum(self.folder(month).size() for month in months)
+
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``months``, or of all finished months. No other month's files are listed."""
         finished = self.months()

@@ -11,7 +11,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder that all executors can reach and that lasts until the application ends."""
+    """A new folder that all executors can reach and that lasts until the application ends."""
     return _scratch_root(spark).make_temporary_folder(f"{purpose}-{uuid.uuid4().hex}")
 
 

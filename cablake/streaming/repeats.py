@@ -35,22 +35,20 @@ class FirstCopies:
     schema: StructType
     convert: Callable[[DataFrame], DataFrame]
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Fingerprint and convert a stream, whose batches can then be given to `add`."""
-        return self.convert(_with_fingerprint(rows)).select(*FINGERPRINT, *self.schema.names)
-
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the rows that no earlier batch held. A rerun stores the same ones."""
         sizes = dict(batch.groupBy(MONTH).count().collect())
         months = [self.location / f"{MONTH}={valid_month(month)}" for month in sizes]
-        identity = [*FINGERPRINT, MONTH]
+        marked, identity = _with_fingerprint(batch), [*FINGERPRINT, MONTH]
 
         seen = self._read(months).where(F.col("batch") < batch_id).select(identity)
         if sum(sizes.values()) <= BROADCAST_ROWS:
             # A small batch goes to the stored fingerprints, which then need no shuffle.
-            seen = seen.join(F.broadcast(batch.select(FINGERPRINT)), FINGERPRINT, "left_semi")
+            seen = seen.join(F.broadcast(marked.select(FINGERPRINT)), FINGERPRINT, "left_semi")
         (
-            batch.dropDuplicates(identity)
+            self.convert(marked)
+            .select(*FINGERPRINT, *self.schema.names)
+            .dropDuplicates(identity)
             .join(seen, identity, "left_anti")
             .withColumn("batch", F.lit(batch_id))
             .write.option("partitionOverwriteMode", "dynamic")

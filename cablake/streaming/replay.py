@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cablake.sources.scratch import scratch_folder
 from cablake.streaming.runtime import StreamJob, catch_up, running
 
-# A batch comes from only some of the writing tasks; small row groups let all tasks share in reading.
+# A batch comes from only some of the writing tasks; small row groups let all tasks read it.
 ROW_GROUP_BYTES = 4 * 2**20
 
 

@@ -37,8 +37,12 @@ class StreamJob(Protocol):
 
 def read_inbox(inbox: Location, schema: StructType, batch_bytes: int = 64 * 2**30) -> DataFrame:
     """The Parquet files that appear anywhere under ``inbox``, at most ``batch_bytes`` at a time."""
-    # By default Spark passes over a file whose date is a week behind the newest one's.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
+    options = {
+        "recursiveFileLookup": True,
+        "maxBytesPerTrigger": batch_bytes,
+        # By default Spark passes over a file whose date is a week behind the newest one's.
+        "maxFileAge": "36500d",
+    }
     return inbox.spark.readStream.schema(schema).options(**options).parquet(inbox.uri)
 
 

@@ -46,14 +46,15 @@ class AppendTable:
 class UpsertTable:
     """A table with one row per key. A batch writes only the rows it changes, to its own folder.
 
-    Readers take each key's newest row, unless that is flagged ``withdrawn``. Every
-    ``snapshot_every`` batches the whole table is written instead, after which no earlier folder is
-    read again.
+    Readers take each key's last row in the order of ``precedence``, unless that is flagged
+    ``withdrawn``. Every ``snapshot_every`` batches the whole table is written instead, after which
+    no earlier folder is read again.
     """
 
     location: Location
     schema: StructType
     keys: Sequence[str]
+    precedence: Sequence[str] = ("batch",)
     snapshot_every: int = 100
 
     def writer(
@@ -69,8 +70,8 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows, at most one per key."""
         if self._is_snapshot(batch_id):
-            newest = changes.withColumn("batch", F.lit(batch_id))
-            changes = self._resolve(self._log(batch_id).unionByName(newest, allowMissingColumns=True))
+            earlier, newest = self._log(batch_id), changes.withColumn("batch", F.lit(batch_id))
+            changes = self._resolve(earlier.unionByName(newest, allowMissingColumns=True))
         changes.write.parquet((self._rows / f"batch={batch_id}").uri, mode="overwrite")
         (self._rows / f"batch={batch_id}").mark_finished()
 
@@ -95,7 +96,7 @@ class UpsertTable:
         return reader.parquet(*((self._rows / f"batch={n}").uri for n in batches if n >= snapshot))
 
     def _resolve(self, log: DataFrame) -> DataFrame:
-        values = F.struct(log.drop(*self.keys).columns)
-        newest = log.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("newest"))
+        values, order = F.struct(log.drop(*self.keys).columns), F.struct(*self.precedence)
+        newest = log.groupBy(*self.keys).agg(F.max_by(values, order).alias("newest"))
         standing = F.isnotnull("newest") & ~F.col("newest")[WITHDRAWN].eqNullSafe(True)
         return newest.where(standing).select(*self.keys, "newest.*").select(self.schema.names)

@@ -32,7 +32,7 @@ class StagedTripsStream:
         self._trips = _staged_table(location, *schemas.STAGED_SCHEMA.names)
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [for_each_batch(self._trips.prepare(rows), self._location, self._trips.add)]
+        return [for_each_batch(rows, self._location, self._trips.add)]
 
     def read(self) -> DataFrame:
         return self._trips.read()
@@ -49,7 +49,7 @@ class DailyMetricsStream:
         self._table = UpsertTable(location, schemas.DAILY_SUMS_SCHEMA, analyst.DAY_AND_BIN)
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(self._trips.prepare(rows), self._changes)]
+        return [self._table.writer(rows, self._changes)]
 
     def read(self) -> DataFrame:
         return self._table.read().select(schemas.DAILY_METRICS_SCHEMA.names)
@@ -74,7 +74,7 @@ class FareModelStream:
         self._table = UpsertTable(location, schema_of(schemas.FIT_SCHEMA, moments=MOMENTS_TYPE), ())
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(self._trips.prepare(rows), self._refit)]
+        return [self._table.writer(rows, self._refit)]
 
     def read(self) -> DataFrame:
         """One row; before the first batch, that of a fit to no trips."""
@@ -90,18 +90,21 @@ class FareModelStream:
 
 
 class CorrectionsStream:
-    """Keeps the correction in force for each trip. Voids stay, so an older put revives nothing."""
+    """Keeps the correction in force for each trip. Voids stay, so an older put revives nothing.
+
+    The table ranks its rows as corrections rank, so the stream needs no state of its own.
+    """
 
     input_schema = schemas.RAW_CORRECTION_SCHEMA
 
     def __init__(self, location: Location):
         content = ("correction_id", "issued_at", "change_kind", FARE, "total_amt")
         schema = columns_of(schemas.STAGED_CORRECTION_SCHEMA, *corrections.TRIP_KEY, *content)
-        self._table = UpsertTable(location, schema, corrections.TRIP_KEY)
+        self._table = UpsertTable(location, schema, corrections.TRIP_KEY, corrections.PRECEDENCE)
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         accepted = corrections.accepted(rows).select(self._table.schema.names)
-        return [self._table.writer(corrections.in_force(accepted))]
+        return [self._table.writer(accepted, lambda batch, _: corrections.in_force(batch))]
 
     def read(self) -> DataFrame:
         return self._table.read()

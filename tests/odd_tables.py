@@ -50,7 +50,7 @@ ODD_REQUEST_VALUES = {
 }
 TEXT_VALUES = {
     "Passenger_Count": [None, "", "2", " 03\t", "+1", "-1", "2.7", "two", "２", "2147483648"],
-    "Trip_Distance": [None, " ", "1.4", ".85", "3.", "1.2e1", "-0.6", "2,35", "4.1 mi", "NaN", "1f"],
+    "Trip_Distance": [None, " ", "1.4", ".85", "3.", "1.2e1", "-0.6", "2,35", "4 mi", "NaN", "1f"],
     "Rate_Code": [None, "", " Airport ", "Standard"],
     "store_and_forward": [None, " ", "y", "N"],
 }
@@ -78,7 +78,8 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
     random = Random(seed)
-    sound = [_trip(random, month) for month in ("2008-12", "2009-01", "2009-03") for _ in range(150)]
+    months = ("2008-12", "2009-01", "2009-03")
+    sound = [_trip(random, month) for month in months for _ in range(150)]
     trips = _spoil(random, sound, ODD_RAW_VALUES) + _edge_trips(sound)
     trips += [trips[0]] * (len(trips) // 2)
     random.shuffle(trips)
@@ -99,7 +100,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
 def _spoil(random: Random, rows: list[dict], odd_values: dict[str, list]) -> list[dict]:
     """The rows with an odd value here and there, and a tenth of them repeated."""
     spoiled = [
-        row | {name: random.choice(odd) for name, odd in odd_values.items() if random.random() < 0.03}
+        row | {key: random.choice(odd) for key, odd in odd_values.items() if random.random() < 0.03}
         for row in rows
     ]
     return spoiled + random.sample(spoiled, len(spoiled) // 10)
@@ -216,7 +217,8 @@ def _zones() -> list[dict]:
 
 def _stands(random: Random) -> list[dict]:
     places = [_place(random) for _ in range(12)]
-    places += [(None, 38.7), (NAN, 38.7), (296.5, 38.7), (-179.9999, 10.0), (0.0, 0.0), (20.0, 90.0)]
+    places += [(None, 38.7), (NAN, 38.7), (296.5, 38.7)]
+    places += [(-179.9999, 10.0), (0.0, 0.0), (20.0, 90.0)]
     return [
         {"stand_id": 100 - number, "stand_name": f"Stand {number}", "lon": lon, "lat": lat}
         for number, (lon, lat) in enumerate(places)

@@ -30,7 +30,8 @@ def test_defaults_fill_only_columns_of_their_own_kind(any_mode):
 
 
 def test_text_defaults_fill_nulls_but_not_blanks(spark):
-    rows = local_table(spark, [(None, None), ("", " ")], "rate_code string, store_and_forward string")
+    schema = "rate_code string, store_and_forward string"
+    rows = local_table(spark, [(None, None), ("", " ")], schema)
     filled = cleaning.fill_defaults(rows, skip_absent=True)
     assert filled.collect() == [("Standard", "N"), ("", " ")]
     with pytest.raises(ValueError, match="Tip_Amt"):
@@ -101,8 +102,8 @@ def test_headers_that_would_clash_are_refused_by_name(spark):
 
 
 def test_staging_judges_repeats_before_cleaning_and_within_a_month(any_mode):
-    copies = [raw_trip(), raw_trip(), raw_trip(vendor_name=" abc"), raw_trip(source_month="2009-02")]
-    trips = staged(any_mode, [*copies, raw_trip(End_Lat=None)])
+    copies = [raw_trip(), raw_trip(), raw_trip(vendor_name=" abc")]
+    trips = staged(any_mode, [*copies, raw_trip(source_month="2009-02"), raw_trip(End_Lat=None)])
     assert trips.schema.simpleString() == STAGED_SCHEMA.simpleString()
     assert sorted(values(trips, "source_month")) == ["2009-01", "2009-01", "2009-02"]
     assert trips.drop("source_month").distinct().count() == 1

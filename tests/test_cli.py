@@ -87,7 +87,7 @@ def test_a_stream_catches_up_with_its_inbox(spark, loaded_lake, tmp_path):
 
 
 def test_a_query_writes_its_result_but_never_over_something_else(spark, odd_tables, tmp_path):
-    arguments = ["query", "yearly_metrics", "--tables", odd_tables, "--output", f"{tmp_path}/result"]
+    arguments = ["query", "yearly_metrics", "--tables", odd_tables, "--output", f"{tmp_path}/out"]
     main(arguments)
     assert 2009 in values(spark.read.parquet(arguments[-1]), "pickup_year")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

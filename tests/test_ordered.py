@@ -48,7 +48,8 @@ def test_percentiles_are_values_at_exact_positions(rows):
 
 def test_lent_rows_let_a_window_look_across_block_ends(spark):
     number = F.col("id")
-    blocks = in_overlapping_blocks(spark.range(30), F.floor(number / 10), F.floor((number + 2) / 10))
+    own_block, block_reached = F.floor(number / 10), F.floor((number + 2) / 10)
+    blocks = in_overlapping_blocks(spark.range(30), own_block, block_reached)
     last_three = Window.partitionBy("block").orderBy(number).rowsBetween(-2, 0)
     sums = blocks.withColumn("total", F.sum(number).over(last_three)).where(~F.col("is_lent"))
     expected = [(n, sum(range(max(n - 2, 0), n + 1))) for n in range(30)]

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from cablake.operators.spatial import PolygonIndex, with_nearest_site
-from cablake.plans import requests
+from cablake.plans.requests import REQUESTS_PER_TASK, match_to_trips
 from cablake.schemas import FARE_REQUEST_SCHEMA
 from cablake.sources.tables import local_table
 from tests.builders import NAN, ZONE_SCHEMA, at, box, fare_request, raw_trip, staged, table, zone
@@ -59,7 +59,8 @@ def test_nearest_sites_in_a_city_on_the_date_line_and_at_the_poles(spark):
 
     odd_sites = [(None, 38.7), (NAN, 38.7), (296.5, 38.7)]
     site_table = numbered(spark, sites + odd_sites, "site int, lon double, lat double")
-    found = sorted(with_nearest_site(numbered(spark, points), POINT, site_table, "site", 250).collect())
+    placed = with_nearest_site(numbered(spark, points), POINT, site_table, "site", 250)
+    found = sorted(placed.collect())
     assert [(row.number, row.site) for row in found] == [row[:2] for row in expected]
     assert [row.metres for row in found] == pytest.approx([row[2] for row in expected])
 
@@ -77,7 +78,7 @@ def test_a_request_gets_the_earliest_then_cheapest_trip_that_fits(spark):
         fare_request(3, "2009-01-15 07:44:59.5"),
         fare_request(4, "2009-01-15 08:00:00", end_lon=NAN),
     ]
-    matches = requests.match_to_trips(table(spark, asked, FARE_REQUEST_SCHEMA), staged(spark, trips))
+    matches = match_to_trips(table(spark, asked, FARE_REQUEST_SCHEMA), staged(spark, trips))
     assert sorted(matches.collect()) == [
         (1, 5, at("2009-01-15 08:00:00"), 11.0, 0),
         (2, 1, at("2009-01-15 08:15:00"), None, 899.5),
@@ -87,8 +88,8 @@ def test_a_request_gets_the_earliest_then_cheapest_trip_that_fits(spark):
 
 
 def test_a_crowd_of_requests_in_one_place_is_matched_in_full(spark):
-    crowd = 3 * requests.REQUESTS_PER_TASK
+    crowd = 3 * REQUESTS_PER_TASK
     asked = table(spark, [fare_request(number) for number in range(crowd)], FARE_REQUEST_SCHEMA)
     trips = staged(spark, [raw_trip(Fare_Amt=fare) for fare in range(5, 55)])
-    outcomes = requests.match_to_trips(asked, trips).groupBy("candidates", "fare_amt").count()
+    outcomes = match_to_trips(asked, trips).groupBy("candidates", "fare_amt").count()
     assert outcomes.collect() == [(50, 5.0, crowd)]

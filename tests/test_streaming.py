@@ -4,10 +4,9 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql.types import StructType
 
 from cablake.models.linear import monthly_models
-from cablake.schemas import COEFFICIENTS, FARE
+from cablake.schemas import COEFFICIENTS, FARE, INT, schema_of
 from cablake.sources.tables import local_table
 from cablake.streaming import trips
 from cablake.streaming.repeats import thin_out_copies
@@ -145,7 +144,7 @@ def test_a_much_copied_row_is_thinned_out_before_the_shuffle(spark):
 
 
 def test_an_upsert_table_reads_nothing_older_than_its_last_snapshot(spark, output):
-    stored = UpsertTable(output, StructType.fromDDL("key int, value int"), ["key"], snapshot_every=2)
+    stored = UpsertTable(output, schema_of(key=INT, value=INT), ["key"], snapshot_every=2)
     batches = [
         [(1, 10, False), (2, 20, False), (None, 0, False)],
         [(1, 11, False), (2, 20, True)],
