@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Callable, Collection, Sequence
 
+from pyspark.sql import SparkSession
+
 from cablake.jobs import backfill, landing, processing, staging
 from cablake.jobs.daily_metrics import DailyMetrics
 from cablake.jobs.reports import REPORTS, publish_report
@@ -91,7 +93,7 @@ def _export_model(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Land, stage and process months."""
     lake = _lake(args)
-    report = backfill.run_months(lake, _deliveries(lake, args), args.resume, args.months_per_job)
+    report = backfill.run_months(lake, _deliveries(lake, args), args.resume)
     landing.raise_refusals(report.refusals)
 
 
@@ -143,15 +145,19 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    result = QUERIES[args.name](get_session(), args.tables)
+    result = QUERIES[args.name](_session(args), args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return get_session(settings=dict(args.conf))
+
+
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(get_session(), args.root)
+    return Lake(_session(args), args.root)
 
 
 def _deliveries(lake: Lake, args: argparse.Namespace) -> list[Delivery]:
@@ -174,6 +180,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source", help="a month's file; default <root>/incoming/{month}.parquet")
 
     parser = argparse.ArgumentParser(prog="cablake", description="Cab trip analytics on Spark.")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="a Spark setting; may be repeated",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, handler: Callable, *shared) -> argparse.ArgumentParser:
@@ -189,7 +203,6 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, root, months, source)
     run.add_argument("--resume", action="store_true", help="skip jobs whose output is up to date")
-    run.add_argument("--months-per-job", type=int, default=12, help="months to share a Spark job")
 
     command("inventory", _inventory, root)
     command("quarantine", _quarantine, root, months)

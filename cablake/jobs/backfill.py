@@ -1,6 +1,6 @@
 """Taking deliveries through landing, staging and processing, and picking up after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,10 @@ from cablake.sources.deliveries import Delivery
 from cablake.sources.lake import Lake
 from cablake.sources.monthly import MonthlyTable
 
+# Months share a Spark job until their raw data reaches this size. Small ones thus keep the cluster
+# busy together, while a large one writes full-sized files and is all that a stop can undo.
+JOB_BYTES = 64 * 2**30
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -30,13 +34,12 @@ class RunReport:
 
 
 def run_months(
-    lake: Lake, deliveries: Sequence[Delivery], resume: bool = False, months_per_job: int = 12
+    lake: Lake, deliveries: Sequence[Delivery], resume: bool = False, job_bytes: int = JOB_BYTES
 ) -> RunReport:
     """Land, stage and process every delivered month, each job reading what the one before stored.
 
     With ``resume``, a job is skipped for the months whose output is finished and no older than its
-    input; all that is known of an earlier run is what it stored. ``months_per_job`` months share
-    each Spark job: more keep a large cluster busy, fewer lose less work to a stop.
+    input; all that is known of an earlier run is what it stored.
     """
     already_landed = set(lake.raw.months()) if resume else set()
     months = {month for delivery in deliveries for month in delivery.months}
@@ -45,10 +48,8 @@ def run_months(
     landed = {month for offer in offers if offer.name not in refusals for month in offer.months}
 
     report = RunReport(sorted(landed), [], [], refusals)
-    ready = sorted(landed | (months & already_landed))
     outputs = (lake.features, lake.models, lake.analyst)
-    for first in range(0, len(ready), months_per_job):
-        group = ready[first : first + months_per_job]
+    for group in _job_groups(lake.raw, sorted(landed | (months & already_landed)), job_bytes):
         if due := [m for m in group if m in landed or _is_due(m, lake.raw, lake.staging)]:
             stage_months(lake, due)
             report.staged.extend(due)
@@ -58,6 +59,16 @@ def run_months(
     return report
 
 
+def _job_groups(raw: MonthlyTable, months: Sequence[str], job_bytes: int) -> Iterator[list[str]]:
+    group, size = [], 0
+    for month in months:
+        group.append(month)
+        size += raw.size([month])
+        if size >= job_bytes or month == months[-1]:
+            yield group
+            group, size = [], 0
+
+
 def _is_due(month: str, source: MonthlyTable, *outputs: MonthlyTable) -> bool:
     source_time = source.folder(month).finished_at()
     times = (output.folder(month).finished_at() for output in outputs)

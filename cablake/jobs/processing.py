@@ -25,13 +25,14 @@ def process_months(lake: Lake, months: Sequence[str]) -> None:
     staged = lake.staging.read(months)
     outputs = (publish_features, publish_models, publish_analyst_tables)
     run_side_by_side(lake.spark, *(partial(publish, lake, staged, months) for publish in outputs))
+    log.info("processed %s", ", ".join(months))
 
 
 def publish_features(lake: Lake, staged: DataFrame, months: Sequence[str]) -> int:
     """Store the months' feature tables; log and return how many trips were unusable."""
     lake.features.replace(assemble_features(usable(staged), keep=[MONTH]), months)
     left_out = staged.count() - lake.features.read(months).count()
-    log.info("left %d trips without finite features or fare out of %s", left_out, list(months))
+    log.info("left %d unusable trips out of the features of %s", left_out, ", ".join(months))
     return left_out
 
 

@@ -29,6 +29,7 @@ from cablake.plans import (
 )
 from cablake.session import shuffles_sized_for
 from cablake.sources.lake import Lake
+from cablake.sources.storage import Location
 from cablake.sources.tables import read_table, replace_table
 
 # Fetches one of a plan's arguments from a lake.
@@ -64,8 +65,8 @@ def _route_sketches(lake: Lake) -> DataFrame:
     return lake.route_sketches.read()
 
 
-def _model_path(name: str) -> Source:
-    return lambda lake: (lake.mllib_models / name).uri
+def _saved_models(lake: Lake) -> Location:
+    return lake.mllib_models
 
 
 def _incoming(table: str) -> Source:
@@ -117,8 +118,8 @@ REPORTS: dict[str, Report] = {
     "robust-fit": _report(robust.huber_fit, _staged),
     "correlations": _report(monitoring.correlations, _staged),
     "drift": _report(monitoring.monthly_drift, _staged),
-    "upfront-fares": _report(upfront.held_out_quotes, _staged, _model_path("upfront")),
-    "tip-likelihood": _report(tips.held_out_probabilities, _staged, _model_path("tips")),
+    "upfront-fares": _report(upfront.held_out_quotes, _staged, _saved_models),
+    "tip-likelihood": _report(tips.held_out_probabilities, _staged, _saved_models),
     "demand-areas": _report(clusters.demand_areas, _staged),
     "demand-forecast": _report(forecast.latest_month_forecast, _staged, _months),
     "anomalies": _report(anomalies.score_trips, _staged),

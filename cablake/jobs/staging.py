@@ -1,5 +1,6 @@
 """The staging area: clean trips, the rows kept out of them, and vendors' later corrections."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,26 @@ from cablake.sources.lake import Lake
 from cablake.sources.monthly import UnfinishedMonthError
 from cablake.sources.tables import months_in
 
+log = logging.getLogger(__name__)
+
 
 def stage_months(lake: Lake, months: Sequence[str]) -> None:
+    """Stage the months from the raw area."""
+    raw = lake.raw.read(months)
+    with shuffles_sized_for(lake.spark, lake.raw.size(months)):
+        publish_staged(lake, raw, months)
+
+
+def publish_staged(lake: Lake, raw: DataFrame, months: Sequence[str]) -> None:
     """Replace the months' staged trips by their cleaned raw rows.
 
     Corrections that were merged into these months before stay in force.
     """
-    table, trips = lake.staging, stage(lake.raw.read(months))
+    table, trips = lake.staging, stage(raw)
     if corrected := sorted(set(months) & set(lake.corrections.months())):
         table, trips = lake.corrected, corrections.apply(trips, lake.corrections.read(corrected))
-    with shuffles_sized_for(lake.spark, lake.raw.size(months)):
-        table.replace(trips, months)
+    table.replace(trips, months)
+    log.info("staged %s", ", ".join(months))
 
 
 def quarantine_months(lake: Lake, raw: DataFrame, months: Sequence[str]) -> None:

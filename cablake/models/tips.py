@@ -10,6 +10,7 @@ from cablake.functions.clock import time_bin
 from cablake.models.holdout import split_by_day
 from cablake.schemas import FARE, PICKUP, VENDOR
 from cablake.sources.scratch import materialize
+from cablake.sources.storage import Location
 
 HASHED_FEATURES = 4096
 # No trip is certain: probabilities keep this distance from 0 and 1.
@@ -36,13 +37,14 @@ def with_tip_probability(model: LogisticRegressionModel, trips: DataFrame) -> Da
     return scored.select(*trips.columns, bounded.alias("tip_probability"))
 
 
-def held_out_probabilities(staged: DataFrame, model_path: str) -> DataFrame:
+def held_out_probabilities(staged: DataFrame, saved_models: Location) -> DataFrame:
     """Train and save the model, then set its probability beside each held-out trip's outcome."""
     shown = [VENDOR, PICKUP, FARE, "tipped"]
     labelled = staged.withColumn("tipped", F.col("tip_amt") > 0)
     training, test = split_by_day(labelled, [*shown, "rate_code"])
     if training.isEmpty():
         return test.select(*shown, F.lit(0.5).alias("tip_probability"))
+    model_path = (saved_models / "tips").uri
     train(training).write().overwrite().save(model_path)
     return with_tip_probability(LogisticRegressionModel.load(model_path), test).drop("rate_code")
 

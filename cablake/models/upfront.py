@@ -16,6 +16,7 @@ from cablake.functions.geo import Point, great_circle_km, map_cell
 from cablake.models.holdout import split_by_day
 from cablake.plans.staging import PLAUSIBLE_LIMITS
 from cablake.schemas import COORDINATES, END, FARE, PICKUP, START
+from cablake.sources.storage import Location
 
 HASHED_FEATURES = 512
 DISTRICTS_PER_DEGREE = 40
@@ -40,11 +41,12 @@ def quote(model: LinearRegressionModel, rides: DataFrame) -> DataFrame:
     return scored.select(*rides.columns, F.exp(log_fare).alias("predicted_fare"))
 
 
-def held_out_quotes(staged: DataFrame, model_path: str) -> DataFrame:
+def held_out_quotes(staged: DataFrame, saved_models: Location) -> DataFrame:
     """Train and save the model, then quote each held-out trip with the saved copy."""
     training, test = split_by_day(staged, [PICKUP, *COORDINATES, FARE])
     if training.isEmpty():
         return test.withColumn("predicted_fare", F.lit(FALLBACK_FARE))
+    model_path = (saved_models / "upfront").uri
     train(training).write().overwrite().save(model_path)
     return quote(LinearRegressionModel.load(model_path), test)
 

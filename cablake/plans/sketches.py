@@ -10,8 +10,8 @@ from cablake.functions.values import finite_or_null
 from cablake.plans.places import SPOTS
 from cablake.schemas import END, FEATURES_AND_FARE, MONTH, START
 
-# A KLL sketch of this size misplaces a quantile by about 0.01% of the values.
-QUANTILE_SKETCH_SIZE = 16_384
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the values, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
 # A month's per-task sketches are merged in this many portions before they meet in one task.
 MERGE_PORTIONS = 256
 # 2**15 HyperLogLog buckets give a standard error of 0.6% in 32 KB.

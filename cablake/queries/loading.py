@@ -36,11 +36,8 @@ def schema_differences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stage_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """The staging area after every month has been landed and cleaned."""
-    lake, trips = new_lake(spark), delivery(spark, tables)
-    landing.land(lake, trips)
-    staging.stage_months(lake, trips.months)
-    return lake.staging.read()
+    """The staging area after every raw month has been cleaned into it."""
+    return _lake_with_staging(spark, tables).staging.read()
 
 
 def build_processed_outputs(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,5 +146,5 @@ def _all_layouts(spark: SparkSession, tables: str) -> list[Delivery]:
 
 def _lake_with_staging(spark: SparkSession, tables: str) -> Lake:
     lake, trips = new_lake(spark), delivery(spark, tables)
-    lake.staging.replace(stage(trips.rows), trips.months)
+    staging.publish_staged(lake, trips.rows, trips.months)
     return lake

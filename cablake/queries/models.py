@@ -21,7 +21,7 @@ from cablake.plans.requests import match_to_trips
 from cablake.plans.staging import stage, usable
 from cablake.queries.inputs import delivery, new_lake, staged_trips
 from cablake.schemas import COORDINATES, FEATURES_AND_FARE, MONTH, PICKUP, VENDOR
-from cablake.sources.scratch import materialize, scratch_folder
+from cablake.sources.scratch import materialize
 from cablake.sources.tables import read_table
 
 
@@ -46,7 +46,7 @@ def mllib_fare_predictions(spark: SparkSession, tables: str) -> DataFrame:
     features = materialize(assemble_features(usable(staged_trips(spark, tables)), keep=[MONTH]))
     if features.isEmpty():
         return unpack_features(features.withColumn("predicted_fare", features.fare_amt))
-    path = _new_model_path(spark)
+    path = (new_lake(spark).mllib_models / "fare").uri
     linear.fit_mllib_model(features).save(path)
     model = LinearRegressionModel.load(path).setPredictionCol("predicted_fare")
     return unpack_features(model.transform(features))
@@ -87,12 +87,12 @@ def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def upfront_fare_model(spark: SparkSession, tables: str) -> DataFrame:
     """Held-out trips with the fare that could have been quoted from their places and time."""
-    return upfront.held_out_quotes(staged_trips(spark, tables), _new_model_path(spark))
+    return upfront.held_out_quotes(staged_trips(spark, tables), new_lake(spark).mllib_models)
 
 
 def tip_likelihood_model(spark: SparkSession, tables: str) -> DataFrame:
     """Held-out trips with their predicted chance of a recorded tip."""
-    return tips.held_out_probabilities(staged_trips(spark, tables), _new_model_path(spark))
+    return tips.held_out_probabilities(staged_trips(spark, tables), new_lake(spark).mllib_models)
 
 
 def pickup_clusters(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,7 +109,3 @@ def forecast_bin_demand(spark: SparkSession, tables: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every staged trip with a score of how unusual it is, and its most unusual facet."""
     return anomalies.score_trips(staged_trips(spark, tables))
-
-
-def _new_model_path(spark: SparkSession) -> str:
-    return (scratch_folder(spark, "models") / "model").uri

@@ -18,9 +18,11 @@ def get_session(name: str = "cablake", settings: Mapping[str, str] | None = None
     """Start a session, or join the running one.
 
     Master, memory and storage connectors are left to ``spark-submit`` or ``settings``. Results do
-    not depend on the session's time zone or ANSI mode, so neither is set.
+    not depend on the session's time zone or ANSI mode, so neither is set. Spark's web page is
+    served only if ``settings`` ask for it.
     """
-    return SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 @contextmanager

@@ -5,9 +5,11 @@ from contextlib import ExitStack, contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cablake.schemas import MONTH
 from cablake.session import default_settings
 from cablake.sources.storage import Location
 
@@ -36,14 +38,21 @@ class StreamJob(Protocol):
 
 
 def read_inbox(inbox: Location, schema: StructType, batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """The Parquet files that appear anywhere under ``inbox``, at most ``batch_bytes`` at a time."""
+    """The Parquet files that appear anywhere under ``inbox``, at most ``batch_bytes`` at a time.
+
+    Files without a ``source_month`` column get it from the ``yyyy-MM`` in their name.
+    """
     options = {
         "recursiveFileLookup": True,
         "maxBytesPerTrigger": batch_bytes,
         # By default Spark passes over a file whose date is a week behind the newest one's.
         "maxFileAge": "36500d",
     }
-    return inbox.spark.readStream.schema(schema).options(**options).parquet(inbox.uri)
+    rows = inbox.spark.readStream.schema(schema).options(**options).parquet(inbox.uri)
+    if MONTH not in schema.names:
+        return rows
+    month_in_name = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d", 0)
+    return rows.withColumn(MONTH, F.coalesce(MONTH, month_in_name))
 
 
 @contextmanager

@@ -29,7 +29,7 @@ ODD_TIMES = [
 ODD_COORDINATES = [None, NAN, INF, -INF, 0.0, -0.0, 90.0, -90.0, 180.0, -180.0, 180.000001, -635.2]
 ODD_AMOUNTS = [None, NAN, INF, 0.0, -7.5, 0.125, 655.35]
 ODD_COUNTS = [None, 0, -1, 2**31 - 1, 2**31, 2**63 - 1]
-ODD_CODES = [None, "", "   ", " abc ", "ABC\t", " ABC", "örb", "x" * 4000]
+ODD_CODES = [None, "", "   ", " abc ", "ABC\t", "\xa0ABC", "örb", "x" * 4000]
 ODD_RAW_VALUES = {
     **dict.fromkeys(RAW_TIMES, ODD_TIMES),
     **dict.fromkeys(RAW_START + RAW_END, ODD_COORDINATES),

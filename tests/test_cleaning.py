@@ -1,4 +1,4 @@
-"""The cleaning steps, one at a time and chained into staging."""
+"""The cleaning steps, alone and chained into staging. The corrupted values are made up."""
 
 import pytest
 
@@ -62,7 +62,7 @@ def test_a_count_beyond_32_bits_becomes_null(any_mode):
 
 
 def test_codes_lose_outer_spaces_only_and_are_upper_cased_by_unicode_rules(spark):
-    expected = {" a b  ": "A B", "a\t": "A\t", " a": " A", "straße": "STRASSE", None: None}
+    expected = {" a b  ": "A B", "a\t": "A\t", "\xa0a": "\xa0A", "straße": "STRASSE", None: None}
     rows = table(spark, [raw_trip(vendor_name=code, Payment_Type=code) for code in expected])
     for column in cleaning.TRIP_CODES:
         assert values(cleaning.normalize_codes(rows), column) == list(expected.values())

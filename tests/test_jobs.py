@@ -98,7 +98,7 @@ def test_a_month_without_staged_trips_goes_through_empty(lake, offer):
 
 def test_resuming_redoes_only_what_is_unfinished_or_stale(lake, offer):
     deliveries = [offer(month) for month in MONTHS]
-    backfill.run_months(lake, deliveries, months_per_job=1)
+    backfill.run_months(lake, deliveries, job_bytes=1)
     unbroken = sorted(backfill.inventory(lake).collect())
     Path(lake.staging.folder(FEBRUARY).uri, "_SUCCESS").unlink()
     before = files_under(lake.root)

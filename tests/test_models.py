@@ -16,11 +16,6 @@ from tests.builders import NAN, metered_trips, raw_trip, staged, values
 from tests.comparison import frame_of
 
 
-@pytest.fixture
-def model_path(tmp_path):
-    return str(tmp_path / "model")
-
-
 def design_and_fares(trips: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     features = trips[list(FEATURES)].to_numpy(float)
     return np.column_stack([np.ones(len(trips)), features]), trips[FARE].to_numpy()
@@ -174,12 +169,12 @@ def test_tip_probabilities_beat_the_overall_share_on_held_out_trips(spark, sampl
     ],
 )
 def test_held_out_predictions_are_in_range_and_blind_to_the_outcome(
-    spark, odd_tables, model_path, predict, outcome, prediction, limit
+    spark, odd_tables, folder, predict, outcome, prediction, limit
 ):
     trips = plausible(staged_trips(spark, odd_tables))
     other_outcome = F.when(F.dayofmonth(PICKUP) % 5 == 0, 99.0).otherwise(F.col(outcome))
     found, blind = (
-        sorted(values(predict(rows, model_path), prediction))
+        sorted(values(predict(rows, folder), prediction))
         for rows in (trips, trips.withColumn(outcome, other_outcome))
     )
     assert 0 < found[0] <= found[-1] < limit
@@ -187,14 +182,14 @@ def test_held_out_predictions_are_in_range_and_blind_to_the_outcome(
 
 
 @pytest.mark.parametrize("training_days", [[], ["14"]])
-def test_held_out_trips_get_predictions_with_next_to_no_training(spark, model_path, training_days):
+def test_held_out_trips_get_predictions_with_next_to_no_training(spark, folder, training_days):
     def trip_on(day):
         times = (f"2009-01-{day} 08:{minute}:00" for minute in (10, 20))
         return raw_trip(Trip_Pickup_DateTime=next(times), Trip_Dropoff_DateTime=next(times))
 
     trips = staged(spark, [trip_on(day) for day in ["15", *training_days]])
-    assert 0 < upfront.held_out_quotes(trips, model_path).first().predicted_fare < 500
-    assert 0 < tips.held_out_probabilities(trips, model_path).first().tip_probability < 1
+    assert 0 < upfront.held_out_quotes(trips, folder).first().predicted_fare < 500
+    assert 0 < tips.held_out_probabilities(trips, folder).first().tip_probability < 1
 
 
 def test_the_forecast_beats_a_constant_and_ignores_the_month_itself(spark, sample_tables):

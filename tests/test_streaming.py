@@ -4,14 +4,15 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cablake.models.linear import monthly_models
-from cablake.schemas import COEFFICIENTS, FARE, INT, schema_of
+from cablake.schemas import AGREED_SCHEMA, COEFFICIENTS, FARE, INT, schema_of
 from cablake.sources.tables import local_table
 from cablake.streaming import trips
 from cablake.streaming.repeats import thin_out_copies
 from cablake.streaming.requests import DemandWindowsStream, FareQuotesStream
-from cablake.streaming.runtime import catch_up
+from cablake.streaming.runtime import catch_up, follow
 from cablake.streaming.sinks import UpsertTable
 from cablake.streaming.spells import BusySpellsStream
 from tests.builders import (
@@ -68,6 +69,16 @@ def test_repeats_are_removed_across_batches_restarts_and_crashes(output, feed):
     assert feed(job, [raw_trip(End_Lat=NAN)]).count() == 5
 
 
+def test_a_file_without_a_month_column_must_have_the_month_in_its_name(folder, output):
+    job, inbox = trips.StagedTripsStream(output), folder / "inbox"
+    write_file(Path(inbox.uri, "trips_2009-07.parquet"), [raw_trip()], AGREED_SCHEMA)
+    catch_up(job, inbox)
+    write_file(Path(inbox.uri, "trips.parquet"), [raw_trip()], AGREED_SCHEMA)
+    with pytest.raises(StreamingQueryException, match="not a month"):
+        follow(job, inbox, seconds=1)
+    assert values(job.read(), "source_month") == ["2009-07"]
+
+
 def test_late_trips_update_their_own_date_and_only_that_is_published(spark, output, feed):
     job = trips.DailyMetricsStream(output)
     odd_clocks = [raw_trip(Trip_Pickup_DateTime=text) for text in (None, "2036-02-07 06:28:16")]
