@@ -109,6 +109,13 @@ def _merge_daily(args: argparse.Namespace) -> None:
     DailyMetrics(lake.daily_metrics).merge(lake.staging.read(args.month), args.month)
 
 
+def _rebuild_daily(args: argparse.Namespace) -> None:
+    """Bring the all-months analyst table in line with reissued or corrected months."""
+    lake = _lake(args)
+    table = DailyMetrics(lake.daily_metrics)
+    table.rebuild(lake.staging.read(table.merged_months()))
+
+
 def _sketch_routes(args: argparse.Namespace) -> None:
     """Store the summaries from which distinct routes are estimated."""
     lake = _lake(args)
@@ -208,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     command("quarantine", _quarantine, root, months)
     command("correct", _correct, root).add_argument("--corrections", required=True, metavar="PATH")
     command("merge-daily", _merge_daily, root, months)
+    command("rebuild-daily", _rebuild_daily, root)
     command("sketch-routes", _sketch_routes, root, months)
     command("history", _history, root, months, source)
     command("export-model", _export_model, root, months)

@@ -17,6 +17,7 @@ NIGHT = "night"
 TIME_BINS = (*DAYTIME_HOURS, NIGHT)
 
 SECONDS_PER_DAY = 86_400
+SECOND = timedelta(seconds=1)
 MICROSECOND = timedelta(microseconds=1)
 
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -89,7 +90,7 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def epoch_micros(moment: ColumnOrName) -> Column:
     """Microseconds on the wall clock since 1970-01-01 00:00:00."""
-    return micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), moment)
 
 
 def time_slot(moment: ColumnOrName, length: timedelta) -> Column:

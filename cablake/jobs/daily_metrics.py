@@ -38,16 +38,24 @@ class DailyMetrics:
 
     def merge(self, staged: DataFrame, months: Sequence[str]) -> list[str]:
         """Add and return those of ``months`` that are not in yet, reading only their trips."""
-        version, merged = self._version(), self.merged_months()
-        if not (new := sorted(set(months) - set(merged))):
-            return []
-        table = add_trips(self._sums(version), staged.where(F.col(MONTH).isin(new)))
-        ledger = local_table(self._spark, [(month,) for month in merged + new], _LEDGER_SCHEMA)
-        table.drop("is_changed").write.parquet(self._path(version + 1, "sums"), mode="overwrite")
-        ledger.coalesce(1).write.parquet(self._path(version + 1, "months"), mode="overwrite")
-        self._folder(version + 1).mark_finished()
+        merged = self.merged_months()
+        if new := sorted(set(months) - set(merged)):
+            trips = staged.where(F.col(MONTH).isin(new))
+            self._publish(add_trips(self._sums(self._version()), trips), merged + new)
         return new
 
+    def rebuild(self, staged: DataFrame) -> None:
+        """Compute the merged months afresh, after some of them were reissued or corrected."""
+        merged = self.merged_months()
+        self._publish(add_trips(self._sums(0), staged.where(F.col(MONTH).isin(merged))), merged)
+
+    def _publish(self, sums: DataFrame, months: Sequence[str]) -> None:
+        version = self._version() + 1
+        ledger = local_table(self._spark, [(month,) for month in months], _LEDGER_SCHEMA)
+        sums.drop("is_changed").write.parquet(self._path(version, "sums"), mode="overwrite")
+        ledger.coalesce(1).write.parquet(self._path(version, "months"), mode="overwrite")
+        self._folder(version).mark_finished()
+
     def _sums(self, version: int) -> DataFrame:
         if not version:
             return empty_table(self._spark, DAILY_SUMS_SCHEMA)

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cablake.functions.clock import date_of, parse_loose_timestamp, seconds_between, time_bin
+from cablake.functions.clock import SECOND, date_of, parse_loose_timestamp, time_bin, time_slot
 from cablake.functions.geo import Point, great_circle_km
 from cablake.operators.cleaning import text_columns
 from cablake.schemas import COORDINATES, DROPOFF, END, PICKUP, START
 
 
 def with_duration(trips: DataFrame, pickup: str = PICKUP, dropoff: str = DROPOFF) -> DataFrame:
-    """Add ``trip_duration`` in minutes, to the second. A wrong clock can make it negative."""
-    seconds = seconds_between(*_moments(trips, pickup, dropoff))
-    return trips.withColumn("trip_duration", seconds / 60)
+    """Add ``trip_duration``, the minutes between the two times' whole seconds, even if negative."""
+    first, last = (time_slot(moment, SECOND) for moment in _moments(trips, pickup, dropoff))
+    return trips.withColumn("trip_duration", (last - first) / 60)
 
 
 def with_great_circle(trips: DataFrame, start: Point = START, end: Point = END) -> DataFrame:

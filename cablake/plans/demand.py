@@ -1,12 +1,12 @@
 """Demand over time. Windows here run over calendar rows or a day's seconds, never over trips."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cablake.functions.clock import (
+    SECOND,
     SECONDS_PER_DAY,
     TIME_BINS,
     date_of,
@@ -108,7 +108,7 @@ def daily_peaks(staged: DataFrame) -> DataFrame:
     begins = F.greatest(seconds_between(midnight, PICKUP), F.lit(0))
     ends = F.least(seconds_between(midnight, DROPOFF), F.lit(SECONDS_PER_DAY))
     # A trip of plausible duration touches two dates at most, and has ended by its dropoff.
-    dates = F.array(date_of(PICKUP), date_of(F.col(DROPOFF) - timedelta(seconds=1)))
+    dates = F.array(date_of(PICKUP), date_of(F.col(DROPOFF) - SECOND))
     changes = (
         where_derived(staged, is_plausible(["trip_duration"]))
         .select(PICKUP, DROPOFF, F.explode(F.array_distinct(dates)).alias("service_date"))
@@ -123,7 +123,7 @@ def daily_peaks(staged: DataFrame) -> DataFrame:
         .groupBy("service_date")
         .agg(
             F.max("under_way").alias("peak_trips"),
-            (midnight + peak_second * timedelta(seconds=1)).alias("peak_at"),
+            (midnight + peak_second * SECOND).alias("peak_at"),
             F.sum(-change * second).alias("occupied_seconds"),
         )
     )

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cablake.cli import main
+from cablake.jobs.daily_metrics import DailyMetrics
 from cablake.jobs.reports import REPORTS
 from cablake.schemas import AGREED_SCHEMA, FARE_REQUEST_SCHEMA, MONTH, RAW_CORRECTION_SCHEMA
 from cablake.sources.lake import Lake
@@ -48,6 +49,8 @@ def test_a_month_goes_through_the_jobs_one_command_at_a_time(spark, lake, tmp_pa
     for command in ("process", "merge-daily", "export-model"):
         run(lake, command, "--month", "2009-01")
     assert Path(capsys.readouterr().out.strip(), "metadata").exists()
+    run(lake, "rebuild-daily")
+    assert sum(values(DailyMetrics(lake.daily_metrics).read(), "total_trips")) == 12
 
     asked = write_file(tmp_path / "r", [fare_request(1, "2009-06-01")], FARE_REQUEST_SCHEMA)
     run(lake, "quote", "--requests", asked)

@@ -18,12 +18,14 @@ ENDS = ", ".join(f"{name} double" for name in COORDINATES)
 def test_duration_is_wall_clock_minutes_even_across_a_clock_change(spark):
     times = [
         (at("2009-01-01 12:00:00"), at("2009-01-01 12:01:30")),
+        (at("1969-12-31 23:59:59.9"), at("1970-01-01 00:00:59.1")),
+        (at("9999-12-31 23:57:59"), at("9999-12-31 23:59:59")),
         (at("2009-03-08 01:50:00"), at("2009-03-08 03:10:00")),
         (at("2009-01-01 12:00:00"), at("2009-01-01 11:00:00")),
         (None, at("2009-01-01 11:00:00")),
     ]
     trips = local_table(spark, times, f"{PICKUP} timestamp_ntz, {DROPOFF} timestamp_ntz")
-    assert values(enrichment.with_duration(trips), "trip_duration") == [1.5, 80, -60, None]
+    assert values(enrichment.with_duration(trips), "trip_duration") == [1.5, 1, 2, 80, -60, None]
 
 
 def test_great_circle_distances(spark):

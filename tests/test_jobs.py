@@ -180,3 +180,11 @@ def test_each_month_is_merged_into_the_daily_metrics_once_even_after_a_stop(spar
     assert metrics.merge(late, MONTHS) == [FEBRUARY]
     assert metrics.merge(late, MONTHS) == []
     assert metrics.read().select("avg_fare", "total_trips").collect() == [(13, 3)]
+
+
+def test_rebuilding_the_daily_metrics_takes_in_a_reissued_month(spark, lake):
+    metrics = DailyMetrics(lake.daily_metrics)
+    metrics.merge(staged(spark, [raw_trip()]), [JANUARY])
+    metrics.rebuild(staged(spark, [raw_trip(Fare_Amt=20.0), raw_trip(source_month=FEBRUARY)]))
+    assert metrics.merged_months() == [JANUARY]
+    assert metrics.read().select("avg_fare", "total_trips").collect() == [(20, 1)]
