@@ -49,11 +49,12 @@ def salted_join(
 
     The rows of a key with more than about ``rows_per_salt`` are dealt into portions of that size,
     and only those keys' rows of ``right`` are copied to each. Which keys are split affects the
-    balance of the work and never the result.
+    balance of the work and never the result. Neither side is ever broadcast: Spark's estimates
+    overlook how far exploded or well-compressed rows grow.
     """
     key_hash = F.xxhash64(*keys)
     if not (portions := _portions_of_hot_keys(left.select(key_hash), rows_per_salt)):
-        return left.join(right, list(keys), how)
+        return left.join(right.hint("merge"), list(keys), how)
 
     hot = F.broadcast(local_table(left.sparkSession, portions, "_key bigint, _salts bigint"))
     salts = F.coalesce("_salts", F.lit(1))
@@ -67,7 +68,7 @@ def salted_join(
     # Dealing by content rather than at random sends a row the same way when a task is rerun.
     dealt = salted(left, F.pmod(F.xxhash64(*left.columns), salts))
     copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _portions_of_hot_keys(keys: DataFrame, rows_per_salt: int) -> list[tuple[int, int]]:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cablake.operators.joins import Lookup
+from cablake.session import shuffle_width
 from cablake.sources.scratch import materialize
 
 
@@ -24,7 +26,7 @@ def with_running_totals(
     part = [*groups, "_range"]
     group = Window.partitionBy(*groups)
     earlier_parts = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    offsets = Lookup(
         ranged.groupBy(part)
         .agg(*(F.sum(w).alias(w) for w in weights))
         .select(
@@ -34,9 +36,10 @@ def with_running_totals(
         )
     )
     in_part = {f"_{w}": F.sum(w).over(Window.partitionBy(part).orderBy(order)) for w in weights}
+    # Hashing would give some tasks several ranges and others none.
+    summed = ranged.repartitionById(shuffle_width(rows.sparkSession), "_range").withColumns(in_part)
     return (
-        ranged.withColumns(in_part)
-        .join(offsets, part)
+        offsets.join_to(summed, part)
         .withColumns({f"{w}_so_far": F.col(f"{w}_so_far") + F.col(f"_{w}") for w in weights})
         .drop("_range", *in_part)
     )

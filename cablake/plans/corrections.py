@@ -64,7 +64,8 @@ def impact(staged: DataFrame, corrections_in_force: DataFrame) -> DataFrame:
     The corrections are counted by what they would do; a void is idle if it names no staged trip.
     """
     total = finite_or_null("total_amt")
-    stored = staged.groupBy(*TRIP_KEY).agg(
+    named = Lookup(corrections_in_force.select(*TRIP_KEY)).join_to(staged, TRIP_KEY, "left_semi")
+    stored = named.groupBy(*TRIP_KEY).agg(
         F.count("*").alias("stored_trips"), F.sum(total).alias("stored_total")
     )
     is_put, is_known = F.col("change_kind") == PUT, F.isnotnull("stored_trips")

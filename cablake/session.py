@@ -38,14 +38,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(INITIAL_PARTITIONS, usual))
+
+
 def shuffles_sized_for(spark: SparkSession, parquet_bytes: int) -> AbstractContextManager[None]:
     """Inside the block, start shuffles with enough partitions for this much Parquet input.
 
     Spark merges partitions that turn out small, but never splits those of an aggregation.
     """
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     needed = min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_PARTITIONS)
-    return default_settings(spark, {INITIAL_PARTITIONS: str(max(usual, needed))})
+    return default_settings(spark, {INITIAL_PARTITIONS: str(max(shuffle_width(spark), needed))})
 
 
 def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cablake.operators.joins import Lookup, salted_join
 from cablake.session import default_settings
 from cablake.sources.tables import local_table
+from tests.comparison import plan_of
 
 JOIN_TYPES = ["inner", "left", "left_semi", "left_anti"]
 
@@ -31,8 +32,7 @@ def test_a_salted_join_equals_a_plain_one(facts, names, how):
 
 
 def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, facts, names):
-    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with default_settings(spark, shuffled):
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = salted_join(facts, names, ["key"], rows_per_salt=50)
         places = set(joined.select("key", F.spark_partition_id()).collect())
     tasks_per_key = Counter(key for key, _ in places)
@@ -42,7 +42,6 @@ def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, facts, names):
 
 @pytest.mark.parametrize(("limit", "is_small"), [(402, True), (401, False)])
 def test_a_lookup_is_broadcast_only_up_to_its_limit(facts, names, limit, is_small):
-    lookup = Lookup(names, broadcast_rows=limit)
-    assert lookup.is_small == is_small
-    joined = lookup.join_to(facts, ["key"], "left")
+    joined = Lookup(names, broadcast_rows=limit).join_to(facts, ["key"], "left")
+    assert ("Broadcast" in plan_of(joined)) == is_small
     assert Counter(joined.collect()) == Counter(facts.join(names, "key", "left").collect())

@@ -36,5 +36,9 @@ def test_pickups_are_placed_without_a_shuffle_by_position(spark, odd_tables, que
     assert not re.search(r"hashpartitioning\((_cell|_size|_x)", plan_of(query(spark, odd_tables)))
 
 
+def test_requests_fanned_out_to_their_cells_are_never_broadcast(spark, odd_tables):
+    assert "Broadcast" not in plan_of(places.match_requests_to_trips(spark, odd_tables))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, odd_tables):
     assert "row_number(), 10, Partial" in plan_of(quality.vendor_reporting_gaps(spark, odd_tables))

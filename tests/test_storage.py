@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cablake.schemas import MONTH
-from cablake.session import default_settings, run_side_by_side
+from cablake.session import default_settings, run_side_by_side, shuffle_width, shuffles_sized_for
 from cablake.sources.monthly import UnfinishedMonthError, valid_month
 from cablake.sources.scratch import CHECKPOINT_SETTING, materialize
 from tests.builders import files_under, raw_trip, table, values, write_file
+from tests.comparison import plan_of
 
 MONTHS = ["2009-01", "2009-02"]
 
@@ -77,6 +78,13 @@ def test_default_settings_yield_to_the_session_and_end_with_the_block(spark):
     assert spark.conf.get(unset, None) is None
 
 
+@pytest.mark.parametrize(("size", "partitions"), [(0, 8), (2**40, 16_384), (100 * 2**40, 100_000)])
+def test_shuffles_widen_with_the_input(spark, size, partitions):
+    with shuffles_sized_for(spark, size):
+        assert f"L, {partitions})" in plan_of(spark.range(9).groupBy(F.col("id") * 2).count())
+    assert shuffle_width(spark) == 8
+
+
 def test_a_failing_step_is_reported_after_the_others_have_run(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
