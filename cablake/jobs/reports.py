@@ -34,11 +34,21 @@ from cablake.sources.tables import read_table, replace_table
 
 # Fetches one of a plan's arguments from a lake.
 Source = Callable[[Lake], object]
-Report = Callable[[Lake], DataFrame]
 
 
-def _report(plan: Callable[..., DataFrame], *arguments: Source) -> Report:
-    return lambda lake: plan(*(fetch(lake) for fetch in arguments))
+class Report:
+    """A plan, and where in a lake its arguments come from.
+
+    A ``wide`` plan shuffles about as many rows as there are trips; the others shuffle summaries.
+    """
+
+    def __init__(self, plan: Callable[..., DataFrame], *arguments: Source, wide: bool = False):
+        self._plan = plan
+        self._arguments = arguments
+        self.wide = wide
+
+    def __call__(self, lake: Lake) -> DataFrame:
+        return self._plan(*(fetch(lake) for fetch in self._arguments))
 
 
 def _raw(lake: Lake) -> DataFrame:
@@ -75,58 +85,60 @@ def _incoming(table: str) -> Source:
 
 _zones, _stands = _incoming("city_zones"), _incoming("cab_stands")
 _requests, _zone_trips = _incoming("fare_requests"), _incoming("zone_trips")
-_quotes = _report(pricing.quote_as_of_request, _requests, _models)
-_matches = _report(requests.match_to_trips, _requests, _staged)
+_quotes = Report(pricing.quote_as_of_request, _requests, _models)
+_matches = Report(requests.match_to_trips, _requests, _staged, wide=True)
 
 REPORTS: dict[str, Report] = {
-    "row-balance": _report(raw_quality.row_balance, _raw),
-    "column-profile": _report(raw_quality.column_profile, _raw),
-    "fault-counts": _report(trip_quality.fault_counts, _staged),
-    "total-mismatches": _report(trip_quality.total_mismatches, _staged),
-    "resends": _report(trip_quality.resends, _staged),
-    "swapped-ends": _report(trip_quality.swapped_ends, _staged, _zones),
-    "arrival-delays": _report(trip_quality.arrival_delays, _staged),
-    "vendor-silences": _report(trip_quality.longest_silences, _staged),
-    "unique-trips": _report(history.unique_trips, _staged),
-    "zone-layout": _report(history.to_zone_layout, _staged, _zones),
-    "yearly": _report(analyst.yearly_measures, _staged),
-    "calendar-rollup": _report(analyst.rollup_by_calendar, _staged),
-    "week-profile": _report(demand.week_profile, _staged),
-    "daily-trend": _report(demand.trend, _staged, _dates),
-    "unusual-demand": _report(demand.unusual_bins, _staged, _dates),
-    "daily-peaks": _report(demand.daily_peaks, _staged),
-    "payment-mix": _report(fares.payment_mix, _staged),
-    "fare-percentiles": _report(fares.percentiles_by_distance, _staged),
-    "price-index": _report(fares.price_index, _staged),
-    "dearest-trips": _report(fares.dearest_trips, _staged),
-    "quantiles": _report(sketches.quantile_estimates, _staged),
-    "distinct-routes": _report(sketches.route_counts, _route_sketches),
-    "cell-balance": _report(places.cell_balance, _staged),
-    "top-destinations": _report(places.top_destinations, _staged),
-    "zone-measures": _report(places.zone_measures, _staged, _zones),
-    "stand-usage": _report(places.stand_usage, _staged, _stands),
-    "frequent-spots": _report(places.frequent_spots, _staged),
-    "hotspots": _report(places.hotspots, _staged),
-    "borough-flows": _report(zone_traffic.flows_between_boroughs, _zone_trips, _zones),
-    "overcharges": _report(zone_traffic.overcharges, _zone_trips),
-    "travel-times": _report(zone_traffic.travel_times, _zone_trips, _zones),
+    "row-balance": Report(raw_quality.row_balance, _raw, wide=True),
+    "column-profile": Report(raw_quality.column_profile, _raw, wide=True),
+    "fault-counts": Report(trip_quality.fault_counts, _staged),
+    "total-mismatches": Report(trip_quality.total_mismatches, _staged),
+    "resends": Report(trip_quality.resends, _staged, wide=True),
+    "swapped-ends": Report(trip_quality.swapped_ends, _staged, _zones),
+    "arrival-delays": Report(trip_quality.arrival_delays, _staged),
+    "vendor-silences": Report(trip_quality.longest_silences, _staged, wide=True),
+    "unique-trips": Report(history.unique_trips, _staged, wide=True),
+    "zone-layout": Report(history.to_zone_layout, _staged, _zones),
+    "yearly": Report(analyst.yearly_measures, _staged),
+    "calendar-rollup": Report(analyst.rollup_by_calendar, _staged),
+    "week-profile": Report(demand.week_profile, _staged),
+    "daily-trend": Report(demand.trend, _staged, _dates),
+    "unusual-demand": Report(demand.unusual_bins, _staged, _dates),
+    "daily-peaks": Report(demand.daily_peaks, _staged, wide=True),
+    "payment-mix": Report(fares.payment_mix, _staged),
+    "fare-percentiles": Report(fares.percentiles_by_distance, _staged),
+    "price-index": Report(fares.price_index, _staged),
+    "dearest-trips": Report(fares.dearest_trips, _staged),
+    "quantiles": Report(sketches.quantile_estimates, _staged),
+    "distinct-routes": Report(sketches.route_counts, _route_sketches),
+    "cell-balance": Report(places.cell_balance, _staged),
+    "top-destinations": Report(places.top_destinations, _staged),
+    "zone-measures": Report(places.zone_measures, _staged, _zones),
+    "stand-usage": Report(places.stand_usage, _staged, _stands),
+    "frequent-spots": Report(places.frequent_spots, _staged),
+    "hotspots": Report(places.hotspots, _staged),
+    "borough-flows": Report(zone_traffic.flows_between_boroughs, _zone_trips, _zones, wide=True),
+    "overcharges": Report(zone_traffic.overcharges, _zone_trips, wide=True),
+    "travel-times": Report(zone_traffic.travel_times, _zone_trips, _zones, wide=True),
     "request-matches": _matches,
-    "quote-accuracy": _report(evaluation.quotes_against_rides, _quotes, _matches),
-    "backtest": _report(evaluation.backtest, _staged, _models),
-    "residuals": _report(evaluation.residuals_by_segment, _staged, _models),
-    "penalty-tuning": _report(evaluation.cross_validate, _staged),
-    "robust-fit": _report(robust.huber_fit, _staged),
-    "correlations": _report(monitoring.correlations, _staged),
-    "drift": _report(monitoring.monthly_drift, _staged),
-    "upfront-fares": _report(upfront.held_out_quotes, _staged, _saved_models),
-    "tip-likelihood": _report(tips.held_out_probabilities, _staged, _saved_models),
-    "demand-areas": _report(clusters.demand_areas, _staged),
-    "demand-forecast": _report(forecast.latest_month_forecast, _staged, _months),
-    "anomalies": _report(anomalies.score_trips, _staged),
+    "quote-accuracy": Report(evaluation.quotes_against_rides, _quotes, _matches, wide=True),
+    "backtest": Report(evaluation.backtest, _staged, _models),
+    "residuals": Report(evaluation.residuals_by_segment, _staged, _models),
+    "penalty-tuning": Report(evaluation.cross_validate, _staged),
+    "robust-fit": Report(robust.huber_fit, _staged),
+    "correlations": Report(monitoring.correlations, _staged),
+    "drift": Report(monitoring.monthly_drift, _staged, wide=True),
+    "upfront-fares": Report(upfront.held_out_quotes, _staged, _saved_models),
+    "tip-likelihood": Report(tips.held_out_probabilities, _staged, _saved_models),
+    "demand-areas": Report(clusters.demand_areas, _staged),
+    "demand-forecast": Report(forecast.latest_month_forecast, _staged, _months),
+    "anomalies": Report(anomalies.score_trips, _staged),
 }
 
 
 def publish_report(lake: Lake, name: str) -> DataFrame:
     """Compute the named report, replace its earlier edition, and return it as stored."""
-    with shuffles_sized_for(lake.spark, lake.raw.size(lake.raw.months())):
-        return replace_table(lake.reports / name, REPORTS[name](lake))
+    report = REPORTS[name]
+    shuffled_bytes = lake.raw.size(lake.raw.months()) if report.wide else 0
+    with shuffles_sized_for(lake.spark, shuffled_bytes):
+        return replace_table(lake.reports / name, report(lake))

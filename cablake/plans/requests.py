@@ -13,7 +13,7 @@ from cablake.schemas import COORDINATES, END, FARE, PICKUP, START
 
 ASKED_START = ("asked_start_lon", "asked_start_lat")
 ASKED_END = ("asked_end_lon", "asked_end_lat")
-# More requests than this for one pair of cells in one time slot are spread over several tasks.
+# More requests than this in one bucket are spread over several tasks.
 REQUESTS_PER_TASK = 2_000
 
 
@@ -26,9 +26,9 @@ def match_to_trips(
     """Per request, how many trips fit it, and the earliest and then cheapest of them.
 
     A trip fits if it starts within ``max_wait`` after the request and both its ends lie within
-    ``max_metres`` of the request's. Trips are filed once, under their start cell, end cell and time
-    slot, and a request is sent to the few files it can reach. There it meets one timetable per
-    exact route rather than every trip, and crowded files are split over several tasks.
+    ``max_metres`` of the request's. A trip goes to the one bucket of its start cell, end cell and
+    time slot, and a request to the few buckets it can reach. There it meets one timetable per
+    exact route rather than every trip, and crowded buckets are split over several tasks.
     """
     grid = GlobeGrid(cell_metres=4 * max_metres)
     request, asked_at = ["request_id", "requested_at"], F.col("requested_at")
@@ -43,15 +43,15 @@ def match_to_trips(
         .transform(grid.with_cells_within, ASKED_START, max_metres, "start_cell")
         .transform(grid.with_cells_within, ASKED_END, max_metres, "end_cell")
         .withColumn("slot", F.explode(slots))
-        .withColumn("file", F.xxhash64("start_cell", "end_cell", "slot"))
+        .withColumn("bucket", F.xxhash64("start_cell", "end_cell", "slot"))
     )
-    own_file = F.xxhash64(grid.cell(START), grid.cell(END), "slot")
-    routes = _timetables(staged, max_wait).withColumn("file", own_file).drop("slot")
+    own_bucket = F.xxhash64(grid.cell(START), grid.cell(END), "slot")
+    routes = _timetables(staged, max_wait).withColumn("bucket", own_bucket).drop("slot")
 
     in_time = F.filter("timetable", lambda at: at[PICKUP].between(asked_at, F.col("deadline")))
     first = F.min("first")
     return (
-        salted_join(searches, routes, ["file"], rows_per_salt=REQUESTS_PER_TASK)
+        salted_join(searches, routes, ["bucket"], rows_per_salt=REQUESTS_PER_TASK)
         .where(is_within(ASKED_START, START, max_metres) & is_within(ASKED_END, END, max_metres))
         .withColumn("in_time", in_time)
         .select(

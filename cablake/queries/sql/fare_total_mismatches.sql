@@ -1,11 +1,11 @@
-SELECT source_month, vendor_name, trip_pickup_datetime,
-    (round(fare_amt * 100) + round(surcharge * 100) + round(mta_tax * 100)
-        + round(tip_amt * 100) + round(tolls_amt * 100))::BIGINT AS parts_cents,
-    round(total_amt * 100)::BIGINT AS total_cents,
-    total_cents - parts_cents AS difference_cents
-FROM staged
-WHERE CASE
-    WHEN abs(fare_amt) <= 1e9 AND abs(surcharge) <= 1e9 AND abs(mta_tax) <= 1e9
-        AND abs(tip_amt) <= 1e9 AND abs(tolls_amt) <= 1e9 AND abs(total_amt) <= 1e9
-    THEN difference_cents <> 0
-END
+SELECT source_month, vendor_name, trip_pickup_datetime, list_sum(cents[:5])::BIGINT AS parts_cents,
+    cents[6] AS total_cents, total_cents - parts_cents AS difference_cents
+FROM (
+    SELECT *, [
+        round(amount * 100)::BIGINT
+        FOR amount IN [fare_amt, surcharge, mta_tax, tip_amt, tolls_amt, total_amt]
+        IF abs(amount) <= 1e9
+    ] AS cents
+    FROM staged
+)
+WHERE len(cents) = 6 AND difference_cents <> 0

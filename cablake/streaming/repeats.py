@@ -43,8 +43,9 @@ class FirstCopies:
 
         seen = self._read(months).where(F.col("batch") < batch_id).select(identity)
         if sum(sizes.values()) <= BROADCAST_ROWS:
-            # A small batch goes to the stored fingerprints, which then need no shuffle.
-            seen = seen.join(F.broadcast(marked.select(FINGERPRINT)), FINGERPRINT, "left_semi")
+            # A small batch goes to the stored fingerprints, and at most one per row comes back.
+            asked = F.broadcast(marked.select(FINGERPRINT))
+            seen = F.broadcast(seen.join(asked, FINGERPRINT, "left_semi"))
         (
             self.convert(marked)
             .select(*FINGERPRINT, *self.schema.names)
