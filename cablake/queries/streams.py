@@ -1,4 +1,4 @@
-"""Queries that replay a table through a stream job, with a restart, and return its output."""
+"""Queries that replay a table through a stream job, with restarts, and return its output."""
 
 from pyspark.sql import DataFrame, SparkSession
 

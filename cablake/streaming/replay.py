@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.sources.scratch import scratch_folder
-from cablake.streaming.runtime import StreamJob, catch_up, running
+from cablake.streaming.runtime import StreamJob, catch_up
 
 # A batch comes from only some of the writing tasks; small row groups let all tasks read it.
 ROW_GROUP_BYTES = 4 * 2**20
@@ -16,7 +16,7 @@ def replay(
     """Feed all of ``table`` to ``job`` in even batches, and return what the job has published.
 
     Rows arrive in the order of the number ``arrival``, by default their place in their Parquet
-    file. After the first batch the job is stopped and started again from its checkpoint.
+    file. The job is stopped after each batch and started again from its checkpoint.
     """
     work = scratch_folder(table.sparkSession, "replay")
     waiting, inbox = work / "waiting", work / "inbox"
@@ -29,15 +29,9 @@ def replay(
     writer = ordered.withColumn("batch", batch).drop("arrival").write
     writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(waiting.uri, partitionBy="batch")
 
-    def deliver(number: int) -> None:
+    for number in range(batches):
         if (files := waiting / f"batch={number}").exists():
             files.move_to(inbox / f"delivery-{number}")
-
-    deliver(0)
-    catch_up(job, inbox)
-    with running(job, inbox) as queries:
-        for number in range(1, batches):
-            deliver(number)
-            for query in queries:
-                query.processAllAvailable()
+            # A delivery's files are in no order among themselves, so they are taken all at once.
+            catch_up(job, inbox, batch_bytes=None)
     return job.read()

@@ -13,6 +13,8 @@ from cablake.schemas import MONTH
 from cablake.session import default_settings
 from cablake.sources.storage import Location
 
+# The most that one batch takes out of an inbox with a backlog.
+BATCH_BYTES = 64 * 2**30
 # State lives in RocksDB, off the heap, and a batch uploads only what it changed.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,18 +39,32 @@ class StreamJob(Protocol):
         """What the job has published so far."""
 
 
-def read_inbox(inbox: Location, schema: StructType, batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """The Parquet files that appear anywhere under ``inbox``, at most ``batch_bytes`` at a time.
+def catch_up(job: StreamJob, inbox: Location, batch_bytes: int | None = BATCH_BYTES) -> None:
+    """Consume what the inbox holds now, then stop. Without ``batch_bytes`` that is one batch."""
+    rows = read_inbox(inbox, job.input_schema, batch_bytes)
+    with _running(job, rows, availableNow=True) as queries:
+        for query in queries:
+            query.awaitTermination()
+
+
+def follow(job: StreamJob, inbox: Location, seconds: int, batch_bytes: int = BATCH_BYTES) -> None:
+    """Look into the inbox every ``seconds`` until a query fails or is stopped."""
+    rows = read_inbox(inbox, job.input_schema, batch_bytes)
+    with _running(job, rows, processingTime=f"{seconds} seconds") as queries:
+        while not any(query.awaitTermination(seconds) for query in queries):
+            pass
+
+
+def read_inbox(inbox: Location, schema: StructType, batch_bytes: int | None) -> DataFrame:
+    """The Parquet files that appear anywhere under ``inbox``, oldest first.
 
     Files without a ``source_month`` column get it from the ``yyyy-MM`` in their name.
     """
-    options = {
-        "recursiveFileLookup": True,
-        "maxBytesPerTrigger": batch_bytes,
-        # By default Spark passes over a file whose date is a week behind the newest one's.
-        "maxFileAge": "36500d",
-    }
-    rows = inbox.spark.readStream.schema(schema).options(**options).parquet(inbox.uri)
+    # By default Spark passes over a file whose date is a week behind the newest one's.
+    reader = inbox.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    rows = reader.schema(schema).parquet(inbox.uri)
     if MONTH not in schema.names:
         return rows
     month_in_name = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d", 0)
@@ -56,26 +72,12 @@ def read_inbox(inbox: Location, schema: StructType, batch_bytes: int = 64 * 2**3
 
 
 @contextmanager
-def running(job: StreamJob, inbox: Location, **trigger) -> Iterator[list[StreamingQuery]]:
-    """Run the job's queries on the inbox for the length of the block, from where they left off."""
+def _running(job: StreamJob, rows: DataFrame, **trigger) -> Iterator[list[StreamingQuery]]:
+    """Run the job's queries for the length of the block, from where they left off."""
     with ExitStack() as stack:
         queries = []
-        with default_settings(inbox.spark, STREAM_SETTINGS):
-            for writer in job.writers(read_inbox(inbox, job.input_schema)):
-                queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        with default_settings(rows.sparkSession, STREAM_SETTINGS):
+            for writer in job.writers(rows):
+                queries.append(writer.trigger(**trigger).start())
                 stack.callback(queries[-1].stop)
         yield queries
-
-
-def catch_up(job: StreamJob, inbox: Location) -> None:
-    """Consume what the inbox holds now, then stop."""
-    with running(job, inbox, availableNow=True) as queries:
-        for query in queries:
-            query.awaitTermination()
-
-
-def follow(job: StreamJob, inbox: Location, seconds: int) -> None:
-    """Look into the inbox every ``seconds`` until a query fails or is stopped."""
-    with running(job, inbox, processingTime=f"{seconds} seconds") as queries:
-        while not any(query.awaitTermination(seconds) for query in queries):
-            pass
