@@ -55,7 +55,9 @@ def raise_refusals(refusals: Mapping[str, SchemaMismatchError]) -> None:
 
 def land_with_receipt(lake: Lake, deliveries: Sequence[Delivery]) -> DataFrame:
     """Land the deliveries; per monthly file, report the rows offered and the rows now stored."""
+    occupied = lake.raw.months()
     refusals = land_each(lake, deliveries)
+    occupied += [month for each in deliveries if each.name not in refusals for month in each.months]
     offers = (
         delivery.rows.groupBy(F.lit(delivery.name).alias("delivery"), MONTH)
         .agg(F.count("*").alias("offered_rows"))
@@ -63,8 +65,9 @@ def land_with_receipt(lake: Lake, deliveries: Sequence[Delivery]) -> DataFrame:
         for delivery in deliveries
     )
     stored = lake.raw.read().groupBy(MONTH).count()
-    # What is stored under a refused file's month came from another delivery.
-    landed_rows = F.zeroifnull(F.when(F.col("accepted"), F.col("count")))
+    # A refused file is not credited with what another delivery stored under the same month.
+    is_own = F.col("accepted") | ~F.col(MONTH).isin(occupied)
+    landed_rows = F.zeroifnull(F.when(is_own, F.col("count")))
     return (
         reduce(DataFrame.unionByName, offers)
         .join(stored, MONTH, "left")

@@ -67,6 +67,24 @@ def test_a_delivery_is_refused_for_any_one_of_its_parts(spark, lake, tmp_path, o
     assert not lake.root.exists()
 
 
+def test_the_receipt_credits_a_refused_file_with_no_rows_of_another(lake, offer):
+    offers = [offer(JANUARY), *(offer(month, [raw_trip()], WIDER_SCHEMA) for month in MONTHS)]
+    receipt = landing.land_with_receipt(lake, offers).drop("delivery")
+    expected = [(JANUARY, 1, False, 0), (JANUARY, 12, True, 12), (FEBRUARY, 1, False, 0)]
+    assert sorted(receipt.collect()) == expected
+
+
+def test_a_damaged_file_fails_and_leaves_the_landed_month_as_it_was(lake, offer):
+    landing.land(lake, offer(JANUARY))
+    before, damaged = files_under(lake.root), offer(JANUARY)
+    # The pages are corrupted on purpose; the footer, and so the schema, stays sound.
+    with open(damaged.name, "r+b") as file:
+        file.write(b"PAR1" + b"\xff" * 200)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        landing.land(lake, damaged)
+    assert files_under(lake.root) == before
+
+
 def test_a_refusal_stops_only_its_own_month(lake, offer):
     refused = offer(JANUARY, schema=WIDER_SCHEMA)
     report = backfill.run_months(lake, [refused, offer(FEBRUARY)])

@@ -1,6 +1,7 @@
 """Monthly tables, the scratch space and the session helpers."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cablake.schemas import MONTH
 from cablake.session import default_settings, run_side_by_side, shuffle_width, shuffles_sized_for
 from cablake.sources.monthly import UnfinishedMonthError, valid_month
-from cablake.sources.scratch import CHECKPOINT_SETTING, materialize
+from cablake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tests.builders import files_under, raw_trip, table, values, write_file
 from tests.comparison import plan_of
 
@@ -65,6 +66,12 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster), "table")
+
+
 def test_a_folder_that_exists_is_never_taken_as_temporary(folder):
     (folder / "taken").make_folder()
     with pytest.raises(FileExistsError):
