@@ -25,6 +25,11 @@ def get_session(name: str = "cablake", settings: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block only, those ``settings`` that the session leaves unset."""

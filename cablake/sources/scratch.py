@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cablake.session import is_local
 from cablake.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def _scratch_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cablake-"))
         root = context.getCheckpointDir()

@@ -2,15 +2,16 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cablake.schemas import MONTH
-from cablake.session import default_settings
+from cablake.session import default_settings, is_local, shuffle_width
 from cablake.sources.storage import Location
 
 # The most that one batch takes out of an inbox with a backlog.
@@ -25,6 +26,8 @@ STREAM_SETTINGS = {
     # No job here holds results back for a watermark, so a batch without input has nothing to add.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# A query copies the session's settings as it starts; no other thread may take them back meanwhile.
+_STARTING = Lock()
 
 
 class StreamJob(Protocol):
@@ -74,10 +77,21 @@ def read_inbox(inbox: Location, schema: StructType, batch_bytes: int | None) ->
 @contextmanager
 def _running(job: StreamJob, rows: DataFrame, **trigger) -> Iterator[list[StreamingQuery]]:
     """Run the job's queries for the length of the block, from where they left off."""
+    spark = rows.sparkSession
     with ExitStack() as stack:
         queries = []
-        with default_settings(rows.sparkSession, STREAM_SETTINGS):
+        with _STARTING, default_settings(spark, STREAM_SETTINGS | _state_partitions(spark)):
             for writer in job.writers(rows):
                 queries.append(writer.trigger(**trigger).start())
                 stack.callback(queries[-1].stop)
         yield queries
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """The setting for one partition per core, as each is a store that writes files in every batch.
+
+    A checkpoint fixes the number for good, so a cluster, which may grow, gets no fewer than usual.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, shuffle_width(spark))
+    return {"spark.sql.shuffle.partitions": str(partitions)}

@@ -149,6 +149,18 @@ def test_each_request_is_answered_once_by_the_newest_model_of_its_time(spark, ou
     ]
 
 
+def test_state_has_a_partition_per_core_unless_the_session_sets_a_number(spark, output, feed):
+    setting = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        feed(FareQuotesStream(output, monthly_models(staged(spark, []))), [fare_request(1)])
+    finally:
+        spark.conf.set(setting, chosen)
+    stores = Path(output.uri, "checkpoint", "state", "0").glob("[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+
+
 def test_a_much_copied_row_is_thinned_out_before_the_shuffle(spark):
     rows = table(spark, [raw_trip(Tip_Amt=NAN)] * 3000 + [raw_trip(Fare_Amt=1.0)]).coalesce(1)
     assert sorted(values(thin_out_copies(rows), FARE)) == [1, 10]
