@@ -56,7 +56,9 @@ def lose_last_commit(output):
             file.unlink()
 
 
-def test_repeats_are_removed_across_batches_restarts_and_crashes(output, feed):
+@pytest.mark.parametrize("limit", [100, 0], ids=["small batches", "large batches"])
+def test_repeats_are_removed_across_batches_restarts_and_crashes(output, feed, monkeypatch, limit):
+    monkeypatch.setattr("cablake.streaming.repeats.BROADCAST_ROWS", limit)
     job = trips.StagedTripsStream(output)
     first = [raw_trip(), raw_trip(), raw_trip(Tip_Amt=NAN, Fare_Amt=1.0)]
     assert feed(job, first).count() == 2
