@@ -1,112 +1,71 @@
-"""Connected components and cheapest paths over edge tables with ``source`` and ``target``."""
+"""Connected components and cheapest paths over edge tables with ``source`` and ``target``.
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+Both repeat a join until nothing changes. Each pass is stored, so that a lost executor costs part
+of one pass at most.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cablake.operators.joins import Lookup
 from cablake.sources.scratch import materialize
-from cablake.sources.tables import local_table
-
-# A graph of up to this many edges takes a few megabytes, and one process may hold it.
-SMALL_GRAPH_EDGES = 250_000
 
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each end of an undirected edge between bigint nodes.
 
-    A component is named after one of its nodes. Each pass merges every node into the neighbour
-    that comes first in a fresh pseudo-random order, which shrinks the graph by a constant factor
-    even along chains (Bögeholz, Brand and Todor, "In-database connected component analysis").
-    Once at most ``small_graph`` edges are left, a union-find saves the remaining passes.
+    A component is named after its smallest node. In each pass a node's parent is its smallest
+    neighbour. The edge to the parent moves on to the grandparent, and every other edge moves to
+    the parents of its ends, until only stars are left (after Liu and Tarjan, "Simple concurrent
+    labeling algorithms for connected components"). Chains halve in every pass, and the edges never
+    become more.
     """
-    edges = materialize(edges.select("source", "target"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    labels = nodes.withColumn("component", F.col("node"))
-    seed = 0
-    while edges.count() > small_graph:
-        seed += 1
-        merges = materialize(_first_neighbours(edges, seed))
-        labels = materialize(_rename(labels, "component", merges))
-        merged = _rename(_rename(edges, "source", merges), "target", merges)
-        edges = materialize(merged.where(F.col("source") != F.col("target")).distinct())
-    roots = _union_find(edges.collect())
-    merges = local_table(edges.sparkSession, roots.items(), "old bigint, new bigint")
-    return _rename(labels, "component", F.broadcast(merges))
-
-
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("source", "target")
-    ranked = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("new")) for end in ends)
-    return (
-        edges.select(F.explode(F.array(*ends)).alias("old"), F.least(*ranked).alias("first"))
-        .groupBy("old")
-        .agg(F.min("first")["new"].alias("new"))
-    )
-
-
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).select(rows.columns)
+    given = materialize(edges.select(*_downward(F.col("source"), F.col("target"))).distinct())
+    links = given.where(F.col("node") != F.col("component"))
+    while True:
+        links = materialize(_move_to_parents(links))
+        if links.where("moved").isEmpty():
+            break
+    ends = links.select(F.explode(F.array("node", "component")).alias("node"), "component")
+    loops = given.where(F.col("node") == F.col("component"))
+    return ends.union(loops).groupBy("node").agg(F.min("component").alias("component"))
 
 
-def _union_find(edges: list[tuple[int, int]]) -> dict[int, int]:
-    parent = {node: node for edge in edges for node in edge}
+def _downward(one: Column, other: Column) -> tuple[Column, Column]:
+    return F.greatest(one, other).alias("node"), F.least(one, other).alias("component")
 
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    for source, target in edges:
-        parent[root(source)] = root(target)
-    return {node: root(node) for node in parent}
+def _move_to_parents(links: DataFrame) -> DataFrame:
+    parents = Lookup(links.groupBy("node").agg(F.min("component").alias("parent")))
+    upper = parents.join_to(links, ["node"]).selectExpr(
+        "node AS upper", "parent AS upper_parent", "component AS node"
+    )
+    is_parent = F.col("node") == F.col("upper_parent")
+    ends = _downward(
+        F.when(is_parent, F.col("upper")).otherwise(F.col("upper_parent")),
+        F.coalesce("parent", "node"),
+    )
+    return (
+        parents.join_to(upper, ["node"], "left")
+        .select(*ends, (~is_parent | F.col("parent").isNotNull()).alias("moved"))
+        .where(F.col("node") != F.col("component"))
+        .groupBy("node", "component")
+        .agg(F.max("moved").alias("moved"))
+    )
 
 
-def cheapest_paths(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def cheapest_paths(edges: DataFrame) -> DataFrame:
     """``source``, ``target``, ``cost`` and ``legs`` of the cheapest path between different nodes.
 
     Edges are one-way, join bigint nodes and have a positive bigint ``cost``. Of equally cheap
-    paths the one with the fewest legs counts. A graph of at most ``small_graph`` edges is broadcast
-    and searched from many sources in parallel; a larger one is relaxed by joins. ``edges`` is read
-    several times.
+    paths the one with the fewest legs counts. Each pass extends by one edge only the paths that
+    the pass before improved.
     """
     edges = edges.select("source", "target", "cost").where(F.col("source") != F.col("target"))
-    if edges.count() <= small_graph:
-        return _search_from_each_source(edges)
-    return _relax_by_joins(edges)
-
-
-def _search_from_each_source(edges: DataFrame) -> DataFrame:
-    spark = edges.sparkSession
-    table = edges.toArrow()
-    nodes, ends = np.unique([table["source"], table["target"]], return_inverse=True)
-    graph = spark.sparkContext.broadcast((nodes, *ends.reshape(2, -1), table["cost"].to_numpy()))
-
-    def search(batches):
-        names, tails, heads, costs = graph.value
-        for origin in (origin for batch in batches for origin in batch["id"]):
-            best = np.full(len(names), np.iinfo(np.int64).max)
-            best[origin] = 0
-            legs = np.zeros(len(names), np.int32)
-            improved = best == 0
-            # Pass k finds the paths of k legs, so a node's last improvement gives its fewest legs.
-            while improved.any():
-                usable, before = improved[tails], best.copy()
-                np.minimum.at(best, heads[usable], before[tails[usable]] + costs[usable])
-                improved = best < before
-                legs[improved] = legs.max() + 1
-            paths = {"source": names[origin], "target": names, "cost": best, "legs": legs}
-            yield pd.DataFrame(paths)[legs > 0]
-
-    schema = "source bigint, target bigint, cost bigint, legs int"
-    return spark.range(len(nodes)).mapInPandas(search, schema)
-
-
-def _relax_by_joins(edges: DataFrame) -> DataFrame:
-    onward = edges.toDF("target", "next_target", "next_cost")
-    candidates = edges.withColumns({"legs": F.lit(1), "is_new": F.lit(True)})
+    onward = Lookup(edges.toDF("target", "next_target", "next_cost"))
+    candidates = onward.rows.toDF(*edges.columns).withColumns(
+        {"legs": F.lit(1), "is_new": F.lit(True)}
+    )
     while True:
         # False sorts first, so a known path beats an equal new one and is not extended again.
         paths = materialize(
@@ -117,11 +76,11 @@ def _relax_by_joins(edges: DataFrame) -> DataFrame:
         improved = paths.where("is_new")
         if improved.isEmpty():
             return paths.drop("is_new")
-        extended = improved.join(onward, "target").select(
+        extended = onward.join_to(improved, ["target"]).selectExpr(
             "source",
-            F.col("next_target").alias("target"),
-            (F.col("cost") + F.col("next_cost")).alias("cost"),
-            (F.col("legs") + 1).alias("legs"),
+            "next_target AS target",
+            "cost + next_cost AS cost",
+            "legs + 1 AS legs",
             "is_new",
         )
         candidates = paths.withColumn("is_new", F.lit(False)).unionByName(

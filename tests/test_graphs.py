@@ -10,7 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from cablake.operators.graphs import SMALL_GRAPH_EDGES, cheapest_paths, connected_components
+from cablake.operators.graphs import cheapest_paths, connected_components
 from cablake.queries import places
 from cablake.sources.tables import local_table
 from tests.comparison import rows_of
@@ -38,25 +38,36 @@ def floyd_warshall(costs: dict[tuple[int, int], int]) -> set[tuple[int, int, int
     return {(a, b, *divmod(int(best[a, b]), 1000)) for a, b in pairs if a != b}
 
 
-@pytest.mark.parametrize("small_graph", [SMALL_GRAPH_EDGES, 30, 0])
-def test_components_of_a_chain_a_star_and_a_loop(spark, small_graph):
+def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [(n, n + 1) for n in range(60)] + [(-1, -n) for n in range(2, 40)] + [(99, 99)]
-    found = connected_components(local_table(spark, edges, "source long, target long"), small_graph)
+    found = connected_components(local_table(spark, edges, "source long, target long"))
     members = defaultdict(list)
     for node, component in sorted(found.collect()):
         members[component].append(node)
     assert sorted(members.values()) == [list(range(-39, 0)), list(range(61)), [99]]
-    assert all(component in nodes for component, nodes in members.items())
+    assert all(component == nodes[0] for component, nodes in members.items())
 
 
-@pytest.mark.parametrize("small_graph", [SMALL_GRAPH_EDGES, 0])
-def test_cheapest_paths_take_the_fewest_legs_among_equals(spark, small_graph):
+@pytest.mark.parametrize("links", [0, 150, 400])
+def test_components_of_a_random_graph_are_named_after_their_smallest_node(spark, links):
+    random = Random(links)
+    edges = [(random.randrange(300), random.randrange(300)) for _ in range(links)]
+    around = defaultdict(set)
+    for one, other in edges:
+        around[one].add(other)
+        around[other].add(one)
+    expected = [(node, min(part)) for part in flood_fill(around, around.get) for node in part]
+    found = connected_components(local_table(spark, edges, "source long, target long"))
+    assert sorted(found.collect()) == sorted(expected)
+
+
+def test_cheapest_paths_take_the_fewest_legs_among_equals(spark):
     random = Random(3)
     pairs = random.sample(list(product(range(14), repeat=2)), 36)
     costs = {pair: random.randrange(1, 4) for pair in pairs}
     schema = "source long, target long, cost long"
     edges = local_table(spark, [(*pair, cost) for pair, cost in costs.items()], schema)
-    assert sorted(cheapest_paths(edges, small_graph).collect()) == sorted(floyd_warshall(costs))
+    assert sorted(cheapest_paths(edges).collect()) == sorted(floyd_warshall(costs))
 
 
 def test_hotspots_are_the_touching_busy_cells(spark, tables):
