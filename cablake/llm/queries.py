@@ -11,10 +11,13 @@ from cablake.llm.columns import text_bytes
 from cablake.llm.jaccard import JaccardJoin
 from cablake.llm.language import fit_languages, identify_languages
 from cablake.llm.mixing import Recipe, plan_mix
+from cablake.llm.neighbours import build_graph, search
 from cablake.llm.repeats import cut_repeats
 from cablake.llm.scoring import score_texts, train_ngram_model, unigram_baseline
 from cablake.llm.sharding import assign_shards
+from cablake.llm.similar_vectors import near_duplicate_vectors
 from cablake.llm.words import word_count
+from cablake.llm.wrappers import extract_main_text
 from cablake.sources.scratch import materialize
 from cablake.sources.tables import read_table
 
@@ -26,6 +29,24 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary.read(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 largest inner products, among all other embeddings, of every twentieth one."""
+    embeddings = read_table(spark, tables, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return search(build_graph(embeddings), queries, k=20, skip_own_id=True)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.95 or more, and the group that they form."""
+    return near_duplicate_vectors(read_table(spark, tables, "embeddings"), threshold=0.95)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).drop("html")
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's predicted language, with a quarter of them held out of training."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", _held_out(4))
