@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 # HTML's elements by how they affect the flow of text. All others are inline.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -37,6 +38,7 @@ FURNITURE_WORDS = frozenset(
 )
 # As in browsers, elements below this depth add their text to their ancestor.
 MAX_DEPTH = 120
+MAX_LABEL = 40
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 MARKUP = re.compile(
@@ -50,18 +52,23 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass(slots=True, eq=False)
 class Node:
     """An element, or with the tag "#text" one block of text.
 
-    ``chars`` and ``link_chars`` count the text below the node, and ``digest`` identifies a block.
+    Pages are aligned by ``label``, and ``digest`` identifies a block's text. ``chars`` and
+    ``link_chars`` count all text below the node.
     """
 
-    __slots__ = ("tag", "label", "children", "text", "digest", "chars", "link_chars", "is_furniture")
-
-    def __init__(self, tag: str, label: str, is_furniture: bool = False):
-        self.tag, self.label, self.is_furniture = tag, label, is_furniture
-        self.children: list[Node] = []
-        self.text, self.digest, self.chars, self.link_chars = "", None, 0, 0
+    tag: str
+    label: str
+    classes: str = ""
+    is_furniture: bool = False
+    children: list["Node"] = field(default_factory=list)
+    text: str = ""
+    digest: int | None = None
+    chars: int = 0
+    link_chars: int = 0
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
@@ -112,15 +119,15 @@ class _Builder:
             elif tag == "br":
                 self.add_text(" ")
             return
-        label, is_furniture = _describe(tag, attributes)
+        element = _element(tag, attributes)
         if tag in TEXT_BLOCKS or tag in SECTIONS or tag == "template":
             self._end_block()
             ended = IMPLIED_ENDS.get(tag, ())
             while (last := self._open[-1].tag) == "p" or last in HEADINGS or last in ended:
                 self._close()
             if len(self._open) < MAX_DEPTH:
-                self._open.append(Node(tag, label, is_furniture or bool(self._skipping)))
-        elif self._skipping[-1:] == [tag] or is_furniture and not self._skipping:
+                self._open.append(element)
+        elif self._skipping[-1:] == [tag] or element.is_furniture and not self._skipping:
             if not attributes.endswith("/"):
                 self._skipping.append(tag)
         elif tag == "a":
@@ -165,16 +172,17 @@ class _Builder:
         return node.tag
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """The label by which an element is aligned, and whether it is marked as furniture."""
+def _element(tag: str, attributes: str) -> Node:
     if not attributes:
-        return tag, tag in FURNITURE_TAGS
+        return Node(tag, tag, "", tag in FURNITURE_TAGS)
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("role", "class", "id"))
     words = [word.lower() for word in NAME_WORD.findall(names)]
-    is_hidden = "hidden" in values or INVISIBLE_STYLE.search(values.get("style", ""))
+    is_hidden = "hidden" in values or bool(INVISIBLE_STYLE.search(values.get("style", "")))
     is_marked = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    return ".".join([tag, *words[:1]]), is_marked or bool(is_hidden)
+    kind = ["header"] if "header" in words else words[:1]
+    label = ".".join([tag, *kind])[:MAX_LABEL]
+    return Node(tag, label, values.get("class", ""), is_marked or is_hidden)
 
 
 def _empty_furniture(node: Node, page_chars: int, in_article: bool) -> None:

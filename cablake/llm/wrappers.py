@@ -11,6 +11,7 @@ Pages are read three times, and not shuffled as long as the wrappers fit in a br
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -166,7 +167,9 @@ def _main_text(root: Node, wrappers: list[_Wrapper]) -> str:
             if number in wrapper.slots and own.chars and (not marked or own in protected):
                 slots[own] += wrapper.slots[number]
     slot = max(slots, key=slots.get) if slots else _find_article(root, template)
-    return "\n\n".join(_blocks(slot, template))
+    before = [] if _has_title(slot) else takewhile(lambda node: node is not slot, root.walk())
+    titles = [text for node in before if node.tag == "h1" for text in _blocks(node, template)]
+    return "\n\n".join([*titles[-1:], *_blocks(slot, template)])
 
 
 def _blocks(node: Node, template: set[Node]) -> Iterator[str]:
@@ -196,31 +199,35 @@ def _find_article(root: Node, template: set[Node]) -> Node:
     if scope.tag == "article":
         return scope
     parents = {child: node for node in scope.walk() for child in node.children}
+
+    def holders(node: Node) -> Iterator[Node]:
+        while node := parents.get(node):
+            if node.tag not in TEXT_BLOCKS:
+                yield node
+
+    blocks = [node for node in parents if node.text and node not in template]
+    titled = {holder for block in blocks if block.tag == "h1" for holder in holders(block)}
     prose, scores = Counter(), Counter({scope: 0})
-    for block in parents:
-        if block.text and block not in template:
-            weight = credit = max(block.chars - 2 * block.link_chars, 0)
-            prose[node := block] += weight
-            while node := parents.get(node):
-                prose[node] += weight
-                if node.tag not in TEXT_BLOCKS:
-                    scores[node] += credit
-                    credit /= 3
-    titled = set()
-    for node in parents:
-        if node.tag == "h1" and prose[node]:
-            while node := parents.get(node):
-                titled.add(node)
-    best = max(scores, key=lambda node: scores[node] * (4 if node in titled else 1))
-    while parent := parents.get(best):
-        sections = [c for c in parent.children if c.label == best.label != "div" or c is best]
-        within = sum(prose[section] for section in sections)
+    for block in blocks:
+        weight = max(block.chars - 2 * block.link_chars, 0)
+        for distance, holder in enumerate(holders(block)):
+            prose[holder] += weight
+            scores[holder] += weight * (4 if holder in titled and not distance else 3**-distance)
+
+    best = max(scores, key=scores.get)
+    for parent in holders(best):
+        others = sum(prose[other] for other in parent.children if _is_sequel(best, other))
         adds_title = parent in titled and best not in titled
-        if not (within > prose[best] or adds_title) or within < 0.7 * prose[parent]:
+        if not (others or adds_title) or prose[best] + others < 0.7 * prose[parent]:
             break
         best = parent
     return best
 
 
+def _is_sequel(section: Node, other: Node) -> bool:
+    is_alike = (section.tag, section.classes) == (other.tag, other.classes)
+    return other is not section and is_alike and bool(section.classes or section.tag == "section")
+
+
 def _has_title(node: Node) -> bool:
     return any(below.tag == "h1" and below.chars for below in node.walk())
