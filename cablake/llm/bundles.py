@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cablake.llm.arrays import Ragged, runs

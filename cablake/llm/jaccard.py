@@ -48,7 +48,7 @@ class JaccardJoin:
         self._members = materialize(self._group_members())
 
     def membership(self) -> DataFrame:
-        """``doc_id``, ``n_shingles`` and ``representative``, its first exact copy if it has words."""
+        """``doc_id``, ``n_shingles`` and ``representative``: its first exact copy, or itself."""
         sizes = Lookup(self._sets.selectExpr("doc_id AS original", "size"))
         return sizes.join_to(self._corpus.listing, ["original"]).selectExpr(
             "doc_id", "size AS n_shingles", "IF(size > 0, original, doc_id) AS representative"
@@ -90,8 +90,8 @@ class JaccardJoin:
         labels = materialize(connected_components(self._spanning_links(along_tree)))
         unsettled = materialize(self._with_strays_shelved(labels))
         if not unsettled.isEmpty():
-            links = self._spanning_links(self._tiles(unsettled, _below("shelves"), _below("blocks")))
-            labels = connected_components(links.union(labels))
+            tiles = self._tiles(unsettled, _below("shelves"), _below("blocks"))
+            labels = connected_components(self._spanning_links(tiles).union(labels))
         named = Lookup(labels.toDF("representative", "component"))
         return named.join_to(self.membership(), ["representative"], "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component, representative) AS component_id"
@@ -110,8 +110,9 @@ class JaccardJoin:
         return unwrapped(kept)
 
     def _group_members(self) -> DataFrame:
-        """``anchor``, ``doc_id``, ``size``, and the document's ``block`` of the group's ``blocks``."""
-        rarest = self._sets.selectExpr("doc_id", "size", "explode(slice(tokens, 1, prefix)) AS token")
+        """``anchor``, ``doc_id``, ``size``, and its ``block`` among the group's ``blocks``."""
+        token = F.explode(F.slice("tokens", 1, F.col("prefix")))
+        rarest = self._sets.select("doc_id", "size", token.alias("token"))
         anchors = Lookup(
             rarest.groupBy("token")
             .agg(F.min("doc_id").alias("anchor"), F.count("*").alias("holders"))

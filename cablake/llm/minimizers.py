@@ -39,7 +39,8 @@ def stretches(texts: Ragged, length: int, gram: int) -> np.ndarray:
         lowest = _sliding_minimum(hashes >> 16 << 16 | places[: len(hashes)], length - gram + 1)
 
         is_new = np.append(True, lowest[1:] != lowest[:-1])
-        is_new[borders[slice(*borders.searchsorted([origin, origin + len(lowest)]))] - origin] = True
+        first, end = borders.searchsorted([origin, origin + len(lowest)])
+        is_new[borders[first:end] - origin] = True
         moves = np.flatnonzero(is_new)
         owners = texts.offsets.searchsorted(moves + origin, "right") - 1
         inside = moves + origin <= last_starts[owners]

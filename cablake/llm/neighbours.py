@@ -247,7 +247,8 @@ def _search_segment(
     scores = np.empty(places.shape)
     for start in range(0, len(queries), 256):
         part = slice(start, start + 256)
-        met, nearness = _walk(vectors, adjacent, entries, matrix(queries["vector"][part], dimensions))
+        asked = matrix(queries["vector"][part], dimensions)
+        met, nearness = _walk(vectors, adjacent, entries, asked)
         best = np.lexsort([met, -nearness])[:, :wanted]
         places[part], scores[part] = (np.take_along_axis(x, best, 1) for x in (met, nearness))
     askers = np.repeat(queries["vec_id"].to_numpy(), places.shape[1])

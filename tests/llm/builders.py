@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cablake.sources.tables import local_table
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "\x00\x00", "123 456", "É é\u00a0e \U0001f695", "a" * 300]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "\0\0", "12 34", "É é\u00a0e \U0001f695", "a" * 300]
 # Names that the operators also use for their own working columns.
 CLASHING = "row computed bundle digest size key spans entry draw whole host vector source_0".split()
 

@@ -51,7 +51,7 @@ def test_the_queue_hands_out_ranks_in_order_across_all_levels_of_its_bitmap():
     assert popped == [(0, [4]), (64, [1, 5]), (4096, [3]), (63, [9]), (299_999, [0])]
 
 
-@given(texts=st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.text(" \n'sa1="), max_size=8))
+@given(texts=st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.text(" \n'sa1=")))
 @settings(deadline=None, max_examples=60)
 def test_any_text_gets_the_ids_of_the_library(vocabulary, library, texts):
     assert ids_of(vocabulary, texts) == [library.encode_ordinary(text) for text in texts]

@@ -54,7 +54,8 @@ def test_thresholds_take_the_best_prefix_in_hash_order_and_so_are_nested(spark):
 
 
 def test_odd_rows_are_mixed_unchanged(spark):
-    rows = [(1, None, None), (2, "", ""), (None, "a", "x\ty\u00a0z"), *[(3, "a", "w " * 50_000)] * 2]
+    rows = [(1, None, None), (2, "", ""), (None, "a", "x\ty\u00a0z")]
+    rows += [(3, "a", "w " * 50_000)] * 2
     docs = with_clashing_columns(local_table(spark, rows, TEXTS))
     twice = Recipe([1], budget=2, max_epochs=2)
     planned = plan_mix(docs, twice).orderBy("size").select("size", "taken")

@@ -82,8 +82,8 @@ def test_links_and_groups_of_clusters_chains_and_copies(spark, block_vectors):
     centres = random.standard_normal((300, 32))
     cluster = centres[0] + 0.22 * random.standard_normal((120, 32))
     chain = [np.cos(n / 5) * centres[1] + np.sin(n / 5) * centres[2] for n in range(12)]
-    vectors = np.vstack([centres, cluster, chain, cluster[[0] * 30], centres[3:5] * [[1e200], [-1]]])
-    vectors = random.permutation(vectors)
+    scaled = centres[3:5] * [[1e200], [-1]]
+    vectors = random.permutation(np.vstack([centres, cluster, chain, cluster[[0] * 30], scaled]))
     units = unit_rows(vectors)
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
     labels = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
