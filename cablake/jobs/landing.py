@@ -7,19 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablake.operators.schema_check import Difference, SchemaMismatchError, compare_schemas
-from cablake.schemas import MONTH
+from cablake.operators.schema_check import (
+    DIFFERENCE_SCHEMA,
+    Difference,
+    SchemaMismatchError,
+    compare_schemas,
+)
+from cablake.schemas import MONTH, TEXT, schema_of
 from cablake.sources.deliveries import Delivery
 from cablake.sources.lake import Lake
 from cablake.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-DIFFERENCE_SCHEMA = (
-    "delivery string, column_name string, problem string, expected_type string, "
-    "found_type string, expected_position int, found_position int"
-)
-
 
 def departures(delivery: Delivery) -> list[Difference]:
     """Each way in which any file of the delivery departs from the agreed schema."""
@@ -78,4 +78,4 @@ def land_with_receipt(lake: Lake, deliveries: Sequence[Delivery]) -> DataFrame:
 def explain_refusals(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     """One row for each column in which a delivery departs from the agreed schema."""
     rows = [(each.name, *difference) for each in deliveries for difference in departures(each)]
-    return local_table(spark, rows, DIFFERENCE_SCHEMA)
+    return local_table(spark, rows, schema_of(schema_of(delivery=TEXT), DIFFERENCE_SCHEMA))

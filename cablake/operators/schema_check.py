@@ -5,7 +5,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from cablake.schemas import AGREED_SCHEMA
+from cablake.schemas import AGREED_SCHEMA, INT, TEXT, schema_of
+
+DIFFERENCE_SCHEMA = schema_of(
+    column_name=TEXT,
+    problem=TEXT,
+    expected_type=TEXT,
+    found_type=TEXT,
+    expected_position=INT,
+    found_position=INT,
+)
 
 
 class Difference(NamedTuple):

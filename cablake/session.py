@@ -12,6 +12,7 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 PARQUET_BYTES_PER_PARTITION = 64 * 2**20
 # Beyond this, keeping track of the shuffle's blocks costs more than letting tasks spill.
 MAX_PARTITIONS = 100_000
+CONCURRENT_STEPS = 8
 
 
 def get_session(name: str = "cablake", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -63,7 +64,7 @@ def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
 
     All steps run to their end; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for outcome in outcomes:
         outcome.result()

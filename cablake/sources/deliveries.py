@@ -1,7 +1,6 @@
 """Parquet data that is offered to the raw area. No schema is imposed on it, to hide no fault."""
 
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -10,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cablake.schemas import MONTH
+from cablake.sources.footers import files_by_layout
 from cablake.sources.monthly import valid_month
-from cablake.sources.storage import Location
+from cablake.sources.storage import literal_path
 from cablake.sources.tables import months_in
 
-FOOTER_READERS = 32
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -40,12 +38,11 @@ class Delivery:
         null, so every part's footer is looked at.
         """
         spark = self.content.sparkSession
-        parts = [Location(spark, unquote(uri)) for uri in self.content.inputFiles()]
-        with ThreadPoolExecutor(FOOTER_READERS) as pool:
-            examples = dict(zip(pool.map(Location.parquet_columns, parts), parts, strict=True))
+        layouts = files_by_layout(spark, [unquote(uri) for uri in self.content.inputFiles()])
         tables = [self.content]
-        if len(examples) > 1:
-            tables += [spark.read.parquet(part.uri).drop(MONTH) for part in examples.values()]
+        if len(layouts) > 1:
+            examples = (literal_path(alike[0]) for alike in layouts.values())
+            tables += [spark.read.parquet(example).drop(MONTH) for example in examples]
         return [table.schema for table in tables]
 
 

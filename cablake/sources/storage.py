@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from contextlib import closing
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -28,6 +30,11 @@ class Location:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, pattern: str) -> list["Location"]:
+        """What lies directly in this folder and has a name that fits the glob ``pattern``."""
+        system, path = (self / pattern)._resolve()
+        return [self / entry.getPath().getName() for entry in system.globStatus(path) or []]
+
     def any_entry(self) -> "Location | None":
         """One of the things that lie in this folder; None if it is empty or does not exist."""
         system, path = self._resolve()
@@ -41,13 +48,18 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def parquet_columns(self) -> str:
-        """The columns that this Parquet file's footer declares, as Parquet writes them out."""
+    def parquet_columns(self) -> str | None:
+        """The columns that this file's footer declares; None if it is no Parquet file."""
         hadoop = self.spark._jvm.org.apache.parquet.hadoop
         system, path = self._resolve()
         file = hadoop.util.HadoopInputFile.fromPath(path, system.getConf())
-        with closing(hadoop.ParquetFileReader.open(file)) as reader:
-            return reader.getFileMetaData().getSchema().getFields().toString()
+        try:
+            with closing(hadoop.ParquetFileReader.open(file)) as reader:
+                return reader.getFileMetaData().getSchema().getFields().toString()
+        except Py4JJavaError as error:
+            if "is not a Parquet file" in str(error.java_exception.getMessage()):
+                return None
+            raise
 
     def make_folder(self) -> None:
         system, path = self._resolve()
@@ -90,3 +102,29 @@ class Location:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolders:
+    """The folders that one writer has brought into being. It may remove these and no others."""
+
+    def __init__(self):
+        self._made: set[Location] = set()
+
+    def claim(self, folder: Location) -> Location:
+        """Note a folder that is about to be written, unless it exists already."""
+        if not folder.exists():
+            self._made.add(folder)
+        return folder
+
+    def remove(self, folder: Location) -> bool:
+        """Remove the folder if it is one of these, and say whether it was."""
+        if folder not in self._made:
+            return False
+        self._made.remove(folder)
+        system, path = folder._resolve()
+        return system.delete(path, True)
+
+
+def literal_path(uri: str) -> str:
+    """``uri`` written so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)

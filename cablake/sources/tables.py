@@ -28,6 +28,20 @@ def replace_table(location: Location, rows: DataFrame) -> DataFrame:
     return location.spark.read.schema(rows.schema).parquet(location.uri)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that a plan reads."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(t.relation().sizeInBytes() for t in tables if t.nodeName() == "LogicalRelation")
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether every column comes unchanged from one table."""
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = plan.collectLeaves()
+    return leaves.size() == 1 and plan.outputSet().subsetOf(leaves.head().outputSet())
+
+
 def months_in(rows: DataFrame) -> list[str]:
     """The source months that occur in ``rows``, earliest first."""
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())

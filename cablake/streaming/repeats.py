@@ -1,72 +1,91 @@
-"""Dropping repeated rows from a stream."""
+"""Dropping repeated rows from a stream, at a cost that follows the batch and not the history."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cablake.functions.columns import quoted
 from cablake.operators.joins import BROADCAST_ROWS
-from cablake.schemas import LONG, MONTH, schema_of
-from cablake.sources.monthly import valid_month
+from cablake.schemas import LONG, TEXT, schema_of
+from cablake.session import run_side_by_side
 from cablake.sources.storage import Location
-from cablake.sources.tables import empty_table
+from cablake.sources.tables import empty_table, replace_table
 
-# The two halves of a row's 128-bit hash. Among a trillion rows of one month, the chance that any
-# two different ones share it is about one in 10**15.
+# The two halves of a row's 128-bit hash. Among a trillion rows, the chance that any two different
+# ones share it is about one in 10**15.
 FINGERPRINT = ["fingerprint_1", "fingerprint_2"]
+FINGERPRINT_SCHEMA = schema_of(**dict.fromkeys(FINGERPRINT, LONG), day=TEXT)
+NO_DAY = "none"
 
 
 @dataclass(frozen=True)
 class FirstCopies:
-    """A table, addressed by month, of the first copy of each distinct row of a stream.
+    """Passes on the first copy of each distinct row of a stream, however late the others come.
 
-    Copies may come at any time, so ``dropDuplicates`` would have to keep every row ever seen in the
-    executors' state. Here each stored row carries a fingerprint of the row it was made from, and as
-    copies share their source month, a batch looks only at the fingerprints of its own months.
+    A fingerprint of every row is filed under the row's ``day``. Copies share their day, so a batch
+    opens the fingerprints of its own days and no others. Whenever ``fan_in`` folders of equally
+    many batches have gathered, they are rewritten as one; a day's files therefore grow only with
+    the logarithm of the number of batches.
 
-    ``convert`` works row by row and must yield the columns of ``schema``, the month among them.
+    ``convert`` works row by row and lets extra columns through. Rows that it drops are forgotten.
     """
 
     location: Location
-    schema: StructType
-    convert: Callable[[DataFrame], DataFrame]
-
-    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the rows that no earlier batch held. A rerun stores the same ones."""
-        sizes = dict(batch.groupBy(MONTH).count().collect())
-        months = [self.location / f"{MONTH}={valid_month(month)}" for month in sizes]
-        marked, identity = _with_fingerprint(batch), [*FINGERPRINT, MONTH]
-
-        seen = self._read(months).where(F.col("batch") < batch_id).select(identity)
+    day: Column
+    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    fan_in: int = 8
+
+    def add(self, batch: DataFrame, batch_id: int, publish: Callable[[DataFrame], object]) -> None:
+        """Give ``publish`` the converted rows that no earlier batch held; on a rerun, the same."""
+        marked = _with_fingerprint(batch).withColumn(
+            "day", F.coalesce(self.day.cast("string"), F.lit(NO_DAY))
+        )
+        sizes = dict(marked.groupBy("day").count().collect())
+        earlier = self._spans(batch_id)
+        seen = self._read(day for span in earlier for day in self._day_folders(span, sizes))
         if sum(sizes.values()) <= BROADCAST_ROWS:
             # A small batch goes to the stored fingerprints, and at most one per row comes back.
             asked = F.broadcast(marked.select(FINGERPRINT))
             seen = F.broadcast(seen.join(asked, FINGERPRINT, "left_semi"))
-        (
-            self.convert(marked)
-            .select(*FINGERPRINT, *self.schema.names)
-            .dropDuplicates(identity)
-            .join(seen, identity, "left_anti")
-            .withColumn("batch", F.lit(batch_id))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location.uri, mode="overwrite", partitionBy=[MONTH, "batch"])
+        # Each task drops the copies among its own rows before the shuffle.
+        unseen = self.convert(marked.distinct()).join(seen, FINGERPRINT, "left_anti")
+        new = replace_table(self.location / "newest", unseen)
+
+        span = self._spans(batch_id + 1)[-1]
+        absorbed = self._read(self._folder(old) for old in earlier if old.start in span)
+        filed = absorbed.union(new.select(absorbed.columns)).hint("rebalance", "day")
+        run_side_by_side(
+            self.location.spark,
+            partial(filed.write.parquet, self._folder(span).uri, "overwrite", "day"),
+            partial(publish, new.drop(*absorbed.columns)),
         )
-        return self._read(month / f"batch={batch_id}" for month in months).select(self.schema.names)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        return self._read([self.location]).select(self.schema.names)
+    def _spans(self, batches: int) -> list[range]:
+        """The stretches of batches, oldest first, whose folders hold the first ``batches``."""
+        spans, width = [], 1
+        while batches:
+            if batches % (width * self.fan_in):
+                spans.insert(0, range(batches - width, batches))
+                batches -= width
+            else:
+                width *= self.fan_in
+        return spans
+
+    def _folder(self, span: range) -> Location:
+        return self.location / "fingerprints" / f"batches={span[0]}to{span[-1]}"
+
+    def _day_folders(self, span: range, days: Iterable[str]) -> list[Location]:
+        return self._folder(span).matching(f"day={{{','.join(days)}}}")
 
     def _read(self, folders: Iterable[Location]) -> DataFrame:
-        spark = self.location.spark
-        schema = schema_of(self.schema, **dict.fromkeys(FINGERPRINT, LONG), batch=LONG)
-        if not (paths := [folder.uri for folder in folders if folder.exists()]):
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.location.uri).parquet(*paths)
+        spark, root = self.location.spark, self.location / "fingerprints"
+        if not (paths := [folder.uri for folder in folders]):
+            return empty_table(spark, FINGERPRINT_SCHEMA)
+        reader = spark.read.schema(FINGERPRINT_SCHEMA).option("basePath", root.uri)
+        return reader.parquet(*paths).select(FINGERPRINT_SCHEMA.names)
 
 
 def _with_fingerprint(rows: DataFrame) -> DataFrame:
@@ -75,19 +94,3 @@ def _with_fingerprint(rows: DataFrame) -> DataFrame:
     content = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
     halves = {half: F.expr(f"xxhash64({seed}, {content})") for seed, half in enumerate(FINGERPRINT)}
     return rows.withColumns(halves)
-
-
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together, in the task that reads them.
-
-    Unlike a batch ``distinct``, a stream's ``dropDuplicates`` shuffles every copy of a row to the
-    same task. This stands in for the missing first step, leaving one copy per Arrow batch.
-    """
-
-    def distinct_per_batch(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
-
-    return rows.mapInArrow(distinct_per_batch, rows.schema)

@@ -1,96 +1,86 @@
-"""Streams of riders' requests for a fare estimate."""
+"""Streams of riders' requests for a fare estimate.
+
+Rows with one ``request_id`` are copies, and count once. Neither stream has a watermark, so the
+order of the files and their split into batches never decide whether a request counts.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cablake.functions.clock import epoch_micros
+from cablake.functions.clock import date_of
 from cablake.functions.geo import is_on_globe, map_cell
 from cablake.models.pricing import quote_with_newest
 from cablake.plans.places import AREAS, CELL
 from cablake.schemas import FARE_REQUEST_SCHEMA, START
 from cablake.sources.storage import Location
-from cablake.streaming.repeats import thin_out_copies
-from cablake.streaming.sinks import AppendTable, UpsertTable
+from cablake.streaming.repeats import FirstCopies
+from cablake.streaming.runtime import StreamJob
+from cablake.streaming.sinks import AppendTable
 
 WINDOW_LENGTH, WINDOW_SLIDE = "1 hour", "15 minutes"
 # A request that took longer than this to be logged says nothing about live demand.
 LATE_AFTER = timedelta(minutes=10)
 
 
-class FareQuotesStream:
-    """Answers each request once, with the newest of ``models`` at the time the stream starts.
-
-    The ids that have been answered stay in the state store, since a copy may come at any time.
-    """
+class FareQuotesStream(StreamJob):
+    """Answers each request once, with the newest of ``models`` at the time the stream starts."""
 
     input_schema = FARE_REQUEST_SCHEMA
 
     def __init__(self, location: Location, models: DataFrame):
+        super().__init__(location)
         schema = "request_id bigint, model_month string, status string, predicted_fare double"
+        self._requests = FirstCopies(location, date_of("requested_at"))
         self._table = AppendTable(location, StructType.fromDDL(schema))
         self._models = models
 
-    def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        unanswered = thin_out_copies(rows).dropDuplicates(["request_id"])
-        return [self._table.writer(quote_with_newest(unanswered, self._models))]
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        def answer(requests: DataFrame) -> None:
+            self._table.append(quote_with_newest(requests, self._models), batch_id)
+
+        self._requests.add(batch, batch_id, answer)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
-class DemandWindowsStream:
+class DemandWindowsStream(StreamJob):
     """Counts requests per area in sliding windows, and sets late requests aside.
 
-    The watermark follows ``received_at``, the log's own clock, so a rider's clock that runs ahead
-    cannot shut other requests out. Counts are kept per hour of receipt, which lets the watermark
-    retire them, and are added up when read. The log may be out of order by ``log_disorder``.
+    Each batch publishes what it adds to each window, and readers add those up.
     """
 
     input_schema = FARE_REQUEST_SCHEMA
-    _WINDOW_AND_CELL = ("window_start", "window_end", *CELL)
 
-    def __init__(self, location: Location, log_disorder: str = "1 day"):
+    def __init__(self, location: Location):
+        super().__init__(location)
         schema = StructType.fromDDL(
             "window_start timestamp_ntz, window_end timestamp_ntz, cell_x int, cell_y int, "
-            "receipt_hour timestamp, requests bigint"
+            "requests bigint"
         )
-        keys = (*self._WINDOW_AND_CELL, "receipt_hour")
-        self._counts = UpsertTable(location / "counts", schema, keys)
+        self._requests = FirstCopies(location, date_of("requested_at"))
+        self._counts = AppendTable(location / "counts", schema)
         self._late = AppendTable(location / "late", FARE_REQUEST_SCHEMA)
-        self._log_disorder = log_disorder
-
-    def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        is_late = F.col("received_at") > F.col("requested_at") + LATE_AFTER
-        window = F.window("requested_at", WINDOW_LENGTH, WINDOW_SLIDE).alias("asked")
-        counts = (
-            self._once(rows.where(~is_late & is_on_globe(START)))
-            .select(window, *map_cell(START, AREAS), "receipt")
-            .groupBy("asked", *CELL, F.window("receipt", "1 hour"))
-            .count()
-            .select("asked.start", "asked.end", *CELL, "window.start", "count")
-            .toDF(*self._counts.schema.names)
-        )
-        late = self._once(rows.where(is_late)).drop("receipt")
-        return [self._counts.writer(counts), self._late.writer(late)]
+
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        def publish(requests: DataFrame) -> None:
+            is_late = F.col("received_at") > F.col("requested_at") + LATE_AFTER
+            window = F.window("requested_at", WINDOW_LENGTH, WINDOW_SLIDE)
+            timely = requests.where(~is_late & is_on_globe(START))
+            counts = timely.groupBy(window, *map_cell(START, AREAS)).count()
+            flat = counts.select("window.*", *CELL, "count").toDF(*self._counts.schema.names)
+            self._counts.append(flat, batch_id)
+            self._late.append(requests.where(is_late), batch_id)
+
+        self._requests.add(batch, batch_id, publish)
 
     def read(self) -> DataFrame:
-        windows = self._counts.read().groupBy(*self._WINDOW_AND_CELL)
+        windows = self._counts.read().groupBy("window_start", "window_end", *CELL)
         return windows.agg(F.sum("requests").alias("requests"))
 
     def late_requests(self) -> DataFrame:
         """The requests that were set aside, each once."""
         return self._late.read()
-
-    def _once(self, requests: DataFrame) -> DataFrame:
-        # Watermarks need a zoned time, and count one up to the first instant of 1970 as late.
-        receipt = F.timestamp_micros(F.greatest(epoch_micros("received_at"), F.lit(1_000_000)))
-        return (
-            thin_out_copies(requests)
-            .withColumn("receipt", receipt)
-            .withWatermark("receipt", self._log_disorder)
-            .dropDuplicates(["request_id", "receipt"])
-        )

@@ -1,97 +1,72 @@
-"""Reading an inbox of files as a stream, and starting the queries that consume it."""
+"""Running a job on the files that arrive in an inbox.
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from threading import Lock
-from typing import Protocol
+Spark's file source keeps track of which files each batch holds, but is asked for their names only.
+Their rows are read after the job's `SchemaGate` has seen what each file really contains. Jobs keep
+their state in tables rather than on the executors, and give the same result when a batch is rerun.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from abc import ABC, abstractmethod
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cablake.schemas import MONTH
-from cablake.session import default_settings, is_local, shuffle_width
+from cablake.session import shuffles_sized_for
 from cablake.sources.storage import Location
+from cablake.streaming.inbox import SchemaGate
 
 # The most that one batch takes out of an inbox with a backlog.
 BATCH_BYTES = 64 * 2**30
-# State lives in RocksDB, off the heap, and a batch uploads only what it changed.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job here holds results back for a watermark, so a batch without input has nothing to add.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-# A query copies the session's settings as it starts; no other thread may take them back meanwhile.
-_STARTING = Lock()
-
-
-class StreamJob(Protocol):
-    """A stream's queries and the table that they keep current."""
+# The fixed columns of Spark's "binaryFile" source.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+class StreamJob(ABC):
+    """Keeps a table under ``location`` current, from files of ``input_schema``."""
 
     input_schema: StructType
 
-    def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        """The queries that consume ``rows``, with their sinks and checkpoints set."""
+    def __init__(self, location: Location):
+        self.location = location
+        self.gate = SchemaGate(location / "refused", self.input_schema)
+
+    @abstractmethod
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish what a batch changes. The latest batch may come again after a stop."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """What the job has published so far."""
 
 
-def catch_up(job: StreamJob, inbox: Location, batch_bytes: int | None = BATCH_BYTES) -> None:
-    """Consume what the inbox holds now, then stop. Without ``batch_bytes`` that is one batch."""
-    rows = read_inbox(inbox, job.input_schema, batch_bytes)
-    with _running(job, rows, availableNow=True) as queries:
-        for query in queries:
-            query.awaitTermination()
+def catch_up(job: StreamJob, inbox: Location, batch_bytes: int = BATCH_BYTES) -> None:
+    """Consume the files that lie anywhere under ``inbox`` now, oldest first, and then stop."""
+    _run(job, inbox, batch_bytes, availableNow=True)
 
 
 def follow(job: StreamJob, inbox: Location, seconds: int, batch_bytes: int = BATCH_BYTES) -> None:
-    """Look into the inbox every ``seconds`` until a query fails or is stopped."""
-    rows = read_inbox(inbox, job.input_schema, batch_bytes)
-    with _running(job, rows, processingTime=f"{seconds} seconds") as queries:
-        while not any(query.awaitTermination(seconds) for query in queries):
-            pass
+    """Look into the inbox every ``seconds`` until the query fails or is stopped."""
+    _run(job, inbox, batch_bytes, processingTime=f"{seconds} seconds")
 
 
-def read_inbox(inbox: Location, schema: StructType, batch_bytes: int | None) -> DataFrame:
-    """The Parquet files that appear anywhere under ``inbox``, oldest first.
+def _run(job: StreamJob, inbox: Location, batch_bytes: int, **trigger) -> None:
+    def consume(arrivals: DataFrame, batch_id: int) -> None:
+        sizes = {unquote(uri): size for uri, size in arrivals.collect()}
+        with shuffles_sized_for(inbox.spark, sum(sizes.values())):
+            job.consume(job.gate.admit(sorted(sizes), batch_id), batch_id)
 
-    Files without a ``source_month`` column get it from the ``yyyy-MM`` in their name.
-    """
     # By default Spark passes over a file whose date is a week behind the newest one's.
-    reader = inbox.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    rows = reader.schema(schema).parquet(inbox.uri)
-    if MONTH not in schema.names:
-        return rows
-    month_in_name = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d", 0)
-    return rows.withColumn(MONTH, F.coalesce(MONTH, month_in_name))
-
-
-@contextmanager
-def _running(job: StreamJob, rows: DataFrame, **trigger) -> Iterator[list[StreamingQuery]]:
-    """Run the job's queries for the length of the block, from where they left off."""
-    spark = rows.sparkSession
-    with ExitStack() as stack:
-        queries = []
-        with _STARTING, default_settings(spark, STREAM_SETTINGS | _state_partitions(spark)):
-            for writer in job.writers(rows):
-                queries.append(writer.trigger(**trigger).start())
-                stack.callback(queries[-1].stop)
-        yield queries
-
-
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """The setting for one partition per core, as each is a store that writes files in every batch.
-
-    A checkpoint fixes the number for good, so a cluster, which may grow, gets no fewer than usual.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, shuffle_width(spark))
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    reader = inbox.spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes
+    )
+    query = (
+        reader.load(inbox.uri, "binaryFile", FILE_SCHEMA)
+        .select("_metadata.file_path", "length")
+        .writeStream.foreachBatch(consume)
+        .trigger(**trigger)
+        .start(checkpointLocation=(job.location / "checkpoint").uri)
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, StructType
 
 from cablake.schemas import LONG, schema_of
@@ -15,31 +14,33 @@ from cablake.sources.tables import empty_table
 WITHDRAWN = "withdrawn"
 
 
-def for_each_batch(
-    rows: DataFrame, location: Location, handle: Callable[[DataFrame, int], object]
-) -> DataStreamWriter:
-    """A query that passes each batch and its id to ``handle``, checkpointed under ``location``."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return writer.option("checkpointLocation", (location / "checkpoint").uri)
-
-
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only gains rows, written through Spark's exactly-once file sink."""
+    """A table that only gains rows. Each batch has a folder, which counts once it is marked."""
 
     location: Location
     schema: StructType
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").options(
-            path=(self.location / "rows").uri, checkpointLocation=(self.location / "checkpoint").uri
-        )
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        folder = self._rows / f"batch={batch_id}"
+        rows.write.parquet(folder.uri, mode="overwrite")
+        folder.mark_finished()
+
+    def batches(self) -> list[int]:
+        """The finished batches, in order."""
+        return sorted(map(int, self._rows.finished_partitions("batch")))
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of ``batches``, or of all finished ones."""
+        if not (batches := self.batches() if batches is None else batches):
+            return empty_table(self.location.spark, self.schema)
+        reader = self.location.spark.read.schema(self.schema).option("basePath", self._rows.uri)
+        folders = ((self._rows / f"batch={number}").uri for number in batches)
+        return reader.parquet(*folders).select(self.schema.names)
 
-    def read(self) -> DataFrame:
-        spark, rows = self.location.spark, self.location / "rows"
-        if not rows.exists():
-            return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(rows.uri).select(self.schema.names)
+    @property
+    def _rows(self) -> Location:
+        return self.location / "rows"
 
 
 @dataclass(frozen=True)
@@ -57,43 +58,37 @@ class UpsertTable:
     precedence: Sequence[str] = ("batch",)
     snapshot_every: int = 100
 
-    def writer(
-        self, rows: DataFrame, changes_from: Callable[[DataFrame, int], DataFrame] | None = None
-    ) -> DataStreamWriter:
-        """A query that upserts each batch of ``rows``, or what ``changes_from`` makes of it."""
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.upsert(changes_from(batch, batch_id) if changes_from else batch, batch_id)
-
-        return for_each_batch(rows, self.location, write)
-
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows, at most one per key."""
         if self._is_snapshot(batch_id):
-            earlier, newest = self._log(batch_id), changes.withColumn("batch", F.lit(batch_id))
+            earlier, newest = self._versions(batch_id), changes.withColumn("batch", F.lit(batch_id))
             changes = self._resolve(earlier.unionByName(newest, allowMissingColumns=True))
-        changes.write.parquet((self._rows / f"batch={batch_id}").uri, mode="overwrite")
-        (self._rows / f"batch={batch_id}").mark_finished()
+        self._log.append(changes, batch_id)
 
-    def read(self, before_batch: float = float("inf")) -> DataFrame:
-        """The table as the finished batches before ``before_batch`` left it."""
-        return self._resolve(self._log(before_batch))
+    def read(
+        self,
+        before_batch: float = float("inf"),
+        narrow: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+    ) -> DataFrame:
+        """The table as the finished batches before ``before_batch`` left it.
+
+        ``narrow`` filters the stored rows before they are resolved. If it keeps a row, it must keep
+        all later rows of the same key.
+        """
+        return self._resolve(narrow(self._versions(before_batch)))
 
     @property
-    def _rows(self) -> Location:
-        return self.location / "rows"
+    def _log(self) -> AppendTable:
+        schema = schema_of(self.schema, **{WITHDRAWN: BooleanType(), "batch": LONG})
+        return AppendTable(self.location, schema)
 
     def _is_snapshot(self, batch_id: int) -> bool:
         return batch_id > 0 and batch_id % self.snapshot_every == 0
 
-    def _log(self, before_batch: float) -> DataFrame:
-        schema = schema_of(self.schema, **{WITHDRAWN: BooleanType(), "batch": LONG})
-        batches = [n for n in map(int, self._rows.finished_partitions("batch")) if n < before_batch]
-        if not batches:
-            return empty_table(self.location.spark, schema)
+    def _versions(self, before_batch: float) -> DataFrame:
+        batches = [number for number in self._log.batches() if number < before_batch]
         snapshot = max(filter(self._is_snapshot, batches), default=0)
-        reader = self.location.spark.read.schema(schema).option("basePath", self._rows.uri)
-        return reader.parquet(*((self._rows / f"batch={n}").uri for n in batches if n >= snapshot))
+        return self._log.read([number for number in batches if number >= snapshot])
 
     def _resolve(self, log: DataFrame) -> DataFrame:
         values, order = F.struct(log.drop(*self.keys).columns), F.struct(*self.precedence)

@@ -4,12 +4,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from cablake.functions.clock import time_slot
-from cablake.schemas import LONG, MONTH, WALL_CLOCK, ZONE_TRIP_SCHEMA, columns_of, schema_of
+from cablake.functions.clock import date_of, time_slot
+from cablake.operators.joins import BROADCAST_ROWS
+from cablake.schemas import LONG, WALL_CLOCK, ZONE_TRIP_SCHEMA, schema_of
 from cablake.sources.storage import Location
 from cablake.streaming.repeats import FirstCopies
+from cablake.streaming.runtime import StreamJob
 from cablake.streaming.sinks import WITHDRAWN, UpsertTable
 
 ZONE = "pickup_zone_id"
@@ -18,23 +19,46 @@ SPELL_SCHEMA = schema_of(
 )
 
 
-def spell_changes(spells: DataFrame, new_trips: DataFrame, max_gap: timedelta) -> DataFrame:
-    """The spells that new trips open or extend, and as ``withdrawn`` those that they absorb.
-
-    Trips in one time slot of ``max_gap`` always share a spell, so they are reduced to one piece
-    before the shuffle. A zone's window thus grows with the calendar, not with its trips.
-    """
-    first, last = F.col("first_pickup"), F.col("last_pickup")
-    new_pieces = (
-        new_trips.groupBy(ZONE, time_slot("pickup_at", max_gap))
+def pieces_of(trips: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The trips as short spells. Those in one time slot of ``max_gap`` always share a spell."""
+    return (
+        trips.groupBy(ZONE, time_slot("pickup_at", max_gap))
         .agg(
             F.min("pickup_at").alias("first_pickup"),
             F.max("pickup_at").alias("last_pickup"),
             F.count("*").alias("trips"),
         )
-        .select(*SPELL_SCHEMA.names, F.lit(True).alias("is_new"))
+        .select(SPELL_SCHEMA.names)
+    )
+
+
+def spells_near(spells: DataFrame, pieces: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Those of ``spells`` that lie within ``max_gap`` of a piece of their zone."""
+    first, last = F.col("first_pickup"), F.col("last_pickup")
+    reaches = pieces.select(ZONE, (first - max_gap).alias("since"), (last + max_gap).alias("until"))
+    count, since, until = reaches.agg(F.count("*"), F.min("since"), F.max("until")).first()
+    if not count:
+        return spells.limit(0)
+
+    def by_day(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return rows.withColumn("day", F.explode(F.sequence(date_of(start), date_of(end))))
+
+    # The outer bounds reach the scan, which skips the files that lie outside them.
+    since, until = (F.lit(str(bound)).cast(WALL_CLOCK) for bound in (since, until))
+    stored = by_day(spells.where((last >= since) & (first <= until)), "first_pickup", "last_pickup")
+    wanted = by_day(reaches, "since", "until").toDF("zone", "since", "until", "date")
+    overlaps = (last >= F.col("since")) & (first <= F.col("until"))
+    is_near = (F.col(ZONE) == F.col("zone")) & (F.col("day") == F.col("date")) & overlaps
+    strategy = "broadcast" if count <= BROADCAST_ROWS else "merge"
+    return stored.join(wanted.hint(strategy), is_near, "left_semi").drop("day")
+
+
+def spell_changes(spells: DataFrame, new_pieces: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The spells that new pieces open or extend, and as ``withdrawn`` those that they absorb."""
+    first, last = F.col("first_pickup"), F.col("last_pickup")
+    pieces = new_pieces.withColumn("is_new", F.lit(True)).unionByName(
+        spells.withColumn("is_new", F.lit(False))
     )
-    pieces = new_pieces.unionByName(spells.withColumn("is_new", F.lit(False)))
 
     # A stored spell comes before a new piece with the same start, and so keeps its key.
     in_order = Window.partitionBy(ZONE).orderBy(first, "is_new")
@@ -58,29 +82,32 @@ def spell_changes(spells: DataFrame, new_trips: DataFrame, max_gap: timedelta) -
     )
 
 
-class BusySpellsStream:
+class BusySpellsStream(StreamJob):
     """Publishes each zone's spells as trips arrive, joining spells that a late trip bridges.
 
     Spark's session windows need a watermark to publish only what changed, and that would drop late
-    trips. The published table takes the place of their state.
+    trips. The published table takes the place of their state, and a batch sorts only the spells
+    that it touches.
     """
 
     input_schema = ZONE_TRIP_SCHEMA
 
     def __init__(self, location: Location, max_gap: timedelta = timedelta(minutes=30)):
-        pickups = columns_of(ZONE_TRIP_SCHEMA, MONTH, ZONE, "pickup_at")
-        self._pickups = FirstCopies(
-            location / "pickups", pickups, lambda trips: trips.dropna(subset=pickups.names)
+        super().__init__(location)
+        self._trips = FirstCopies(
+            location, date_of("pickup_at"), lambda trips: trips.dropna(subset=[ZONE, "pickup_at"])
         )
         self._table = UpsertTable(location, SPELL_SCHEMA, (ZONE, "first_pickup"))
         self._max_gap = max_gap
 
-    def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(rows, self._changes)]
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        def publish(trips: DataFrame) -> None:
+            pieces = pieces_of(trips, self._max_gap)
+            # A spell only ever grows, so whenever an old row of it is near, the newest is too.
+            near = self._table.read(batch_id, lambda rows: spells_near(rows, pieces, self._max_gap))
+            self._table.upsert(spell_changes(near, pieces, self._max_gap), batch_id)
+
+        self._trips.add(batch, batch_id, publish)
 
     def read(self) -> DataFrame:
         return self._table.read()
-
-    def _changes(self, trips: DataFrame, batch_id: int) -> DataFrame:
-        spells = self._table.read(before_batch=batch_id)
-        return spell_changes(spells, self._pickups.add(trips, batch_id), self._max_gap)

@@ -4,63 +4,72 @@ None has a watermark: pickup clocks can be years off, and a late trip must still
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from cablake import schemas
 from cablake.models.linear import NO_TRIPS, Fit, least_squares, trip_moments
 from cablake.operators.moments import MOMENTS_TYPE, Moments
 from cablake.plans import analyst, corrections
 from cablake.plans.staging import clean
-from cablake.schemas import FARE, FEATURES_AND_FARE, MONTH, PICKUP, columns_of, schema_of
+from cablake.schemas import FARE, FEATURES_AND_FARE, PICKUP, RAW_TIMES, columns_of, schema_of
 from cablake.sources.storage import Location
 from cablake.sources.tables import local_table
+from cablake.streaming.monthly_log import FILE_ROWS, MonthlyLog
 from cablake.streaming.repeats import FirstCopies
-from cablake.streaming.sinks import UpsertTable, for_each_batch
+from cablake.streaming.runtime import StreamJob
+from cablake.streaming.sinks import UpsertTable
 
 
-def _staged_table(location: Location, *columns: str) -> FirstCopies:
-    return FirstCopies(location / "trips", columns_of(schemas.STAGED_SCHEMA, *columns), clean)
+def _new_trips(location: Location, *needed: str) -> FirstCopies:
+    """Stages the raw rows that a stream has not seen, and keeps the ``needed`` columns."""
+    unneeded = [name for name in schemas.STAGED_SCHEMA.names if name not in needed]
+    pickup_day = F.substring(RAW_TIMES[0], 1, 10).try_cast("date")
+    return FirstCopies(location, pickup_day, lambda raw: clean(raw).drop(*unneeded))
 
 
-class StagedTripsStream:
+class StagedTripsStream(StreamJob):
     """Appends staged trips to a table addressed by month, without repeats across batches."""
 
     input_schema = schemas.RAW_SCHEMA
 
     def __init__(self, location: Location):
-        self._location = location
-        self._trips = _staged_table(location, *schemas.STAGED_SCHEMA.names)
+        super().__init__(location)
+        self._trips = _new_trips(location, *schemas.STAGED_SCHEMA.names)
+        self._table = MonthlyLog(location / "trips", schemas.STAGED_SCHEMA)
 
-    def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [for_each_batch(rows, self._location, self._trips.add)]
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        self._trips.add(batch, batch_id, lambda trips: self._table.append(trips, batch_id))
 
     def read(self) -> DataFrame:
-        return self._trips.read()
+        return self._table.read()
+
+    def compact(self, file_rows: int = FILE_ROWS) -> list[Location]:
+        """Rewrite the stored months into few files in pickup order; see `MonthlyLog.compact`."""
+        return self._table.compact(PICKUP, file_rows)
 
 
-class DailyMetricsStream:
+class DailyMetricsStream(StreamJob):
     """Keeps the analyst measures per date and time bin current, publishing the changed groups."""
 
     input_schema = schemas.RAW_SCHEMA
 
     def __init__(self, location: Location):
-        needed = (MONTH, PICKUP, FARE, "passenger_count", "haversine_distance")
-        self._trips = _staged_table(location, *needed)
+        super().__init__(location)
+        self._trips = _new_trips(location, PICKUP, FARE, "passenger_count", "haversine_distance")
         self._table = UpsertTable(location, schemas.DAILY_SUMS_SCHEMA, analyst.DAY_AND_BIN)
 
-    def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(rows, self._changes)]
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        def publish(trips: DataFrame) -> None:
+            sums = analyst.add_trips(self._table.read(before_batch=batch_id), trips)
+            self._table.upsert(sums.where("is_changed").drop("is_changed"), batch_id)
+
+        self._trips.add(batch, batch_id, publish)
 
     def read(self) -> DataFrame:
         return self._table.read().select(schemas.DAILY_METRICS_SCHEMA.names)
 
-    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        so_far = self._table.read(before_batch=batch_id)
-        new_trips = self._trips.add(batch, batch_id)
-        return analyst.add_trips(so_far, new_trips).where("is_changed").drop("is_changed")
 
-
-class FareModelStream:
+class FareModelStream(StreamJob):
     """Publishes the fare model over all history after each batch.
 
     The moments of all trips so far are stored with the model, and a batch only adds its own.
@@ -69,27 +78,27 @@ class FareModelStream:
     input_schema = schemas.RAW_SCHEMA
 
     def __init__(self, location: Location):
-        self._spark = location.spark
-        self._trips = _staged_table(location, MONTH, *FEATURES_AND_FARE)
+        super().__init__(location)
+        self._trips = _new_trips(location, *FEATURES_AND_FARE)
         self._table = UpsertTable(location, schema_of(schemas.FIT_SCHEMA, moments=MOMENTS_TYPE), ())
 
-    def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        return [self._table.writer(rows, self._refit)]
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        def refit(trips: DataFrame) -> None:
+            so_far = self._table.read(before_batch=batch_id).select("moments")
+            parts = so_far.union(trip_moments(trips)).collect()
+            moments = sum((Moments.from_row(part.moments) for part in parts), NO_TRIPS)
+            model = [(*least_squares(moments), moments.to_row())]
+            self._table.upsert(local_table(trips.sparkSession, model, self._table.schema), batch_id)
+
+        self._trips.add(batch, batch_id, refit)
 
     def read(self) -> DataFrame:
         """One row; before the first batch, that of a fit to no trips."""
         fit = self._table.read().drop("moments").first() or Fit(training_rows=0)
-        return local_table(self._spark, [fit], schemas.FIT_SCHEMA)
-
-    def _refit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        so_far = self._table.read(before_batch=batch_id).select("moments")
-        parts = so_far.union(trip_moments(self._trips.add(batch, batch_id))).collect()
-        moments = sum((Moments.from_row(part.moments) for part in parts), NO_TRIPS)
-        model = (*least_squares(moments), moments.to_row())
-        return local_table(self._spark, [model], self._table.schema)
+        return local_table(self.location.spark, [fit], schemas.FIT_SCHEMA)
 
 
-class CorrectionsStream:
+class CorrectionsStream(StreamJob):
     """Keeps the correction in force for each trip. Voids stay, so an older put revives nothing.
 
     The table ranks its rows as corrections rank, so the stream needs no state of its own.
@@ -98,13 +107,14 @@ class CorrectionsStream:
     input_schema = schemas.RAW_CORRECTION_SCHEMA
 
     def __init__(self, location: Location):
+        super().__init__(location)
         content = ("correction_id", "issued_at", "change_kind", FARE, "total_amt")
         schema = columns_of(schemas.STAGED_CORRECTION_SCHEMA, *corrections.TRIP_KEY, *content)
         self._table = UpsertTable(location, schema, corrections.TRIP_KEY, corrections.PRECEDENCE)
 
-    def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        accepted = corrections.accepted(rows).select(self._table.schema.names)
-        return [self._table.writer(accepted, lambda batch, _: corrections.in_force(batch))]
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        accepted = corrections.accepted(batch).select(self._table.schema.names)
+        self._table.upsert(corrections.in_force(accepted), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

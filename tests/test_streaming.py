@@ -1,33 +1,49 @@
 """Stream jobs, fed one file at a time and restarted from their checkpoints before each."""
 
+import os
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cablake.models.linear import monthly_models
-from cablake.schemas import AGREED_SCHEMA, COEFFICIENTS, FARE, INT, schema_of
+from cablake.schemas import (
+    AGREED_SCHEMA,
+    COEFFICIENTS,
+    FARE,
+    FARE_REQUEST_SCHEMA,
+    INT,
+    PICKUP,
+    RAW_SCHEMA,
+    ZONE_TRIP_SCHEMA,
+    columns_of,
+    schema_of,
+)
 from cablake.sources.tables import local_table
 from cablake.streaming import trips
-from cablake.streaming.repeats import thin_out_copies
+from cablake.streaming.repeats import FirstCopies
 from cablake.streaming.requests import DemandWindowsStream, FareQuotesStream
 from cablake.streaming.runtime import catch_up, follow
 from cablake.streaming.sinks import UpsertTable
-from cablake.streaming.spells import BusySpellsStream
+from cablake.streaming.spells import SPELL_SCHEMA, BusySpellsStream, spells_near
 from tests.builders import (
     NAN,
     at,
     correction,
     fare_request,
+    files_under,
     metered_trips,
     raw_trip,
     staged,
-    table,
     values,
     write_file,
     zone_trip,
 )
+from tests.stops import Stopped, stop_before_marker
 
 
 @pytest.fixture
@@ -151,21 +167,109 @@ def test_each_request_is_answered_once_by_the_newest_model_of_its_time(spark, ou
     ]
 
 
-def test_state_has_a_partition_per_core_unless_the_session_sets_a_number(spark, output, feed):
-    setting = "spark.sql.shuffle.partitions"
-    chosen = spark.conf.get(setting)
-    spark.conf.unset(setting)
-    try:
-        feed(FareQuotesStream(output, monthly_models(staged(spark, []))), [fare_request(1)])
-    finally:
-        spark.conf.set(setting, chosen)
-    stores = Path(output.uri, "checkpoint", "state", "0").glob("[0-9]*")
-    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+@pytest.mark.parametrize("batch_bytes", [2**30, 1], ids=["one batch", "a batch per file"])
+@pytest.mark.parametrize("step", [1, -1], ids=["in order", "reversed"])
+def test_neither_order_nor_batching_decides_which_requests_count(folder, output, batch_bytes, step):
+    late = fare_request(9, "2009-01-01", received_at=at("2009-01-02"))
+    files = [
+        [fare_request(1, "2009-01-01"), late],
+        [fare_request(2, "2036-02-07")],
+        [fare_request(3, "2009-06-01"), fare_request(1, "2009-01-01")],
+        [fare_request(4, "2009-01-01"), late],
+    ]
+    job, inbox = DemandWindowsStream(output), folder / "inbox"
+    for number, rows in enumerate(files[::step]):
+        path = write_file(Path(inbox.uri, f"{number}.parquet"), rows, FARE_REQUEST_SCHEMA)
+        os.utime(path, (1e9 + number, 1e9 + number))
+    catch_up(job, inbox, batch_bytes)
+    assert values(job.read().orderBy("window_start"), "requests") == [2] * 4 + [1] * 8
+    assert values(job.late_requests(), "request_id") == [9]
+    assert (output / "counts" / "rows" / "batch=3").exists() == (batch_bytes == 1)
+
+
+def test_files_of_other_layouts_are_refused_by_name_and_kept_as_they_are(spark, folder, output):
+    job, inbox = trips.StagedTripsStream(output), folder / "in box"
+    fareless = columns_of(RAW_SCHEMA, *(name for name in RAW_SCHEMA.names if name != "Fare_Amt"))
+    write_file(Path(inbox.uri, "right [1].parquet"), [raw_trip()])
+    write_file(Path(inbox.uri, "fareless.parquet"), [raw_trip(Tip_Amt=1.0)] * 2, fareless)
+    write_file(Path(inbox.uri, "zones.parquet"), [zone_trip()], ZONE_TRIP_SCHEMA)
+    Path(inbox.uri, "broken.parquet").write_text("made up for the test, and no Parquet at all")
+    catch_up(job, inbox)
+    lose_last_commit(output)
+    catch_up(job, inbox)
+
+    assert values(job.read(), FARE) == [10]
+    refusals = job.gate.refusals().collect()
+    found = [(Path(row.file).stem, row.column_name, row.problem) for row in refusals]
+    assert len(found) == len(set(found))
+    assert {("fareless", "Fare_Amt", "missing"), ("zones", "pickup_at", "extra")} < set(found)
+    assert ("broken", "*", "unreadable") in found
+    for file, kept_at in {row[:2] for row in refusals if row.kept_at}:
+        assert spark.read.parquet(kept_at).toArrow() == spark.read.parquet(file).toArrow()
+
+
+def test_a_batch_opens_the_fingerprints_of_its_own_days_only(output, feed):
+    job = trips.StagedTripsStream(output)
+    times = ("2009-01-15 09:00:00", "2009-01-16 09:00:00", None)
+    feed(job, [raw_trip(Trip_Pickup_DateTime=time) for time in times])
+    others = [f for f in Path(output.uri).rglob("day=*/*.parquet") if "01-15" not in f.parent.name]
+    assert len(others) == 2
+    for file in others:
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    assert feed(job, [raw_trip(), raw_trip(Trip_Pickup_DateTime=times[0])]).count() == 4
+
+
+def test_fingerprints_are_merged_into_ever_fewer_folders(spark, output):
+    seen, passed = FirstCopies(output, F.col("number") % 2, fan_in=2), []
+    for batch in (0, 1, 2, 3, 3, 4):
+        if batch == 4:
+            for file in Path(output.uri).rglob("batches=*to[012]/*/*.parquet"):
+                file.write_text("corrupted on purpose, so that reading it would fail")
+        numbers = local_table(spark, [(n,) for n in range(batch + 1)] * 500, "number int")
+        seen.add(numbers, batch, lambda new: passed.append(values(new, "number")))
+    assert passed == [[0], [1], [2], [3], [3], [4]]
+
+
+def test_only_spells_within_the_gap_of_a_new_piece_are_taken_up(spark):
+    def spells(*spans):
+        rows = [(zone, at(f"2010-04-{a}"), at(f"2010-04-{b}"), 1) for zone, a, b in spans]
+        return local_table(spark, rows, SPELL_SCHEMA)
+
+    pieces = spells((1, "15 00:10", "15 00:10"), (1, "25 12:00", "25 12:00"))
+    touched = [(1, "14 20:00", "14 23:40"), (1, "22 00:00", "28 00:00")]
+    apart = [(1, "15 00:41", "15 02:00"), (1, "20 12:00", "20 13:00"), (2, "15 00:10", "15 00:10")]
+    near = spells_near(spells(*touched, *apart), pieces, timedelta(minutes=30))
+    assert set(near.collect()) == set(spells(*touched).collect())
+
+
+def test_compaction_orders_the_files_and_survives_a_stop_and_a_rerun_batch(spark, output, feed):
+    job = trips.StagedTripsStream(output)
+    history = [*metered_trips("2009-01", 29), raw_trip(Trip_Pickup_DateTime=None)]
+    feed(job, history[::2] + metered_trips("2009-02", 3))
+    stored = set(feed(job, history).collect())
+    with pytest.raises(Stopped), stop_before_marker(spark, "2009-01"):
+        job.compact(file_rows=10)
+    assert sorted(job.read().collect(), key=str) == sorted(stored, key=str)
+
+    assert job.compact(file_rows=10) == []
+    files = sorted(Path(output.uri, "trips", "source_month=2009-01").rglob("*.parquet"))
+    pickups = [time for file in files for time in pq.ParquetFile(file).read()[PICKUP].to_pylist()]
+    assert len(files) == 3
+    assert pickups == [None, *sorted(pickups[1:])]
+
+    compact = files_under(output / "trips")
+    lose_last_commit(output)
+    assert sorted(feed(job, history).collect(), key=str) == sorted(stored, key=str)
+    job.compact(file_rows=10)
+    assert files_under(output / "trips") == compact
 
 
-def test_a_much_copied_row_is_thinned_out_before_the_shuffle(spark):
-    rows = table(spark, [raw_trip(Tip_Amt=NAN)] * 3000 + [raw_trip(Fare_Amt=1.0)]).coalesce(1)
-    assert sorted(values(thin_out_copies(rows), FARE)) == [1, 10]
+def test_compaction_lists_but_does_not_remove_what_another_run_wrote(output, feed):
+    feed(trips.StagedTripsStream(output), [raw_trip()])
+    later_run = trips.StagedTripsStream(output)
+    (replaced,) = later_run.compact()
+    assert replaced.exists()
+    assert later_run.read().count() == 1
 
 
 def test_an_upsert_table_reads_nothing_older_than_its_last_snapshot(spark, output):
