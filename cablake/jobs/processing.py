@@ -4,26 +4,32 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cablake.models import linear, pricing
 from cablake.models.features import assemble_features
 from cablake.plans import analyst, history, sketches
 from cablake.plans.staging import usable
 from cablake.schemas import MODEL_SCHEMA, MONTH
-from cablake.session import run_side_by_side
+from cablake.session import run_side_by_side, shuffles_sized_for
 from cablake.sources.deliveries import Delivery
 from cablake.sources.lake import Lake
 from cablake.sources.monthly import valid_month
-from cablake.sources.tables import local_table, replace_table
+from cablake.sources.storage import Location
+from cablake.sources.tables import local_table, replace_table, stored_bytes
 
 log = logging.getLogger(__name__)
 
 
 def process_months(lake: Lake, months: Sequence[str]) -> None:
-    """Replace the months' feature tables, fare models and analyst tables."""
+    """Replace the months' feature tables, fare models and analyst tables.
+
+    Each model is stored as a row of coefficients and in MLlib's format; see `load_model`.
+    """
     staged = lake.staging.read(months)
-    outputs = (publish_features, publish_models, publish_analyst_tables)
+    outputs = (publish_features, partial(publish_models, export=True), publish_analyst_tables)
     run_side_by_side(lake.spark, *(partial(publish, lake, staged, months) for publish in outputs))
     log.info("processed %s", ", ".join(months))
 
@@ -31,22 +37,50 @@ def process_months(lake: Lake, months: Sequence[str]) -> None:
 def publish_features(lake: Lake, staged: DataFrame, months: Sequence[str]) -> int:
     """Store the months' feature tables; log and return how many trips were unusable."""
     lake.features.replace(assemble_features(usable(staged), keep=[MONTH]), months)
-    left_out = staged.count() - lake.features.read(months).count()
+    balance = staged.select(F.lit(1)).union(lake.features.read(months).select(F.lit(-1)))
+    left_out = balance.groupBy().sum().first()[0] or 0
     log.info("left %d unusable trips out of the features of %s", left_out, ", ".join(months))
     return left_out
 
 
-def publish_models(lake: Lake, staged: DataFrame, months: Sequence[str]) -> dict[str, linear.Fit]:
+def publish_models(
+    lake: Lake, staged: DataFrame, months: Sequence[str], export: bool = False
+) -> dict[str, linear.Fit]:
     """Fit and store the months' fare models, and return the fits.
 
-    A month without a unique fit is left without a model, even if it had one before.
+    A month without a unique fit is left without a model, even if it had one before. The MLlib
+    copy is renewed with ``export``, and always for a month that has one, so it is never stale.
     """
     fits = linear.monthly_fits(staged)
-    rows = [(month, *fit) for month, fit in fits.items() if fit.is_unique]
+    unique = {month: fit for month, fit in fits.items() if fit.is_unique}
+    exported = [month for month in months if export or model_folder(lake, month).exists()]
+    run_side_by_side(lake.spark, *(partial(_export, lake, m, unique.get(m)) for m in exported))
+    # The table's markers come last, and tell a resumed run that the copies are done as well.
+    rows = [(month, *fit) for month, fit in unique.items()]
     lake.models.replace(local_table(lake.spark, rows, MODEL_SCHEMA), months)
     return fits
 
 
+def model_folder(lake: Lake, month: str) -> Location:
+    """Where ``LinearRegressionModel.load`` finds the month's model, if it has one."""
+    return lake.mllib_models / f"fare-{valid_month(month)}"
+
+
+def load_model(lake: Lake, month: str) -> LinearRegressionModel | None:
+    """The month's saved MLlib model; None if it has none."""
+    folder = model_folder(lake, month)
+    return LinearRegressionModel.load(folder.uri) if (folder / "metadata").exists() else None
+
+
+def _export(lake: Lake, month: str, fit: linear.Fit | None) -> None:
+    folder = model_folder(lake, month)
+    if fit:
+        linear.as_mllib_model(lake.spark, fit).write().overwrite().save(folder.uri)
+    elif folder.exists():
+        notice = local_table(lake.spark, [(f"{month} no longer has a unique fit",)], "line string")
+        notice.write.mode("overwrite").text(folder.uri)
+
+
 def publish_analyst_tables(lake: Lake, staged: DataFrame, months: Sequence[str]) -> None:
     """Store the months' analyst tables, each as one file in reading order."""
     lake.analyst.replace(analyst.monthly_tables(staged), months)
@@ -60,14 +94,9 @@ def publish_route_sketches(lake: Lake, staged: DataFrame, months: Sequence[str])
 def publish_history(lake: Lake, deliveries: Sequence[Delivery]) -> None:
     """Replace the deliveries' months in the history that spans all layouts."""
     months = sorted({month for delivery in deliveries for month in delivery.months})
-    lake.history.replace(history.unify_layouts({d.name: d.rows for d in deliveries}), months)
-
-
-def publish_mllib_model(lake: Lake, month: str) -> str:
-    """Save a month's fare model for ``LinearRegressionModel.load``, and return its path."""
-    path = (lake.mllib_models / f"fare-{valid_month(month)}").uri
-    linear.fit_mllib_model(lake.features.read([month])).write().overwrite().save(path)
-    return path
+    unified = history.unify_layouts({delivery.name: delivery.rows for delivery in deliveries})
+    with shuffles_sized_for(lake.spark, stored_bytes(unified)):
+        lake.history.replace(unified, months)
 
 
 def publish_fare_quotes(lake: Lake, requests: DataFrame) -> DataFrame:

@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame
 from cablake.plans import corrections
 from cablake.plans.raw_quality import bad_coordinate_rows
 from cablake.plans.staging import stage
+from cablake.schemas import MONTH
 from cablake.session import run_side_by_side, shuffles_sized_for
 from cablake.sources.lake import Lake
 from cablake.sources.monthly import UnfinishedMonthError
-from cablake.sources.tables import months_in
+from cablake.sources.tables import stored_bytes
 
 log = logging.getLogger(__name__)
 
 
 def stage_months(lake: Lake, months: Sequence[str]) -> None:
     """Stage the months from the raw area."""
-    raw = lake.raw.read(months)
-    with shuffles_sized_for(lake.spark, lake.raw.size(months)):
-        publish_staged(lake, raw, months)
+    publish_staged(lake, lake.raw.read(months), months)
 
 
 def publish_staged(lake: Lake, raw: DataFrame, months: Sequence[str]) -> None:
@@ -29,9 +28,10 @@ def publish_staged(lake: Lake, raw: DataFrame, months: Sequence[str]) -> None:
     Corrections that were merged into these months before stay in force.
     """
     table, trips = lake.staging, stage(raw)
-    if corrected := sorted(set(months) & set(lake.corrections.months())):
-        table, trips = lake.corrected, corrections.apply(trips, lake.corrections.read(corrected))
-    table.replace(trips, months)
+    if any(map(lake.corrections.has, months)):
+        table, trips = lake.corrected, corrections.apply(trips, lake.corrections.read(months))
+    with shuffles_sized_for(lake.spark, stored_bytes(raw)):
+        table.replace(trips, months)
     log.info("staged %s", ", ".join(months))
 
 
@@ -41,25 +41,45 @@ def quarantine_months(lake: Lake, raw: DataFrame, months: Sequence[str]) -> None
 
 
 def merge_corrections(lake: Lake, raw_corrections: DataFrame) -> None:
-    """Apply corrections to the staged months that they name; no other month is rewritten.
+    """Apply corrections to the staged months; only those that an accepted one names are rewritten.
 
     The correction in force for each trip is stored, voids included. So an older correction that
-    arrives in a later merge changes nothing, and neither does merging the same ones again.
+    arrives in a later merge changes nothing, and neither does merging the same ones again. A merge
+    that was stopped at any point is completed by running it again.
     """
-    months = months_in(raw_corrections)
-    if unstaged := sorted(set(months) & set(lake.raw.months()) - set(lake.staging.months())):
-        raise UnfinishedMonthError(f"stage {unstaged} before correcting them")
+    named = raw_corrections.select(MONTH, corrections.is_acceptable()).distinct().collect()
+    months = sorted(month for month, is_acceptable in named if is_acceptable)
+    faulty_months = sorted(month for month, is_acceptable in named if not is_acceptable)
+    trips = _trips_to_correct(lake, months)
 
     def store_set_aside() -> None:
-        known = lake.set_aside_corrections.read_finished(months)
+        known = lake.set_aside_corrections.read(faulty_months)
         together = known.unionByName(corrections.set_aside(raw_corrections))
-        lake.set_aside_corrections.replace(together.distinct(), months)
+        lake.set_aside_corrections.replace(together.distinct(), faulty_months)
 
     def store_in_force() -> None:
-        known = lake.corrections.read_finished(months)
-        together = known.unionByName(corrections.accepted(raw_corrections))
+        together = lake.corrections.read(months).unionByName(corrections.accepted(raw_corrections))
         lake.corrections.replace(corrections.in_force(together), months)
 
-    run_side_by_side(lake.spark, store_set_aside, store_in_force)
-    merged = corrections.apply(lake.staging.read_finished(months), lake.corrections.read(months))
-    lake.corrected.replace(merged, months)
+    def save_irreplaceable() -> None:
+        stopped = set(lake.before_merge.months()) - set(lake.staging.months())
+        if unsaved := sorted(set(months) - set(lake.raw.months()) - stopped):
+            lake.before_merge.replace(trips, unsaved)
+
+    with shuffles_sized_for(lake.spark, stored_bytes(trips) + stored_bytes(raw_corrections)):
+        run_side_by_side(lake.spark, store_set_aside, store_in_force, save_irreplaceable)
+        if months:
+            lake.corrected.replace(corrections.apply(trips, lake.corrections.read(months)), months)
+
+
+def _trips_to_correct(lake: Lake, months: Sequence[str]) -> DataFrame:
+    """The months' staged trips, recovered where an earlier merge left a month unmarked."""
+    staged = set(months) & set(lake.staging.months())
+    landed = (set(months) - staged) & set(lake.raw.months())
+    saved = (set(months) - staged - landed) & set(lake.before_merge.months())
+    never_staged = [month for month in landed if not lake.corrections.has(month)]
+    lost = [m for m in set(months) - staged - landed - saved if lake.staging.folder(m).exists()]
+    if unfinished := sorted(never_staged + lost):
+        raise UnfinishedMonthError(f"stage {unfinished} before correcting them")
+    trips = lake.staging.read(sorted(staged)).union(lake.before_merge.read(sorted(saved)))
+    return trips.unionByName(stage(lake.raw.read(sorted(landed)))) if landed else trips

@@ -8,8 +8,10 @@ import math
 from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark.ml.common import _py2java
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cablake.functions.columns import ColumnOrName, as_column
@@ -62,7 +64,7 @@ def solve(moments: Moments, penalty: float = 0.0) -> np.ndarray | None:
     standardised features.
     """
     scale = moments.deviations[:-1]
-    if not (scale.all() and np.isfinite(moments.covariance).all()):
+    if not (scale.all() and np.isfinite(moments.covariance[:-1]).all()):
         return None
     system = moments.covariance[:-1, :-1] / np.outer(scale, scale) + penalty * np.eye(len(scale))
     if np.linalg.eigvalsh(system)[0] <= COLLINEAR:
@@ -72,7 +74,9 @@ def solve(moments: Moments, penalty: float = 0.0) -> np.ndarray | None:
 
 
 def mean_squared_error(moments: Moments, coefficients: np.ndarray) -> float:
-    """A model's mean squared error on the rows that ``moments`` describes."""
+    """A model's mean squared error on the rows that ``moments`` describes; infinite on overflow."""
+    if not np.isfinite(moments.covariance).all():
+        return math.inf
     to_residual = np.append(-coefficients[1:], 1.0)
     bias = to_residual @ moments.means - coefficients[0]
     return float(max(to_residual @ moments.covariance @ to_residual, 0.0) + bias**2)
@@ -104,6 +108,16 @@ def predicted_fare(features: tuple[ColumnOrName, ...] = FEATURES) -> Column:
     return sum((slope * as_column(value) for slope, value in zip(slopes, features)), intercept)
 
 
+def as_mllib_model(spark: SparkSession, fit: Fit) -> LinearRegressionModel:
+    """A unique fit as an MLlib model, without training on the trips again."""
+    intercept, *slopes = (getattr(fit, name) for name in COEFFICIENTS)
+    weights = _py2java(spark.sparkContext, Vectors.dense(slopes))
+    make_model = getattr(spark._jvm, "org.apache.spark.ml.regression.LinearRegressionModel")
+    model = LinearRegressionModel(make_model("fare_model", weights, intercept))
+    model.set(model.labelCol, FARE)
+    return model
+
+
 def fit_mllib_model(feature_table: DataFrame) -> LinearRegressionModel:
     """The same least-squares fit as an MLlib model, for tools that load those."""
     return LinearRegression(labelCol=FARE).fit(feature_table)

@@ -17,9 +17,14 @@ PRECEDENCE = ("issued_at", "correction_id")
 PUT, VOID = "put", "void"
 
 
+def is_acceptable() -> Column:
+    """Whether a correction, as delivered, can be applied."""
+    return _fault().isNull()
+
+
 def accepted(raw_corrections: DataFrame) -> DataFrame:
     """The corrections that can be applied, their trip columns cleaned as staging cleans them."""
-    return clean(raw_corrections.where(_fault().isNull()))
+    return clean(raw_corrections.where(is_acceptable()))
 
 
 def set_aside(raw_corrections: DataFrame) -> DataFrame:

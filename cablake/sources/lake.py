@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from cablake import schemas
-from cablake.sources.monthly import MonthlyTable
+from cablake.sources.monthly import MonthlyTable, VersionedTable
 from cablake.sources.storage import Location
 
 
@@ -22,9 +22,11 @@ class Lake:
         self.staging = MonthlyTable(staging / "trips", schemas.STAGED_SCHEMA)
         # The same files as `staging`, with the id of the correction that wrote a row, if one did.
         self.corrected = MonthlyTable(staging / "trips", schemas.CORRECTED_SCHEMA)
+        # Months without raw rows to rebuild them from, as they were before their latest merge.
+        self.before_merge = MonthlyTable(staging / "before_merge", schemas.STAGED_SCHEMA)
         self.quarantine = MonthlyTable(staging / "quarantine", schemas.QUARANTINE_SCHEMA)
-        self.corrections = MonthlyTable(staging / "corrections", schemas.STAGED_CORRECTION_SCHEMA)
-        self.set_aside_corrections = MonthlyTable(
+        self.corrections = VersionedTable(staging / "corrections", schemas.STAGED_CORRECTION_SCHEMA)
+        self.set_aside_corrections = VersionedTable(
             staging / "set_aside_corrections", schemas.SET_ASIDE_CORRECTION_SCHEMA
         )
 
@@ -38,4 +40,5 @@ class Lake:
         self.fare_quotes = processed / "fare_quotes"
         self.reports = processed / "reports"
 
+        self.warehouse = self.root / "warehouse"
         self.streams = self.root / "streams"

@@ -56,10 +56,6 @@ class MonthlyTable:
         reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.uri)
         return reader.parquet(*(self.folder(m).uri for m in months)).select(self.schema.names)
 
-    def read_finished(self, months: Sequence[str]) -> DataFrame:
-        """The rows of those of ``months`` that are finished."""
-        return self.read([month for month in self.months() if month in months])
-
     def replace(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Replace each of ``months`` by its part of ``rows``.
 
@@ -80,3 +76,50 @@ class MonthlyTable:
                 no_rows = empty_table(self.location.spark, self.schema).drop(MONTH)
                 no_rows.write.parquet(folder.uri, mode="overwrite")
             folder.mark_finished()
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table addressed by month whose new content is computed from its old content.
+
+    Nothing is overwritten: a month gains a ``version=n`` folder, and readers take the latest one
+    that is marked. A replacement that stops at any point leaves the earlier version in force.
+    """
+
+    location: Location
+    schema: StructType
+
+    def has(self, month: str) -> bool:
+        """Whether any version of the month is finished."""
+        return bool(self._latest([month]))
+
+    def read(self, months: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``months``, or of all. A month without a finished version has none."""
+        if months is None:
+            months = [folder.uri[-7:] for folder in self.location.matching(f"{MONTH}=*")]
+        if not (folders := self._latest(months)):
+            return empty_table(self.location.spark, self.schema)
+        reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.uri)
+        return reader.parquet(*(folder.uri for folder in folders)).select(self.schema.names)
+
+    def replace(self, rows: DataFrame, months: Sequence[str]) -> None:
+        """Give each of ``months`` a new version, which holds its part of ``rows``."""
+        if not months:
+            return
+        begun = (name for month in months for name in self._month(month).names())
+        version = max((int(name.removeprefix("version=")) for name in begun), default=0) + 1
+        wanted = rows.where(F.col(MONTH).isin(*months)).select(self.schema.names)
+        writer = wanted.withColumn("version", F.lit(version)).write.partitionBy(MONTH, "version")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.uri, "overwrite")
+        for month in months:
+            (self._month(month) / f"version={version}").mark_finished()
+
+    def _month(self, month: str) -> Location:
+        return self.location / f"{MONTH}={valid_month(month)}"
+
+    def _latest(self, months: Sequence[str]) -> list[Location]:
+        return [
+            folder / f"version={max(map(int, versions))}"
+            for folder in map(self._month, months)
+            if (versions := folder.finished_partitions("version"))
+        ]

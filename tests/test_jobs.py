@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
@@ -9,9 +10,17 @@ from pyspark.ml.regression import LinearRegressionModel
 from cablake.jobs import backfill, landing, processing, staging
 from cablake.jobs.daily_metrics import DailyMetrics
 from cablake.operators.schema_check import SchemaMismatchError
-from cablake.schemas import AGREED_SCHEMA, FARE, RAW_CORRECTION_SCHEMA, TEXT, schema_of
+from cablake.schemas import (
+    AGREED_SCHEMA,
+    FARE,
+    FEATURES_AND_FARE,
+    RAW_CORRECTION_SCHEMA,
+    TEXT,
+    schema_of,
+)
 from cablake.sources.deliveries import monthly_file
 from cablake.sources.monthly import UnfinishedMonthError
+from cablake.sources.storage import Location
 from tests.builders import (
     NAN,
     correction,
@@ -23,6 +32,7 @@ from tests.builders import (
     values,
     write_file,
 )
+from tests.stops import Stopped, stop_before_marker
 
 JANUARY, FEBRUARY = MONTHS = ["2009-01", "2009-02"]
 WIDER_SCHEMA = schema_of(AGREED_SCHEMA, remark=TEXT)
@@ -67,6 +77,15 @@ def test_a_delivery_is_refused_for_any_one_of_its_parts(spark, lake, tmp_path, o
     assert not lake.root.exists()
 
 
+def test_the_footers_of_many_parts_are_read_by_executors(spark, tmp_path, monkeypatch):
+    for number in range(70):
+        schema = AGREED_SCHEMA[:-1] if number == 41 else AGREED_SCHEMA
+        write_file(tmp_path / "many parts" / f"{number}.parquet", [raw_trip()], schema)
+    monkeypatch.delattr(Location, "parquet_columns")
+    found = landing.departures(monthly_file(spark, str(tmp_path / "many parts"), JANUARY))
+    assert [difference[:2] for difference in found] == [("Total_Amt", "missing")]
+
+
 def test_the_receipt_credits_a_refused_file_with_no_rows_of_another(lake, offer):
     offers = [offer(JANUARY), *(offer(month, [raw_trip()], WIDER_SCHEMA) for month in MONTHS)]
     receipt = landing.land_with_receipt(lake, offers).drop("delivery")
@@ -151,12 +170,33 @@ def test_publishing_features_reports_the_trips_left_out(spark, lake, usable_trip
 
 def test_the_stored_model_and_its_mllib_export_both_recover_the_tariff(lake, offer):
     backfill.run_months(lake, [offer(JANUARY)])
-    exported = LinearRegressionModel.load(processing.publish_mllib_model(lake, JANUARY))
+    exported = LinearRegressionModel.load(processing.model_folder(lake, JANUARY).uri)
     tariff = pytest.approx([3, 2, 0.25, 0], abs=1e-8)
     assert [exported.intercept, *exported.coefficients] == tariff
     assert list(lake.models.read().first()[2:6]) == tariff
 
 
+def test_a_rerun_replaces_or_withdraws_the_saved_model(lake, offer):
+    backfill.run_months(lake, [offer(JANUARY), offer(FEBRUARY, metered_trips(FEBRUARY, 2))])
+    assert processing.load_model(lake, FEBRUARY) is None
+
+    backfill.run_months(lake, [offer(JANUARY, metered_trips(JANUARY, per_mile=5))])
+    predicted = processing.load_model(lake, JANUARY).transform(lake.features.read([JANUARY]))
+    assert values(predicted, "prediction") == pytest.approx(values(predicted, FARE))
+
+    backfill.run_months(lake, [offer(JANUARY, metered_trips(JANUARY, 2)), offer(FEBRUARY)])
+    assert processing.load_model(lake, JANUARY) is None
+    assert processing.load_model(lake, FEBRUARY).coefficients[0] == pytest.approx(2)
+
+
+def test_a_fare_whose_square_overflows_does_not_cost_the_month_its_model(spark, lake):
+    trips = staged(spark, [*metered_trips(JANUARY), raw_trip(Fare_Amt=1e200)])
+    fit = processing.publish_models(lake, trips, [JANUARY])[JANUARY]
+    rows = np.array(trips.select(*FEATURES_AND_FARE).collect())
+    expected, *_ = np.linalg.lstsq(np.insert(rows[:, :3], 0, 1, axis=1), rows[:, 3] / 1e200)
+    assert np.array(fit[1:5]) / 1e200 == pytest.approx(expected)
+
+
 def test_corrections_replace_add_and_void_and_can_be_merged_again(lake, offer, correct):
     trips = [raw_trip(), raw_trip(Fare_Amt=11.0), raw_trip(vendor_name="B"), raw_trip(End_Lon=0.0)]
     landing.land(lake, offer(JANUARY, trips))
@@ -187,6 +227,30 @@ def test_a_void_outlasts_an_older_put_and_a_restaging(lake, offer, correct):
     assert correct(correction(3, "2009-04-01")) == [(10, 3)]
 
 
+@pytest.mark.parametrize("is_landed", [True, False], ids=["from the raw area", "staged directly"])
+@pytest.mark.parametrize("step", ["set_aside_corrections", "corrections", "trips"])
+def test_a_rerun_completes_a_stopped_merge(spark, lake, offer, correct, step, is_landed):
+    delivery = offer(JANUARY, [raw_trip(), raw_trip(vendor_name="B", Fare_Amt=5.0)])
+    if is_landed:
+        landing.land(lake, delivery)
+    staging.publish_staged(lake, delivery.rows, [JANUARY])
+    correct(correction(1, "2009-03-01", "void"), correction(2, "2009-03-01", "note"))
+
+    older_put, note = correction(3, "2009-02-01"), correction(4, "2009-03-01", "note")
+    later = [older_put, note, correction(5, "2009-03-01", vendor_name="C")]
+    with pytest.raises(Stopped), stop_before_marker(spark, f"/staging/{step}/"):
+        correct(*later)
+    assert correct(*later) == [(5, None), (10, 5)]
+    assert sorted(values(lake.set_aside_corrections.read(), "correction_id")) == [2, 4]
+
+
+def test_corrections_that_are_all_set_aside_leave_their_month_untouched(lake, offer, correct):
+    backfill.run_months(lake, [offer(JANUARY)])
+    before = files_under(lake.staging.location)
+    correct(correction(1, "2009-03-01", "note"))
+    assert files_under(lake.staging.location) == before
+
+
 def test_each_month_is_merged_into_the_daily_metrics_once_even_after_a_stop(spark, lake):
     metrics = DailyMetrics(lake.daily_metrics)
     late = staged(spark, [raw_trip(source_month=FEBRUARY, Fare_Amt=fare) for fare in (13.0, 16.0)])
