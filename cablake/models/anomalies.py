@@ -15,6 +15,7 @@ from cablake.functions.values import finite_or_null
 from cablake.operators.joins import Lookup
 from cablake.plans.trip_quality import CHARGES
 from cablake.schemas import END, FARE, MONTH, PICKUP, START
+from cablake.sources.scratch import materialize
 
 DISTRICTS_PER_DEGREE = 10
 # Each facet's binned value, followed by those that make up the context it is judged in.
@@ -33,30 +34,36 @@ FACETS = {
 
 
 def score_trips(staged: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, the sum of the facets' surprises, and the ``oddest_facet``."""
+    """Add ``anomaly_score`` and the ``oddest_facet``.
 
-    def key(facet: str, values: tuple[str, ...]) -> Column:
-        return F.xxhash64(F.lit(facet), *(f"bin_{value}" for value in values))
+    The score is the fourth-power norm of the facets' surprises, so that one fault outweighs several
+    traits that are merely uncommon.
+    """
 
-    binned = _with_bins(staged)
+    def key(values: tuple[str, ...]) -> Column:
+        return F.xxhash64(F.lit(0), *(f"bin_{value}" for value in values))
+
+    binned = materialize(_with_bins(staged))
     each_facet = (
-        F.struct(key(facet, values[1:]).alias("context"), key(facet, values).alias("bin"))
-        for facet, values in FACETS.items()
+        F.struct(F.lit(facet).alias("facet"), key(own[1:]).alias("context"), key(own).alias("bin"))
+        for facet, own in FACETS.items()
     )
-    counts = binned.select(F.inline(F.array(*each_facet))).groupBy("context", "bin").count()
-    commonest = F.max("count").over(Window.partitionBy("context"))
-    surprises = Lookup(counts.select("bin", F.log(commonest / F.col("count")).alias("surprise")))
+    uses = binned.select(F.inline(F.array(*each_facet)))
+    counts = uses.groupBy(uses.columns).count()
+    commonest = F.max("count").over(Window.partitionBy("facet", "context"))
+    surprise = F.log(commonest / F.col("count")).alias("surprise")
+    lookups = Lookup(counts.select("facet", "bin", surprise)).split_by("facet", list(FACETS))
 
     scored = binned
-    for facet, values in FACETS.items():
-        looked_up = surprises.join_to(scored.withColumn("bin", key(facet, values)), ["bin"], "left")
+    for (facet, values), surprises in zip(FACETS.items(), lookups, strict=True):
+        looked_up = surprises.join_to(scored.withColumn("bin", key(values)), ["bin"], "left")
         scored = looked_up.withColumnRenamed("surprise", facet)
     greatest = F.greatest(*FACETS)
     place = F.array_position(F.array(*FACETS), greatest).cast("int")
     oddest = F.element_at(constant_array(FACETS, "string"), place)
     return scored.select(
         *staged.columns,
-        sum(map(F.col, FACETS)).alias("anomaly_score"),
+        (sum(F.col(facet) ** 4 for facet in FACETS) ** 0.25).alias("anomaly_score"),
         F.when(greatest > 0, oddest).alias("oddest_facet"),
     )
 
@@ -82,7 +89,8 @@ def _with_bins(staged: DataFrame) -> DataFrame:
     }
     banded = staged.withColumn("bands", F.transform(F.array(*measures.values()), _band))
     # Hashing gives null a bin of its own.
-    return banded.withColumns({f"bin_{name}": F.hash(value) for name, value in bins.items()})
+    hashed = {f"bin_{name}": F.hash(value) for name, value in bins.items()}
+    return banded.withColumns(hashed).drop("bands")
 
 
 def _band(value: Column) -> Column:

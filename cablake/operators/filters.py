@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cablake.sources.tables import is_stored
+
 
 def where_derived(rows: DataFrame, condition: Column) -> DataFrame:
     """Like ``where``, for a condition on derived columns that nearly all rows pass.
@@ -10,6 +12,9 @@ def where_derived(rows: DataFrame, condition: Column) -> DataFrame:
     Spark moves a plain filter towards the scan by pasting in a column's formula at each mention, so
     times would be parsed and distances computed several times over, and little would be skipped in
     return. A generator that yields one row or none has the same effect and stays where it is.
+    Stored columns have no formula, so they get a plain filter, which reaches the scan.
     """
+    if is_stored(rows):
+        return rows.where(condition)
     one_row_if_met = F.explode(F.when(condition, F.array(F.lit(True))))
     return rows.withColumn("_kept", one_row_if_met).drop("_kept")

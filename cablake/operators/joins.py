@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,16 @@ class Lookup:
         self.rows = materialize(rows, folder)
         self.is_small = folder.size() <= BROADCAST_BYTES and self.rows.count() <= broadcast_rows
 
+    def split_by(self, column: str, values: Sequence) -> list["Lookup"]:
+        """One lookup for each of the column's values, to be broadcast or not by its own size."""
+        parts = [self.rows.where(F.col(column) == value).drop(column) for value in values]
+        if not self.is_small:
+            return list(map(Lookup, parts))
+        small = [copy(self) for _ in parts]
+        for lookup, part in zip(small, parts, strict=True):
+            lookup.rows = part
+        return small
+
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``facts`` with this table."""
         if self.is_small:
@@ -71,6 +82,31 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, rows_per_side: int) -> DataFrame:
+    """An inner join in which no task pairs more than about ``rows_per_side`` rows of each side.
+
+    Where a key has more on either side, that side is cut into portions, and every portion of one
+    side meets every portion of the other. Both sides are read twice, so they should be stored.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    needed = (
+        F.ceil(F.count_if(is_own) / rows_per_side).alias(name)
+        for name, is_own in (("_lefts", F.col("is_left")), ("_rights", ~F.col("is_left")))
+    )
+    crowded = Lookup(sides.groupBy(key).agg(*needed).where("_lefts * _rights > 1"))
+    if crowded.rows.isEmpty():
+        return left.join(right.hint("merge"), key)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = crowded.join_to(side, [key], "left").fillna(1, [own, other])
+        dealt = counted.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    tile = ["_lefts", "_rights"]
+    copied = tiled(right, *reversed(tile)).hint("merge")
+    return tiled(left, *tile).join(copied, [key, *tile]).drop(*tile)
+
+
 def _portions_of_hot_keys(keys: DataFrame, rows_per_salt: int) -> list[tuple[int, int]]:
     """The heaviest keys that need more than one portion, each with how many."""
     sightings = min(SIGHTINGS_PER_SALT, rows_per_salt)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from cablake.functions.clock import micros_between, time_slot
 from cablake.functions.geo import is_on_globe, is_within
 from cablake.operators.grid import GlobeGrid
-from cablake.operators.joins import salted_join
+from cablake.operators.joins import Lookup, tiled_join
 from cablake.schemas import COORDINATES, END, FARE, PICKUP, START
+from cablake.sources.scratch import materialize
 
 ASKED_START = ("asked_start_lon", "asked_start_lat")
 ASKED_END = ("asked_end_lon", "asked_end_lat")
-# More requests than this in one bucket are spread over several tasks.
-REQUESTS_PER_TASK = 2_000
+# A bucket with more requests, or more routes, than this is spread over several tasks.
+ROWS_PER_TASK = 2_000
 
 
 def match_to_trips(
@@ -27,14 +28,15 @@ def match_to_trips(
 
     A trip fits if it starts within ``max_wait`` after the request and both its ends lie within
     ``max_metres`` of the request's. A trip goes to the one bucket of its start cell, end cell and
-    time slot, and a request to the few buckets it can reach. There it meets one timetable per
-    exact route rather than every trip, and crowded buckets are split over several tasks.
+    time slot, and a request to the few buckets it can reach. Trips in other buckets go no
+    further. A request meets one timetable per exact route rather than every trip, and buckets
+    crowded with either are split over several tasks.
     """
     grid = GlobeGrid(cell_metres=4 * max_metres)
     request, asked_at = ["request_id", "requested_at"], F.col("requested_at")
     deadline = asked_at + max_wait
     slots = F.sequence(time_slot(asked_at, max_wait), time_slot(deadline, max_wait))
-    searches = (
+    searches = materialize(
         requests.where(is_on_globe(START, END))
         .select(*request, *COORDINATES)
         .toDF(*request, *ASKED_START, *ASKED_END)
@@ -44,14 +46,17 @@ def match_to_trips(
         .transform(grid.with_cells_within, ASKED_END, max_metres, "end_cell")
         .withColumn("slot", F.explode(slots))
         .withColumn("bucket", F.xxhash64("start_cell", "end_cell", "slot"))
+        .drop("start_cell", "end_cell", "slot")
     )
-    own_bucket = F.xxhash64(grid.cell(START), grid.cell(END), "slot")
-    routes = _timetables(staged, max_wait).withColumn("bucket", own_bucket).drop("slot")
+    own_bucket = F.xxhash64(grid.cell(START), grid.cell(END), time_slot(PICKUP, max_wait))
+    trips = staged.select(*COORDINATES, PICKUP, FARE, own_bucket.alias("bucket"))
+    requested = Lookup(searches.select("bucket").distinct()).join_to(trips, ["bucket"], "left_semi")
+    routes = materialize(_timetables(requested))
 
     in_time = F.filter("timetable", lambda at: at[PICKUP].between(asked_at, F.col("deadline")))
     first = F.min("first")
     return (
-        salted_join(searches, routes, ["bucket"], rows_per_salt=REQUESTS_PER_TASK)
+        tiled_join(searches, routes, "bucket", ROWS_PER_TASK)
         .where(is_within(ASKED_START, START, max_metres) & is_within(ASKED_END, END, max_metres))
         .withColumn("in_time", in_time)
         .select(
@@ -72,16 +77,16 @@ def match_to_trips(
     )
 
 
-def _timetables(staged: DataFrame, slot_length: timedelta) -> DataFrame:
-    """Per exact route and time slot, each pickup time with its lowest fare and number of trips.
+def _timetables(trips: DataFrame) -> DataFrame:
+    """Per exact route and bucket, each pickup time with its lowest fare and number of trips.
 
     Staged times are whole seconds, so a timetable is never longer than its slot has seconds.
     Entries compare by time and then by fare, with a null fare last.
     """
     entry = F.struct(PICKUP, F.isnull(FARE).alias("is_unpriced"), FARE, "trips")
     return (
-        staged.groupBy(*COORDINATES, PICKUP)
+        trips.groupBy("bucket", *COORDINATES, PICKUP)
         .agg(F.count("*").alias("trips"), F.min(FARE).alias(FARE))
-        .groupBy(*COORDINATES, time_slot(PICKUP, slot_length).alias("slot"))
+        .groupBy("bucket", *COORDINATES)
         .agg(F.collect_list(entry).alias("timetable"))
     )

@@ -5,9 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cablake.operators.joins import Lookup, salted_join
+from cablake.operators.joins import Lookup, salted_join, tiled_join
+from cablake.plans import requests
+from cablake.schemas import FARE_REQUEST_SCHEMA
 from cablake.session import default_settings
 from cablake.sources.tables import local_table
+from tests.builders import fare_request, metered_trips, raw_trip, staged, table
 from tests.comparison import plan_of
 
 JOIN_TYPES = ["inner", "left", "left_semi", "left_anti"]
@@ -45,3 +48,31 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(facts, names, limit, is_smal
     joined = Lookup(names, broadcast_rows=limit).join_to(facts, ["key"], "left")
     assert ("Broadcast" in plan_of(joined)) == is_small
     assert Counter(joined.collect()) == Counter(facts.join(names, "key", "left").collect())
+
+
+def test_a_large_lookup_splits_into_parts_that_are_broadcast(names):
+    parts = Lookup(names, broadcast_rows=10).split_by("key", [0, 1])
+    assert [(part.is_small, part.rows.count()) for part in parts] == [(True, 2), (True, 1)]
+
+
+def test_a_tiled_join_equals_a_plain_one(facts):
+    others = facts.where("id % 4 = 0").withColumnRenamed("id", "other")
+    tiled, plain = tiled_join(facts, others, "key", 100), facts.join(others, "key")
+    assert tiled.count() == plain.count()
+    assert plain.exceptAll(tiled).isEmpty()
+
+
+def test_a_bucket_crowded_with_routes_is_split_and_unrequested_trips_stop_early(spark, monkeypatch):
+    sides = []
+
+    def recording_join(searches, routes, key, _):
+        sides.append(routes)
+        return tiled_join(searches, routes, key, rows_per_side=10)
+
+    monkeypatch.setattr(requests, "tiled_join", recording_join)
+    crowd = [raw_trip(End_Lat=38.72 + n / 1e7, Fare_Amt=100.0 - n) for n in range(90)]
+    asked = table(spark, [fare_request(1)], FARE_REQUEST_SCHEMA)
+    matches = requests.match_to_trips(asked, staged(spark, crowd + metered_trips("2009-02", 50)))
+    assert matches.select("candidates", "fare_amt").collect() == [(90, 11)]
+    assert "_rights" in plan_of(matches)
+    assert sides[0].count() == len(crowd)

@@ -230,7 +230,7 @@ def test_planted_faults_score_among_the_highest_for_the_right_reason(spark, samp
     found = scored[scored.vendor_name.str.lower().isin(faults)]
     assert found.oddest_facet.tolist() == found.vendor_name.str.lower().tolist()
     assert len(found) == len(faults)
-    assert found.anomaly_score.min() > scored.anomaly_score.quantile(0.85)
+    assert found.anomaly_score.min() > scored.anomaly_score.quantile(0.98)
 
 
 def test_every_odd_trip_gets_a_finite_anomaly_score(spark, odd_tables):

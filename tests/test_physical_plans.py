@@ -6,7 +6,8 @@ import pytest
 
 from cablake.jobs import landing, staging
 from cablake.plans import analyst
-from cablake.queries import places, quality, reports
+from cablake.plans.staging import plausible
+from cablake.queries import models, places, quality, reports
 from cablake.queries.inputs import delivery, staged_trips
 from tests.comparison import plan_of
 
@@ -27,6 +28,17 @@ def test_an_analyst_table_reads_four_columns_of_its_own_month(spark, lake, odd_t
     assert all("source_month=2009-01" in file for file in january.inputFiles())
 
 
+def test_a_filter_on_stored_trips_reaches_the_scan(spark, lake, odd_tables):
+    trips = delivery(spark, odd_tables)
+    staging.publish_staged(lake, trips.rows, trips.months)
+    pushed = re.search("PushedFilters: .*", plan_of(plausible(lake.staging.read())))[0]
+    assert "LessThanOrEqual(haversine_distance,100.0)" in pushed
+
+
+def test_anomaly_scores_do_not_stage_the_trips_again(spark, odd_tables):
+    assert "hashpartitioning" not in plan_of(models.trip_anomaly_scores(spark, odd_tables))
+
+
 def test_a_filter_on_the_distance_does_not_compute_it_again(spark, odd_tables):
     assert plan_of(reports.hour_of_week_profile(spark, odd_tables)).count("ATAN2") == 1
 
