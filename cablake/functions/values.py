@@ -42,9 +42,8 @@ def parse_number(text: ColumnOrName, target: NumericType) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """An amount in whole cents, halves going away from zero."""
-    cents = F.floor(F.abs(amount) * 100 + 0.5)
-    return F.when(as_column(amount) < 0, -cents).otherwise(cents)
+    """An amount in whole cents; halves, as the amount is written, go away from zero."""
+    return (as_column(amount).try_cast("decimal(18, 2)") * 100).cast("long")
 
 
 def normalize_code(text: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@ SELECT source_month, vendor_name, trip_pickup_datetime, list_sum(cents[:5])::BIG
     cents[6] AS total_cents, total_cents - parts_cents AS difference_cents
 FROM (
     SELECT *, [
-        round(amount * 100)::BIGINT
+        (amount::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT
         FOR amount IN [fare_amt, surcharge, mta_tax, tip_amt, tolls_amt, total_amt]
         IF abs(amount) <= 1e9
     ] AS cents

@@ -36,7 +36,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder of the sample tables of a given scale."""
-    return lambda scale="0.001": f"{os.environ['TEST_DATA_DIR']}/sf{scale}"
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return lambda scale="0.001": f"{root}/sf{scale}"
 
 
 @pytest.fixture(scope="session")
