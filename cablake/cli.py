@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 from cablake.jobs import backfill, landing, processing, staging
 from cablake.jobs.daily_metrics import DailyMetrics
 from cablake.jobs.reports import REPORTS, publish_report
+from cablake.jobs.warehouse import Warehouse
 from cablake.queries.catalog import QUERIES
-from cablake.session import get_session
+from cablake.session import get_session, shuffles_sized_for
 from cablake.sources.deliveries import Delivery, monthly_file
 from cablake.sources.lake import Lake
 from cablake.sources.monthly import valid_month
@@ -83,11 +84,19 @@ def _process(args: argparse.Namespace) -> None:
     processing.process_months(_lake(args), args.month)
 
 
-def _export_model(args: argparse.Namespace) -> None:
-    """Save processed months' fare models in MLlib's own format."""
+def _locate_model(args: argparse.Namespace) -> None:
+    """Print where processed months' fare models lie in MLlib's own format."""
     lake = _lake(args)
     for month in args.month:
-        print(processing.publish_mllib_model(lake, month))
+        if processing.load_model(lake, month) is None:
+            raise SystemExit(f"{month} has no fare model")
+        print(processing.model_folder(lake, month).uri)
+
+
+def _warehouse(args: argparse.Namespace) -> None:
+    """Load staged months into the warehouse of trip facts and their dimensions."""
+    lake = _lake(args)
+    Warehouse(lake.warehouse).load(lake.staging.read(args.month), args.month)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -150,13 +159,22 @@ def _stream(args: argparse.Namespace) -> None:
         runtime.catch_up(job, inbox)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the streamed staging output into few files, and list the folders no longer read."""
+    for folder in StagedTripsStream(_lake(args).streams / "staged-trips").compact():
+        print(folder.uri)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    result = QUERIES[args.name](_session(args), args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    spark = _session(args)
+    tables = Location(spark, args.tables).matching("*.parquet")
+    with shuffles_sized_for(spark, max((table.size() for table in tables), default=0)):
+        result = QUERIES[args.name](spark, args.tables)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show()
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -218,7 +236,9 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild-daily", _rebuild_daily, root)
     command("sketch-routes", _sketch_routes, root, months)
     command("history", _history, root, months, source)
-    command("export-model", _export_model, root, months)
+    command("locate-model", _locate_model, root, months)
+    command("warehouse", _warehouse, root, months)
+    command("compact", _compact, root)
     command("quote", _quote, root).add_argument("--requests", required=True, metavar="PATH")
     command("report", _report, root, _choice_of(REPORTS))
 

@@ -30,7 +30,7 @@ from cablake.plans import (
 from cablake.session import shuffles_sized_for
 from cablake.sources.lake import Lake
 from cablake.sources.storage import Location
-from cablake.sources.tables import read_table, replace_table
+from cablake.sources.tables import read_table, replace_table, stored_bytes
 
 # Fetches one of a plan's arguments from a lake.
 Source = Callable[[Lake], object]
@@ -50,6 +50,15 @@ class Report:
     def __call__(self, lake: Lake) -> DataFrame:
         return self._plan(*(fetch(lake) for fetch in self._arguments))
 
+    def shuffled_bytes(self, lake: Lake) -> int:
+        """The stored size of a wide plan's own inputs; 0 for any other plan."""
+
+        def size(fetch: Source) -> int:
+            is_plan = isinstance(fetch, Report)
+            return fetch.shuffled_bytes(lake) if is_plan else stored_bytes(fetch(lake))
+
+        return sum(map(size, self._arguments)) if self.wide else 0
+
 
 def _raw(lake: Lake) -> DataFrame:
     return lake.raw.read()
@@ -139,6 +148,5 @@ REPORTS: dict[str, Report] = {
 def publish_report(lake: Lake, name: str) -> DataFrame:
     """Compute the named report, replace its earlier edition, and return it as stored."""
     report = REPORTS[name]
-    shuffled_bytes = lake.raw.size(lake.raw.months()) if report.wide else 0
-    with shuffles_sized_for(lake.spark, shuffled_bytes):
+    with shuffles_sized_for(lake.spark, report.shuffled_bytes(lake)):
         return replace_table(lake.reports / name, report(lake))

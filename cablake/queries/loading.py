@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cablake.jobs import backfill, landing, processing, staging
 from cablake.jobs.daily_metrics import DailyMetrics
+from cablake.jobs.warehouse import Warehouse
 from cablake.models.features import unpack_features
 from cablake.plans import analyst, history
 from cablake.plans.staging import stage
@@ -105,6 +106,17 @@ def replace_reissued_months(spark: SparkSession, tables: str) -> DataFrame:
     return lake.analyst.read().drop("row_order")
 
 
+def load_trip_warehouse(spark: SparkSession, tables: str) -> DataFrame:
+    """The warehouse's facts with their members, after a first load and that of a reissue."""
+    lake = new_lake(spark)
+    warehouse = Warehouse(lake.warehouse)
+    for name in ("cab_trips", "reissued_trips"):
+        trips = delivery(spark, tables, name)
+        staging.publish_staged(lake, trips.rows, trips.months)
+        warehouse.load(lake.staging.read(trips.months), trips.months)
+    return warehouse.read()
+
+
 def unify_trip_layouts(spark: SparkSession, tables: str) -> DataFrame:
     """The stored history of the distinct rows of all three layouts, in their common columns."""
     lake = new_lake(spark)

@@ -8,7 +8,9 @@ import pytest
 from cablake.cli import main
 from cablake.jobs.daily_metrics import DailyMetrics
 from cablake.jobs.reports import REPORTS
+from cablake.jobs.warehouse import Warehouse
 from cablake.schemas import AGREED_SCHEMA, FARE_REQUEST_SCHEMA, MONTH, RAW_CORRECTION_SCHEMA
+from cablake.session import shuffle_width
 from cablake.sources.lake import Lake
 from tests.builders import correction, fare_request, metered_trips, raw_trip, values, write_file
 from tests.comparison import run_sql
@@ -46,9 +48,12 @@ def test_a_month_goes_through_the_jobs_one_command_at_a_time(spark, lake, tmp_pa
 
     void = [correction(1, "2009-02-01", "void")]
     run(lake, "correct", "--corrections", write_file(tmp_path / "c", void, RAW_CORRECTION_SCHEMA))
-    for command in ("process", "merge-daily", "export-model"):
+    for command in ("process", "merge-daily", "warehouse", "locate-model"):
         run(lake, command, "--month", "2009-01")
     assert Path(capsys.readouterr().out.strip(), "metadata").exists()
+    with pytest.raises(SystemExit, match="2009-02 has no fare model"):
+        run(lake, "locate-model", "--month", "2009-02")
+    assert Warehouse(lake.warehouse).read().count() == 12
     run(lake, "rebuild-daily")
     assert sum(values(DailyMetrics(lake.daily_metrics).read(), "total_trips")) == 12
 
@@ -82,6 +87,22 @@ def test_each_report_is_published_from_the_stored_months(spark, loaded_lake, nam
     assert not spark.read.parquet((loaded_lake.reports / name).uri).isEmpty()
 
 
+def test_a_wide_report_is_sized_by_its_own_input(spark, loaded_lake, monkeypatch):
+    widths, report = [], REPORTS["overcharges"]
+    monkeypatch.setattr("cablake.session.PARQUET_BYTES_PER_PARTITION", 100)
+    monkeypatch.setattr(report, "_plan", lambda _: widths.append(shuffle_width(spark)))
+    monkeypatch.setattr("cablake.jobs.reports.replace_table", lambda *_: None)
+    run(loaded_lake, "report", "overcharges")
+    assert widths == [(loaded_lake.incoming / "zone_trips.parquet").size() // 100]
+
+
+def test_compacting_names_the_folders_that_it_has_replaced(lake, tmp_path, capsys):
+    write_file(tmp_path / "inbox" / "first.parquet", [raw_trip()])
+    run(lake, "stream", "staged-trips", "--inbox", str(tmp_path / "inbox"))
+    run(lake, "compact")
+    assert capsys.readouterr().out.endswith("source_month=2009-01/part=batch-0\n")
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, loaded_lake, tmp_path):
     write_file(tmp_path / "first.parquet", [fare_request(1)], FARE_REQUEST_SCHEMA)
     run(loaded_lake, "stream", "fare-quotes", "--inbox", str(tmp_path))
