@@ -1,6 +1,8 @@
 """Order-dependent work on groups too large for the single task a plain window would give them."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +13,18 @@ from cablake.sources.scratch import materialize
 
 
 def with_running_totals(
-    rows: DataFrame, groups: Sequence[str], order: str, weights: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: str,
+    weights: Sequence[str],
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add ``<weight>_so_far`` and ``<weight>_total`` for each weight, within groups.
 
     Rows equal in ``order`` share their total, and ``groups`` must not be null. The rows are cut
     into even ranges, however large one group is; each range is summed on its own and shifted by
-    the totals of the ranges before it.
+    the totals of the ranges before it. ``wanted`` can choose ranges by their own sums, those before
+    them and the group's, under the same names; the rows of other ranges are not moved again.
     """
     # Spark samples to choose the ranges, so they are stored to be the same for both readers.
     ranged = materialize(
@@ -31,17 +38,21 @@ def with_running_totals(
         .agg(*(F.sum(w).alias(w) for w in weights))
         .select(
             *part,
+            *weights,
             *(F.zeroifnull(F.sum(w).over(earlier_parts)).alias(f"{w}_so_far") for w in weights),
             *(F.sum(w).over(group).alias(f"{w}_total") for w in weights),
         )
+        .where(F.lit(True) if wanted is None else wanted)
+        .drop(*weights)
     )
-    in_part = {f"_{w}": F.sum(w).over(Window.partitionBy(part).orderBy(order)) for w in weights}
-    # Hashing would give some tasks several ranges and others none.
-    summed = ranged.repartitionById(shuffle_width(rows.sparkSession), "_range").withColumns(in_part)
+    in_part = Window.partitionBy(part).orderBy(order)
+    so_far = {f"{w}_so_far": F.col(f"{w}_so_far") + F.sum(w).over(in_part) for w in weights}
     return (
-        offsets.join_to(summed, part)
-        .withColumns({f"{w}_so_far": F.col(f"{w}_so_far") + F.col(f"_{w}") for w in weights})
-        .drop("_range", *in_part)
+        offsets.join_to(ranged, part)
+        # Hashing would give some tasks several ranges and others none.
+        .repartitionById(shuffle_width(rows.sparkSession), "_range")
+        .withColumns(so_far)
+        .drop("_range")
     )
 
 
@@ -59,12 +70,17 @@ def exact_percentiles(
         .groupBy(*groups, "_column", "_value")
         .count()
     )
-    ranked = with_running_totals(counts, [*groups, "_column"], "_value", ["count"])
+    so_far = F.col("count_so_far")
+
+    def reaches(position: Column, column: str, percent: int) -> Column:
+        return (F.col("_column") == column) & (position * 100 >= F.col("count_total") * percent)
 
     def percentile(column: str, percent: int) -> Column:
-        reached = F.col("count_so_far") * 100 >= F.col("count_total") * percent
-        return F.min(F.when((F.col("_column") == column) & reached, F.col("_value")))
+        return F.min(F.when(reaches(so_far, column, percent), F.col("_value")))
 
+    through = so_far + F.col("count")
+    holds_one = reduce(or_, (reaches(through, *w) & ~reaches(so_far, *w) for w in wanted.values()))
+    ranked = with_running_totals(counts, [*groups, "_column"], "_value", ["count"], holds_one)
     return ranked.groupBy(*groups).agg(
         F.max("count_total").alias(count_as),
         *(percentile(*choice).alias(name) for name, choice in wanted.items()),
