@@ -15,6 +15,7 @@ SECTIONS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section "
     "table tbody td tfoot th thead tr".split()
 )
+ROLES = ("article", "main")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element of the first kind ends one of the second kind that was left open.
 IMPLIED_ENDS = {
@@ -36,6 +37,8 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# A header inside an element with one of these words is the article's own.
+ARTICLE_WORDS = frozenset("article entry main post story".split())
 # As in browsers, elements below this depth add their text to their ancestor.
 MAX_DEPTH = 120
 MAX_LABEL = 40
@@ -49,6 +52,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class like "has-sidebar" names the layout around an element, not the element.
+LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -57,13 +62,16 @@ class Node:
     """An element, or with the tag "#text" one block of text.
 
     Pages are aligned by ``label``, and ``digest`` identifies a block's text. ``chars`` and
-    ``link_chars`` count all text below the node.
+    ``link_chars`` count all text below the node. ``role`` is "article" or "main" if the page says
+    so, and ``words`` are those of the tag, role, class and id.
     """
 
     tag: str
     label: str
-    classes: str = ""
+    words: tuple[str, ...] = ()
+    role: str | None = None
     is_furniture: bool = False
+    classes: str = ""
     children: list["Node"] = field(default_factory=list)
     text: str = ""
     digest: int | None = None
@@ -103,7 +111,7 @@ class _Builder:
     def __init__(self):
         self._open = [Node("body", "body")]
         self._pending: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._in_link, self._is_line_start = 0, False, False
         # The tag of the inline furniture that is being skipped, once per level of nesting.
         self._skipping: list[str] = []
 
@@ -111,13 +119,16 @@ class _Builder:
         if not self._skipping:
             self._pending.append(html.unescape(text))
             self._link_chars += len(text.strip()) if self._in_link else 0
+            self._is_line_start &= text.isspace()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in VOID or tag in ("html", "head", "body"):
-            if tag == "hr":
+            # One line break is white space, and a blank line ends the block.
+            if tag == "hr" or tag == "br" and self._is_line_start:
                 self._end_block()
             elif tag == "br":
                 self.add_text(" ")
+                self._is_line_start = True
             return
         element = _element(tag, attributes)
         if tag in TEXT_BLOCKS or tag in SECTIONS or tag == "template":
@@ -173,33 +184,39 @@ class _Builder:
 
 
 def _element(tag: str, attributes: str) -> Node:
+    node = Node(tag, tag, (tag,), tag if tag in ROLES else None, tag in FURNITURE_TAGS)
     if not attributes:
-        return Node(tag, tag, "", tag in FURNITURE_TAGS)
+        return node
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("role", "class", "id"))
-    words = [word.lower() for word in NAME_WORD.findall(names)]
+    words = [word.lower() for word in NAME_WORD.findall(LAYOUT_CLASS.sub("", names))]
+    node.words, node.classes = (tag, *words), values.get("class", "")
+    node.label = ".".join(node.words[:2])[:MAX_LABEL]
+    if values.get("role") in ROLES:
+        node.role = values["role"]
     is_hidden = "hidden" in values or bool(INVISIBLE_STYLE.search(values.get("style", "")))
-    is_marked = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    kind = ["header"] if "header" in words else words[:1]
-    label = ".".join([tag, *kind])[:MAX_LABEL]
-    return Node(tag, label, values.get("class", ""), is_marked or is_hidden)
+    node.is_furniture |= is_hidden or not FURNITURE_WORDS.isdisjoint(words)
+    return node
 
 
 def _empty_furniture(node: Node, page_chars: int, in_article: bool) -> None:
-    in_article = in_article or node.tag in ("article", "main")
     for child in node.children:
-        is_page_header = not in_article and "header" in child.label.split(".")
-        if (child.is_furniture or is_page_header) and not _wraps_article(child, page_chars):
+        is_header = "header" in child.words
+        # The "main header" is the page's, whereas the header of the main part is not.
+        hints = ARTICLE_WORDS - {"main"} if is_header else ARTICLE_WORDS
+        is_inside = in_article or not hints.isdisjoint(child.words)
+        is_outside = child.is_furniture or is_header and not is_inside
+        if is_outside and not _wraps_article(child, page_chars):
             child.children, child.text, child.digest = [], "", None
             child.add_up()
         elif child.children:
-            _empty_furniture(child, page_chars, in_article)
+            _empty_furniture(child, page_chars, is_inside)
     node.add_up()
 
 
 def _wraps_article(node: Node, page_chars: int) -> bool:
-    """Some sites put a form, or a class like "with-sidebar", around the whole page."""
+    """Some sites put a form, or a class like "sidebar-left", around the whole page."""
     if not node.children:
         return False
-    tags = {below.tag for below in node.walk()}
+    tags = {below.role or below.tag for below in node.walk()}
     return "main" in tags or "h1" in tags and 2 * (node.chars - node.link_chars) > page_chars

@@ -25,6 +25,8 @@ from cablake.operators.joins import Lookup
 EXEMPLARS = 3
 # A node is template, or the content slot, if this share of the pages that could tell says so.
 AGREEMENT = 0.75
+# Constant blocks of these kinds belong to the article where they introduce some of its text.
+CAPTIONS = frozenset("caption dt h2 h3 h4 h5 h6 th".split())
 # So many pages must agree before they overrule what a page itself marks as its article.
 QUORUM = 3
 VOTES = "votes array<struct<exemplar int, node int, parent int, is_same boolean, is_slot boolean>>"
@@ -121,7 +123,7 @@ def _votes(root: Node, outlines: list[Outline]) -> Iterator[tuple]:
 def _is_copy(root: Node, article: Node, same: set[Node]) -> bool:
     """Whether the blocks in ``same`` are nearly the whole page, or most of an evident article."""
     shared = [node for node in article.walk() if node in same]
-    is_evident = article.tag in ("article", "main") or any(node.tag == "h1" for node in shared)
+    is_evident = article.role or any(node.tag == "h1" for node in shared)
     if is_evident and article is not root:
         return sum(node.chars for node in shared) >= 0.5 * article.chars
     return sum(node.chars for node in same) >= 0.9 * root.chars
@@ -168,35 +170,45 @@ def _main_text(root: Node, wrappers: list[_Wrapper]) -> str:
                 slots[own] += wrapper.slots[number]
     slot = max(slots, key=slots.get) if slots else _find_article(root, template)
     before = [] if _has_title(slot) else takewhile(lambda node: node is not slot, root.walk())
-    titles = [text for node in before if node.tag == "h1" for text in _blocks(node, template)]
-    return "\n\n".join([*titles[-1:], *_blocks(slot, template)])
+    titles = [text for node in before if node.tag == "h1" for text in _texts(node, template)]
+    return "\n\n".join([*titles[-1:], *_texts(slot, template)])
 
 
-def _blocks(node: Node, template: set[Node]) -> Iterator[str]:
-    """The texts below a node, without the template and without lists of links."""
-    if node.text and node not in template:
-        yield node.text
+def _texts(slot: Node, template: set[Node]) -> list[str]:
+    """The texts in a slot without its template, apart from the captions of what is kept."""
+    kept, is_kept = [], False
+    for block in reversed(list(_blocks(slot))):
+        is_kept = block is not None and (block not in template or is_kept and block.tag in CAPTIONS)
+        if is_kept:
+            kept.append(block.text)
+    return kept[::-1]
+
+
+def _blocks(node: Node) -> Iterator[Node | None]:
+    """The blocks below a node, and None in place of any furniture or list of links."""
+    if node.text:
+        yield node
     for child in node.children:
         is_prose = child.tag in TEXT_BLOCKS and child.tag not in ("ul", "ol")
-        if is_prose or child.link_chars <= 0.8 * child.chars:
-            yield from _blocks(child, template)
+        is_menu = not is_prose and child.link_chars > 0.8 * child.chars
+        yield from [None] if is_menu or child.is_furniture and not child.chars else _blocks(child)
 
 
 def _marked_article(root: Node) -> Node | None:
     """The element that the page itself calls its article, or else its main part."""
-    marked = [node for node in root.walk() if node.tag in ("article", "main") and node.chars]
+    marked = [node for node in root.walk() if node.role and node.chars]
     if len(marked) > 1:
         # Teasers and replies are articles too, but short and without the page's title.
         longest = max(node.chars - node.link_chars for node in marked)
         marked = [node for node in marked if _has_title(node) or 2 * node.chars > longest]
-        marked.sort(key=lambda node: (_has_title(node), node.tag == "article", node.chars))
+        marked.sort(key=lambda node: (_has_title(node), node.role == "article", node.chars))
     return marked[-1] if marked else None
 
 
 def _find_article(root: Node, template: set[Node]) -> Node:
     """The node that holds the page's own prose most directly, with its title and its sections."""
     scope = _marked_article(root) or root
-    if scope.tag == "article":
+    if scope.role == "article":
         return scope
     parents = {child: node for node in scope.walk() for child in node.children}
 

@@ -73,6 +73,8 @@ def site(layout: str, articles: list[list[str]]) -> list[tuple[str, str]]:
     ("page", "blocks"),
     [
         ("<P>a <B>b</b>c\n\t d<br>e<p>f", ["a bc d e", "f"]),
+        ("<td>a<br>b<br> <br/>c", ["a b", "c"]),
+        ("<header>a</header><p class='post-header'>b<p id=main-header>c<p class=no-ads>d", [*"bd"]),
         ("<p>&lt;p&gt; &amp;amp; &#233;&#x20AC; 1 < 2", ["<p> &amp; é€ 1 < 2"]),
         ("<title>t</title><script>'</p><p>x'</SCRIPT><style>p{}</style>a<!-- <p>b -->c", ["ac"]),
         ("<p title='a>b' data-x=\"<p>\">c</p></div>d", ["c", "d"]),
@@ -97,6 +99,13 @@ def test_each_host_gets_its_own_template_and_slot(spark):
     assert texts_of(spark, rows) == ["\n\n".join(blocks) for blocks in articles] * len(LAYOUTS)
 
 
+def test_a_constant_heading_stays_only_where_it_introduces_the_article(spark):
+    recipes = [[prose(n, 3), "Method", prose(100 + n, 30)] for n in range(6)]
+    layout = '<div role="main"><h1>{}</h1><h2>{}</h2><p>{}<h2>More</h2><ul>' + links(0)
+    rows = [("http://recipes.example", layout.format(*blocks)) for blocks in recipes]
+    assert texts_of(spark, rows) == ["\n\n".join(blocks) for blocks in recipes]
+
+
 def test_stored_wrappers_serve_pages_that_come_later(spark):
     *earlier, later = site("unmarked", [*map(article, range(8))])
     wrappers = induce_wrappers(local_table(spark, [(0, *row) for row in earlier], PAGES))
