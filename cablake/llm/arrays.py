@@ -68,6 +68,11 @@ class Ragged:
         """The same rows with only the values that the mask ``wanted`` marks."""
         return Ragged.of_lengths(self.values[wanted], self.sums(wanted))
 
+    def rows(self, some: slice) -> "Ragged":
+        """Consecutive rows, without copying their values."""
+        offsets = self.offsets[some.start : some.stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def take(self, rows: np.ndarray) -> "Ragged":
         lengths = self.lengths[rows]
         return Ragged.of_lengths(self.values[ranges(self.offsets[:-1][rows], lengths)], lengths)

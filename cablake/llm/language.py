@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cablake.llm.arrays import Ragged
+from cablake.llm.arrays import Ragged, portions, ranges
 from cablake.llm.columns import unwrapped, with_computed, wrapped
 
 UNDETERMINED = "und"
@@ -26,8 +26,8 @@ EXCERPT_LENGTHS = (16, 32, 64, 128, 256)
 MAX_EXCERPTS_PER_ROW = 40
 GRAM_BYTES = 4
 FEATURE_BITS = 17
-# Weights are gathered for this many bytes of a text at a time.
-STRIDE = 2**14
+# Features are made for this many bytes at a time, however long a text is.
+STRIDE = 2**17
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,19 @@ class LanguageModel:
     weights: np.ndarray
     trust: np.ndarray
 
+    def margins(self, texts: Ragged) -> np.ndarray:
+        """Each classifier's output for each text. It grows with the root of the text's length."""
+        cuts = -(-texts.lengths // STRIDE)
+        owners = np.repeat(np.arange(len(texts)), cuts)
+        starts = texts.offsets[owners] + STRIDE * ranges(0, cuts)
+        slices = Ragged(texts.values, np.append(starts, len(texts.values)))
+        sums, lengths = np.zeros((len(texts), self.weights.shape[1])), np.zeros(len(texts))
+        for some in portions(slices.offsets, STRIDE):
+            features = _features(slices.rows(some))
+            np.add.at(sums, owners[some], _weight_sums(features, self.weights))
+            np.add.at(lengths, owners[some], features.lengths)
+        return sums * _scales(lengths)
+
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
         """Loss-weighted decoding: for each row of bit margins, the share of each language."""
         ones = self.codewords > 0
@@ -63,7 +76,7 @@ def fit_languages(
     codewords = make_codewords(len(languages))
     features = _features(Ragged.of_bytes(excerpts["excerpt"]))
     weights = _fit_bits(features, codewords[classes])
-    right = np.sign(_margins(features, weights)) == codewords[classes]
+    right = np.sign(_weight_sums(features, weights)) == codewords[classes]
     trust = np.ones(codewords.shape)
     np.add.at(trust, classes, right)
     trust /= trust.sum(axis=1, keepdims=True)
@@ -85,8 +98,7 @@ def identify_languages(
         names = np.array([*model.languages, None, None], object)
         shares = np.zeros((len(texts), len(names)))
         if model.languages:
-            margins = _margins(_features(Ragged.of_bytes(texts)), model.weights)
-            shares[:, :-2] = model.probabilities(margins)
+            shares[:, :-2] = model.probabilities(model.margins(Ragged.of_bytes(texts)))
         best, second = np.argsort(-shares, kind="stable")[:, :2].T
         rows = np.arange(len(texts))
         judged = texts.is_valid().to_numpy(zero_copy_only=False) & bool(model.languages)
@@ -99,7 +111,7 @@ def identify_languages(
 
     lettered = F.when(has_letter(text), F.col(text).cast("string").cast("binary"))
     schema = "lang_pred string, score double, runner_up string, ambiguous boolean"
-    return with_computed(docs, [lettered], identify, schema, piece_bytes=2**18)
+    return with_computed(docs, [lettered], identify, schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -191,15 +203,16 @@ def _features(texts: Ragged) -> Ragged:
     return Ragged.of_lengths(features.compress(telling, axis=0), texts.sums(telling))
 
 
-def _margins(features: Ragged, weights: np.ndarray) -> np.ndarray:
-    """Each classifier's output for each text. It grows with the root of the text's length."""
-    sums = np.zeros((len(features), weights.shape[1]))
-    ones = np.ones(STRIDE * GRAM_BYTES, weights.dtype)
-    for total, grams in zip(sums, features):
-        for start in range(0, len(grams), STRIDE):
-            gathered = weights.take(grams[start : start + STRIDE].ravel(), axis=0)
-            total += ones[: len(gathered)] @ gathered
-    return sums / np.sqrt(np.maximum(features.lengths, 1))[:, None]
+def _weight_sums(features: Ragged, weights: np.ndarray) -> np.ndarray:
+    sums = np.empty((len(features), weights.shape[1]))
+    ones = np.ones(features.values.size, weights.dtype)
+    for row, grams in enumerate(features):
+        sums[row] = ones[: grams.size] @ weights.take(grams.ravel(), axis=0)
+    return sums
+
+
+def _scales(lengths: np.ndarray) -> np.ndarray:
+    return np.maximum(lengths, 1)[:, None] ** -0.5
 
 
 def _fit_bits(
@@ -212,8 +225,8 @@ def _fit_bits(
     for _ in range(epochs):
         for rows in np.array_split(random.permutation(len(bits)), max(len(bits) // batch, 10)):
             part = features.take(rows)
-            doubts = np.exp(-np.logaddexp(0, bits[rows] * _margins(part, weights)))
-            pulls = bits[rows] * doubts / np.sqrt(np.maximum(part.lengths, 1))[:, None]
+            signs = bits[rows] * _scales(part.lengths)
+            pulls = signs * np.exp(-np.logaddexp(0, signs * _weight_sums(part, weights)))
             used, uses = np.unique(part.values.ravel(), return_inverse=True)
             grams = part.lengths * GRAM_BYTES
             steps = np.column_stack([np.bincount(uses, pull.repeat(grams)) for pull in pulls.T])
