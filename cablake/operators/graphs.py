@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from cablake.operators.joins import Lookup
 from cablake.sources.scratch import materialize
 
+# A path is ranked by one number: its cost, then its legs, then a bit that is set if it is new.
+LEG, COST_SHIFT = 2, 21
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each end of an undirected edge between bigint nodes.
@@ -57,32 +60,23 @@ def _move_to_parents(links: DataFrame) -> DataFrame:
 def cheapest_paths(edges: DataFrame) -> DataFrame:
     """``source``, ``target``, ``cost`` and ``legs`` of the cheapest path between different nodes.
 
-    Edges are one-way, join bigint nodes and have a positive bigint ``cost``. Of equally cheap
-    paths the one with the fewest legs counts. Each pass extends by one edge only the paths that
-    the pass before improved.
+    Edges are one-way, join bigint nodes and have a positive whole ``cost``; no path may cost
+    2**42 or more. Of equally cheap paths the one with the fewest legs counts. Each pass extends by
+    one edge only the paths that the pass before improved.
     """
-    edges = edges.select("source", "target", "cost").where(F.col("source") != F.col("target"))
-    onward = Lookup(edges.toDF("target", "next_target", "next_cost"))
-    candidates = onward.rows.toDF(*edges.columns).withColumns(
-        {"legs": F.lit(1), "is_new": F.lit(True)}
-    )
+    step = F.col("cost").cast("long") * 2**COST_SHIFT + LEG
+    edges = edges.where("source != target").select("source", "target", step)
+    onward = Lookup(edges.toDF("target", "beyond", "step"))
+    candidates = onward.rows.selectExpr("target AS source", "beyond AS target", "step + 1 AS rank")
     while True:
-        # False sorts first, so a known path beats an equal new one and is not extended again.
-        paths = materialize(
-            candidates.groupBy("source", "target")
-            .agg(F.min(F.struct("cost", "legs", "is_new")).alias("best"))
-            .select("source", "target", "best.*")
-        )
-        improved = paths.where("is_new")
+        # A known path beats an equal new one, and so is not extended again.
+        paths = materialize(candidates.groupBy("source", "target").agg(F.min("rank").alias("rank")))
+        improved = paths.where("rank % 2 = 1")
         if improved.isEmpty():
-            return paths.drop("is_new")
-        extended = onward.join_to(improved, ["target"]).selectExpr(
-            "source",
-            "next_target AS target",
-            "cost + next_cost AS cost",
-            "legs + 1 AS legs",
-            "is_new",
-        )
-        candidates = paths.withColumn("is_new", F.lit(False)).unionByName(
-            extended.where(F.col("source") != F.col("target"))
-        )
+            break
+        extended = onward.join_to(improved, ["target"]).where("source != beyond")
+        known = paths.selectExpr("source", "target", "rank - rank % 2 AS rank")
+        candidates = known.union(extended.selectExpr("source", "beyond", "rank + step"))
+    legs = (F.col("rank") % 2**COST_SHIFT / LEG).cast("int")
+    cost = F.shiftright("rank", COST_SHIFT)
+    return paths.select("source", "target", cost.alias("cost"), legs.alias("legs"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cablake.functions.columns import quoted
 from cablake.operators.joins import BROADCAST_ROWS
 from cablake.schemas import LONG, TEXT, schema_of
-from cablake.session import run_side_by_side
+from cablake.session import default_settings, run_side_by_side, shuffle_width
 from cablake.sources.storage import Location
 from cablake.sources.tables import empty_table, replace_table
 
@@ -19,6 +19,8 @@ from cablake.sources.tables import empty_table, replace_table
 FINGERPRINT = ["fingerprint_1", "fingerprint_2"]
 FINGERPRINT_SCHEMA = schema_of(**dict.fromkeys(FINGERPRINT, LONG), day=TEXT)
 NO_DAY = "none"
+# By default Spark starts a task for every folder that it lists.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,10 @@ class FirstCopies:
 
         span = self._spans(batch_id + 1)[-1]
         absorbed = self._read(self._folder(old) for old in earlier if old.start in span)
-        filed = absorbed.union(new.select(absorbed.columns)).hint("rebalance", "day")
+        # Even ranges give most days one file, and share a crowded day among tasks.
+        filed = absorbed.union(new.select(absorbed.columns)).repartitionByRange(
+            shuffle_width(self.location.spark), "day", FINGERPRINT[0]
+        )
         run_side_by_side(
             self.location.spark,
             partial(filed.write.parquet, self._folder(span).uri, "overwrite", "day"),
@@ -85,7 +90,8 @@ class FirstCopies:
         if not (paths := [folder.uri for folder in folders]):
             return empty_table(spark, FINGERPRINT_SCHEMA)
         reader = spark.read.schema(FINGERPRINT_SCHEMA).option("basePath", root.uri)
-        return reader.parquet(*paths).select(FINGERPRINT_SCHEMA.names)
+        with default_settings(spark, {LISTING_TASKS: str(shuffle_width(spark))}):
+            return reader.parquet(*paths).select(FINGERPRINT_SCHEMA.names)
 
 
 def _with_fingerprint(rows: DataFrame) -> DataFrame:
