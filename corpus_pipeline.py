@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before kept, and the
 All but the last return the columns that they were given. An empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cablake.llm.language import fit_languages, keep_identified
 from cablake.llm.mixing import mix
 from cablake.llm.queries import TRAINING_RECIPE, standard_vocabulary
 from cablake.llm.repeats import without_repeats
+from cablake.session import get_session
 from cablake.sources.scratch import materialize
 from cablake.sources.tables import read_table
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(get_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
