@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.llm.arrays import Ragged, changes, ranges, runs, scramble
@@ -26,8 +26,9 @@ from cablake.sources.scratch import materialize
 
 MIN_SEGMENTS = 8
 SEGMENT_VECTORS = 2**15
-# One task compares the vectors that meet at this many hosts, or searches for this many queries.
-BLOCK_HOSTS = 2**12
+# A segment's hosts are dealt into this many blocks, and a vector is sent to each block only once.
+HOST_BLOCKS = 2
+# One task searches a segment for this many queries.
 BLOCK_QUERIES = 2**15
 # A task packs a link into one number: two places in its segment, and the top bits of the score.
 PLACE_BITS = 17
@@ -48,7 +49,6 @@ def build_graph(rows: DataFrame, degree: int = 24, tolerance: float = 0.1) -> Ne
     """Index every row, until a pass replaces at most the share ``tolerance`` of all links."""
     embeddings = Embeddings(rows)
     segments = max(MIN_SEGMENTS, -(-embeddings.count // SEGMENT_VECTORS))
-    descent = _Descent(embeddings, segments, degree)
 
     # The first meetings are random ones.
     hosts = max(1, embeddings.count // segments // (2 * degree))
@@ -61,7 +61,7 @@ def build_graph(rows: DataFrame, degree: int = 24, tolerance: float = 0.1) -> Ne
     )
     visits = graph.withColumn("linked", meetings.cast("array<long>"))
     while True:
-        graph = materialize(descent.improve(graph, visits))
+        graph = materialize(_improve(graph, visits, segments, embeddings.dimensions, degree))
         new, held = graph.agg(F.sum("new"), F.sum(F.size("neighbours"))).first()
         graph = graph.drop("new")
         if not new or new <= tolerance * held:
@@ -118,42 +118,37 @@ def _linked_both_ways(graph: DataFrame, degree: int) -> DataFrame:
     return graph.join(sources.hint("merge"), "vec_id", "left").withColumn("linked", linked)
 
 
-class _Descent:
-    def __init__(self, embeddings: Embeddings, segments: int, degree: int):
-        self.dimensions, self.degree = embeddings.dimensions, degree
-        self.segment = portion_of(segments, "vec_id")
-        self.blocks = embeddings.count // segments // BLOCK_HOSTS + 2
-
-    def improve(self, graph: DataFrame, visits: DataFrame) -> DataFrame:
-        """``graph`` after each vector of ``visits`` has met the others at its ``linked`` hosts."""
-        dimensions, degree = self.dimensions, self.degree
-
-        def block_of(host):
-            return portion_of(self.blocks, host, F.lit("block"))
-
-        guests = visits.select(
-            self.segment.alias("segment"),
-            F.explode(F.array_distinct(F.transform("linked", block_of))).alias("block"),
-            "vec_id",
-            "vector",
-            F.coalesce(F.get("scores", degree - 1), F.lit(float("-inf"))).alias("worst"),
-            "linked",
-        ).withColumn("linked", F.filter("linked", lambda host: block_of(host) == F.col("block")))
-        proposals = guests.groupBy("segment", "block").applyInArrow(
-            lambda block: _compare_guests(block, dimensions, degree),
-            "vec_id long, neighbours array<long>, scores array<double>",
-        )
-        vector_type = graph.schema["vector"].dataType.simpleString()
-        return (
-            graph.unionByName(proposals, allowMissingColumns=True)
-            .withColumns({"segment": self.segment, "block": block_of(F.col("vec_id"))})
-            .groupBy("segment", "block")
-            .applyInArrow(
-                lambda block: _keep_best(block, degree),
-                f"vec_id long, neighbours array<long>, scores array<double>, "
-                f"vector {vector_type}, new long",
-            )
-        )
+def _improve(
+    graph: DataFrame, visits: DataFrame, segments: int, dimensions: int, degree: int
+) -> DataFrame:
+    """``graph`` after each vector of ``visits`` has met the others at its ``linked`` hosts."""
+
+    def block_of(host: Column | str) -> Column:
+        return portion_of(HOST_BLOCKS, host, F.lit("block"))
+
+    def compare(guests: pa.Table) -> pa.Table:
+        return _compare_guests(guests, dimensions, degree)
+
+    def merge(block: pa.Table) -> pa.Table:
+        return _keep_best(block, degree)
+
+    segment = portion_of(segments, "vec_id")
+    guests = visits.withColumn("block", F.explode(F.lit(list(range(HOST_BLOCKS))))).select(
+        segment.alias("segment"),
+        "block",
+        "vec_id",
+        "vector",
+        F.coalesce(F.get("scores", degree - 1), F.lit(float("-inf"))).alias("worst"),
+        F.filter("linked", lambda host: block_of(host) == F.col("block")).alias("hosts"),
+    )
+    lists = "vec_id long, neighbours array<long>, scores array<double>"
+    proposals = guests.groupBy("segment", "block").applyInArrow(compare, lists)
+    return (
+        graph.unionByName(proposals, allowMissingColumns=True)
+        .withColumns({"segment": segment, "block": block_of("vec_id")})
+        .groupBy("segment", "block")
+        .applyInArrow(merge, f"{lists}, vector {dict(graph.dtypes)['vector']}, new long")
+    )
 
 
 def _compare_guests(guests: pa.Table, dimensions: int, degree: int) -> pa.Table:
@@ -161,12 +156,12 @@ def _compare_guests(guests: pa.Table, dimensions: int, degree: int) -> pa.Table:
     guests = guests.sort_by("vec_id")
     ids, vectors = guests["vec_id"].to_numpy(), matrix(guests["vector"], dimensions)
     worst = np.append(guests["worst"].to_numpy(), np.inf)
-    visits = Ragged.of_lists(guests["linked"])
+    visits = Ragged.of_lists(guests["hosts"])
     order = np.lexsort([scramble(ids[visits.owners] + visits.values), visits.values])
 
     # A host's guests sit at tables of bounded size, so a hub costs no more per guest than others.
     seats = ranges(0, runs(visits.values[order])[1]) % (5 * degree // 2)
-    tables = np.full(((seats == 0).sum(), seats.max() + 1), -1)
+    tables = np.full(((seats == 0).sum(), seats.max(initial=0) + 1), -1)
     tables[np.cumsum(seats == 0) - 1, seats] = visits.owners[order]
 
     best = np.empty(0, np.uint64)
