@@ -21,6 +21,8 @@ from cablake.session import MAX_PARTITIONS, shuffle_width
 
 BUNDLE_BYTES = 6 * 2**20
 KEYS_PER_BUCKET = 2**21
+# A shuffle has a block for each pair of tasks, so on a large corpus tasks must not stay small.
+GROUPS_PER_TASK = 64
 PACKETS = "bundle int, bucket int, keys binary, counts binary"
 ANSWERS = "bundle int, bucket int, counts binary"
 
@@ -82,9 +84,15 @@ class KeySpace:
         return packets.select(["bundle", "bucket"]).append_column("counts", packed)
 
 
+def tasks_for(rows: DataFrame, groups: int) -> int:
+    """How many tasks share so many bundles or buckets, each taking its own one after another."""
+    wanted = max(shuffle_width(rows.sparkSession), groups // GROUPS_PER_TASK)
+    return min(wanted, groups, MAX_PARTITIONS)
+
+
 def spread(rows: DataFrame, column: str, values: int) -> GroupedData:
-    """Group by a column numbered from 0, with a task for each value as far as that is sensible."""
-    return rows.repartitionById(min(values, MAX_PARTITIONS), column).groupBy(column)
+    """Group by a column numbered from 0, giving all tasks equally many values."""
+    return rows.repartitionById(tasks_for(rows, values), column).groupBy(column)
 
 
 class Bundles:

@@ -14,14 +14,15 @@ gets its document's result, and any other row passes unchanged. An empty table s
 columns replace any of their names.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cablake.llm.arrays import Ragged, eight_bytes_at, portions, ranges, runs, scramble
-from cablake.llm.bundles import KeySpace, spread
+from cablake.llm.bundles import KeySpace, tasks_for
 from cablake.llm.columns import PIECE_BYTES, text_bytes, unwrapped, with_computed, wrapped
 from cablake.llm.copies import Corpus, distinct_texts, document_key
 from cablake.llm.minimizers import MAX_LENGTH, stretches
@@ -112,7 +113,7 @@ def _maximal_spans(corpus: Corpus, length: int, crowds: tuple[int, int]) -> Data
 def _sorted_out(corpus: Corpus, length: int, crowds: tuple[int, int]) -> DataFrame:
     """Spans, which may overlap, that cover the repeats among the distinct texts."""
     bundles = corpus.bundles()
-    parts, gram = bundles.count, (length + 2) // 3
+    gram = (length + 2) // 3
 
     def sight(bundle: pa.Table):
         found = stretches(distinct_texts(bundle)[1], length, gram)
@@ -136,8 +137,7 @@ def _sorted_out(corpus: Corpus, length: int, crowds: tuple[int, int]) -> DataFra
         sent = np.concatenate([to_sort, found[~is_first]])
         contents = [_contents(texts, to_sort, length), pa.nulls((~is_first).sum(), pa.binary())]
         columns = {
-            "part": ((sent["key"] >> 32) % parts).astype(np.int32),
-            "key": sent["key"].astype(np.int32),
+            "key": (sent["key"] >> 16).view(np.int64),
             "doc_id": ids[sent["text"]],
             "start": sent["start"],
             "windows": sent["windows"],
@@ -145,13 +145,18 @@ def _sorted_out(corpus: Corpus, length: int, crowds: tuple[int, int]) -> DataFra
         }
         return pa.table(columns)
 
-    def sort_part(part: pa.Table) -> pa.Table:
-        return _repeats_in_part(part, length)
+    def sort_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spans in _repeats_by_part(batches, length):
+            yield from spans.to_batches()
 
     space = KeySpace.holding(2 * corpus.size // (length - gram + 2), bundles.width)
-    schema = "part int, key int, doc_id long, start int, windows int, content binary"
-    by_part = spread(bundles.with_corpus_counts(sight, space, send, schema), "part", parts)
-    return by_part.applyInArrow(sort_part, "doc_id long, start long, end long")
+    schema = "key long, doc_id long, start int, windows int, content binary"
+    sent = bundles.with_corpus_counts(sight, space, send, schema)
+    return (
+        sent.repartition(tasks_for(sent, bundles.count), "key")
+        .sortWithinPartitions("key", "doc_id", "start")
+        .mapInArrow(sort_parts, "doc_id long, start long, end long")
+    )
 
 
 def _contents(texts: Ragged, found: np.ndarray, length: int) -> pa.Array:
@@ -174,14 +179,32 @@ def _split_up(texts: Ragged, found: np.ndarray, length: int, gram: int) -> np.nd
     return finer
 
 
-def _repeats_in_part(part: pa.Table, length: int) -> pa.Table:
-    certain = part.filter(pc.is_null(part["content"]))
-    spans = [_spans(certain, 0, certain["windows"].to_numpy(), length)]
-    rest = part.drop_null().sort_by([(name, "ascending") for name in ("key", "doc_id", "start")])
-    borders = np.append(runs(rest["key"].to_numpy())[0], len(rest))
-    for keys in portions(Ragged.of_bytes(rest["content"]).offsets[borders], PIECE_BYTES):
-        spans.append(_repeats_by_sorting(rest[borders[keys.start] : borders[keys.stop]], length))
-    return pa.concat_tables(spans)
+def _repeats_by_part(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:
+    """Sort stretches that stream in by key, in parts of whole keys and bounded size.
+
+    Those without content are known repeats. Of a key that outgrows a part, only the first of any
+    equal stretches is held on to, so a passage in every document takes no more memory than others.
+    """
+
+    def wholly(found: pa.Table) -> pa.Table:
+        return _spans(found, 0, found["windows"].to_numpy(), length)
+
+    unfinished: list[pa.Table] = []
+    for batch in map(pa.table, batches):
+        yield wholly(batch.filter(batch["content"].is_null()))
+        held = pa.concat_tables([*unfinished, batch.drop_null()])
+        if not len(borders := runs(held["key"].to_numpy())[0]):
+            continue
+        for keys in portions(Ragged.of_bytes(held["content"]).offsets[borders], PIECE_BYTES):
+            yield _repeats_by_sorting(held[borders[keys.start] : borders[keys.stop]], length)
+        last = held[borders[-1] :]
+        if last["content"].nbytes > PIECE_BYTES:
+            is_first = _first_occurrences(last["content"].combine_chunks())
+            yield wholly(last.filter(~is_first))
+            last = last.filter(is_first)
+        unfinished = [last]
+    for last in unfinished:
+        yield _repeats_by_sorting(last, length)
 
 
 def _repeats_by_sorting(found: pa.Table, length: int) -> pa.Table:

@@ -14,6 +14,7 @@ from cablake.llm.arrays import Ragged
 from cablake.llm.minimizers import stretches
 from cablake.llm.repeats import CROWDS, cut_repeats, repeated_spans, without_repeats
 from cablake.llm.suffix_sort import PRIME, sort_suffixes
+from cablake.session import default_settings
 from cablake.sources.tables import local_table
 from tests.llm.builders import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 
@@ -75,6 +76,14 @@ def test_spans_of_copies_passages_loops_and_long_texts(spark, length, crowds):
     assert sorted(found.collect()) == expected_spans(dict(enumerate(texts)), length)
 
 
+def test_a_key_that_outgrows_a_part_and_a_batch_loses_nothing(spark, monkeypatch):
+    monkeypatch.setattr("cablake.llm.repeats.PIECE_BYTES", 300)
+    texts = [f"{prose(n % 7, 5)} {prose(99, 25)} {prose(n, 5)}" for n in range(40)]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        found = repeated_spans(documents(spark, texts)).collect()
+    assert sorted(found) == expected_spans(dict(enumerate(texts)), 100)
+
+
 def test_odd_rows_pass_and_partly_covered_characters_stay(spark):
     passage = prose(0, 30).encode("ascii", "ignore").decode()
     rows = [(1, f"é{passage}é"), *[(2, f"©{passage}è")] * 2, (3, f" {passage}"), (None, passage)]
