@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.operators.joins import Lookup
-from cablake.sources.scratch import materialize
+from cablake.sources.scratch import Passes, materialize
 
 # A path is ranked by one number: its cost, then its legs, then a bit that is set if it is new.
 LEG, COST_SHIFT = 2, 21
@@ -25,8 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     given = materialize(edges.select(*_downward(F.col("source"), F.col("target"))).distinct())
     links = given.where(F.col("node") != F.col("component"))
+    passes = Passes(edges.sparkSession)
     while True:
-        links = materialize(_move_to_parents(links))
+        links = passes.store(_move_to_parents(links))
         if links.where("moved").isEmpty():
             break
     ends = links.select(F.explode(F.array("node", "component")).alias("node"), "component")
@@ -68,9 +69,11 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     edges = edges.where("source != target").select("source", "target", step)
     onward = Lookup(edges.toDF("target", "beyond", "step"))
     candidates = onward.rows.selectExpr("target AS source", "beyond AS target", "step + 1 AS rank")
+    passes = Passes(edges.sparkSession)
     while True:
         # A known path beats an equal new one, and so is not extended again.
-        paths = materialize(candidates.groupBy("source", "target").agg(F.min("rank").alias("rank")))
+        best = candidates.groupBy("source", "target").agg(F.min("rank").alias("rank"))
+        paths = passes.store(best)
         improved = paths.where("rank % 2 = 1")
         if improved.isEmpty():
             break

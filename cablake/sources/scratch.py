@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cablake.session import is_local
-from cablake.sources.storage import Location
+from cablake.sources.storage import Location, OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,6 +27,20 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
+class Passes:
+    """Stores the passes of an iteration, each of which reads only the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._root, self._own, self._count = scratch_folder(spark, "passes"), OwnFolders(), 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and remove the pass before once this one is safe."""
+        self._count += 1
+        stored = materialize(rows, self._own.claim(self._root / f"pass-{self._count}"))
+        self._own.remove(self._root / f"pass-{self._count - 1}")
+        return stored
+
+
 def _scratch_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cablake.schemas import MONTH
 from cablake.session import default_settings, run_side_by_side, shuffle_width, shuffles_sized_for
 from cablake.sources.monthly import UnfinishedMonthError, valid_month
-from cablake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from cablake.sources.scratch import CHECKPOINT_SETTING, Passes, materialize, scratch_folder
+from cablake.sources.storage import Location, OwnFolders
 from tests.builders import files_under, raw_trip, table, values, write_file
 from tests.comparison import plan_of
 
@@ -97,3 +98,17 @@ def test_a_failing_step_is_reported_after_the_others_have_run(spark):
     with pytest.raises(ZeroDivisionError):
         run_side_by_side(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
     assert done == [3]
+
+
+def test_only_the_latest_pass_of_an_iteration_is_kept(spark):
+    passes = Passes(spark)
+    first = passes.store(spark.range(3))
+    second = passes.store(first.selectExpr("id + 1 AS id"))
+    assert sorted(second.collect()) == [(1,), (2,), (3,)]
+    assert not any(Location(spark, file).exists() for file in first.inputFiles())
+
+
+def test_a_writer_cannot_remove_a_folder_that_was_there_before(folder):
+    own = OwnFolders()
+    assert not own.remove(own.claim(folder))
+    assert folder.exists()
