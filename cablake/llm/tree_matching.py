@@ -4,7 +4,6 @@ Two nodes match only if their labels are equal and their parents match, and matc
 of siblings. Blocks with equal text count double.
 """
 
-import json
 from dataclasses import dataclass
 
 from cablake.llm.dom import Node
@@ -22,17 +21,17 @@ class Outline:
     digests: frozenset[int]
 
     @staticmethod
-    def write(root: Node) -> str:
+    def entries_of(root: Node) -> list[tuple]:
+        """The parent's number, the label and the digest of each node."""
         nodes = [(root, 0)]
         for number, (node, _) in enumerate(nodes):
             nodes += [(child, number) for child in node.children[: OUTLINE_NODES - len(nodes)]]
-        entries = [(parent, node.label, node.digest) for node, parent in nodes]
-        return json.dumps(entries, separators=(",", ":"))
+        return [(parent, node.label, node.digest) for node, parent in nodes]
 
     @classmethod
-    def read(cls, written: str) -> "Outline":
+    def of_entries(cls, entries: list) -> "Outline":
         nodes: list[Node] = []
-        for parent, label, digest in json.loads(written):
+        for parent, label, digest in entries:
             node = Node(label.partition(".")[0], label)
             node.digest = digest
             if nodes:

@@ -9,9 +9,11 @@ Pages are read three times, and not shuffled as long as the wrappers fit in a br
 """
 
 import json
-from collections import Counter, defaultdict
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from itertools import takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,36 +31,47 @@ AGREEMENT = 0.75
 CAPTIONS = frozenset("caption dt h2 h3 h4 h5 h6 th".split())
 # So many pages must agree before they overrule what a page itself marks as its article.
 QUORUM = 3
+RECENT_HOSTS = 64
 VOTES = "votes array<struct<exemplar int, node int, parent int, is_same boolean, is_slot boolean>>"
 
 
+class Wrapper(NamedTuple):
+    """An exemplar's outline, and by node number, the pages that attest to template and slots."""
+
+    outline: Outline
+    template: dict[int, int]
+    slots: dict[int, int]
+
+
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrappers`` (JSON) for a table with ``url`` and ``html``.
+    """``host`` and ``wrappers`` (compressed JSON) for a table with ``url`` and ``html``.
 
     Every page with a host votes, unless it is a copy or near copy of the exemplar in question.
     """
 
-    def outline(htmls: pa.Array) -> dict:
-        return {"outline": [Outline.write(root) for root in _trees(htmls)]}
+    def outline(exemplars: pa.Array) -> dict:
+        drafts = ([(Outline.entries_of(r), [], []) for r in _trees(e.values)] for e in exemplars)
+        return {"wrappers": list(map(_pack, drafts))}
 
-    def vote(htmls: pa.Array, outlines: pa.Array) -> dict:
-        read = {w: Outline.read(w) for w in outlines.flatten().unique().to_pylist()}
-        by_page = zip(_trees(htmls), outlines.to_pylist())
-        return {"votes": [list(_votes(root, [read[w] for w in own])) for root, own in by_page]}
+    def vote(htmls: pa.Array, packed: pa.Array) -> dict:
+        by_page = zip(_trees(htmls), packed.to_pylist())
+        return {"votes": [list(_votes(root, unpacked[own])) for root, own in by_page]}
+
+    def settle(packed: pa.Array, tallies: pa.Array) -> dict:
+        return {"wrappers": [_settle(d.as_py(), own.as_py()) for d, own in zip(packed, tallies)]}
 
     hosted = _hosted(pages).drop("row").where("host IS NOT NULL AND length(html) > 0")
-    draw = F.xxhash64("html")
-    chosen = hosted.groupBy("host", F.pmod(draw, F.lit(EXEMPLARS))).agg(
-        F.min_by("html", draw).alias("html")
-    )
-    exemplars = Lookup(
-        with_computed(chosen, [F.col("html")], outline, "outline string")
+    draw, unpacked = F.xxhash64("html"), _RecentWrappers()
+    chosen = (
+        hosted.groupBy("host", F.pmod(draw, F.lit(EXEMPLARS)))
+        .agg(F.min_by("html", draw).alias("html"))
         .groupBy("host")
-        .agg(F.sort_array(F.collect_set("outline")).alias("outlines"))
+        .agg(F.sort_array(F.collect_list("html")).alias("html"))
     )
-    met = exemplars.join_to(hosted, ["host"])
+    drafts = Lookup(with_computed(chosen, [F.col("html")], outline, "wrappers binary").drop("html"))
+    met = drafts.join_to(hosted, ["host"])
     tallies = (
-        with_computed(met, [F.col("html"), F.col("outlines")], vote, VOTES)
+        with_computed(met, [F.col("html"), F.col("wrappers")], vote, VOTES)
         .selectExpr("host", "inline(votes)")
         .groupBy("host", "exemplar", "node", "parent")
         .agg(
@@ -67,10 +80,11 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             F.count_if("is_slot").alias("slot"),
         )
         .groupBy("host")
-        .agg(F.expr("collect_list(struct(exemplar, node, parent, pages, same, slot)) AS tallies"))
+        .agg(F.expr("collect_list(array(exemplar, node, parent, pages, same, slot)) AS tallies"))
     )
-    together = F.to_json(F.struct("outlines", F.sort_array("tallies").alias("tallies")))
-    return exemplars.rows.join(tallies, "host").select("host", together.alias("wrappers"))
+    sources = [F.col("wrappers"), F.sort_array("tallies")]
+    settled = with_computed(drafts.rows.join(tallies, "host"), sources, settle, "wrappers binary")
+    return settled.select("host", "wrappers")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -82,11 +96,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     their names.
     """
 
-    def extract(htmls: pa.Array, written: pa.Array) -> dict:
-        read = {one: _Wrapper.read_all(one) for one in written.unique().to_pylist()}
-        by_page = zip(_trees(htmls), written.to_pylist())
-        return {"text": [_main_text(root, read[one]) for root, one in by_page]}
+    def extract(htmls: pa.Array, packed: pa.Array) -> dict:
+        by_page = zip(_trees(htmls), packed.to_pylist())
+        return {"text": [_main_text(root, unpacked[own]) for root, own in by_page]}
 
+    unpacked = _RecentWrappers()
     known = Lookup(induce_wrappers(pages) if wrappers is None else wrappers)
     met = known.join_to(_hosted(pages), ["host"], "left")
     extracted = with_computed(met, [F.col("html"), F.col("wrappers")], extract, "text string")
@@ -103,11 +117,11 @@ def _trees(htmls: pa.Array) -> Iterator[Node]:
     return (parse(page.decode(errors="replace")) for page in htmls.to_pylist())
 
 
-def _votes(root: Node, outlines: list[Outline]) -> Iterator[tuple]:
+def _votes(root: Node, wrappers: list[Wrapper]) -> Iterator[tuple]:
     """Exemplar, node, its parent, and whether it has the same text or holds the page's article."""
     digests = {node.digest for node in root.walk()}
     guess = _find_article(root, set())
-    for exemplar, outline in enumerate(outlines):
+    for exemplar, (outline, _, _) in enumerate(wrappers):
         pairs = outline.align(root, digests)
         same = {own for own, other in pairs if own.text and own.digest == other.digest}
         if _is_copy(root, guess, same):
@@ -129,33 +143,37 @@ def _is_copy(root: Node, article: Node, same: set[Node]) -> bool:
     return sum(node.chars for node in same) >= 0.9 * root.chars
 
 
-class _Wrapper:
-    """An exemplar's outline, with what the host's pages say about its nodes."""
-
-    def __init__(self, outline: str, tallies: list[dict]):
-        self.outline = Outline.read(outline)
-        pages = {tally["node"]: tally["pages"] for tally in tallies if not tally["same"]}
-        self.template = {
-            tally["node"]: tally["same"]
-            for tally in tallies
-            if tally["same"] and tally["same"] >= AGREEMENT * pages[tally["parent"]]
-        }
-        self.slots = {
-            tally["node"]: tally["slot"]
-            for tally in tallies
-            if tally["slot"] >= max(QUORUM, AGREEMENT * tally["pages"])
-        }
-
-    @classmethod
-    def read_all(cls, written: str | None) -> list["_Wrapper"]:
-        host = json.loads(written) if written else {"outlines": [], "tallies": []}
-        by_exemplar = defaultdict(list)
-        for tally in host["tallies"]:
-            by_exemplar[tally["exemplar"]].append(tally)
-        return [cls(host["outlines"][exemplar], own) for exemplar, own in by_exemplar.items()]
-
-
-def _main_text(root: Node, wrappers: list[_Wrapper]) -> str:
+def _settle(drafts: bytes, tallies: list[list[int]]) -> bytes:
+    """Fill in the template and the slots of a host's wrappers from the votes of its pages."""
+    wrappers = json.loads(zlib.decompress(drafts))
+    holding = {(exemplar, node): pages for exemplar, node, _, pages, same, _ in tallies if not same}
+    for exemplar, node, parent, pages, same, slot in tallies:
+        _, template, slots = wrappers[exemplar]
+        if same and same >= AGREEMENT * holding[exemplar, parent]:
+            template.append((node, same))
+        if slot >= max(QUORUM, AGREEMENT * pages):
+            slots.append((node, slot))
+    return _pack(wrappers)
+
+
+def _pack(wrappers: list) -> bytes:
+    return zlib.compress(json.dumps(wrappers).encode())
+
+
+class _RecentWrappers(dict):
+    """Packed wrappers to unpacked ones, for the hosts that a task has met lately."""
+
+    def __missing__(self, packed: bytes | None) -> list[Wrapper]:
+        if len(self) == RECENT_HOSTS:
+            self.clear()
+        self[packed] = [
+            Wrapper(Outline.of_entries(entries), dict(template), dict(slots))
+            for entries, template, slots in (json.loads(zlib.decompress(packed)) if packed else [])
+        ]
+        return self[packed]
+
+
+def _main_text(root: Node, wrappers: list[Wrapper]) -> str:
     digests = {node.digest for node in root.walk()}
     marked = _marked_article(root)
     protected = set(marked.walk()) if marked else set()

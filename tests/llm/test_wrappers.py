@@ -88,7 +88,8 @@ def test_blocks_of_careless_markup(page, blocks):
 
 def test_matching_keeps_order_and_levels_and_prefers_equal_text():
     page = parse("<div><p>new<p>newer<p>same</div><ul><li>x</ul><h2>deep</h2>")
-    other = Outline.read(Outline.write(parse("<ul></ul><div><p>old<p>same<h2>deep</h2></div>")))
+    exemplar = parse("<ul></ul><div><p>old<p>same<h2>deep</h2></div>")
+    other = Outline.of_entries(Outline.entries_of(exemplar))
     pairs = other.align(page, {node.digest for node in page.walk()})
     assert sorted(own.text or own.tag for own, _ in pairs) == ["body", "div", "new", "same"]
 
