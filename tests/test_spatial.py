@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from cablake.operators.spatial import PolygonIndex, with_nearest_site
-from cablake.plans.requests import REQUESTS_PER_TASK, match_to_trips
+from cablake.plans.requests import ROWS_PER_TASK, match_to_trips
 from cablake.schemas import FARE_REQUEST_SCHEMA
 from cablake.sources.tables import local_table
 from tests.builders import NAN, ZONE_SCHEMA, at, box, fare_request, raw_trip, staged, table, zone
@@ -88,7 +88,7 @@ def test_a_request_gets_the_earliest_then_cheapest_trip_that_fits(spark):
 
 
 def test_a_crowd_of_requests_in_one_place_is_matched_in_full(spark):
-    crowd = 3 * REQUESTS_PER_TASK
+    crowd = 3 * ROWS_PER_TASK
     asked = table(spark, [fare_request(number) for number in range(crowd)], FARE_REQUEST_SCHEMA)
     trips = staged(spark, [raw_trip(Fare_Amt=fare) for fare in range(5, 55)])
     outcomes = match_to_trips(asked, trips).groupBy("candidates", "fare_amt").count()
