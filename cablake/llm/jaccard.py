@@ -26,7 +26,7 @@ from cablake.llm.copies import Corpus, distinct_texts, document_key
 from cablake.llm.prefix_tree import PrefixTree
 from cablake.llm.words import BYTES_PER_WORD, shingle_sets
 from cablake.operators.graphs import connected_components
-from cablake.operators.joins import Lookup
+from cablake.operators.joins import Lookup, salted_join
 from cablake.sources.scratch import materialize
 
 # A block holds about this many sets, or fewer if they have more shingles than this on average.
@@ -49,8 +49,8 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``representative``: its first exact copy, or itself."""
-        sizes = Lookup(self._sets.selectExpr("doc_id AS original", "size"))
-        return sizes.join_to(self._corpus.listing, ["original"]).selectExpr(
+        sizes = self._sets.selectExpr("doc_id AS original", "size")
+        return salted_join(self._corpus.listing, sizes, ["original"]).selectExpr(
             "doc_id", "size AS n_shingles", "IF(size > 0, original, doc_id) AS representative"
         )
 
@@ -113,13 +113,13 @@ class JaccardJoin:
         """``anchor``, ``doc_id``, ``size``, and its ``block`` among the group's ``blocks``."""
         token = F.explode(F.slice("tokens", 1, F.col("prefix")))
         rarest = self._sets.select("doc_id", "size", token.alias("token"))
-        anchors = Lookup(
+        anchors = materialize(
             rarest.groupBy("token")
             .agg(F.min("doc_id").alias("anchor"), F.count("*").alias("holders"))
             .where("holders > 1")
             .drop("holders")
         )
-        members = materialize(anchors.join_to(rarest, ["token"]).drop("token").distinct())
+        members = materialize(salted_join(rarest, anchors, ["token"]).drop("token").distinct())
         groups = Lookup(members.groupBy("anchor").agg(self._blocks_needed().alias("blocks")))
         block = portion_of(F.col("blocks"), "doc_id")
         return groups.join_to(members, ["anchor"]).withColumn("block", block)
