@@ -25,7 +25,8 @@ from cablake.operators.ordered import top_rows
 from cablake.sources.scratch import materialize
 
 MIN_SEGMENTS = 8
-SEGMENT_VECTORS = 2**15
+# The walk finds fewer of the true neighbours in a larger segment, so this bounds recall from below.
+SEGMENT_VECTORS = 2**14
 # A segment's hosts are dealt into this many blocks, and a vector is sent to each block only once.
 HOST_BLOCKS = 2
 # One task searches a segment for this many queries.
@@ -45,13 +46,13 @@ class NeighbourGraph:
     degree: int
 
 
-def build_graph(rows: DataFrame, degree: int = 24, tolerance: float = 0.1) -> NeighbourGraph:
+def build_graph(rows: DataFrame, degree: int = 32, tolerance: float = 0.1) -> NeighbourGraph:
     """Index every row, until a pass replaces at most the share ``tolerance`` of all links."""
     embeddings = Embeddings(rows)
     segments = max(MIN_SEGMENTS, -(-embeddings.count // SEGMENT_VECTORS))
 
     # The first meetings are random ones.
-    hosts = max(1, embeddings.count // segments // (2 * degree))
+    hosts = max(1, embeddings.count // segments // (3 * degree // 2))
     meetings = F.array(*(portion_of(hosts, "vec_id", F.lit(n)) + n * hosts for n in range(6)))
     graph = embeddings.distinct.select(
         "vec_id",
@@ -70,7 +71,7 @@ def build_graph(rows: DataFrame, degree: int = 24, tolerance: float = 0.1) -> Ne
 
 
 def search(
-    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 64, skip_own_id: bool = False
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 128, skip_own_id: bool = False
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's ``k`` best finds.
 
@@ -160,7 +161,7 @@ def _compare_guests(guests: pa.Table, dimensions: int, degree: int) -> pa.Table:
     order = np.lexsort([scramble(ids[visits.owners] + visits.values), visits.values])
 
     # A host's guests sit at tables of bounded size, so a hub costs no more per guest than others.
-    seats = ranges(0, runs(visits.values[order])[1]) % (5 * degree // 2)
+    seats = ranges(0, runs(visits.values[order])[1]) % (2 * degree)
     tables = np.full(((seats == 0).sum(), seats.max(initial=0) + 1), -1)
     tables[np.cumsum(seats == 0) - 1, seats] = visits.owners[order]
 
