@@ -7,6 +7,10 @@
 3. Only the remaining vectors are fetched, and only pairs that the bounds leave open are recomputed,
    in double precision. A pair is counted in the first band that it shares. Crowded buckets are cut
    into blocks, and a task returns one row per vector, never its pairs.
+
+A huge group of near copies would still cost its square. But vectors within half the threshold's
+angle of one centre are all linked with each other, so around the centres of the most crowded
+buckets, only the pairs that reach outside such a ball are looked at.
 """
 
 import math
@@ -17,16 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.llm.arrays import Ragged, smallest_linked
+from cablake.llm.arrays import ArrowColumn, Ragged, smallest_linked
 from cablake.llm.binary_codes import CODE_COLUMNS, Quantiser, unit_rows
 from cablake.llm.columns import portion_of, with_computed
 from cablake.llm.vectors import Embeddings, matrix, paired_products
 from cablake.operators.graphs import connected_components
 from cablake.operators.joins import Lookup
+from cablake.operators.ordered import top_rows
 from cablake.sources.scratch import materialize
 
 BUCKET_VECTORS = 256
 BLOCK_VECTORS = 512
+BUCKET = ["band", "key"]
+# So many buckets each give a centre, the mean of so many members. That affects speed alone.
+MAX_BALLS = 64
+CENTRE_SAMPLE = 64
+NO_BALL = -1
 # A true link falls this many standard deviations short of its estimate's mean once in 3 million.
 CONFIDENCE_SIGMAS = 5.0
 
@@ -52,7 +62,8 @@ def near_duplicate_vectors(
     linker = _Linker.sized_for(embeddings.count, embeddings.dimensions, threshold, miss_rate, seed)
     schema = f"{CODE_COLUMNS}, keys array<long>"
     coded = materialize(with_computed(embeddings.distinct, [F.col("vector")], linker.code, schema))
-    found = materialize(_links_by_tile(coded, linker, block_vectors))
+    coded = _with_balls(coded, linker, block_vectors)
+    found = materialize(_links_by_tile(coded, linker, block_vectors).union(_links_in_balls(coded)))
 
     degrees = found.groupBy("original").agg(F.sum("links").alias("links"))
     groups = connected_components(found.selectExpr("original AS source", "root AS target"))
@@ -65,31 +76,80 @@ def near_duplicate_vectors(
     )
 
 
-def _links_by_tile(coded: DataFrame, linker: "_Linker", block_vectors: int) -> DataFrame:
-    bucket = ["band", "key"]
-    members = coded.select(
-        "vec_id", "code", "first_factor", "second_factor", F.posexplode("keys").alias(*bucket)
+def _with_balls(coded: DataFrame, linker: "_Linker", block_vectors: int) -> DataFrame:
+    """Add ``ball``, the first centre that lies within half the threshold's angle."""
+    members = coded.select("vec_id", "vector", F.posexplode("keys").alias(*BUCKET))
+    crowded = members.groupBy(BUCKET).count().where(F.col("count") > block_vectors)
+    fullest = F.broadcast(crowded.orderBy(F.desc("count"), *BUCKET).limit(MAX_BALLS))
+    samples = (
+        top_rows(members.join(fullest, BUCKET), BUCKET, [F.xxhash64("vec_id")], CENTRE_SAMPLE)
+        .groupBy("count", *BUCKET)
+        .agg(F.collect_list("vector").alias("vectors"))
+        .toArrow()
+        .sort_by([("count", "descending")])
     )
-    blocks = F.ceil(F.count("*") / block_vectors).cast("int").alias("blocks")
-    crowded = Lookup(members.groupBy(bucket).agg(blocks).where("blocks > 1"))
-    members = crowded.join_to(members, bucket, "left")
+    if not len(samples):
+        return coded.withColumn("ball", F.lit(NO_BALL).cast("long"))
+    centres = unit_rows(np.array([linker.units(s.values).sum(axis=0) for s in samples["vectors"]]))
+    least_cosine = math.cos(math.acos(linker.threshold) / 2) + 1e-9
+
+    def place(vectors: pa.Array) -> dict:
+        inside = linker.units(vectors) @ centres.T >= least_cosine
+        return {"ball": np.where(inside.any(axis=1), inside.argmax(axis=1), NO_BALL)}
+
+    return materialize(with_computed(coded, [F.col("vector")], place, "ball long"))
+
+
+def _links_in_balls(coded: DataFrame) -> DataFrame:
+    inside = coded.where(F.col("ball") != NO_BALL)
+    balls = inside.groupBy("ball").agg(F.sum("copies").alias("all"), F.min("vec_id").alias("root"))
+    return inside.join(F.broadcast(balls), "ball").selectExpr("vec_id", "all - copies", "root")
+
+
+def _links_by_tile(coded: DataFrame, linker: "_Linker", block_vectors: int) -> DataFrame:
+    """The links that no ball contains. A vector's ``partners`` are the blocks that it meets."""
+    codes = ["code", "first_factor", "second_factor"]
+    members = coded.select("vec_id", "ball", *codes, F.posexplode("keys").alias(*BUCKET))
+    members = _crowded_buckets(members, block_vectors).join_to(members, BUCKET, "left")
     suspects = (
-        members.where("blocks IS NULL")
-        .groupBy(bucket)
-        .applyInArrow(lambda codes: linker.suspects(codes), "band int, key long, vec_id long")
-        .withColumn("blocks", F.lit(1))
-        .union(members.where("blocks IS NOT NULL").select(*bucket, "vec_id", "blocks"))
+        members.where("outer IS NULL")
+        .groupBy(BUCKET)
+        .applyInArrow(lambda bucket: linker.suspects(bucket), "band int, key long, vec_id long")
+        .withColumns({"block": F.lit(0), "partners": F.lit(1)})
+    )
+    is_inner, inner, outer = F.col("ball") == F.col("main_ball"), F.col("inner"), F.col("outer")
+    block = F.when(is_inner, outer + portion_of(inner, "vec_id"))
+    crowd = members.where(outer.isNotNull()).select(
+        *BUCKET,
+        "vec_id",
+        block.otherwise(portion_of(outer, "vec_id")),
+        F.when(is_inner, outer).otherwise(outer + inner),
     )
     return (
-        suspects.join(coded.hint("merge"), "vec_id")
-        .withColumn("block", portion_of(F.col("blocks"), "vec_id"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        suspects.union(crowd)
+        .where("partners > 0")
+        .join(coded.hint("merge"), "vec_id")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy(*bucket, "low", "high")
+        .groupBy(*BUCKET, "low", "high")
         .applyInArrow(lambda tile: linker.links(tile), "original long, links long, root long")
     )
 
 
+def _crowded_buckets(members: DataFrame, block_vectors: int) -> Lookup:
+    """Each one's ``main_ball``, and the blocks needed for its ``inner`` and ``outer`` members."""
+    main = F.max(F.when(F.col("ball") != NO_BALL, F.struct("count", "ball")))
+    inner, everyone = F.zeroifnull(main["count"]), F.sum("count")
+    by_ball = members.groupBy(*BUCKET, "ball").count()
+    buckets = by_ball.groupBy(BUCKET).agg(
+        main["ball"].alias("main_ball"),
+        F.ceil(inner / block_vectors).cast("int").alias("inner"),
+        F.ceil((everyone - inner) / block_vectors).cast("int").alias("outer"),
+        (everyone > block_vectors).alias("is_crowded"),
+    )
+    return Lookup(buckets.where("is_crowded").drop("is_crowded"))
+
+
 @dataclass(frozen=True)
 class _Linker:
     """What the tasks do. ``planes`` is by dimension, band and bit."""
@@ -107,9 +167,11 @@ class _Linker:
         planes = random.standard_normal((dimensions, bands, bits), np.float32)
         return cls(Quantiser.at_random(dimensions, random), planes, threshold)
 
+    def units(self, vectors: ArrowColumn) -> np.ndarray:
+        return unit_rows(matrix(vectors, len(self.planes)))
+
     def code(self, vectors: pa.Array) -> dict:
-        dimensions, bands, bits = self.planes.shape
-        units = unit_rows(matrix(vectors, dimensions))
+        units, (_, bands, bits) = self.units(vectors), self.planes.shape
         keys = [(units @ self.planes[:, band] > 0) @ 2 ** np.arange(bits) for band in range(bands)]
         by_vector = Ragged.of_lengths(np.column_stack(keys).ravel(), np.full(len(units), bands))
         return {**self.quantiser.encode(units), "keys": by_vector.to_lists()}
@@ -128,13 +190,15 @@ class _Linker:
         band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
         open_pairs = self._open_pairs(tile.take(left), tile.take(right))
+        balls = tile["ball"].to_numpy()
+        open_pairs &= (balls[left, None] != balls[right]) | (balls[right] == NO_BALL)
         keys = Ragged.of_lists(tile["keys"]).values.reshape(len(ids), -1)
         for earlier in keys.T[:band]:
             open_pairs &= earlier[left, None] != earlier[right]
         one, other = np.nonzero(np.triu(open_pairs, 1) if low == high else open_pairs)
         one, other = left[one], right[other]
 
-        units = unit_rows(matrix(tile["vector"], len(self.planes)))
+        units = self.units(tile["vector"])
         is_link = paired_products(units, one, units, other) >= self.threshold
         one, other = one[is_link], other[is_link]
         links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(ids))

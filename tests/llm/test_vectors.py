@@ -82,8 +82,9 @@ def test_links_and_groups_of_clusters_chains_and_copies(spark, block_vectors):
     centres = random.standard_normal((300, 32))
     cluster = centres[0] + 0.22 * random.standard_normal((120, 32))
     chain = [np.cos(n / 5) * centres[1] + np.sin(n / 5) * centres[2] for n in range(12)]
-    scaled = centres[3:5] * [[1e200], [-1]]
-    vectors = random.permutation(np.vstack([centres, cluster, chain, cluster[[0] * 30], scaled]))
+    core_and_fringe = centres[5] + random.standard_normal((150, 32)) * random.random((150, 1)) / 3
+    copies = [*cluster[[0] * 30], *core_and_fringe[:20], *centres[3:5] * [[1e200], [-1]]]
+    vectors = random.permutation(np.vstack([centres, cluster, chain, core_and_fringe, copies]))
     units = unit_rows(vectors)
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
     labels = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
@@ -93,6 +94,13 @@ def test_links_and_groups_of_clusters_chains_and_copies(spark, block_vectors):
     assert sorted(found.collect()) == expected
 
 
+def test_a_huge_tight_group_is_counted_without_looking_at_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr("cablake.llm.similar_vectors.paired_products", None)
+    vectors = np.arange(1, 17) + np.random.default_rng(0).standard_normal((20_000, 16)) / 1e6
+    found = near_duplicate_vectors(embeddings(spark, vectors.tolist()))
+    assert found.select("n_links", "component_id").distinct().collect() == [(19_999, 0)]
+
+
 def test_unusable_vectors_link_with_nothing_and_a_repeated_row_counts_once(spark):
     rows = [*enumerate(UNUSABLE * 2), *[(20, [1.0, 0.0])] * 2, (21, [2.0]), (None, [1.0, 0.0])]
     table = with_clashing_columns(local_table(spark, rows, "vec_id long, embedding array<float>"))
