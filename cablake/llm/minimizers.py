@@ -44,7 +44,7 @@ def stretches(texts: Ragged, length: int, gram: int) -> np.ndarray:
         moves = np.flatnonzero(is_new)
         owners = texts.offsets.searchsorted(moves + origin, "right") - 1
         inside = moves + origin <= last_starts[owners]
-        keys = lowest[moves] >> 16
+        keys = hashes[lowest[moves] & 0xFFFF]
 
         firsts, weights = runs(keys, owners, inside)
         part = np.empty(len(firsts), STRETCH)

@@ -137,7 +137,7 @@ def _sorted_out(corpus: Corpus, length: int, crowds: tuple[int, int]) -> DataFra
         sent = np.concatenate([to_sort, found[~is_first]])
         contents = [_contents(texts, to_sort, length), pa.nulls((~is_first).sum(), pa.binary())]
         columns = {
-            "key": (sent["key"] >> 16).view(np.int64),
+            "key": sent["key"].view(np.int64),
             "doc_id": ids[sent["text"]],
             "start": sent["start"],
             "windows": sent["windows"],
