@@ -22,7 +22,7 @@ from cablake.llm.columns import portion_of
 from cablake.llm.vectors import Embeddings, matrix, one_vector_per_id, paired_products
 from cablake.operators.joins import Lookup
 from cablake.operators.ordered import top_rows
-from cablake.sources.scratch import materialize
+from cablake.sources.scratch import Passes, materialize
 
 MIN_SEGMENTS = 8
 # The walk finds fewer of the true neighbours in a larger segment, so this bounds recall from below.
@@ -61,8 +61,9 @@ def build_graph(rows: DataFrame, degree: int = 32, tolerance: float = 0.1) -> Ne
         F.array().cast("array<double>").alias("scores"),
     )
     visits = graph.withColumn("linked", meetings.cast("array<long>"))
+    passes = Passes(rows.sparkSession)
     while True:
-        graph = materialize(_improve(graph, visits, segments, embeddings.dimensions, degree))
+        graph = passes.store(_improve(graph, visits, segments, embeddings.dimensions, degree))
         new, held = graph.agg(F.sum("new"), F.sum(F.size("neighbours"))).first()
         graph = graph.drop("new")
         if not new or new <= tolerance * held:
