@@ -1,6 +1,7 @@
 """A table addressed by month that a stream appends to, and that can be compacted meanwhile."""
 
 import math
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -63,13 +64,15 @@ class MonthlyLog:
         """The rows of all finished batches."""
         return self._read([self._folder(m, p) for m in self.months() for p in self._current(m)])
 
-    def compact(self, order: str, file_rows: int = FILE_ROWS) -> list[Location]:
-        """Rewrite each month that is not compact into few files, in ``order`` with nulls first.
+    def compact(
+        self, order: str, months: Sequence[str] | None = None, file_rows: int = FILE_ROWS
+    ) -> list[Location]:
+        """Rewrite the months that are not compact into few files, in ``order`` with nulls first.
 
         Folders that are no longer read are removed if this object wrote them. Those of other runs
         are returned, to be deleted by whoever knows that no reader still uses them.
         """
-        months = self.months()
+        months = self.months() if months is None else months
         steps = (partial(self._compact_month, month, order, file_rows) for month in months)
         run_side_by_side(self._location.spark, *steps)
         unread = [folder for month in months for folder in self._superseded(month)]

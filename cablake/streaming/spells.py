@@ -36,7 +36,8 @@ def spells_near(spells: DataFrame, pieces: DataFrame, max_gap: timedelta) -> Dat
     """Those of ``spells`` that lie within ``max_gap`` of a piece of their zone."""
     first, last = F.col("first_pickup"), F.col("last_pickup")
     reaches = pieces.select(ZONE, (first - max_gap).alias("since"), (last + max_gap).alias("until"))
-    count, since, until = reaches.agg(F.count("*"), F.min("since"), F.max("until")).first()
+    extent = reaches.selectExpr("count(*)", "string(min(since))", "string(max(until))")
+    count, *bounds = extent.first()
     if not count:
         return spells.limit(0)
 
@@ -44,7 +45,7 @@ def spells_near(spells: DataFrame, pieces: DataFrame, max_gap: timedelta) -> Dat
         return rows.withColumn("day", F.explode(F.sequence(date_of(start), date_of(end))))
 
     # The outer bounds reach the scan, which skips the files that lie outside them.
-    since, until = (F.lit(str(bound)).cast(WALL_CLOCK) for bound in (since, until))
+    since, until = (F.lit(bound).cast(WALL_CLOCK) for bound in bounds)
     stored = by_day(spells.where((last >= since) & (first <= until)), "first_pickup", "last_pickup")
     wanted = by_day(reaches, "since", "until").toDF("zone", "since", "until", "date")
     overlaps = (last >= F.col("since")) & (first <= F.col("until"))

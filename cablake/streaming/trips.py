@@ -3,6 +3,8 @@
 None has a watermark: pickup clocks can be years off, and a late trip must still count.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +45,11 @@ class StagedTripsStream(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def compact(self, file_rows: int = FILE_ROWS) -> list[Location]:
-        """Rewrite the stored months into few files in pickup order; see `MonthlyLog.compact`."""
-        return self._table.compact(PICKUP, file_rows)
+    def compact(
+        self, months: Sequence[str] | None = None, file_rows: int = FILE_ROWS
+    ) -> list[Location]:
+        """Rewrite ``months``, or all, into few files in pickup order; see `MonthlyLog.compact`."""
+        return self._table.compact(PICKUP, months, file_rows)
 
 
 class DailyMetricsStream(StreamJob):
