@@ -54,6 +54,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class like "has-sidebar" names the layout around an element, not the element.
 LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+# Eight digits are already beyond Unicode, and thousands would be refused by int().
+OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -117,7 +119,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if not self._skipping:
-            self._pending.append(html.unescape(text))
+            self._pending.append(html.unescape(OVERLONG_NUMBER.sub(r"&#\1", text)))
             self._link_chars += len(text.strip()) if self._in_link else 0
             self._is_line_start &= text.isspace()
 

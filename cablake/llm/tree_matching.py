@@ -8,8 +8,10 @@ from dataclasses import dataclass
 
 from cablake.llm.dom import Node
 
-# An outline holds the top levels of a page up to this many nodes, which bounds an alignment.
+# An outline holds the top levels of a page up to this many nodes, and of a long list of siblings
+# this many at either end. That bounds an alignment; what it does not reach counts as varying.
 OUTLINE_NODES = 2048
+END_SIBLINGS = 24
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,8 @@ class Outline:
         """The parent's number, the label and the digest of each node."""
         nodes = [(root, 0)]
         for number, (node, _) in enumerate(nodes):
-            nodes += [(child, number) for child in node.children[: OUTLINE_NODES - len(nodes)]]
+            ends = node.children[:END_SIBLINGS] + node.children[END_SIBLINGS:][-END_SIBLINGS:]
+            nodes += [(child, number) for child in ends[: OUTLINE_NODES - len(nodes)]]
         return [(parent, node.label, node.digest) for node, parent in nodes]
 
     @classmethod

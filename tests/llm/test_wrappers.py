@@ -132,6 +132,8 @@ def test_odd_and_very_large_pages(spark):
         *[(url, "<nav>menu</nav><p>twice", "twice")] * 2,
         (url, "<nav>only a menu</nav>", ""),
         (url, "<div>" * 50_000 + "deep", "deep"),
+        (url, "<p>x" * 20_000, "\n\n".join("x" * 20_000)),
+        (url, f"&#{'9' * 5_000};&#{'0' * 5_000}65;", "\ufffdA"),
         (url, "before" + '<a b="' * 50_000, "before"),
         (url, f"<article><h1>{long[0]}</h1>{body_of(long)}", "\n\n".join(long)),
     ]
