@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 from cablake.llm.arrays import Ragged, runs
-from cablake.llm.columns import portion_of
+from cablake.llm.columns import portion_of, use_small_batches
 from cablake.session import MAX_PARTITIONS, shuffle_width
 
 BUNDLE_BYTES = 6 * 2**20
@@ -99,6 +99,7 @@ class Bundles:
     """Rows with ``doc_id`` and binary ``text``, which hold ``size`` bytes, dealt by ``keys``."""
 
     def __init__(self, rows: DataFrame, size: int, keys: tuple[str, ...] = ("doc_id",)):
+        use_small_batches(rows.sparkSession)
         self.size = size
         self.width = shuffle_width(rows.sparkSession)
         self.count = max(self.width, size // BUNDLE_BYTES)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cablake.llm.arrays import Ragged
-from cablake.llm.columns import text_bytes, with_computed
+from cablake.llm.columns import LARGE_PIECE_BYTES, text_bytes, with_computed
 from cablake.llm.rank_queue import MergeTable, merge_pieces
 
 # How the public 50k byte-level vocabularies cut a text into pre-tokens.
@@ -30,8 +30,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # These bound the broadcast.
 MAX_RANK_FILE_BYTES = 32 * 2**20
 MAX_RANK = 2**21
-# The more text is encoded together, the more often its pre-tokens repeat.
-ENCODING_PIECE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -101,7 +99,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
         return {"token_ids": ids.to_lists(), "n_tokens": ids.lengths}
 
     schema = "token_ids array<int>, n_tokens long"
-    return with_computed(docs, [text_bytes(text)], encode_texts, schema, ENCODING_PIECE_BYTES)
+    return with_computed(docs, [text_bytes(text)], encode_texts, schema, LARGE_PIECE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -129,4 +127,4 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
         return {"packed_ids": packed, "n_tokens": ids.lengths, "decoded": vocabulary.decode(ids)}
 
     schema = "packed_ids binary, n_tokens long, decoded binary"
-    return with_computed(docs, [text_bytes(text)], there_and_back, schema, ENCODING_PIECE_BYTES)
+    return with_computed(docs, [text_bytes(text)], there_and_back, schema, LARGE_PIECE_BYTES)

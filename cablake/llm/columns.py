@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,20 @@ from cablake.llm.arrays import offsets_of, portions
 
 # Tasks work through their rows in pieces of this many bytes, which bounds their memory.
 PIECE_BYTES = 2**20
+# Work that gains from seeing more text at once takes a whole batch as one piece.
+BATCH_BYTES = 3 * 2**20
+LARGE_PIECE_BYTES = BATCH_BYTES + PIECE_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the batches that go to Python, for good, unless the session has its own limit.
+
+    Spark's usual 10,000 rows are tens of megabytes of text, which each task holds several times
+    over outside the heap. Plans read the setting only when they run, so it cannot be taken back.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def text_bytes(name: str = "text") -> Column:
@@ -41,6 +55,7 @@ def with_computed(
     source, which is binary or a list, decides how many rows make a piece. No other column of
     ``rows`` leaves the JVM.
     """
+    use_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 

@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cablake.llm.arrays import Ragged, offsets_of, portions
-from cablake.llm.bundles import ANSWERS, BUNDLE_BYTES, PACKETS, Bundles, KeySpace, spread
-from cablake.llm.columns import text_bytes, unwrapped, with_computed, wrapped
+from cablake.llm.bundles import ANSWERS, PACKETS, Bundles, KeySpace, spread
+from cablake.llm.columns import (
+    LARGE_PIECE_BYTES,
+    text_bytes,
+    unwrapped,
+    use_small_batches,
+    with_computed,
+    wrapped,
+)
 from cablake.llm.count_filter import build_segment, expected_counts, probe_levels, quantise
 from cablake.llm.words import BYTES_PER_WORD, extended, padded, word_fingerprints
 from cablake.sources.scratch import materialize
@@ -74,13 +81,14 @@ def train_ngram_model(docs: DataFrame, order: int = 3, min_count: int = 2) -> Ng
     """
     if order < 1 or min_count < 1:
         raise ValueError("order and min_count must be at least 1")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(text_bytes().alias("text"))
     n_texts, size = _measure(texts)
     space = KeySpace.holding(order * (size // BYTES_PER_WORD + n_texts), MIN_SEGMENTS)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in portions(Ragged.of_bytes(batch["text"]).offsets, BUNDLE_BYTES // 2):
+            for piece in portions(Ragged.of_bytes(batch["text"]).offsets, LARGE_PIECE_BYTES):
                 grams = _ngrams(_tokens(batch["text"][piece]), order)
                 yield from space.pack(0, grams.ravel(), None).to_batches()
 
