@@ -2,10 +2,12 @@
 
 1. Shingles are ordered by how many documents hold them. A document with too many shingles of its
    own can link with nothing and goes no further.
-2. Two similar sets share one of their rarest few shingles. Each of those names an anchor, the first
-   document that has it among its rarest, and documents with a common anchor form a group.
-3. Within a group, sets are stored in a `PrefixTree` and probe it. Large groups are cut into blocks,
-   and a task gets one stored and one probing block.
+2. Two similar sets share one of their rarest few shingles, which for the smaller set is among the
+   fewer still that it is indexed by (Xiao et al., "Efficient similarity joins for near duplicate
+   detection"). Each indexed shingle has an anchor, the first document indexed by it, and documents
+   that reach a common anchor form a group.
+3. Within a group, the indexed sets are stored in a `PrefixTree`, and all sets probe it. Large
+   groups are cut into blocks, and a task gets one stored and one probing block at a time.
 
 A document's set is its distinct shingles of ``width`` words, with A to Z in lower case. With fewer
 words it is the whole sequence as one shingle; a text that is null or has no words has an empty set
@@ -16,7 +18,7 @@ Other columns are ignored, and an empty table gives an empty result.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cablake.llm.arrays import Ragged, smallest_linked
@@ -27,6 +29,7 @@ from cablake.llm.prefix_tree import PrefixTree
 from cablake.llm.words import BYTES_PER_WORD, shingle_sets
 from cablake.operators.graphs import connected_components
 from cablake.operators.joins import Lookup, salted_join
+from cablake.operators.ordered import top_rows
 from cablake.sources.scratch import materialize
 
 # A block holds about this many sets, or fewer if they have more shingles than this on average.
@@ -64,34 +67,28 @@ class JaccardJoin:
         def list_pairs(tile: pa.Table) -> pa.Table:
             ids, sizes = tile["doc_id"].to_numpy(), tile["size"].to_numpy()
             one, other, overlap = _join_tile(tile, percent)
+            low, high = np.sort([ids[one], ids[other]], axis=0)
             jaccard = overlap / (sizes[one] + sizes[other] - overlap)
-            found = pa.table({"doc_id": ids[one], "other_id": ids[other], "jaccard": jaccard})
-            return found.filter(ids[one] < ids[other])
+            found = pa.table({"doc_id": low, "other_id": high, "jaccard": jaccard})
+            return found.filter(low < high)
 
-        everyone = self._members.withColumns({"shelf": F.col("block"), "shelves": F.col("blocks")})
-        tiles = self._tiles(everyone, _below("shelves"), _below("blocks"))
+        tiles = self._tiles(_roles(self._members, 0, stored="is_indexed", probing="true"))
         schema = "doc_id long, other_id long, jaccard double"
         return tiles.applyInArrow(list_pairs, schema).distinct()
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-        The blocks of a large group first meet along a tree, which connects nearly all of a group
-        of near copies in linear time. Only the members left outside the group's largest component
-        then meet every block. No pair that could join two components is skipped.
+        All members of a group first meet its hub, the block with the fewest shingles of their own.
+        That connects nearly all of a large group of near copies in linear time. Only the members
+        left outside the group's largest component then meet the other blocks. No pair that could
+        join two components is skipped.
         """
-        fan_out = 32
-        children = f"sequence(block * {fan_out}, (block + 1) * {fan_out} - 1)"
-        along_tree = self._tiles(
-            self._members.withColumn("shelf", F.col("block")),
-            F.expr(f"array(int(block DIV {fan_out}))"),
-            F.expr(f"filter({children}, child -> child < blocks)"),
-        )
-        labels = materialize(connected_components(self._spanning_links(along_tree)))
-        unsettled = materialize(self._with_strays_shelved(labels))
+        with_hub = _roles(self._members, 0, stored="is_indexed AND is_hub", probing="true")
+        labels = materialize(connected_components(self._spanning_links(with_hub)))
+        unsettled = materialize(self._meetings_of_strays(labels))
         if not unsettled.isEmpty():
-            tiles = self._tiles(unsettled, _below("shelves"), _below("blocks"))
-            labels = connected_components(self._spanning_links(tiles).union(labels))
+            labels = connected_components(self._spanning_links(unsettled).union(labels))
         named = Lookup(labels.toDF("representative", "component"))
         return named.join_to(self.membership(), ["representative"], "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component, representative) AS component_id"
@@ -110,77 +107,89 @@ class JaccardJoin:
         return unwrapped(kept)
 
     def _group_members(self) -> DataFrame:
-        """``anchor``, ``doc_id``, ``size``, and its ``block`` among the group's ``blocks``."""
-        token = F.explode(F.slice("tokens", 1, F.col("prefix")))
-        rarest = self._sets.select("doc_id", "size", token.alias("token"))
+        """``anchor``, ``doc_id``, ``size``, ``is_indexed`` and ``is_hub``."""
+        rarest = self._sets.selectExpr(
+            "*", "posexplode(slice(tokens, 1, prefix)) AS (place, token)"
+        ).selectExpr("doc_id", "size", "own", "token", "place < index_prefix AS is_indexed")
+        anchor = F.min(F.when(F.col("is_indexed"), F.col("doc_id")))
         anchors = materialize(
             rarest.groupBy("token")
-            .agg(F.min("doc_id").alias("anchor"), F.count("*").alias("holders"))
-            .where("holders > 1")
+            .agg(anchor.alias("anchor"), F.count("*").alias("holders"))
+            .where("holders > 1 AND anchor IS NOT NULL")
             .drop("holders")
         )
-        members = materialize(salted_join(rarest, anchors, ["token"]).drop("token").distinct())
-        groups = Lookup(members.groupBy("anchor").agg(self._blocks_needed().alias("blocks")))
-        block = portion_of(F.col("blocks"), "doc_id")
-        return groups.join_to(members, ["anchor"]).withColumn("block", block)
-
-    def _blocks_needed(self) -> Column:
-        load = F.greatest(F.count("*"), F.sum("size") / SHINGLES_PER_SET)
-        return F.ceil(load / self._block_sets).cast("int")
-
-    def _with_strays_shelved(self, labels: DataFrame) -> DataFrame:
-        """The members of the split groups that are not one component yet.
-
-        Those outside the largest component get a ``shelf``, one of the group's ``shelves``.
-        """
+        members = materialize(
+            salted_join(rarest, anchors, ["token"])
+            .groupBy("anchor", "doc_id", "size", "own")
+            .agg(F.max("is_indexed").alias("is_indexed"))
+        )
+        centrality = ["own", "doc_id"]
+        ahead = F.sum("size").over(Window.partitionBy("anchor").orderBy(centrality)) - F.col("size")
+        hubs = Lookup(
+            top_rows(members, ["anchor"], centrality, self._block_sets)
+            .withColumn("ahead", ahead)
+            .where(F.col("ahead") < self._block_sets * SHINGLES_PER_SET)
+            .groupBy("anchor")
+            .agg(F.max(F.struct(centrality)).alias("last"), F.min("own").alias("fewest_own"))
+        )
+        # A partner's own shingles widen the union, and it has no fewer than the group's fewest.
+        can_link = f"100 * (size - own) >= {self._percent} * (size + fewest_own)"
+        is_hub = (F.struct(centrality) <= F.col("last")).alias("is_hub")
+        hopeful = hubs.join_to(members, ["anchor"]).where(can_link)
+        return hopeful.select("anchor", "doc_id", "size", "is_indexed", is_hub)
+
+    def _meetings_of_strays(self, labels: DataFrame) -> DataFrame:
+        """What the hubs left to compare, apart from the pairs within each largest component."""
+        is_left = F.expr("is_indexed AND NOT is_hub")
         labelled = materialize(
-            self._members.where("blocks > 1")
-            .join(labels.toDF("doc_id", "component"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id"))
+            self._members.join(labels.toDF("doc_id", "component"), "doc_id", "left").withColumns(
+                {"component": F.coalesce("component", "doc_id"), "is_left": is_left}
+            )
         )
-        parts = labelled.groupBy("anchor", "component").agg(
-            F.greatest(F.count("*"), F.sum("size") / SHINGLES_PER_SET).alias("load")
+        largest = F.max(F.struct("members", "component"))["component"]
+        groups = (
+            labelled.groupBy("anchor", "component")
+            .agg(F.count("*").alias("members"), F.max("is_left").alias("has_left"))
+            .groupBy("anchor")
+            .agg(largest.alias("largest"), F.expr("max(has_left) AND count(*) > 1 AS is_open"))
         )
-        shelves = F.ceil((F.sum("load") - F.max("load")) / self._block_sets).cast("int")
-        largest = F.max(F.struct("load", "component"))["component"]
-        groups = parts.groupBy("anchor").agg(largest.alias("largest"), shelves.alias("shelves"))
-        is_stray = F.col("component") != F.col("largest")
-        return (
-            Lookup(groups.where("shelves > 0"))
-            .join_to(labelled, ["anchor"])
-            .withColumn("shelf", F.when(is_stray, portion_of(F.col("shelves"), "doc_id")))
+        members = Lookup(groups.where("is_open")).join_to(labelled, ["anchor"])
+        is_stray = "component != largest"
+        return _roles(members, 0, stored=f"is_left AND {is_stray}", probing="true").union(
+            _roles(members, 1, stored=f"is_left AND NOT {is_stray}", probing=is_stray)
         )
 
-    def _tiles(self, members: DataFrame, probed: Column, probing: Column) -> GroupedData:
-        """Sets by anchor, stored shelf and probing block.
-
-        A member probes the shelves in ``probed``. If it has a shelf, it is stored for the blocks
-        in ``probing``.
-        """
+    def _tiles(self, roles: DataFrame) -> GroupedData:
+        """The sets of each meeting, by its stored ``shelf`` and its probing ``block``."""
 
-        def tile(shelf: Column, block: Column) -> Column:
-            return F.struct(shelf.alias("shelf"), block.alias("block"))
+        def needed(role: str) -> Column:
+            shingles = F.sum(F.when(F.col(role), F.col("size")))
+            load = F.greatest(F.count_if(role), shingles / SHINGLES_PER_SET)
+            return F.ceil(load / self._block_sets).cast("int")
 
-        as_probe = F.transform(probed, lambda shelf: tile(shelf, F.col("block")))
-        as_stored = F.transform(probing, lambda block: tile(F.col("shelf"), block))
-        both = F.when(F.col("shelf").isNotNull(), F.array_union(as_probe, as_stored))
+        meeting = ["anchor", "meeting"]
+        counts = needed("is_stored").alias("shelves"), needed("is_probe").alias("blocks")
+        grids = Lookup(roles.groupBy(meeting).agg(*counts).where("shelves > 0 AND blocks > 0"))
         sets = self._sets.where("prefix > 0").select("doc_id", "tokens")
+        # A stored set goes along its shelf and a probe down its block, once where the two cross.
+        along = "IF(is_stored, transform(sequence(0, blocks - 1), b -> array(shelf, b)), array())"
+        others = "array_remove(sequence(0, shelves - 1), IF(is_stored, shelf, -1))"
+        down = f"IF(is_probe, transform({others}, s -> array(s, block)), array())"
         return (
-            members.join(sets.hint("merge"), "doc_id")
-            .withColumn("tile", F.explode(both.otherwise(as_probe)))
+            grids.join_to(roles, meeting)
+            .withColumn("shelf", portion_of(F.col("shelves"), "doc_id"))
+            .withColumn("block", portion_of(F.col("blocks"), "doc_id"))
+            .join(sets.hint("merge"), "doc_id")
+            .selectExpr("*", f"explode(concat({along}, {down})) AS tile")
             .selectExpr(
-                "anchor",
-                "tile.*",
-                "doc_id",
-                "size",
-                "tokens",
-                "tile.shelf <=> shelf AS is_stored",
-                "tile.block = block AS is_probe",
+                *(*meeting, "tile", "doc_id", "size", "tokens"),
+                "is_stored AND tile[0] = shelf AS is_stored",
+                "is_probe AND tile[1] = block AS is_probe",
             )
-            .groupBy("anchor", "shelf", "block")
+            .groupBy(*meeting, "tile")
         )
 
-    def _spanning_links(self, tiles: GroupedData) -> DataFrame:
+    def _spanning_links(self, roles: DataFrame) -> DataFrame:
         percent = self._percent
 
         def span(tile: pa.Table) -> pa.Table:
@@ -190,11 +199,13 @@ class JaccardJoin:
             roots = ids[smallest_linked(len(ids), one, other)]
             return pa.table({"source": ids, "target": roots}).filter(ids != roots)
 
-        return tiles.applyInArrow(span, "source long, target long")
+        return self._tiles(roles).applyInArrow(span, "source long, target long")
 
 
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
+def _roles(members: DataFrame, meeting: int, stored: str, probing: str) -> DataFrame:
+    """Give each group's members their roles in one meeting, by two SQL conditions."""
+    parts = f"{meeting} AS meeting", f"{stored} AS is_stored", f"{probing} AS is_probe"
+    return members.selectExpr("anchor", "doc_id", "size", *parts).where("is_stored OR is_probe")
 
 
 def _join_tile(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,9 +221,10 @@ def _join_tile(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _ordered_sets(corpus: Corpus, percent: int, width: int) -> DataFrame:
-    """Each distinct text's ``size``, and if it can link, its shared shingles, rarest first.
+    """Each distinct text's ``size``, how many shingles are its ``own``, and the others in order.
 
-    Whatever set it links with holds one of the first ``prefix`` of these ``tokens``.
+    A set that it links with holds one of the first ``prefix`` of these ``tokens``, and one that is
+    no smaller, one of the first ``index_prefix``. Without a prefix, the tokens are left out.
     """
 
     def sight(bundle: pa.Table):
@@ -226,15 +238,16 @@ def _ordered_sets(corpus: Corpus, percent: int, width: int) -> DataFrame:
         rarity = np.minimum(2 * np.log2(holders), 63).astype(np.uint64)
         tokens = (rarity << 57 | shingles.values >> 7).view(np.int64)
         shared = Ragged(tokens, shingles.offsets).keep(holders > 1)
-        least_overlap = np.maximum(-(-shingles.lengths * percent // 100), 1)
-        prefix = np.maximum(shared.lengths - least_overlap + 1, 0).astype(np.int32)
+        sizes, own = shingles.lengths, shingles.lengths - shared.lengths
+        least_overlaps = -(-sizes * percent // 100), -(-sizes * 2 * percent // (100 + percent))
+        prefix, index_prefix = np.int32(shared.lengths + 1 - np.maximum(least_overlaps, 1)).clip(0)
         shared = shared.keep(np.repeat(prefix > 0, shared.lengths))
         for row in shared:
             row.sort()
-        columns = {"size": shingles.lengths, "prefix": prefix, "tokens": shared.to_lists()}
-        return pa.table({"doc_id": ids, **columns})
+        columns = {"size": sizes, "own": own, "prefix": prefix, "index_prefix": index_prefix}
+        return pa.table({"doc_id": ids, **columns, "tokens": shared.to_lists()})
 
     bundles = corpus.bundles()
     space = KeySpace.holding(corpus.size // BYTES_PER_WORD, bundles.width)
-    schema = "doc_id long, size long, prefix int, tokens array<long>"
+    schema = "doc_id long, size long, own long, prefix int, index_prefix int, tokens array<long>"
     return bundles.with_corpus_counts(sight, space, put_in_order, schema)

@@ -95,6 +95,16 @@ def test_groups_split_into_blocks_lose_no_link(spark, percent, width):
     ]
 
 
+def test_documents_around_one_passage_link_by_how_little_else_they_hold(spark):
+    passage, random = prose(0, 104).split(), Random(0)
+    texts = [
+        " ".join([*passage[random.randrange(12) :], prose(n % 140 + 1, random.randrange(2, 26))])
+        for n in range(160)
+    ]
+    found = JaccardJoin(documents(spark, texts), block_sets=3).components()
+    assert sorted(found.collect()) == expected_components(dict(enumerate(texts)))
+
+
 def test_a_chain_of_near_copies_is_one_group_though_its_ends_share_nothing(spark):
     words = prose(3, 400).split()
     texts = [" ".join(words[start : start + 100]) for start in range(0, 300, 8)]
