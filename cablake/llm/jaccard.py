@@ -18,7 +18,7 @@ Other columns are ignored, and an empty table gives an empty result.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cablake.llm.arrays import Ragged, smallest_linked
@@ -29,12 +29,13 @@ from cablake.llm.prefix_tree import PrefixTree
 from cablake.llm.words import BYTES_PER_WORD, shingle_sets
 from cablake.operators.graphs import connected_components
 from cablake.operators.joins import Lookup, salted_join
-from cablake.operators.ordered import top_rows
 from cablake.sources.scratch import materialize
 
 # A block holds about this many sets, or fewer if they have more shingles than this on average.
 BLOCK_SETS = 256
 SHINGLES_PER_SET = 1024
+# The shares of a block that a group's hub draws from all members, and from the most central ones.
+HUB_RANDOM, HUB_CENTRAL = 0.5, 0.125
 
 
 class JaccardJoin:
@@ -79,10 +80,10 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-        All members of a group first meet its hub, the block with the fewest shingles of their own.
-        That connects nearly all of a large group of near copies in linear time. Only the members
-        left outside the group's largest component then meet the other blocks. No pair that could
-        join two components is skipped.
+        All members of a group first meet its hub: one block of them, among it some with the fewest
+        shingles of their own. That settles a small group, and connects nearly all of a large one in
+        linear time. Only the members left outside the group's largest component then meet the other
+        blocks. No pair that could join two components is skipped.
         """
         with_hub = _roles(self._members, 0, stored="is_indexed AND is_hub", probing="true")
         labels = materialize(connected_components(self._spanning_links(with_hub)))
@@ -123,20 +124,27 @@ class JaccardJoin:
             .groupBy("anchor", "doc_id", "size", "own")
             .agg(F.max("is_indexed").alias("is_indexed"))
         )
-        centrality = ["own", "doc_id"]
-        ahead = F.sum("size").over(Window.partitionBy("anchor").orderBy(centrality)) - F.col("size")
+        by_own = members.groupBy("anchor", "own").agg(self._load(F.lit(True)).alias("load"))
         hubs = Lookup(
-            top_rows(members, ["anchor"], centrality, self._block_sets)
-            .withColumn("ahead", ahead)
-            .where(F.col("ahead") < self._block_sets * SHINGLES_PER_SET)
-            .groupBy("anchor")
-            .agg(F.max(F.struct(centrality)).alias("last"), F.min("own").alias("fewest_own"))
+            by_own.groupBy("anchor").agg(
+                F.min("own").alias("fewest_own"),
+                F.ceil(F.min_by("load", "own") / HUB_CENTRAL).alias("central_lots"),
+                F.ceil(F.sum("load") / HUB_RANDOM).alias("lots"),
+            )
         )
+        is_drawn, is_drawn_central = (
+            portion_of(F.col(lots), "doc_id", F.lit(lots)) == 0 for lots in ("lots", "central_lots")
+        )
+        is_hub = is_drawn | is_drawn_central & (F.col("own") == F.col("fewest_own"))
         # A partner's own shingles widen the union, and it has no fewer than the group's fewest.
         can_link = f"100 * (size - own) >= {self._percent} * (size + fewest_own)"
-        is_hub = (F.struct(centrality) <= F.col("last")).alias("is_hub")
         hopeful = hubs.join_to(members, ["anchor"]).where(can_link)
-        return hopeful.select("anchor", "doc_id", "size", "is_indexed", is_hub)
+        return hopeful.select("anchor", "doc_id", "size", "is_indexed", is_hub.alias("is_hub"))
+
+    def _load(self, counts: Column) -> Column:
+        """How many blocks the members fill for which ``counts`` holds; none fills several."""
+        sets, shingles = F.count_if(counts), F.sum(F.when(counts, F.col("size")))
+        return F.least(F.greatest(sets, shingles / SHINGLES_PER_SET) / self._block_sets, sets)
 
     def _meetings_of_strays(self, labels: DataFrame) -> DataFrame:
         """What the hubs left to compare, apart from the pairs within each largest component."""
@@ -161,14 +169,11 @@ class JaccardJoin:
 
     def _tiles(self, roles: DataFrame) -> GroupedData:
         """The sets of each meeting, by its stored ``shelf`` and its probing ``block``."""
-
-        def needed(role: str) -> Column:
-            shingles = F.sum(F.when(F.col(role), F.col("size")))
-            load = F.greatest(F.count_if(role), shingles / SHINGLES_PER_SET)
-            return F.ceil(load / self._block_sets).cast("int")
-
         meeting = ["anchor", "meeting"]
-        counts = needed("is_stored").alias("shelves"), needed("is_probe").alias("blocks")
+        counts = (
+            F.ceil(self._load(F.col(role))).cast("int").alias(name)
+            for role, name in (("is_stored", "shelves"), ("is_probe", "blocks"))
+        )
         grids = Lookup(roles.groupBy(meeting).agg(*counts).where("shelves > 0 AND blocks > 0"))
         sets = self._sets.where("prefix > 0").select("doc_id", "tokens")
         # A stored set goes along its shelf and a probe down its block, once where the two cross.
@@ -182,7 +187,11 @@ class JaccardJoin:
             .join(sets.hint("merge"), "doc_id")
             .selectExpr("*", f"explode(concat({along}, {down})) AS tile")
             .selectExpr(
-                *(*meeting, "tile", "doc_id", "size", "tokens"),
+                *meeting,
+                "tile",
+                "doc_id",
+                "size",
+                "tokens",
                 "is_stored AND tile[0] = shelf AS is_stored",
                 "is_probe AND tile[1] = block AS is_probe",
             )
