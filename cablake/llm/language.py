@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from cablake.llm.arrays import Ragged, portions, ranges
 from cablake.llm.columns import unwrapped, with_computed, wrapped
+from cablake.operators.ordered import top_rows
+from cablake.sources.scratch import materialize
+from cablake.sources.tables import local_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -145,16 +148,30 @@ def make_codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
+def shortlist(draws: DataFrame, counts: dict[str, int], share: int) -> DataFrame:
+    """Each ``label``'s lowest hashes in ``draw``: about twice the ``share``, of its ``counts``.
+
+    Hashes spread evenly, so a filter finds them, and no task has to sort a whole language. The
+    chance that fewer than ``share`` pass is below 1e-25.
+    """
+    limits = [(label, (2 * share + 100) / count - 0.5) for label, count in counts.items()]
+    limited = F.broadcast(local_table(draws.sparkSession, limits, "label string, highest double"))
+    is_low = F.col("draw") / 2.0**64 <= F.col("highest")
+    return draws.join(limited, "label").where(is_low).drop("highest")
+
+
 def _sample_excerpts(labelled: DataFrame, text: str, label: str, sample_size: int) -> pa.Table:
     rows = labelled.where(F.col(label).isNotNull() & has_letter(text)).select(
         F.col(label).cast("string").alias("label"),
         F.col(text).cast("string").alias("text"),
         F.xxhash64(text).alias("draw"),
     )
-    languages = rows.select("label").distinct().count()
-    if languages > min(MAX_LANGUAGES, sample_size):
-        raise ValueError(f"{languages} labels are too many for a model of languages")
-    share = sample_size // max(languages, 1)
+    draws = materialize(rows.select("label", "draw").distinct())
+    most = min(MAX_LANGUAGES, sample_size)
+    counts = dict(draws.groupBy("label").count().take(most + 1))
+    if len(counts) > most:
+        raise ValueError(f"over {most} labels are too many for a model of languages")
+    share = sample_size // max(len(counts), 1)
 
     lengths = F.array(*map(F.lit, EXCERPT_LENGTHS))
 
@@ -163,14 +180,8 @@ def _sample_excerpts(labelled: DataFrame, text: str, label: str, sample_size: in
         room = F.greatest(F.length("text") - length + 1, F.lit(1))
         return F.substring("text", F.pmod(F.hash(turn, "draw"), room) + 1, length)
 
-    # Every task cuts its hashes down to the share before they meet, and no text is shuffled.
-    by_label = Window.partitionBy("label")
-    chosen = (
-        rows.select("label", "draw")
-        .distinct()
-        .withColumn("place", F.row_number().over(by_label.orderBy("draw")))
-        .where(F.col("place") <= share)
-        .withColumn("turns", F.floor(share / F.count("*").over(by_label)))
+    chosen = top_rows(shortlist(draws, counts, share), ["label"], ["draw"], share).withColumn(
+        "turns", F.floor(share / F.count("*").over(Window.partitionBy("label")))
     )
     turns = F.sequence(F.lit(1), F.least("turns", F.lit(MAX_EXCERPTS_PER_ROW)))
     excerpts = rows.join(F.broadcast(chosen), ["label", "draw"]).select(

@@ -14,7 +14,9 @@ from cablake.llm.language import (
     identify_languages,
     keep_identified,
     make_codewords,
+    shortlist,
 )
+from cablake.operators.ordered import top_rows
 from cablake.sources.tables import local_table
 from tests.llm.builders import documents, stored_rows, with_clashing_columns
 
@@ -66,6 +68,18 @@ def test_order_and_repeats_of_the_training_rows_do_not_matter(spark, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_large_language_is_thinned_out_before_its_sample_is_sorted(spark):
+    draws = spark.range(200_000).selectExpr("IF(id < 70, 'a', 'b') label", "xxhash64(id) draw")
+    kept = set(shortlist(draws, {"a": 70, "b": 199_930}, 2_000).collect())
+    assert set(top_rows(draws, ["label"], ["draw"], 2_000).drop("rank").collect()) <= kept
+    assert len(kept) < 4_500
+
+
+def test_more_labels_than_excerpts_are_refused(spark):
+    with pytest.raises(ValueError, match="too many"):
+        fit_languages(local_table(spark, lessons(3), LABELLED), sample_size=2)
+
+
 def test_whole_texts_count_and_doubtful_ones_are_rejected(spark, model):
     mostly_second = f"{speak(0, 1, 500)} {speak(1, 1, 30_000)}"
     texts = [None, "", "12 + 3", "漢字", mostly_second, speak(2, 5), speak(2, 5)]
