@@ -7,6 +7,7 @@ from copy import copy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cablake.functions.columns import quoted
 from cablake.sources.scratch import materialize, scratch_folder
 from cablake.sources.tables import local_table
 
@@ -76,8 +77,7 @@ def salted_join(
 
     # Equal keys hash alike only if their types agree.
     right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
-    # Dealing by content rather than at random sends a row the same way when a task is rerun.
-    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), salts))
+    dealt = salted(left, F.pmod(_content_hash(left), salts))
     copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -99,7 +99,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, rows_per_side: int)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         counted = crowded.join_to(side, [key], "left").fillna(1, [own, other])
-        dealt = counted.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+        dealt = counted.withColumn(own, F.pmod(_content_hash(side), F.col(own)))
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
     tile = ["_lefts", "_rights"]
@@ -107,6 +107,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, rows_per_side: int)
     return tiled(left, *tile).join(copied, [key, *tile]).drop(*tile)
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    """Dealing by content rather than at random sends a row the same way when a task is rerun."""
+
+    def hashable(name: str, kind: str) -> Column:
+        column = F.col(quoted(name))
+        # Spark refuses to hash maps and variants, however deep they lie.
+        return column.cast("string") if "map<" in kind or "variant" in kind else column
+
+    return F.xxhash64(*(hashable(name, kind) for name, kind in rows.dtypes))
+
+
 def _portions_of_hot_keys(keys: DataFrame, rows_per_salt: int) -> list[tuple[int, int]]:
     """The heaviest keys that need more than one portion, each with how many."""
     sightings = min(SIGHTINGS_PER_SALT, rows_per_salt)

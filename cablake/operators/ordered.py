@@ -107,7 +107,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark applies the limit in every task before the shuffle, so a large group is never gathered.
+    Up to a count of 1,000, Spark applies the limit in every task before the shuffle, so a large
+    group is never gathered. For a higher count, thin out large groups first.
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= count)

@@ -34,6 +34,16 @@ def test_a_salted_join_equals_a_plain_one(facts, names, how):
     assert Counter(salted.collect()) == Counter(facts.join(names, "key", how).collect())
 
 
+def test_hot_keys_are_split_whatever_other_columns_the_rows_have(facts, names):
+    extras = "struct(map('id', id)) AS nested", "parse_json(string(id)) AS loose", "1 AS `a.b`"
+    wide, names = facts.selectExpr("*", *extras), names.withColumn("key", F.col("key").cast("long"))
+    shown = "id", "name", "nested.col1['id']", "string(loose)", "`a.b`"
+    expected = Counter(wide.join(names, "key").selectExpr(*shown).collect())
+    salted = salted_join(wide, names, ["key"], rows_per_salt=200)
+    for joined in (salted, tiled_join(wide, names, "key", 200)):
+        assert Counter(joined.selectExpr(*shown).collect()) == expected
+
+
 def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, facts, names):
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = salted_join(facts, names, ["key"], rows_per_salt=50)
