@@ -9,8 +9,8 @@
    into blocks, and a task returns one row per vector, never its pairs.
 
 A huge group of near copies would still cost its square. But vectors within half the threshold's
-angle of one centre are all linked with each other, so around the centres of the most crowded
-buckets, only the pairs that reach outside such a ball are looked at.
+angle of one centre are all linked with each other, so around the centres of the largest such
+groups, only the pairs that reach outside such a ball are looked at.
 """
 
 import math
@@ -27,15 +27,16 @@ from cablake.llm.columns import portion_of, with_computed
 from cablake.llm.vectors import Embeddings, matrix, paired_products
 from cablake.operators.graphs import connected_components
 from cablake.operators.joins import Lookup
-from cablake.operators.ordered import top_rows
 from cablake.sources.scratch import materialize
 
 BUCKET_VECTORS = 256
 BLOCK_VECTORS = 512
 BUCKET = ["band", "key"]
-# So many buckets each give a centre, the mean of so many members. That affects speed alone.
-MAX_BALLS = 64
+# The crowded buckets of the first few bands each propose a centre from a sample of their members,
+# and those with the fullest balls are used. These numbers affect speed alone.
+CENTRE_BANDS = 3
 CENTRE_SAMPLE = 64
+MAX_BALLS = 1024
 NO_BALL = -1
 # A true link falls this many standard deviations short of its estimate's mean once in 3 million.
 CONFIDENCE_SIGMAS = 5.0
@@ -78,26 +79,30 @@ def near_duplicate_vectors(
 
 def _with_balls(coded: DataFrame, linker: "_Linker", block_vectors: int) -> DataFrame:
     """Add ``ball``, the first centre that lies within half the threshold's angle."""
-    members = coded.select("vec_id", "vector", F.posexplode("keys").alias(*BUCKET))
-    crowded = members.groupBy(BUCKET).count().where(F.col("count") > block_vectors)
-    fullest = F.broadcast(crowded.orderBy(F.desc("count"), *BUCKET).limit(MAX_BALLS))
-    samples = (
-        top_rows(members.join(fullest, BUCKET), BUCKET, [F.xxhash64("vec_id")], CENTRE_SAMPLE)
-        .groupBy("count", *BUCKET)
-        .agg(F.collect_list("vector").alias("vectors"))
+    keys = F.posexplode(F.slice("keys", 1, CENTRE_BANDS)).alias(*BUCKET)
+    members = coded.select("vec_id", "vector", keys)
+    crowded = Lookup(members.groupBy(BUCKET).count().where(F.col("count") > block_vectors))
+    fullest = (
+        crowded.join_to(members, BUCKET)
+        .where(portion_of(F.ceil(F.col("count") / CENTRE_SAMPLE), "vec_id") == 0)
+        .groupBy(BUCKET)
+        .applyInArrow(lambda sample: linker.centre(sample), "inside double, centre array<double>")
+        .where(F.col("inside") > block_vectors / 2)
+        .orderBy(F.desc("inside"), "centre")
+        .limit(MAX_BALLS)
         .toArrow()
-        .sort_by([("count", "descending")])
     )
-    if not len(samples):
+    if not len(fullest):
         return coded.withColumn("ball", F.lit(NO_BALL).cast("long"))
-    centres = unit_rows(np.array([linker.units(s.values).sum(axis=0) for s in samples["vectors"]]))
-    least_cosine = math.cos(math.acos(linker.threshold) / 2) + 1e-9
+    centres = linker.units(fullest["centre"])
+    # A second centre in one group would only split it into balls whose pairs must be recomputed.
+    centres = centres[~np.triu(centres @ centres.T >= linker.ball_cosine, 1).any(axis=0)]
 
     def place(vectors: pa.Array) -> dict:
-        inside = linker.units(vectors) @ centres.T >= least_cosine
+        inside = linker.units(vectors) @ centres.T >= linker.ball_cosine
         return {"ball": np.where(inside.any(axis=1), inside.argmax(axis=1), NO_BALL)}
 
-    return materialize(with_computed(coded, [F.col("vector")], place, "ball long"))
+    return materialize(with_computed(coded, [F.col("vector")], place, "ball long", 2**16))
 
 
 def _links_in_balls(coded: DataFrame) -> DataFrame:
@@ -167,6 +172,11 @@ class _Linker:
         planes = random.standard_normal((dimensions, bands, bits), np.float32)
         return cls(Quantiser.at_random(dimensions, random), planes, threshold)
 
+    @property
+    def ball_cosine(self) -> float:
+        """Any two vectors that are this near to one centre are linked."""
+        return math.cos(math.acos(self.threshold) / 2) + 1e-9
+
     def units(self, vectors: ArrowColumn) -> np.ndarray:
         return unit_rows(matrix(vectors, len(self.planes)))
 
@@ -176,6 +186,15 @@ class _Linker:
         by_vector = Ragged.of_lengths(np.column_stack(keys).ravel(), np.full(len(units), bands))
         return {**self.quantiser.encode(units), "keys": by_vector.to_lists()}
 
+    def centre(self, sample: pa.Table) -> pa.Table:
+        """The mean of a bucket's densest part, and about how many members its ball would hold."""
+        units = self.units(sample.sort_by("vec_id")["vector"])
+        linked = units @ units.T >= self.threshold
+        np.fill_diagonal(linked, True)
+        (centre,) = unit_rows(units[linked[linked.sum(axis=1).argmax()]].sum(axis=0, keepdims=True))
+        inside = np.mean(units @ centre >= self.ball_cosine) * sample["count"][0].as_py()
+        return pa.table({"inside": [inside], "centre": [centre]})
+
     def suspects(self, codes: pa.Table) -> pa.Table:
         """The members of a bucket for which some pair cannot be ruled out."""
         codes = codes.sort_by("vec_id")

@@ -101,6 +101,21 @@ def test_a_huge_tight_group_is_counted_without_looking_at_its_pairs(spark, monke
     assert found.select("n_links", "component_id").distinct().collect() == [(19_999, 0)]
 
 
+def test_large_tight_groups_do_not_crowd_out_the_centres_of_smaller_ones(spark, monkeypatch):
+    def refuse_pairs(left, one, right, other):
+        if len(one):
+            raise AssertionError("pairs inside a tight group were recomputed")
+        return np.empty(0)
+
+    monkeypatch.setattr("cablake.llm.similar_vectors.paired_products", refuse_pairs)
+    random, sizes = np.random.default_rng(0), np.arange(600, 1_400, 50)
+    vectors = random.standard_normal((len(sizes), 32)).repeat(sizes, axis=0)
+    vectors += random.standard_normal(vectors.shape) / 1e4
+    found = near_duplicate_vectors(embeddings(spark, vectors.tolist()))
+    groups = sorted(found.groupBy("component_id", "n_links").count().collect())
+    assert groups == list(zip(sizes.cumsum() - sizes, sizes - 1, sizes))
+
+
 def test_unusable_vectors_link_with_nothing_and_a_repeated_row_counts_once(spark):
     rows = [*enumerate(UNUSABLE * 2), *[(20, [1.0, 0.0])] * 2, (21, [2.0]), (None, [1.0, 0.0])]
     table = with_clashing_columns(local_table(spark, rows, "vec_id long, embedding array<float>"))
