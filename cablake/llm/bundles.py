@@ -4,15 +4,18 @@ A row per fingerprint would cost several times the corpus in shuffle. Instead th
 once into bundles of a few megabytes. A bundle counts its own fingerprints, so a very frequent one
 leaves it only once, and sends them as one packed row to each bucket of the key space. A bucket
 answers with bare totals in the order asked, and the answers meet the bundles where they already
-lie. Bundles and buckets keep their size at any scale; only their number grows.
+lie. Bundles and buckets keep their size at any scale; only their number grows, and `Route` keeps
+the packets full as it does.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cablake.llm.arrays import Ragged, runs
@@ -21,6 +24,8 @@ from cablake.session import MAX_PARTITIONS, shuffle_width
 
 BUNDLE_BYTES = 6 * 2**20
 KEYS_PER_BUCKET = 2**21
+# With more buckets than this, a bundle would have only a few keys for each.
+MAX_DIRECT_BUCKETS = 2**15
 # A shuffle has a block for each pair of tasks, so on a large corpus tasks must not stay small.
 GROUPS_PER_TASK = 64
 PACKETS = "bundle int, bucket int, keys binary, counts binary"
@@ -30,6 +35,8 @@ ANSWERS = "bundle int, bucket int, counts binary"
 Sighting = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
 # Gets a bundle and a function that turns those same fingerprints into their answers.
 Use = Callable[[pa.Table, Callable[[np.ndarray], np.ndarray]], pa.Table]
+# Turns the packets, grouped by bucket, into `ANSWERS`.
+Response = Callable[[GroupedData], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -47,6 +54,16 @@ class KeySpace:
     def holding(cls, keys: int, at_least: int, dtype: type = np.uint32) -> "KeySpace":
         return cls(max(at_least, keys // KEYS_PER_BUCKET), dtype)
 
+    @property
+    def first_leg(self) -> "KeySpace":
+        """How senders pack: by bucket, or if those are too many, by regions of many buckets."""
+        if self.buckets <= MAX_DIRECT_BUCKETS:
+            return self
+        return KeySpace(math.isqrt(self.buckets), np.uint64)
+
+    def narrowed(self, counts: np.ndarray) -> np.ndarray:
+        return np.minimum(counts, float(np.iinfo(self.dtype).max)).astype(self.dtype)
+
     def bucket_of(self, fingerprints: np.ndarray) -> np.ndarray:
         return ((fingerprints >> 32) * self.buckets >> 32).astype(np.int32)
 
@@ -63,7 +80,7 @@ class KeySpace:
             "bundle": np.full(len(starts), bundle, np.int32),
             "bucket": buckets[starts],
             "keys": Ragged.of_lengths(keys.astype(self.dtype), lengths).to_binary(),
-            "counts": Ragged.of_lengths(counts.astype(np.uint32), lengths).to_binary(),
+            "counts": Ragged.of_lengths(self.narrowed(counts), lengths).to_binary(),
         }
         return pa.table(packets)
 
@@ -75,7 +92,7 @@ class KeySpace:
     def tally(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One bucket's distinct keys, their totals, and the place among them of each key sent."""
         keys, places = np.unique(self.keys_in(packets).values, return_inverse=True)
-        counts = Ragged.of_bytes(packets["counts"]).values.view(np.uint32)
+        counts = Ragged.of_bytes(packets["counts"]).values.view(self.dtype)
         return keys, np.bincount(places, counts), places
 
     def answer(self, packets: pa.Table, counts: np.ndarray) -> pa.Table:
@@ -95,6 +112,45 @@ def spread(rows: DataFrame, column: str, values: int) -> GroupedData:
     return rows.repartitionById(tasks_for(rows, values), column).groupBy(column)
 
 
+class Route:
+    """Takes `PACKETS`, packed by ``space.first_leg``, to their ``buckets`` and the answers back.
+
+    Packets that are addressed to regions go by relays. A relay takes one region's packets from as
+    many of the ``senders`` as there are regions, which is about one bundle's worth of keys, adds
+    them up and packs them anew by bucket. Every group then sends and gets packets in the order of
+    the root of the number of buckets. Buckets see the same keys and totals either way.
+    """
+
+    def __init__(self, packets: DataFrame, senders: int, space: KeySpace):
+        self._regions = regions = space.first_leg
+        self._relays = None
+
+        def forward(held: pa.Table) -> pa.Table:
+            keys, totals, _ = regions.tally(held)
+            return space.pack(held["relay"][0].as_py(), keys, totals)
+
+        if regions is not space:
+            per_region = senders // regions.buckets + 1
+            self._count = per_region * regions.buckets
+            relay = F.col("bucket") * per_region + F.col("bundle") % per_region
+            self._relays = spread(packets.withColumn("relay", relay), "relay", self._count)
+            packets = self._relays.applyInArrow(forward, PACKETS)
+        self.buckets = spread(packets, "bucket", space.buckets)
+
+    def back(self, answers: DataFrame, dtype: type) -> DataFrame:
+        """The buckets' ``answers``, addressed to the first senders."""
+        regions = self._regions
+
+        def hand_back(held: pa.Table, replies: pa.Table) -> pa.Table:
+            _, _, places = regions.tally(held)
+            return regions.answer(held, _by_key(replies, dtype)[places])
+
+        if self._relays is None:
+            return answers
+        met = self._relays.cogroup(spread(answers, "bundle", self._count))
+        return met.applyInArrow(hand_back, ANSWERS)
+
+
 class Bundles:
     """Rows with ``doc_id`` and binary ``text``, which hold ``size`` bytes, dealt by ``keys``."""
 
@@ -113,19 +169,22 @@ class Bundles:
 
         def add_up(packets: pa.Table) -> pa.Table:
             _, totals, places = space.tally(packets)
-            totals = np.minimum(totals, np.iinfo(space.dtype).max).astype(space.dtype)
-            return space.answer(packets, totals[places])
+            return space.answer(packets, space.narrowed(totals)[places])
 
-        answers = self.ask(sight, space).applyInArrow(add_up, ANSWERS)
-        return self.receive(answers, space.dtype, use, schema)
+        def respond(buckets: GroupedData) -> DataFrame:
+            return buckets.applyInArrow(add_up, ANSWERS)
 
-    def ask(self, sight: Sighting, space: KeySpace) -> GroupedData:
-        """The packets of all bundles, grouped by bucket."""
+        return self.receive(self.ask(sight, space, respond, space.dtype), space.dtype, use, schema)
+
+    def ask(self, sight: Sighting, space: KeySpace, respond: Response, dtype: type) -> DataFrame:
+        """The buckets' answers, one number of ``dtype`` per fingerprint, to all bundles."""
+        first_leg = space.first_leg
 
         def post(bundle: pa.Table) -> pa.Table:
-            return space.pack(bundle["bundle"][0].as_py(), *sight(bundle))
+            return first_leg.pack(bundle["bundle"][0].as_py(), *sight(bundle))
 
-        return spread(self._groups.applyInArrow(post, PACKETS), "bucket", space.buckets)
+        route = Route(self._groups.applyInArrow(post, PACKETS), self.count, space)
+        return route.back(respond(route.buckets), dtype)
 
     def receive(
         self, answers: DataFrame, dtype: type, use: Use, schema: StructType | str
@@ -133,9 +192,14 @@ class Bundles:
         """What ``use`` makes of each bundle and the answers to its packets."""
 
         def deliver(bundle: pa.Table, replies: pa.Table) -> pa.Table:
-            counts = Ragged.of_bytes(replies.sort_by("bucket")["counts"]).values.view(dtype)
+            counts = _by_key(replies, dtype)
             return use(bundle, lambda asked: counts[np.unique(asked, return_inverse=True)[1]])
 
         return self._groups.cogroup(spread(answers, "bundle", self.count)).applyInArrow(
             deliver, schema
         )
+
+
+def _by_key(replies: pa.Table, dtype: type) -> np.ndarray:
+    """The answers to one sender, in the order of its distinct fingerprints."""
+    return Ragged.of_bytes(replies.sort_by("bucket")["counts"]).values.view(dtype)

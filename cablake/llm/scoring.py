@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cablake.llm.arrays import Ragged, offsets_of, portions
-from cablake.llm.bundles import ANSWERS, PACKETS, Bundles, KeySpace, spread
+from cablake.llm.bundles import ANSWERS, PACKETS, Bundles, KeySpace, Route, spread
 from cablake.llm.columns import (
     LARGE_PIECE_BYTES,
     text_bytes,
@@ -85,12 +86,15 @@ def train_ngram_model(docs: DataFrame, order: int = 3, min_count: int = 2) -> Ng
     texts = docs.select(text_bytes().alias("text"))
     n_texts, size = _measure(texts)
     space = KeySpace.holding(order * (size // BYTES_PER_WORD + n_texts), MIN_SEGMENTS)
+    first_leg = space.first_leg
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A rerun task may cut its pieces differently, so all of them go by the same relays.
+        sender = TaskContext.get().partitionId()
         for batch in batches:
             for piece in portions(Ragged.of_bytes(batch["text"]).offsets, LARGE_PIECE_BYTES):
                 grams = _ngrams(_tokens(batch["text"][piece]), order)
-                yield from space.pack(0, grams.ravel(), None).to_batches()
+                yield from first_leg.pack(sender, grams.ravel(), None).to_batches()
 
     def fill_segment(packets: pa.Table) -> pa.Table:
         keys, counts, _ = space.tally(packets)
@@ -99,9 +103,9 @@ def train_ngram_model(docs: DataFrame, order: int = 3, min_count: int = 2) -> Ng
         totals = {"tokens": [int(counts[is_word].sum())], "vocabulary": [int(is_word.sum())]}
         return pa.table({"bucket": packets["bucket"][:1], "bits": [bits], **totals})
 
-    packets = spread(texts.mapInArrow(count_ngrams, PACKETS), "bucket", space.buckets)
+    route = Route(texts.mapInArrow(count_ngrams, PACKETS), size // LARGE_PIECE_BYTES, space)
     schema = "bucket int, bits binary, tokens long, vocabulary long"
-    segments = materialize(packets.applyInArrow(fill_segment, schema))
+    segments = materialize(route.buckets.applyInArrow(fill_segment, schema))
     totals = (F.zeroifnull(F.sum(c)) for c in ("tokens", "vocabulary", F.octet_length("bits")))
     tokens, vocabulary, filter_size = segments.agg(*totals).first()
     smoothing = Smoothing(order, min_count, n_texts, tokens, vocabulary)
@@ -189,6 +193,10 @@ def _score_at_segments(docs: DataFrame, model: NgramModel) -> DataFrame:
         alone = Ragged(words, offsets_of([len(words)]))
         return space.answer(packets, probe_levels(alone, np.zeros(len(keys), int), keys))
 
+    def respond(buckets: GroupedData) -> DataFrame:
+        segments = spread(model.segments, "bucket", space.buckets)
+        return buckets.cogroup(segments).applyInArrow(probe, ANSWERS)
+
     def score(bundle: pa.Table, levels_of) -> pa.Table:
         tokens = _tokens(bundle["text"])
         grams = _ngrams(tokens, smoothing.order)
@@ -198,9 +206,8 @@ def _score_at_segments(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     rows = wrapped(docs, doc_id=F.col("doc_id"), text=text_bytes())
     bundles = _bundles(rows)
-    met = bundles.ask(sight, space).cogroup(spread(model.segments, "bucket", space.buckets))
     schema = _row_and(rows, "n_tokens long, score double")
-    scored = bundles.receive(met.applyInArrow(probe, ANSWERS), np.int8, score, schema)
+    scored = bundles.receive(bundles.ask(sight, space, respond, np.int8), np.int8, score, schema)
     return unwrapped(scored, "n_tokens", "score")
 
 
