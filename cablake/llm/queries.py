@@ -13,7 +13,7 @@ from cablake.llm.language import fit_languages, identify_languages
 from cablake.llm.mixing import Recipe, plan_mix
 from cablake.llm.neighbours import build_graph, search
 from cablake.llm.repeats import cut_repeats
-from cablake.llm.scoring import score_texts, train_ngram_model, unigram_baseline
+from cablake.llm.scoring import score_texts, text_size, train_ngram_model, unigram_baseline
 from cablake.llm.sharding import assign_shards
 from cablake.llm.similar_vectors import near_duplicate_vectors
 from cablake.llm.words import word_count
@@ -61,7 +61,7 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "text", _held_out(7))
     scored = score_texts(docs, train_ngram_model(docs.where("NOT held_out")))
-    return unigram_baseline(scored, ~F.col("held_out")).select(
+    return unigram_baseline(scored, ~F.col("held_out"), text_size(docs)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

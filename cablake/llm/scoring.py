@@ -32,6 +32,7 @@ from cablake.sources.scratch import materialize
 # A filter up to this size is broadcast. The probes of a larger one travel to its segments.
 BROADCAST_BYTES = 128 * 2**20
 MIN_SEGMENTS = 16
+DEALT_BY = ("doc_id", "text")
 # A history seen n times gets the weight HISTORY_WEIGHT * n / (n + HISTORY_PRIOR).
 HISTORY_WEIGHT = 0.5
 HISTORY_PRIOR = 200
@@ -140,12 +141,13 @@ def score_texts(
     return with_computed(docs, [text_bytes()], score, "n_tokens long, score double")
 
 
-def unigram_baseline(docs: DataFrame, is_training: Column) -> DataFrame:
+def unigram_baseline(docs: DataFrame, is_training: Column, size: int | None = None) -> DataFrame:
     """Exact add-one scores to hold a model against, learnt from the rows ``is_training`` marks.
 
     Each row needs ``doc_id`` and ``text``. It comes back without its text, and with ``n_tokens``,
     ``n_known`` (those seen in training), ``train_tokens`` (N) and ``base_score``, the sum of
-    log10((c + 1) / (N + V + 1)) for V distinct training tokens.
+    log10((c + 1) / (N + V + 1)) for V distinct training tokens. If ``docs`` are costly to compute,
+    give their `text_size` as ``size``, and they are computed only once.
     """
 
     def sight(bundle: pa.Table):
@@ -167,7 +169,7 @@ def unigram_baseline(docs: DataFrame, is_training: Column) -> DataFrame:
     rows = wrapped(
         docs, doc_id=F.col("doc_id"), text=text_bytes(), is_training=is_training.eqNullSafe(True)
     ).withColumn("row", F.col("row").dropFields("text"))
-    bundles = _bundles(rows)
+    bundles = Bundles(rows, text_size(docs) if size is None else size, DEALT_BY)
     space = KeySpace.holding(bundles.size // BYTES_PER_WORD, bundles.width, np.uint64)
     fields = "is_training boolean, n_tokens long, n_known long, log_counts double, novelty double"
     sums = materialize(bundles.with_corpus_counts(sight, space, add_up, _row_and(rows, fields)))
@@ -181,6 +183,12 @@ def unigram_baseline(docs: DataFrame, is_training: Column) -> DataFrame:
     return unwrapped(sums.withColumns(added), "n_tokens", "n_known", *added)
 
 
+def text_size(docs: DataFrame) -> int:
+    """The bytes of all texts with a word's worth for each end token, by which work is divided."""
+    n_texts, size = _measure(docs.select(text_bytes().alias("text")))
+    return size + n_texts * BYTES_PER_WORD
+
+
 def _score_at_segments(docs: DataFrame, model: NgramModel) -> DataFrame:
     smoothing, space = model.smoothing, model.space
 
@@ -202,13 +210,19 @@ def _score_at_segments(docs: DataFrame, model: NgramModel) -> DataFrame:
         grams = _ngrams(tokens, smoothing.order)
         levels = levels_of(grams.ravel()).reshape(grams.shape)
         scores = smoothing.log10_probabilities(tokens, lambda n, places: levels[n, places])
-        return pa.table({"row": bundle["row"], "n_tokens": tokens.lengths, "score": scores})
+        added = {"n_tokens": tokens.lengths, "score": scores}
+        return pa.table({"row": bundle["row"], "text": bundle["text"], **added})
 
+    # A text travels once, beside its row, which meanwhile only remembers whether it had one.
+    row, own_text = F.col("row"), F.col("row.text")
     rows = wrapped(docs, doc_id=F.col("doc_id"), text=text_bytes())
-    bundles = _bundles(rows)
-    schema = _row_and(rows, "n_tokens long, score double")
+    text_type = rows.select(own_text).schema[0].dataType
+    rows = rows.withColumn("row", row.withField("text", own_text.isNotNull()))
+    bundles = Bundles(rows, text_size(docs), DEALT_BY)
+    schema = _row_and(rows, "text binary, n_tokens long, score double")
     scored = bundles.receive(bundles.ask(sight, space, respond, np.int8), np.int8, score, schema)
-    return unwrapped(scored, "n_tokens", "score")
+    restored = row.withField("text", F.when(own_text, F.col("text").cast("string").cast(text_type)))
+    return unwrapped(scored.withColumn("row", restored), "n_tokens", "score")
 
 
 def _whole_filter(model: NgramModel) -> Ragged:
@@ -226,11 +240,6 @@ def _measure(rows: DataFrame) -> tuple[int, int]:
     return rows.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
 
 
-def _bundles(rows: DataFrame) -> Bundles:
-    n_texts, size = _measure(rows)
-    return Bundles(rows, size + n_texts * BYTES_PER_WORD, ("doc_id", "text"))
-
-
 def _row_and(rows: DataFrame, fields: str) -> StructType:
     return StructType([rows.schema["row"], *StructType.fromDDL(fields)])
 
