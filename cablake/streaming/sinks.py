@@ -49,7 +49,8 @@ class UpsertTable:
 
     Readers take each key's last row in the order of ``precedence``, unless that is flagged
     ``withdrawn``. Every ``snapshot_every`` batches the whole table is written instead, after which
-    no earlier folder is read again.
+    no earlier folder is read again. Files are sorted by ``file_order``, so that a filter on those
+    columns skips most of their pages.
     """
 
     location: Location
@@ -57,12 +58,15 @@ class UpsertTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ("batch",)
     snapshot_every: int = 100
+    file_order: Sequence[str] = ()
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows, at most one per key."""
         if self._is_snapshot(batch_id):
             earlier, newest = self._versions(batch_id), changes.withColumn("batch", F.lit(batch_id))
             changes = self._resolve(earlier.unionByName(newest, allowMissingColumns=True))
+        if self.file_order:
+            changes = changes.sortWithinPartitions(*self.file_order)
         self._log.append(changes, batch_id)
 
     def read(

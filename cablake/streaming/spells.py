@@ -1,8 +1,10 @@
 """Unbroken spells of pickups in each zone."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cablake.functions.clock import date_of, time_slot
@@ -17,6 +19,8 @@ ZONE = "pickup_zone_id"
 SPELL_SCHEMA = schema_of(
     pickup_zone_id=LONG, first_pickup=WALL_CLOCK, last_pickup=WALL_CLOCK, trips=LONG
 )
+# The scan of stored spells gets one range of time for each month of a batch, up to this many.
+MAX_RANGES = 64
 
 
 def pieces_of(trips: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -36,17 +40,14 @@ def spells_near(spells: DataFrame, pieces: DataFrame, max_gap: timedelta) -> Dat
     """Those of ``spells`` that lie within ``max_gap`` of a piece of their zone."""
     first, last = F.col("first_pickup"), F.col("last_pickup")
     reaches = pieces.select(ZONE, (first - max_gap).alias("since"), (last + max_gap).alias("until"))
-    extent = reaches.selectExpr("count(*)", "string(min(since))", "string(max(until))")
-    count, *bounds = extent.first()
+    count, is_in_reach = _extent(reaches)
     if not count:
         return spells.limit(0)
 
     def by_day(rows: DataFrame, start: str, end: str) -> DataFrame:
         return rows.withColumn("day", F.explode(F.sequence(date_of(start), date_of(end))))
 
-    # The outer bounds reach the scan, which skips the files that lie outside them.
-    since, until = (F.lit(bound).cast(WALL_CLOCK) for bound in bounds)
-    stored = by_day(spells.where((last >= since) & (first <= until)), "first_pickup", "last_pickup")
+    stored = by_day(spells.where(is_in_reach), "first_pickup", "last_pickup")
     wanted = by_day(reaches, "since", "until").toDF("zone", "since", "until", "date")
     overlaps = (last >= F.col("since")) & (first <= F.col("until"))
     is_near = (F.col(ZONE) == F.col("zone")) & (F.col("day") == F.col("date")) & overlaps
@@ -54,6 +55,32 @@ def spells_near(spells: DataFrame, pieces: DataFrame, max_gap: timedelta) -> Dat
     return stored.join(wanted.hint(strategy), is_near, "left_semi").drop("day")
 
 
+def _extent(reaches: DataFrame) -> tuple[int, Column]:
+    """How many reaches there are, and a filter by which a scan skips spells far from all of them.
+
+    Each month has its own range, so that one wrong clock does not draw in the years between.
+    """
+    extents = (
+        reaches.rollup(F.year("since") * 12 + F.month("since"))
+        .agg(
+            F.count("*").alias("pieces"),
+            F.min("since").cast("string").alias("start"),
+            F.max("until").cast("string").alias("end"),
+        )
+        .orderBy(F.desc("pieces"))
+        .take(MAX_RANGES + 2)
+    )
+    if not extents:
+        return 0, F.lit(False)
+    whole, *months = extents
+    ranges = (
+        (F.col("last_pickup") >= F.lit(extent.start).cast(WALL_CLOCK))
+        & (F.col("first_pickup") <= F.lit(extent.end).cast(WALL_CLOCK))
+        for extent in (months if len(months) <= MAX_RANGES else [whole])
+    )
+    return whole.pieces, reduce(or_, ranges)
+
+
 def spell_changes(spells: DataFrame, new_pieces: DataFrame, max_gap: timedelta) -> DataFrame:
     """The spells that new pieces open or extend, and as ``withdrawn`` those that they absorb."""
     first, last = F.col("first_pickup"), F.col("last_pickup")
@@ -98,7 +125,9 @@ class BusySpellsStream(StreamJob):
         self._trips = FirstCopies(
             location, date_of("pickup_at"), lambda trips: trips.dropna(subset=[ZONE, "pickup_at"])
         )
-        self._table = UpsertTable(location, SPELL_SCHEMA, (ZONE, "first_pickup"))
+        self._table = UpsertTable(
+            location, SPELL_SCHEMA, (ZONE, "first_pickup"), file_order=("first_pickup",)
+        )
         self._max_gap = max_gap
 
     def consume(self, batch: DataFrame, batch_id: int) -> None:

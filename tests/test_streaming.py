@@ -43,6 +43,7 @@ from tests.builders import (
     write_file,
     zone_trip,
 )
+from tests.comparison import plan_of
 from tests.stops import Stopped, stop_before_marker
 
 
@@ -242,6 +243,22 @@ def test_only_spells_within_the_gap_of_a_new_piece_are_taken_up(spark):
     assert set(near.collect()) == set(spells(*touched).collect())
 
 
+@pytest.mark.parametrize(("max_ranges", "pushed"), [(3, 3), (2, 1)])
+def test_wrong_clocks_do_not_widen_the_scan_of_spells(
+    spark, tmp_path, monkeypatch, max_ranges, pushed
+):
+    def spells(years):
+        times = [at(f"{year}-04-15 12:00") for year in years]
+        return local_table(spark, [(1, time, time, 1) for time in times], SPELL_SCHEMA)
+
+    monkeypatch.setattr("cablake.streaming.spells.MAX_RANGES", max_ranges)
+    spells(range(2000, 2040)).write.parquet(stored := str(tmp_path / "spells"))
+    pieces = spells([2001, 2010, 2036])
+    near = spells_near(spark.read.parquet(stored), pieces, timedelta(minutes=30))
+    assert plan_of(near).count("GreaterThanOrEqual(last_pickup") == pushed
+    assert set(near.collect()) == set(pieces.collect())
+
+
 def test_compaction_orders_the_files_and_survives_a_stop_and_a_rerun_batch(spark, output, feed):
     job = trips.StagedTripsStream(output)
     history = [*metered_trips("2009-01", 29), raw_trip(Trip_Pickup_DateTime=None)]
