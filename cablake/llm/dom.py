@@ -65,7 +65,7 @@ class Node:
 
     Pages are aligned by ``label``, and ``digest`` identifies a block's text. ``chars`` and
     ``link_chars`` count all text below the node. ``role`` is "article" or "main" if the page says
-    so, and ``words`` are those of the tag, role, class and id.
+    so, and ``words`` are those of the tag, role, class and id. ``size`` counts its subtree's nodes.
     """
 
     tag: str
@@ -79,6 +79,7 @@ class Node:
     digest: int | None = None
     chars: int = 0
     link_chars: int = 0
+    size: int = 1
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
@@ -90,6 +91,7 @@ class Node:
     def add_up(self) -> None:
         self.chars = sum(child.chars for child in self.children)
         self.link_chars = sum(child.link_chars for child in self.children)
+        self.size = 1 + sum(child.size for child in self.children)
 
 
 def parse(page: str) -> Node:

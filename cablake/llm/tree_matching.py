@@ -2,16 +2,21 @@
 
 Two nodes match only if their labels are equal and their parents match, and matches keep the order
 of siblings. Blocks with equal text count double.
+
+Trying every pair of siblings is quadratic, so large lists are first split at the siblings that hold
+the same text on both pages, or else the same elements. Both trees take part in full at any size.
 """
 
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from cablake.llm.dom import Node
 
-# An outline holds the top levels of a page up to this many nodes, and of a long list of siblings
-# this many at either end. That bounds an alignment; what it does not reach counts as varying.
-OUTLINE_NODES = 2048
-END_SIBLINGS = 24
+# Two lists of siblings are split first if their subtrees make more pairs of nodes than this.
+SPLIT_PAIRS = 4096
 
 
 @dataclass(frozen=True)
@@ -27,8 +32,7 @@ class Outline:
         """The parent's number, the label and the digest of each node."""
         nodes = [(root, 0)]
         for number, (node, _) in enumerate(nodes):
-            ends = node.children[:END_SIBLINGS] + node.children[END_SIBLINGS:][-END_SIBLINGS:]
-            nodes += [(child, number) for child in ends[: OUTLINE_NODES - len(nodes)]]
+            nodes += [(child, number) for child in node.children]
         return [(parent, node.label, node.digest) for node, parent in nodes]
 
     @classmethod
@@ -40,11 +44,13 @@ class Outline:
             if nodes:
                 nodes[parent].children.append(node)
             nodes.append(node)
+        for node in reversed(nodes):
+            node.add_up()
         digests = frozenset(node.digest for node in nodes) - {None}
         return cls(nodes[0], {node: number for number, node in enumerate(nodes)}, digests)
 
     def align(self, root: Node, digests: set[int]) -> list[tuple[Node, Node]]:
-        """The pairs of a page's node and an outline's node in a heaviest matching."""
+        """Pairs of a page's node and an outline's node, a heaviest matching between splits."""
         return _match(root, self.root, self.digests & digests)[1]
 
 
@@ -52,10 +58,21 @@ def _match(one: Node, other: Node, shared: frozenset[int]) -> tuple[int, list]:
     weight = 2 if one.digest is not None and one.digest == other.digest else 1
     if not (one.children and other.children):
         return weight, [(one, other)]
-    columns = _without_runs(other.children, shared)
+    rows, columns = _without_runs(one.children, shared), _without_runs(other.children, shared)
+    matched = [(one, other)]
+    for stretch in _stretches(rows, columns, shared):
+        gain, pairs = _match_siblings(*stretch, shared)
+        weight += gain
+        matched += pairs
+    return weight, matched
+
+
+def _match_siblings(
+    rows: list[Node], columns: list[Node], shared: frozenset[int]
+) -> tuple[int, list]:
     # Each cell has the best weight so far, and its matches as a linked list.
     above = [(0, None)] * (len(columns) + 1)
-    for child in _without_runs(one.children, shared):
+    for child in rows:
         row = [above[0]]
         for partner, diagonal, upper in zip(columns, above, above[1:]):
             best = upper if upper[0] >= row[-1][0] else row[-1]
@@ -66,11 +83,65 @@ def _match(one: Node, other: Node, shared: frozenset[int]) -> tuple[int, list]:
             row.append(best)
         above = row
     total, chain = above[-1]
-    matched = [(one, other)]
+    matched = []
     while chain:
         pairs, chain = chain
         matched += pairs
-    return weight + total, matched
+    return total, matched
+
+
+def _stretches(rows: list[Node], columns: list[Node], shared: frozenset[int]) -> Iterator[tuple]:
+    """Corresponding parts of two lists of siblings, each either small or a single pair."""
+    waiting = [(rows, columns)]
+    while waiting:
+        rows, columns = waiting.pop()
+        pairs = sum(node.size for node in rows) * sum(node.size for node in columns)
+        if pairs <= SPLIT_PAIRS or len(rows) == len(columns) == 1:
+            yield rows, columns
+        # Lists without any anchor have no label in common, so nothing in them can match.
+        elif anchors := _anchors(rows, columns, shared) or _anchors(rows, columns, None):
+            yield from (([rows[row]], [columns[column]]) for row, column in anchors)
+            corners = [(-1, -1), *anchors, (len(rows), len(columns))]
+            for (top, left), (bottom, right) in pairwise(corners):
+                if top + 1 < bottom and left + 1 < right:
+                    waiting.append((rows[top + 1 : bottom], columns[left + 1 : right]))
+
+
+def _anchors(rows: list[Node], columns: list[Node], shared: frozenset[int] | None) -> list[tuple]:
+    """Rising pairs of places whose siblings hold the same marks. Rare marks count for most."""
+    own, others = _places_of_marks(rows, shared), _places_of_marks(columns, shared)
+    common = [(places, others[mark]) for mark, places in own.items() if mark in others]
+    # A mark that one side has more often pairs up in several ways, so it waits for a later split.
+    even = [(places, partners) for places, partners in common if len(places) == len(partners)]
+    weights = Counter()
+    for places, partners in even or common:
+        for pair in zip(places, partners):
+            weights[pair] += 1 / (len(places) * len(partners))
+    # The heaviest chain up to each column in ``ends``, with its pairs as a linked list.
+    ends, chains = [-1], [(0, None)]
+    for row, column in sorted(weights, key=lambda pair: (pair[0], -pair[1])):
+        start = bisect_left(ends, column)
+        total, chain = chains[start - 1]
+        total += weights[row, column]
+        stop = bisect_right(chains, total, start, key=lambda entry: entry[0])
+        ends[start:stop], chains[start:stop] = [column], [(total, ((row, column), chain))]
+    anchors, chain = [], chains[-1][1]
+    while chain:
+        pair, chain = chain
+        anchors.append(pair)
+    return anchors[::-1]
+
+
+def _places_of_marks(siblings: list[Node], shared: frozenset[int] | None) -> dict[tuple, list[int]]:
+    """Which siblings hold each of the ``shared`` blocks or, given None, each kind of element."""
+    places = defaultdict(list)
+    for place, sibling in enumerate(siblings):
+        for node in sibling.walk():
+            if shared is None or node.digest in shared:
+                holders = places[sibling.label, node.label, node.digest if shared else None]
+                if holders[-1:] != [place]:
+                    holders.append(place)
+    return places
 
 
 def _without_runs(siblings: list[Node], shared: frozenset[int]) -> list[Node]:

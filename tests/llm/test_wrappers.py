@@ -100,6 +100,36 @@ def test_each_host_gets_its_own_template_and_slot(spark):
     assert texts_of(spark, rows) == ["\n\n".join(blocks) for blocks in articles] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize(
+    ("markup", "count"),
+    [("<p>{}", 30), ("<div><p>{}</div>", 600)],
+    ids=["many siblings", "thousands of nodes"],
+)
+def test_a_notice_in_the_middle_of_a_long_article_is_template(spark, markup, count):
+    articles = [[f"Part {n} of story {s}." for n in range(2 * count + 9 * s)] for s in range(6)]
+    rows = []
+    for seed, (title, *blocks) in enumerate(articles):
+        blocks.insert(count + 4 * seed, PLEA)
+        body = "".join(map(markup.format, blocks))
+        rows.append(("http://long.example", f"<article><h1>{title}</h1>{body}</article>"))
+    assert texts_of(spark, rows) == ["\n\n".join(blocks) for blocks in articles]
+
+
+def test_every_constant_block_of_two_large_pages_is_aligned():
+    def listing(name: str, before: int, after: int):
+        entries = [f"<div><p>{name} {n}<p>Details</div>" for n in range(before + after)]
+        entries.insert(before, f"<div><p>{PLEA}</div>")
+        legs = "".join(f"<tr><td>stop {n}<td>stop {n + 1}<td>{name}" for n in range(3_000))
+        return parse(f"{''.join(entries)}<table>{legs}</table>")
+
+    page = listing("new", 2_000, 2_000)
+    other = Outline.of_entries(Outline.entries_of(listing("old", 3_000, 2_500)))
+    pairs = other.align(page, {node.digest for node in page.walk()})
+    same = {own for own, partner in pairs if own.text and own.digest == partner.digest}
+    assert same == {node for node in page.walk() if node.text and not node.text.startswith("new")}
+    assert len(pairs) == len({partner for _, partner in pairs}) == len(list(page.walk()))
+
+
 def test_a_constant_heading_stays_only_where_it_introduces_the_article(spark):
     recipes = [[prose(n, 3), "Method", prose(100 + n, 30)] for n in range(6)]
     layout = '<div role="main"><h1>{}</h1><h2>{}</h2><p>{}<h2>More</h2><ul>' + links(0)
