@@ -1,13 +1,16 @@
 """Extracting the main text of web pages with wrappers induced from the pages of the same host.
 
-A few pages of each host serve as exemplars. Every page is aligned with them and votes on their
-nodes: which it has too, which hold the same text, and which holds its own article. The votes are
-summed by Spark, so a host with any share of the pages costs a few rows per task. Nodes whose text
-is constant are the template. The varying node that most pages chose is the content slot.
+Pages are grouped on three levels: by host, by the path to their article, and by their whole layout.
+Every group of two or more different pages has a few of them as exemplars, however small its share
+of the host. Every page is aligned with those of its own groups and votes on their nodes: which it
+has too, which hold the same text, and which holds its own article. The votes are summed by Spark,
+so a group with any share of the pages costs a few rows per task. Nodes whose text is constant are
+the template. The varying node that most pages chose is the content slot.
 
 Pages are read three times, and not shuffled as long as the wrappers fit in a broadcast.
 """
 
+import hashlib
 import json
 import zlib
 from collections import Counter
@@ -20,19 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cablake.llm.columns import text_bytes, unwrapped, with_computed, wrapped
-from cablake.llm.dom import TEXT_BLOCKS, Node, parse
+from cablake.llm.dom import SECTIONS, TEXT_BLOCKS, Node, parse
 from cablake.llm.tree_matching import Outline
 from cablake.operators.joins import Lookup
 
 EXEMPLARS = 3
+LEVELS = range(3)
+GROUP = ["host", "level", "layout"]
 # A node is template, or the content slot, if this share of the pages that could tell says so.
 AGREEMENT = 0.75
 # Constant blocks of these kinds belong to the article where they introduce some of its text.
 CAPTIONS = frozenset("caption dt h2 h3 h4 h5 h6 th".split())
 # So many pages must agree before they overrule what a page itself marks as its article.
 QUORUM = 3
-RECENT_HOSTS = 64
-VOTES = "votes array<struct<exemplar int, node int, parent int, is_same boolean, is_slot boolean>>"
+RECENT_GROUPS = 64 * len(LEVELS)
+VOTES = (
+    "votes array<struct<"
+    "level int, exemplar int, node int, parent int, is_same boolean, is_slot boolean>>"
+)
 
 
 class Wrapper(NamedTuple):
@@ -44,9 +52,10 @@ class Wrapper(NamedTuple):
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrappers`` (compressed JSON) for a table with ``url`` and ``html``.
+    """``wrappers`` (compressed JSON) by ``host``, ``level`` and ``layout``.
 
-    Every page with a host votes, unless it is a copy or near copy of the exemplar in question.
+    ``pages`` need ``url`` and ``html``. Every page with a host votes, unless it is a copy or near
+    copy of the exemplar in question.
     """
 
     def outline(exemplars: pa.Array) -> dict:
@@ -55,36 +64,32 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     def vote(htmls: pa.Array, packed: pa.Array) -> dict:
         by_page = zip(_trees(htmls), packed.to_pylist())
-        return {"votes": [list(_votes(root, unpacked[own])) for root, own in by_page]}
+        return {"votes": [list(_votes(root, unpacked.by_level(own))) for root, own in by_page]}
 
     def settle(packed: pa.Array, tallies: pa.Array) -> dict:
         return {"wrappers": [_settle(d.as_py(), own.as_py()) for d, own in zip(packed, tallies)]}
 
     hosted = _hosted(pages).drop("row").where("host IS NOT NULL AND length(html) > 0")
-    draw, unpacked = F.xxhash64("html"), _RecentWrappers()
-    chosen = (
-        hosted.groupBy("host", F.pmod(draw, F.lit(EXEMPLARS)))
-        .agg(F.min_by("html", draw).alias("html"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("html")).alias("html"))
-    )
+    grouped, unpacked = _with_layouts(hosted), _RecentWrappers()
+    chosen = _exemplars(grouped)
     drafts = Lookup(with_computed(chosen, [F.col("html")], outline, "wrappers binary").drop("html"))
-    met = drafts.join_to(hosted, ["host"])
+    met = _with_wrappers(grouped, drafts)
     tallies = (
         with_computed(met, [F.col("html"), F.col("wrappers")], vote, VOTES)
-        .selectExpr("host", "inline(votes)")
-        .groupBy("host", "exemplar", "node", "parent")
+        .selectExpr("host", "layouts", "inline(votes)")
+        .withColumn("layout", F.expr("layouts[level]"))
+        .groupBy(*GROUP, "exemplar", "node", "parent")
         .agg(
             F.count("*").alias("pages"),
             F.count_if("is_same").alias("same"),
             F.count_if("is_slot").alias("slot"),
         )
-        .groupBy("host")
+        .groupBy(GROUP)
         .agg(F.expr("collect_list(array(exemplar, node, parent, pages, same, slot)) AS tallies"))
     )
     sources = [F.col("wrappers"), F.sort_array("tallies")]
-    settled = with_computed(drafts.rows.join(tallies, "host"), sources, settle, "wrappers binary")
-    return settled.select("host", "wrappers")
+    settled = with_computed(drafts.rows.join(tallies, GROUP), sources, settle, "wrappers binary")
+    return settled.select(*GROUP, "wrappers")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -98,11 +103,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     def extract(htmls: pa.Array, packed: pa.Array) -> dict:
         by_page = zip(_trees(htmls), packed.to_pylist())
-        return {"text": [_main_text(root, unpacked[own]) for root, own in by_page]}
+        return {"text": [_main_text(root, unpacked.by_level(own)) for root, own in by_page]}
 
     unpacked = _RecentWrappers()
     known = Lookup(induce_wrappers(pages) if wrappers is None else wrappers)
-    met = known.join_to(_hosted(pages), ["host"], "left")
+    met = _with_wrappers(_with_layouts(_hosted(pages)), known)
     extracted = with_computed(met, [F.col("html"), F.col("wrappers")], extract, "text string")
     measured = extracted.withColumn("n_chars", F.length("text").cast("long"))
     return unwrapped(measured, "text", "n_chars")
@@ -117,21 +122,84 @@ def _trees(htmls: pa.Array) -> Iterator[Node]:
     return (parse(page.decode(errors="replace")) for page in htmls.to_pylist())
 
 
-def _votes(root: Node, wrappers: list[Wrapper]) -> Iterator[tuple]:
-    """Exemplar, node, its parent, and whether it has the same text or holds the page's article."""
+def _with_layouts(hosted: DataFrame) -> DataFrame:
+    def describe(htmls: pa.Array) -> dict:
+        return {"layouts": list(map(_layouts, _trees(htmls)))}
+
+    return with_computed(hosted, [F.col("html")], describe, "layouts array<long>")
+
+
+def _layouts(root: Node) -> list[int]:
+    """The page's group within its host on each level, from the widest to the narrowest.
+
+    A layout is a set of paths of labels, so it does not depend on how often an element repeats.
+    Plain paragraphs, lists and quotations inside the article are the writer's choice, and left out.
+    """
+    paths = {root: 0}
+    for node in root.walk():
+        for child in node.children:
+            paths[child] = zlib.crc32(f"/{child.label}".encode(), paths[node])
+    article = _find_article(root, set())
+    prose = {node for node in article.walk() if not (node.tag in SECTIONS or node.classes)}
+    layout = [paths[article], *sorted({paths[node] for node in paths.keys() - prose})]
+    digest = hashlib.blake2b(str(layout).encode(), digest_size=8).digest()
+    return [0, paths[article], int.from_bytes(digest, signed=True)]
+
+
+def _exemplars(pages: DataFrame) -> DataFrame:
+    """The ``html`` of a few pages of each group that has two different ones."""
+    drawn = pages.select(
+        "host", "html", F.xxhash64("html").alias("draw"), F.posexplode("layouts").alias(*GROUP[1:])
+    )
+    return (
+        drawn.groupBy(*GROUP, F.pmod("draw", F.lit(EXEMPLARS)))
+        .agg(
+            F.min_by("html", "draw").alias("html"),
+            F.count("*").alias("pages"),
+            F.min("draw").alias("lowest"),
+            F.max("draw").alias("highest"),
+        )
+        .groupBy(GROUP)
+        .agg(
+            F.sort_array(F.collect_list("html")).alias("html"),
+            F.sum("pages").alias("pages"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+        )
+        .where("lowest < highest")
+        # Groups are nested, so two of one size that share a page are the same, and one will do.
+        .groupBy("host", "pages", "lowest")
+        .agg(F.min_by(F.struct("level", "layout", "html"), "level").alias("widest"))
+        .select("host", "widest.*")
+    )
+
+
+def _with_wrappers(pages: DataFrame, known: Lookup) -> DataFrame:
+    """Add ``wrappers``, which holds those of the page's group on each level, or null."""
+    names = [f"wrappers_{level}" for level in LEVELS]
+    for level, lookup in enumerate(known.split_by("level", LEVELS)):
+        keyed = pages.withColumn("layout", F.col("layouts")[level])
+        met = lookup.join_to(keyed, ["host", "layout"], "left")
+        pages = met.withColumnRenamed("wrappers", names[level])
+    return pages.withColumn("wrappers", F.array(*names)).drop("layout", *names)
+
+
+def _votes(root: Node, levels: list[list[Wrapper]]) -> Iterator[tuple]:
+    """Level, exemplar, node, its parent, and whether it has the same text or holds the article."""
     digests = {node.digest for node in root.walk()}
     guess = _find_article(root, set())
-    for exemplar, (outline, _, _) in enumerate(wrappers):
-        pairs = outline.align(root, digests)
-        same = {own for own, other in pairs if own.text and own.digest == other.digest}
-        if _is_copy(root, guess, same):
-            continue
-        slot = _find_article(root, same)
-        parents = {child: other for _, other in pairs for child in other.children} if same else {}
-        for own, other in pairs:
-            if own in same or own is slot or own.children:
-                parent = outline.numbers[parents[other]] if own in same else -1
-                yield exemplar, outline.numbers[other], parent, own in same, own is slot
+    for level, wrappers in enumerate(levels):
+        for exemplar, (outline, _, _) in enumerate(wrappers):
+            pairs = outline.align(root, digests)
+            same = {own for own, other in pairs if own.text and own.digest == other.digest}
+            if _is_copy(root, guess, same):
+                continue
+            slot = _find_article(root, same)
+            parents = {child: node for _, node in pairs for child in node.children} if same else {}
+            for own, other in pairs:
+                if own in same or own is slot or own.children:
+                    parent = outline.numbers[parents[other]] if own in same else -1
+                    yield level, exemplar, outline.numbers[other], parent, own in same, own is slot
 
 
 def _is_copy(root: Node, article: Node, same: set[Node]) -> bool:
@@ -144,7 +212,7 @@ def _is_copy(root: Node, article: Node, same: set[Node]) -> bool:
 
 
 def _settle(drafts: bytes, tallies: list[list[int]]) -> bytes:
-    """Fill in the template and the slots of a host's wrappers from the votes of its pages."""
+    """Fill in the template and the slots of a group's wrappers from the votes of its pages."""
     wrappers = json.loads(zlib.decompress(drafts))
     holding = {(exemplar, node): pages for exemplar, node, _, pages, same, _ in tallies if not same}
     for exemplar, node, parent, pages, same, slot in tallies:
@@ -161,10 +229,13 @@ def _pack(wrappers: list) -> bytes:
 
 
 class _RecentWrappers(dict):
-    """Packed wrappers to unpacked ones, for the hosts that a task has met lately."""
+    """Packed wrappers to unpacked ones, for the groups that a task has met lately."""
+
+    def by_level(self, packed: list[bytes | None]) -> list[list[Wrapper]]:
+        return [self[own] for own in packed]
 
     def __missing__(self, packed: bytes | None) -> list[Wrapper]:
-        if len(self) == RECENT_HOSTS:
+        if len(self) == RECENT_GROUPS:
             self.clear()
         self[packed] = [
             Wrapper(Outline.of_entries(entries), dict(template), dict(slots))
@@ -173,19 +244,23 @@ class _RecentWrappers(dict):
         return self[packed]
 
 
-def _main_text(root: Node, wrappers: list[Wrapper]) -> str:
+def _main_text(root: Node, levels: list[list[Wrapper]]) -> str:
     digests = {node.digest for node in root.walk()}
     marked = _marked_article(root)
     protected = set(marked.walk()) if marked else set()
     template, slots = set(), Counter()
-    for wrapper in wrappers:
-        for own, other in wrapper.outline.align(root, digests):
-            number = wrapper.outline.numbers[other]
-            witnesses = wrapper.template.get(number, 0) if own.digest == other.digest else 0
-            if witnesses >= (QUORUM if own in protected else 1):
-                template.add(own)
-            if number in wrapper.slots and own.chars and (not marked or own in protected):
-                slots[own] += wrapper.slots[number]
+    for wrappers in levels:
+        proposed = Counter()
+        for wrapper in wrappers:
+            for own, other in wrapper.outline.align(root, digests):
+                number = wrapper.outline.numbers[other]
+                witnesses = wrapper.template.get(number, 0) if own.digest == other.digest else 0
+                if witnesses >= (QUORUM if own in protected else 1):
+                    template.add(own)
+                if number in wrapper.slots and own.chars and (not marked or own in protected):
+                    proposed[own] += wrapper.slots[number]
+        # The pages most like this one know best where its article is, even if they are few.
+        slots = proposed or slots
     slot = max(slots, key=slots.get) if slots else _find_article(root, template)
     before = [] if _has_title(slot) else takewhile(lambda node: node is not slot, root.walk())
     titles = [text for node in before if node.tag == "h1" for text in _texts(node, template)]

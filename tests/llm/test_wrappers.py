@@ -100,6 +100,30 @@ def test_each_host_gets_its_own_template_and_slot(spark):
     assert texts_of(spark, rows) == ["\n\n".join(blocks) for blocks in articles] * len(LAYOUTS)
 
 
+def test_every_layout_of_a_host_gets_a_wrapper_whatever_its_share(spark):
+    layouts = LAYOUTS | {
+        "flat": lambda blocks, seed: f"<h1>{blocks[0]}</h1><p>{PLEA}{body_of(blocks)}",
+        "letter": lambda blocks, seed: (
+            f"<section><h1>{blocks[0]}</h1>{body_of(blocks)}<p>{prose(902, 12)}</section>"
+        ),
+    }
+    shares = {"title-apart": 150, "table": 40, "unmarked": 9, "marked": 5, "flat": 3, "letter": 2}
+    frames = {
+        "bare": "{page}",
+        "nested": '<div id="app"><div>{page}</div></div>',
+        "all-different": '<div id="{name}"></div>{page}',
+    }
+    chosen = [layouts[name] for name, share in shares.items() for _ in range(share)]
+    rows = []
+    for host, frame in frames.items():
+        for seed, layout in enumerate(chosen):
+            name = "".join("abcdefghij"[int(digit)] for digit in str(seed))
+            page = frame.format(page=layout(article(seed), seed), name=f"x{name}")
+            rows.append((f"https://{host}.example/{seed}", page))
+    expected = ["\n\n".join(article(seed)) for seed in range(len(chosen))]
+    assert texts_of(spark, rows) == expected * len(frames)
+
+
 @pytest.mark.parametrize(
     ("markup", "count"),
     [("<p>{}", 30), ("<div><p>{}</div>", 600)],
