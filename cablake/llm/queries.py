@@ -14,11 +14,11 @@ from cablake.llm.mixing import Recipe, plan_mix
 from cablake.llm.neighbours import build_graph, search
 from cablake.llm.repeats import cut_repeats
 from cablake.llm.scoring import score_texts, text_size, train_ngram_model, unigram_baseline
-from cablake.llm.sharding import assign_shards
+from cablake.llm.sharding import assign_shards, slot_of, write_shards
 from cablake.llm.similar_vectors import near_duplicate_vectors
 from cablake.llm.words import word_count
 from cablake.llm.wrappers import extract_main_text
-from cablake.sources.scratch import materialize
+from cablake.sources.scratch import materialize, scratch_folder
 from cablake.sources.tables import read_table
 
 TRAINING_RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
@@ -67,8 +67,15 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's slot in the lookup table, and its place among 256 shards."""
-    return assign_shards(read_table(spark, tables, "documents").select("doc_id"), 256)
+    """Every document's slot in the lookup table, and the one of 256 shards that it was written to.
+
+    The shards hold whole documents, in a scratch folder that lasts until the application ends.
+    """
+    assigned = assign_shards(read_table(spark, tables, "documents"), 256)
+    folder = scratch_folder(spark, "shards") / "documents"
+    write_shards(assigned, folder.uri)
+    stored = spark.read.schema(assigned.drop("slot").schema).parquet(folder.uri)
+    return stored.select("doc_id", slot_of().alias("slot"), "shard")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator, Sequence
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.functions.columns import constant_array, quoted
@@ -49,6 +49,12 @@ def _preferences(shard: int, size: int) -> Iterator[int]:
     return ((first + turn * step) % size for turn in range(size))
 
 
+def slot_of(keys: Sequence[str] = ("doc_id",), table_size: int = TABLE_SIZE) -> Column:
+    """A row's slot in the lookup table, from the text of its ``keys``."""
+    hashed = F.xxhash64(*(F.col(quoted(key)).cast("string") for key in keys))
+    return F.pmod(hashed, F.lit(table_size)).cast("int")
+
+
 def assign_shards(
     rows: DataFrame,
     shards: int | Sequence[int],
@@ -64,8 +70,7 @@ def assign_shards(
     owners = constant_array(lookup_table(shards, table_size), "int")
     entry = unused_name(rows, "entry")
     table = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(owners).alias(entry, "shard"))
-    hashed = F.xxhash64(*(F.col(quoted(key)).cast("string") for key in keys))
-    slotted = rows.withColumn("slot", F.pmod(hashed, F.lit(table_size)).cast("int")).drop("shard")
+    slotted = rows.withColumn("slot", slot_of(keys, table_size)).drop("shard")
     return slotted.join(F.broadcast(table), F.col("slot") == F.col(entry), "left").drop(entry)
 
 

@@ -57,3 +57,12 @@ def test_the_report_looks_each_document_up_without_python_or_a_shuffle(spark, sa
     found = placed.collect()
     assert len(found) == len(stored_rows(sample_tables(), "documents"))
     assert all(row.shard == owners[row.slot] for row in found)
+
+
+def test_the_report_comes_from_shards_that_hold_whole_documents(spark, sample_tables):
+    placed = queries.document_shards(spark, sample_tables())
+    (folder,) = {path.partition("/shard=")[0] for path in placed.inputFiles()}
+    shards = dict(placed.select("doc_id", "shard").collect())
+    given = stored_rows(sample_tables(), "documents")
+    expected = Counter((*row.values(), shards[row["doc_id"]]) for row in given)
+    assert Counter(map(tuple, spark.read.parquet(folder).collect())) == expected
