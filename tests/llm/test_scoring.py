@@ -134,3 +134,14 @@ def test_the_model_beats_the_baseline_on_held_out_sample_documents(spark, sample
     held_out = [row for row in found if row.held_out]
     assert len(held_out) == len(texts) - len(training)
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
+def test_the_report_remembers_a_phrase_seen_once(spark, tmp_path):
+    held_out = [n for n in range(100) if zlib.crc32(b"%d" % n) % 7 == 2]
+    rows = [(0, "a b c d"), (held_out[0], "a b c d"), (held_out[1], "d c b a")]
+    docs = local_table(spark, rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    training, seen, unseen = sorted(queries.document_scores(spark, str(tmp_path)).collect())
+    assert not training.held_out and seen.held_out and unseen.held_out
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score > unseen.score + 0.01
