@@ -30,6 +30,8 @@ MAX_DIRECT_BUCKETS = 2**15
 GROUPS_PER_TASK = 64
 PACKETS = "bundle int, bucket int, keys binary, counts binary"
 ANSWERS = "bundle int, bucket int, counts binary"
+# Most counts are tiny, which the fast codec of Spark's shuffle makes little use of.
+COUNT_CODEC = "zstd"
 
 # Gives a bundle's fingerprints, and how much each counts if not 1.
 Sighting = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
@@ -80,7 +82,7 @@ class KeySpace:
             "bundle": np.full(len(starts), bundle, np.int32),
             "bucket": buckets[starts],
             "keys": Ragged.of_lengths(keys.astype(self.dtype), lengths).to_binary(),
-            "counts": Ragged.of_lengths(self.narrowed(counts), lengths).to_binary(),
+            "counts": _compressed(Ragged.of_lengths(self.narrowed(counts), lengths)),
         }
         return pa.table(packets)
 
@@ -92,12 +94,11 @@ class KeySpace:
     def tally(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One bucket's distinct keys, their totals, and the place among them of each key sent."""
         keys, places = np.unique(self.keys_in(packets).values, return_inverse=True)
-        counts = Ragged.of_bytes(packets["counts"]).values.view(self.dtype)
-        return keys, np.bincount(places, counts), places
+        return keys, np.bincount(places, _counts_in(packets, self.dtype)), places
 
     def answer(self, packets: pa.Table, counts: np.ndarray) -> pa.Table:
         """Address ``counts``, one for each key sent, to the bundles that asked."""
-        packed = Ragged(counts, self.keys_in(packets).offsets).to_binary()
+        packed = _compressed(Ragged(counts, self.keys_in(packets).offsets))
         return packets.select(["bundle", "bucket"]).append_column("counts", packed)
 
 
@@ -178,13 +179,17 @@ class Bundles:
 
     def ask(self, sight: Sighting, space: KeySpace, respond: Response, dtype: type) -> DataFrame:
         """The buckets' answers, one number of ``dtype`` per fingerprint, to all bundles."""
+        route = self.send(sight, space)
+        return route.back(respond(route.buckets), dtype)
+
+    def send(self, sight: Sighting, space: KeySpace) -> Route:
+        """The route on which all bundles' fingerprints reach their buckets."""
         first_leg = space.first_leg
 
         def post(bundle: pa.Table) -> pa.Table:
             return first_leg.pack(bundle["bundle"][0].as_py(), *sight(bundle))
 
-        route = Route(self._groups.applyInArrow(post, PACKETS), self.count, space)
-        return route.back(respond(route.buckets), dtype)
+        return Route(self._groups.applyInArrow(post, PACKETS), self.count, space)
 
     def receive(
         self, answers: DataFrame, dtype: type, use: Use, schema: StructType | str
@@ -202,4 +207,15 @@ class Bundles:
 
 def _by_key(replies: pa.Table, dtype: type) -> np.ndarray:
     """The answers to one sender, in the order of its distinct fingerprints."""
-    return Ragged.of_bytes(replies.sort_by("bucket")["counts"]).values.view(dtype)
+    return _counts_in(replies.sort_by("bucket"), dtype)
+
+
+def _compressed(counts: Ragged) -> pa.Array:
+    codec = pa.Codec(COUNT_CODEC)
+    return pa.array([codec.compress(row, asbytes=True) for row in counts], pa.binary())
+
+
+def _counts_in(packets: pa.Table, dtype: type) -> np.ndarray:
+    """The counts of all packets or answers, laid end to end."""
+    frames = pa.py_buffer(Ragged.of_bytes(packets["counts"]).values)
+    return np.frombuffer(pa.input_stream(frames, COUNT_CODEC).read(), dtype)

@@ -60,8 +60,9 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     A seventh of the documents is held out of both. The model keeps every n-gram of the others.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "text", _held_out(7))
-    scored = score_texts(docs, train_ngram_model(docs.where("NOT held_out"), min_count=1))
-    return unigram_baseline(scored, ~F.col("held_out"), text_size(docs)).select(
+    is_training = ~F.col("held_out")
+    scored = score_texts(docs, train_ngram_model(docs, min_count=1, is_training=is_training))
+    return unigram_baseline(scored, is_training, text_size(docs)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cablake.llm.arrays import Ragged, offsets_of, portions
@@ -27,6 +28,7 @@ from cablake.llm.columns import (
 )
 from cablake.llm.count_filter import build_segment, expected_counts, probe_levels, quantise
 from cablake.llm.words import BYTES_PER_WORD, extended, padded, word_fingerprints
+from cablake.session import shuffles_released
 from cablake.sources.scratch import materialize
 
 # A filter up to this size is broadcast. The probes of a larger one travel to its segments.
@@ -66,6 +68,15 @@ class Smoothing:
         return tokens.sums(np.log10(chances))
 
 
+@dataclass(frozen=True)
+class ProbedCorpus:
+    """The ``bundles`` that ``docs`` were dealt into, and the filter's ``answers`` to them."""
+
+    docs: DataFrame
+    bundles: Bundles
+    answers: DataFrame
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """``segments`` is a stored table of ``bucket`` and ``bits``, which take ``size`` bytes."""
@@ -74,17 +85,26 @@ class NgramModel:
     space: KeySpace
     segments: DataFrame
     size: int
+    probed: ProbedCorpus | None = None
 
 
-def train_ngram_model(docs: DataFrame, order: int = 3, min_count: int = 2) -> NgramModel:
+def train_ngram_model(
+    docs: DataFrame, order: int = 3, min_count: int = 2, is_training: Column | None = None
+) -> NgramModel:
     """Count the n-grams of all texts, and store the counts in a filter that grows with them.
 
     Every word is stored, and every longer n-gram that occurs ``min_count`` times or more.
+
+    To score a corpus by a model of itself, pass all of it, with ``doc_id``, and mark the rows to
+    learn from by ``is_training``. Each segment is then probed where it is built, so the n-grams
+    travel once for both steps and the filter not at all. `score_texts` uses these answers when it
+    is given the same DataFrame, whose rows must not have changed.
     """
     if order < 1 or min_count < 1:
         raise ValueError("order and min_count must be at least 1")
     use_small_batches(docs.sparkSession)
-    texts = docs.select(text_bytes().alias("text"))
+    training = docs if is_training is None else docs.where(is_training)
+    texts = training.select(text_bytes().alias("text"))
     n_texts, size = _measure(texts)
     space = KeySpace.holding(order * (size // BYTES_PER_WORD + n_texts), MIN_SEGMENTS)
     first_leg = space.first_leg
@@ -97,20 +117,42 @@ def train_ngram_model(docs: DataFrame, order: int = 3, min_count: int = 2) -> Ng
                 grams = _ngrams(_tokens(batch["text"][piece]), order)
                 yield from first_leg.pack(sender, grams.ravel(), None).to_batches()
 
+    def sight(bundle: pa.Table):
+        tokens = _tokens(bundle["text"])
+        weights = np.repeat(bundle["is_training"].to_numpy(), tokens.lengths)
+        return _ngrams(tokens, order).ravel(), np.tile(weights, order)
+
+    # Buckets are sized for the training texts, and have no room for the keys of many times more.
+    probing = is_training is not None and (corpus_size := text_size(docs)) <= 2 * size
+    if probing:
+        bundles = Bundles(_beside_text(docs, is_training.eqNullSafe(True)), corpus_size, DEALT_BY)
+        route = bundles.send(sight, space)
+    else:
+        route = Route(texts.mapInArrow(count_ngrams, PACKETS), size // LARGE_PIECE_BYTES, space)
+
+    schema = StructType.fromDDL(f"{ANSWERS}, bits binary, tokens long, vocabulary long")
+    layout = to_arrow_schema(schema)
+
     def fill_segment(packets: pa.Table) -> pa.Table:
-        keys, counts, _ = space.tally(packets)
-        is_word = keys & 1 == 1
-        bits = build_segment(keys, quantise(counts, np.where(is_word, 1, min_count))).tobytes()
-        totals = {"tokens": [int(counts[is_word].sum())], "vocabulary": [int(is_word.sum())]}
-        return pa.table({"bucket": packets["bucket"][:1], "bits": [bits], **totals})
-
-    route = Route(texts.mapInArrow(count_ngrams, PACKETS), size // LARGE_PIECE_BYTES, space)
-    schema = "bucket int, bits binary, tokens long, vocabulary long"
-    segments = materialize(route.buckets.applyInArrow(fill_segment, schema))
+        keys, counts, places = space.tally(packets)
+        is_word = (keys & 1 == 1) & (counts > 0)
+        words = build_segment(keys, quantise(counts, np.where(is_word, 1, min_count)))
+        totals = {"tokens": int(counts[is_word].sum()), "vocabulary": int(is_word.sum())}
+        rows = [{"bucket": packets["bucket"][0].as_py(), "bits": words.tobytes(), **totals}]
+        if probing:
+            rows += space.answer(packets, _levels_in(words, keys)[places]).to_pylist()
+        return pa.Table.from_pylist(rows, layout)
+
+    with shuffles_released(docs.sparkSession):
+        stored = materialize(route.buckets.applyInArrow(fill_segment, schema))
+    segments, probed = stored.where(F.isnull("bundle")), None
+    if probing:
+        answers = stored.where(F.isnotnull("bundle")).select("bundle", "bucket", "counts")
+        probed = ProbedCorpus(docs, bundles, route.back(answers, np.int8))
     totals = (F.zeroifnull(F.sum(c)) for c in ("tokens", "vocabulary", F.octet_length("bits")))
     tokens, vocabulary, filter_size = segments.agg(*totals).first()
     smoothing = Smoothing(order, min_count, n_texts, tokens, vocabulary)
-    return NgramModel(smoothing, space, segments.select("bucket", "bits"), filter_size)
+    return NgramModel(smoothing, space, segments.select("bucket", "bits"), filter_size, probed)
 
 
 def score_texts(
@@ -118,8 +160,10 @@ def score_texts(
 ) -> DataFrame:
     """Rows with ``doc_id`` and ``text``, plus ``n_tokens`` and ``score``, a log10 probability.
 
-    Scores are the same whether or not the filter is small enough to be broadcast.
+    Scores are the same whether the filter was probed in training, is broadcast, or is too large.
     """
+    if model.probed and model.probed.docs is docs:
+        return _score_from_answers(model.probed, model.smoothing)
     if model.size > broadcast_bytes:
         return _score_at_segments(docs, model)
     smoothing, space = model.smoothing, model.space
@@ -197,14 +241,18 @@ def _score_at_segments(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def probe(packets: pa.Table, segment: pa.Table) -> pa.Table:
         words = Ragged.of_bytes(segment["bits"]).values.view(np.uint64)
-        keys = space.keys_in(packets).values
-        alone = Ragged(words, offsets_of([len(words)]))
-        return space.answer(packets, probe_levels(alone, np.zeros(len(keys), int), keys))
+        return space.answer(packets, _levels_in(words, space.keys_in(packets).values))
 
     def respond(buckets: GroupedData) -> DataFrame:
         segments = spread(model.segments, "bucket", space.buckets)
         return buckets.cogroup(segments).applyInArrow(probe, ANSWERS)
 
+    bundles = Bundles(_beside_text(docs, F.lit(False)), text_size(docs), DEALT_BY)
+    answers = bundles.ask(sight, space, respond, np.int8)
+    return _score_from_answers(ProbedCorpus(docs, bundles, answers), smoothing)
+
+
+def _score_from_answers(corpus: ProbedCorpus, smoothing: Smoothing) -> DataFrame:
     def score(bundle: pa.Table, levels_of) -> pa.Table:
         tokens = _tokens(bundle["text"])
         grams = _ngrams(tokens, smoothing.order)
@@ -213,18 +261,26 @@ def _score_at_segments(docs: DataFrame, model: NgramModel) -> DataFrame:
         added = {"n_tokens": tokens.lengths, "score": scores}
         return pa.table({"row": bundle["row"], "text": bundle["text"], **added})
 
-    # A text travels once, beside its row, which meanwhile only remembers whether it had one.
     row, own_text = F.col("row"), F.col("row.text")
-    rows = wrapped(docs, doc_id=F.col("doc_id"), text=text_bytes())
-    text_type = rows.select(own_text).schema[0].dataType
-    rows = rows.withColumn("row", row.withField("text", own_text.isNotNull()))
-    bundles = Bundles(rows, text_size(docs), DEALT_BY)
+    text_type = corpus.docs.select("text").schema[0].dataType
+    rows = _beside_text(corpus.docs, F.lit(False))
     schema = _row_and(rows, "text binary, n_tokens long, score double")
-    scored = bundles.receive(bundles.ask(sight, space, respond, np.int8), np.int8, score, schema)
+    scored = corpus.bundles.receive(corpus.answers, np.int8, score, schema)
     restored = row.withField("text", F.when(own_text, F.col("text").cast("string").cast(text_type)))
     return unwrapped(scored.withColumn("row", restored), "n_tokens", "score")
 
 
+def _beside_text(docs: DataFrame, is_training: Column) -> DataFrame:
+    """A text travels once, beside its row, which meanwhile only remembers whether it had one."""
+    rows = wrapped(docs, doc_id=F.col("doc_id"), text=text_bytes(), is_training=is_training)
+    return rows.withColumn("row", F.col("row").withField("text", F.isnotnull("row.text")))
+
+
+def _levels_in(segment: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    alone = Ragged(segment, offsets_of([len(segment)]))
+    return probe_levels(alone, np.zeros(len(keys), int), keys)
+
+
 def _whole_filter(model: NgramModel) -> Ragged:
     """The segments in one array, fetched a partition at a time."""
     lengths = np.zeros(model.space.buckets, np.int64)

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # This much Parquet holds about 1.5 million trips, which take some 400 MB in a task's hash table.
 PARQUET_BYTES_PER_PARTITION = 64 * 2**20
 # Beyond this, keeping track of the shuffle's blocks costs more than letting tasks spill.
@@ -59,6 +60,11 @@ def shuffles_sized_for(spark: SparkSession, parquet_bytes: int) -> AbstractConte
     return default_settings(spark, {INITIAL_PARTITIONS: str(max(shuffle_width(spark), needed))})
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a write frees its shuffle files as it ends, not at a garbage collection."""
+    return default_settings(spark, {SHUFFLE_CLEANUP: "true"})
+
+
 def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent steps at once, so that one's last tasks do not leave the cluster idle.
 

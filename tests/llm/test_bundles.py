@@ -28,6 +28,16 @@ def test_packets_stay_full_with_the_buckets_of_a_hundred_terabytes():
     assert len(fingerprints) / len(packets) > 300
 
 
+def test_small_counts_take_little_room_and_large_ones_stay_exact():
+    random, space = np.random.default_rng(0), KeySpace(10, np.uint64)
+    fingerprints = np.sort(random.integers(2**64, size=50_000, dtype=np.uint64))
+    weights = np.append(random.integers(3, size=49_999), 2**40)
+    packets = space.pack(0, fingerprints, weights)
+    assert packets["counts"].nbytes < len(weights)
+    assert space.tally(packets)[1].tolist() == weights.tolist()
+    assert space.tally(packets[:0])[1].tolist() == []
+
+
 @pytest.mark.parametrize("dtype", [np.uint32, np.uint64])
 def test_relayed_totals_reach_their_bundles_and_never_wrap_around(spark, use_relays, dtype):
     pool, weight = np.random.default_rng(0).integers(2**64, size=500, dtype=np.uint64), 2**30

@@ -1,8 +1,10 @@
 """Language model scores against exact counts, and the filter's one-sided errors."""
 
 import math
+import time
 import zlib
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -102,6 +104,48 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
     assert sorted(score_texts(docs, model, broadcast_bytes=0).collect()) == broadcast
 
 
+@pytest.mark.parametrize("direct_buckets", [100, 1], ids=["directly", "by relays"])
+def test_a_corpus_probed_in_training_gets_the_same_scores_without_moving_the_filter(
+    spark, monkeypatch, direct_buckets
+):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *map(chain, range(20))]
+    rows = [*enumerate(texts), *[(1, prose(0, 50_000))] * 2, (None, "never seen")]
+    docs = with_clashing_columns(local_table(spark, rows, "doc_id long, text string"))
+    is_training = F.col("doc_id") % 3 > 0
+    plain = train_ngram_model(docs.where(is_training), min_count=1)
+    expected = Counter(score_texts(docs, plain).collect())
+
+    monkeypatch.setattr("cablake.llm.bundles.MAX_DIRECT_BUCKETS", direct_buckets)
+    model = train_ngram_model(docs, min_count=1, is_training=is_training)
+    assert model.smoothing == plain.smoothing
+    assert sorted(model.segments.collect()) == sorted(plain.segments.collect())
+    assert Counter(score_texts(docs, replace(model, segments=None)).collect()) == expected
+    others = documents(spark, [chain(999)])
+    assert score_texts(others, model).collect() == score_texts(others, plain).collect()
+
+
+def test_a_small_training_share_does_not_draw_the_whole_corpus_into_its_buckets(spark):
+    docs, is_training = documents(spark, list(map(chain, range(20)))), F.col("doc_id") == 0
+    model = train_ngram_model(docs, is_training=is_training)
+    assert model.probed is None
+    assert (model.smoothing.texts, model.smoothing.tokens) == (1, 61)
+
+
+def test_training_leaves_no_shuffled_ngrams_on_disk(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    before = {file.getPath() for file in as_list(disk.getAllFiles())}
+
+    def left_behind():
+        return sum(f.length() for f in as_list(disk.getAllFiles()) if f.getPath() not in before)
+
+    model = train_ngram_model(documents(spark, [prose(0, 50_000)]), min_count=1)
+    deadline = time.monotonic() + 5
+    while left_behind() > model.size / 10 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert left_behind() <= model.size / 10
+
+
 def test_the_filter_grows_with_the_corpus(spark):
     small, large = (train_ngram_model(documents(spark, [prose(0, n)])) for n in (2_000, 20_000))
     assert large.size > 5 * small.size
