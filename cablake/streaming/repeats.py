@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from cablake.functions.columns import quoted
-from cablake.operators.joins import BROADCAST_ROWS
+from cablake.operators.joins import BROADCAST_BYTES, BROADCAST_ROWS
+from cablake.operators.row_marks import PLACE, has_places, keep_marked, marks_of, with_places
 from cablake.schemas import LONG, TEXT, schema_of
 from cablake.session import default_settings, run_side_by_side, shuffle_width
 from cablake.sources.storage import Location
@@ -19,6 +21,8 @@ from cablake.sources.tables import empty_table, replace_table
 FINGERPRINT = ["fingerprint_1", "fingerprint_2"]
 FINGERPRINT_SCHEMA = schema_of(**dict.fromkeys(FINGERPRINT, LONG), day=TEXT)
 NO_DAY = "none"
+# A row's mark is one bit, so the marks of a batch of this many rows can be broadcast.
+BROADCAST_MARKS = 8 * BROADCAST_BYTES
 # By default Spark starts a task for every folder that it lists.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -32,6 +36,9 @@ class FirstCopies:
     many batches have gathered, they are rewritten as one; a day's files therefore grow only with
     the logarithm of the number of batches.
 
+    Of a batch of Parquet files, only fingerprints and places are shuffled. The first copies are
+    then picked out of the files, which must stay as they are until the batch is published.
+
     ``convert`` works row by row and lets extra columns through. Rows that it drops are forgotten.
     """
 
@@ -48,13 +55,11 @@ class FirstCopies:
         sizes = dict(marked.groupBy("day").count().collect())
         earlier = self._spans(batch_id)
         seen = self._read(day for span in earlier for day in self._day_folders(span, sizes))
-        if sum(sizes.values()) <= BROADCAST_ROWS:
+        if (size := sum(sizes.values())) <= BROADCAST_ROWS:
             # A small batch goes to the stored fingerprints, and at most one per row comes back.
             asked = F.broadcast(marked.select(FINGERPRINT))
             seen = F.broadcast(seen.join(asked, FINGERPRINT, "left_semi"))
-        # Each task drops the copies among its own rows before the shuffle.
-        unseen = self.convert(marked.distinct()).join(seen, FINGERPRINT, "left_anti")
-        new = replace_table(self.location / "newest", unseen)
+        new = self._unseen(marked, seen, size)
 
         span = self._spans(batch_id + 1)[-1]
         absorbed = self._read(self._folder(old) for old in earlier if old.start in span)
@@ -68,6 +73,22 @@ class FirstCopies:
             partial(publish, new.drop(*absorbed.columns)),
         )
 
+    def _unseen(self, rows: DataFrame, seen: DataFrame, size: int) -> DataFrame:
+        """One converted copy of each row that is not ``seen``, to be read without a shuffle."""
+        # Either way, each task drops the copies among its own rows before the shuffle.
+        if has_places(rows):
+            placed = with_places(rows)
+            firsts = self.convert(placed).groupBy(FINGERPRINT).agg(F.min(PLACE).alias(PLACE))
+            chosen = firsts.join(seen, FINGERPRINT, "left_anti")
+            marks = replace_table(self.location / "marks", marks_of(chosen))
+            placed = _without_negative_zeros(placed)
+            if size <= BROADCAST_MARKS:
+                return self.convert(keep_marked(placed, F.broadcast(marks)))
+            unseen = keep_marked(self.convert(placed), marks)
+        else:
+            unseen = self.convert(rows.distinct()).join(seen, FINGERPRINT, "left_anti")
+        return replace_table(self.location / "newest", unseen)
+
     def _spans(self, batches: int) -> list[range]:
         """The stretches of batches, oldest first, whose folders hold the first ``batches``."""
         spans, width = [], 1
@@ -94,6 +115,13 @@ class FirstCopies:
             return reader.parquet(*paths).select(FINGERPRINT_SCHEMA.names)
 
 
+def _without_negative_zeros(rows: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0 as ``distinct`` does, so that it does not matter which copy is kept."""
+    names = [f.name for f in rows.schema if isinstance(f.dataType, FloatType | DoubleType)]
+    zero = F.lit(0).cast("float")
+    return rows.withColumns({name: F.col(quoted(name)) + zero for name in names})
+
+
 def _with_fingerprint(rows: DataFrame) -> DataFrame:
     """Add the fingerprint, which is the same for rows that ``distinct`` takes for equal."""
     # The hash passes over nulls, so where they are is hashed as well.

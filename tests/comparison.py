@@ -1,5 +1,6 @@
 """Comparing a Spark result with what DuckDB computes from the same tables."""
 
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -9,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cablake.queries.sql import with_shared_steps
 
@@ -72,3 +73,16 @@ def _sorted(table: pa.Table) -> pa.Table:
     keys = exact + [column.cast(pa.float32(), safe=False) for column in floats]
     by_keys = pa.table(keys, names=[str(place) for place in range(len(keys))])
     return table.take(pc.sort_indices(by_keys, [(n, "ascending") for n in by_keys.column_names]))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that tasks write to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before

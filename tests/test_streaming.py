@@ -23,7 +23,7 @@ from cablake.schemas import (
     columns_of,
     schema_of,
 )
-from cablake.sources.tables import local_table
+from cablake.sources.tables import local_table, replace_table
 from cablake.streaming import trips
 from cablake.streaming.repeats import FirstCopies
 from cablake.streaming.requests import DemandWindowsStream, FareQuotesStream
@@ -43,7 +43,7 @@ from tests.builders import (
     write_file,
     zone_trip,
 )
-from tests.comparison import plan_of
+from tests.comparison import plan_of, shuffled_bytes
 from tests.stops import Stopped, stop_before_marker
 
 
@@ -231,6 +231,42 @@ def test_fingerprints_are_merged_into_ever_fewer_folders(spark, output):
     assert passed == [[0], [1], [2], [3], [3], [4]]
 
 
+@pytest.mark.parametrize("limit", [10_000, 0], ids=["small batches", "large batches"])
+def test_repeats_are_removed_without_shuffling_or_storing_whole_rows(
+    spark, folder, output, monkeypatch, limit
+):
+    monkeypatch.setattr("cablake.streaming.repeats.BROADCAST_ROWS", limit)
+    number = F.col("id") % 2_500
+    note = F.concat(*(F.sha2((number * 8 + n).cast("string"), 512) for n in range(8)))
+    wide = spark.range(0, 4_000, 1, 3).select(number.alias("number"), note.alias("note"))
+    rows = replace_table(folder / "wide rows", wide)
+    seen, passed = FirstCopies(output, F.col("number") % 2), []
+
+    def feed_twice():
+        for batch_id, batch in enumerate([rows.where("number % 3 = 0"), rows]):
+            seen.add(batch, batch_id, lambda new: passed.append(sorted(values(new, "number"))))
+
+    assert shuffled_bytes(spark, feed_twice) + output.size() < (folder / "wide rows").size() / 8
+    assert passed == [list(range(0, 2_500, 3)), [n for n in range(2_500) if n % 3]]
+
+
+@pytest.mark.parametrize("limit", [100, 0], ids=["broadcast marks", "shuffled marks"])
+def test_first_copies_from_files_are_the_distinct_rows(spark, folder, output, monkeypatch, limit):
+    monkeypatch.setattr("cablake.streaming.repeats.BROADCAST_MARKS", limit)
+    odd = [(-0.0, -0.0), (0.0, 0.0), (NAN, None), (None, NAN), (None, None), (0.1, 0.1)] * 2
+    rows = replace_table(folder / "odd", local_table(spark, odd, "a float, b double"))
+    named_twice = spark.read.parquet(*[(folder / "odd").uri] * 2)
+    exploded = rows.withColumn("n", F.explode(F.array(F.lit(1), F.lit(1), F.lit(2))))
+
+    def content(table):
+        return table.dtypes, sorted(map(repr, table.collect()))
+
+    for batch in (rows, named_twice, exploded):
+        passed = []
+        FirstCopies(output, F.lit(None)).add(batch, 0, passed.append)
+        assert content(*passed) == content(batch.distinct())
+
+
 def test_only_spells_within_the_gap_of_a_new_piece_are_taken_up(spark):
     def spells(*spans):
         rows = [(zone, at(f"2010-04-{a}"), at(f"2010-04-{b}"), 1) for zone, a, b in spans]
