@@ -105,7 +105,8 @@ def _merge(
         after = hashes.follows(order[halfway], later[searching], depth)
         high[searching[after]] = halfway[after]
         low[searching[~after]] = halfway[~after] + 1
-    landings = low + ranges(0, tails)
+    # After a collision the places found need not ascend, and two entries could land on one.
+    landings = np.maximum.accumulate(low) + ranges(0, tails)
     vacant = np.zeros(len(order), bool)
     vacant[ranges(middles - width, heads + tails)] = True
     vacant[landings] = False

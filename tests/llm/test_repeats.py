@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from cablake.llm import queries
@@ -36,6 +36,7 @@ few_letters = st.lists(st.sampled_from([0, 97, 98, 255]), max_size=80).map(bytes
 
 
 @given(few_letters, st.integers(1, 12), st.sampled_from([PRIME, 251]))
+@example(b"\x00\x00\x00\x00\x00\xff\xff\x00\x00\xff\x00aa\x00b\xffa\x00\xff", 12, 251)
 @settings(deadline=None)
 def test_suffixes_sort_exactly_even_if_hashes_collide(data, depth, prime):
     starts = np.arange(max(len(data) - depth + 1, 0))
