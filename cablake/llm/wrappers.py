@@ -7,7 +7,8 @@ has too, which hold the same text, and which holds its own article. The votes ar
 so a group with any share of the pages costs a few rows per task. Nodes whose text is constant are
 the template. The varying node that most pages chose is the content slot.
 
-Pages are read three times, and not shuffled as long as the wrappers fit in a broadcast.
+Induction parses each page once and stores its skeleton, from which it is grouped and votes. Pages
+are read three times, and not shuffled as long as the wrappers fit in a broadcast.
 """
 
 import hashlib
@@ -22,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.llm.columns import text_bytes, unwrapped, with_computed, wrapped
-from cablake.llm.dom import SECTIONS, TEXT_BLOCKS, Node, parse
+from cablake.llm.columns import PIECE_BYTES, text_bytes, unwrapped, with_computed, wrapped
+from cablake.llm.dom import SECTIONS, TEXT_BLOCKS, Node, of_skeleton, parse, skeleton_of
 from cablake.llm.tree_matching import Outline
 from cablake.operators.joins import Lookup
+from cablake.sources.scratch import materialize
 
 EXEMPLARS = 3
 LEVELS = range(3)
@@ -37,6 +39,9 @@ CAPTIONS = frozenset("caption dt h2 h3 h4 h5 h6 th".split())
 # So many pages must agree before they overrule what a page itself marks as its article.
 QUORUM = 3
 RECENT_GROUPS = 64 * len(LEVELS)
+# Packed skeletons of this size stand for about as many pages as a usual piece of html.
+SKELETON_PIECE_BYTES = PIECE_BYTES // 16
+SKELETONS = "layouts array<long>, skeleton binary"
 VOTES = (
     "votes array<struct<"
     "level int, exemplar int, node int, parent int, is_same boolean, is_slot boolean>>"
@@ -58,24 +63,34 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     copy of the exemplar in question.
     """
 
+    def describe(htmls: pa.Array) -> dict:
+        found = [(_layouts(root), _pack(skeleton_of(root))) for root in _trees(htmls)]
+        return {"layouts": [own for own, _ in found], "skeleton": [own for _, own in found]}
+
     def outline(exemplars: pa.Array) -> dict:
         drafts = ([(Outline.entries_of(r), [], []) for r in _trees(e.values)] for e in exemplars)
         return {"wrappers": list(map(_pack, drafts))}
 
-    def vote(htmls: pa.Array, packed: pa.Array) -> dict:
-        by_page = zip(_trees(htmls), packed.to_pylist())
+    def vote(skeletons: pa.Array, packed: pa.Array) -> dict:
+        by_page = zip(map(of_skeleton, map(_unpack, skeletons.to_pylist())), packed.to_pylist())
         return {"votes": [list(_votes(root, unpacked.by_level(own))) for root, own in by_page]}
 
     def settle(packed: pa.Array, tallies: pa.Array) -> dict:
         return {"wrappers": [_settle(d.as_py(), own.as_py()) for d, own in zip(packed, tallies)]}
 
     hosted = _hosted(pages).drop("row").where("host IS NOT NULL AND length(html) > 0")
-    grouped, unpacked = _with_layouts(hosted), _RecentWrappers()
-    chosen = _exemplars(grouped)
+    drawn, unpacked = hosted.withColumn("draw", F.xxhash64("html")), _RecentWrappers()
+    grouped = materialize(with_computed(drawn, [F.col("html")], describe, SKELETONS).drop("html"))
+    chosen = (
+        Lookup(_exemplars(grouped))
+        .join_to(drawn, ["host", "draw"])
+        .groupBy(GROUP)
+        .agg(F.sort_array(F.collect_set("html")).alias("html"))
+    )
     drafts = Lookup(with_computed(chosen, [F.col("html")], outline, "wrappers binary").drop("html"))
-    met = _with_wrappers(grouped, drafts)
+    met, ballots = _with_wrappers(grouped, drafts), [F.col("skeleton"), F.col("wrappers")]
     tallies = (
-        with_computed(met, [F.col("html"), F.col("wrappers")], vote, VOTES)
+        with_computed(met, ballots, vote, VOTES, SKELETON_PIECE_BYTES)
         .selectExpr("host", "layouts", "inline(votes)")
         .withColumn("layout", F.expr("layouts[level]"))
         .groupBy(*GROUP, "exemplar", "node", "parent")
@@ -147,21 +162,18 @@ def _layouts(root: Node) -> list[int]:
 
 
 def _exemplars(pages: DataFrame) -> DataFrame:
-    """The ``html`` of a few pages of each group that has two different ones."""
-    drawn = pages.select(
-        "host", "html", F.xxhash64("html").alias("draw"), F.posexplode("layouts").alias(*GROUP[1:])
-    )
+    """The ``draw`` of a few pages of each group that has two different ones."""
+    drawn = pages.select("host", "draw", F.posexplode("layouts").alias(*GROUP[1:]))
     return (
         drawn.groupBy(*GROUP, F.pmod("draw", F.lit(EXEMPLARS)))
         .agg(
-            F.min_by("html", "draw").alias("html"),
             F.count("*").alias("pages"),
             F.min("draw").alias("lowest"),
             F.max("draw").alias("highest"),
         )
         .groupBy(GROUP)
         .agg(
-            F.sort_array(F.collect_list("html")).alias("html"),
+            F.collect_list("lowest").alias("draws"),
             F.sum("pages").alias("pages"),
             F.min("lowest").alias("lowest"),
             F.max("highest").alias("highest"),
@@ -169,8 +181,8 @@ def _exemplars(pages: DataFrame) -> DataFrame:
         .where("lowest < highest")
         # Groups are nested, so two of one size that share a page are the same, and one will do.
         .groupBy("host", "pages", "lowest")
-        .agg(F.min_by(F.struct("level", "layout", "html"), "level").alias("widest"))
-        .select("host", "widest.*")
+        .agg(F.min_by(F.struct("level", "layout", "draws"), "level").alias("widest"))
+        .select("host", "widest.level", "widest.layout", F.explode("widest.draws").alias("draw"))
     )
 
 
@@ -191,7 +203,7 @@ def _votes(root: Node, levels: list[list[Wrapper]]) -> Iterator[tuple]:
     for level, wrappers in enumerate(levels):
         for exemplar, (outline, _, _) in enumerate(wrappers):
             pairs = outline.align(root, digests)
-            same = {own for own, other in pairs if own.text and own.digest == other.digest}
+            same = {own for own, other in pairs if own.is_block and own.digest == other.digest}
             if _is_copy(root, guess, same):
                 continue
             slot = _find_article(root, same)
@@ -213,7 +225,7 @@ def _is_copy(root: Node, article: Node, same: set[Node]) -> bool:
 
 def _settle(drafts: bytes, tallies: list[list[int]]) -> bytes:
     """Fill in the template and the slots of a group's wrappers from the votes of its pages."""
-    wrappers = json.loads(zlib.decompress(drafts))
+    wrappers = _unpack(drafts)
     holding = {(exemplar, node): pages for exemplar, node, _, pages, same, _ in tallies if not same}
     for exemplar, node, parent, pages, same, slot in tallies:
         _, template, slots = wrappers[exemplar]
@@ -224,8 +236,12 @@ def _settle(drafts: bytes, tallies: list[list[int]]) -> bytes:
     return _pack(wrappers)
 
 
-def _pack(wrappers: list) -> bytes:
-    return zlib.compress(json.dumps(wrappers).encode())
+def _pack(lists: list) -> bytes:
+    return zlib.compress(json.dumps(lists).encode())
+
+
+def _unpack(packed: bytes) -> list:
+    return json.loads(zlib.decompress(packed))
 
 
 class _RecentWrappers(dict):
@@ -239,7 +255,7 @@ class _RecentWrappers(dict):
             self.clear()
         self[packed] = [
             Wrapper(Outline.of_entries(entries), dict(template), dict(slots))
-            for entries, template, slots in (json.loads(zlib.decompress(packed)) if packed else [])
+            for entries, template, slots in (_unpack(packed) if packed else [])
         ]
         return self[packed]
 
@@ -310,7 +326,7 @@ def _find_article(root: Node, template: set[Node]) -> Node:
             if node.tag not in TEXT_BLOCKS:
                 yield node
 
-    blocks = [node for node in parents if node.text and node not in template]
+    blocks = [node for node in parents if node.is_block and node not in template]
     titled = {holder for block in blocks if block.tag == "h1" for holder in holders(block)}
     prose, scores = Counter(), Counter({scope: 0})
     for block in blocks:

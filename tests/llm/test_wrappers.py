@@ -6,10 +6,11 @@ import re
 import pytest
 
 from cablake.llm import queries
-from cablake.llm.dom import parse
+from cablake.llm.dom import of_skeleton, parse, skeleton_of
 from cablake.llm.tree_matching import Outline
 from cablake.llm.wrappers import extract_main_text, induce_wrappers
-from cablake.sources.tables import local_table
+from cablake.sources.tables import local_table, replace_table
+from tests.comparison import plan_of
 from tests.llm.builders import prose, stored_rows, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -86,6 +87,32 @@ def test_blocks_of_careless_markup(page, blocks):
     assert [node.text for node in parse(page).walk() if node.text] == blocks
 
 
+def test_every_kind_of_white_space_becomes_one_space():
+    for space in filter(str.isspace, map(chr, range(0x110000))):
+        page = parse(f"<p>{space}a{space}b{space}<p>c{space} d")
+        assert [node.text for node in page.children] == ["a b", "c d"]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_skeleton_keeps_the_structure_of_a_page_without_its_text(layout):
+    def structure(root):
+        names = ("tag", "label", "role", "classes", "digest", "chars", "link_chars", "size")
+        return [[getattr(node, name) for name in names] for node in root.walk()]
+
+    page = parse(LAYOUTS[layout](article(1), 1))
+    restored = of_skeleton(skeleton_of(page))
+    assert structure(restored) == structure(page)
+    assert [node.is_block for node in restored.walk()] == [bool(node.text) for node in page.walk()]
+    assert article(1)[0] not in str(skeleton_of(page))
+
+
+def test_pages_vote_without_their_html_being_read_again(spark, folder):
+    rows = [(0, *row) for row in site("unmarked", [*map(article, range(8))])]
+    wrappers = induce_wrappers(replace_table(folder / "pages", local_table(spark, rows, PAGES)))
+    assert "html:string" not in plan_of(wrappers)
+    assert wrappers.select("host", "level").collect() == [("unmarked.example", 0)]
+
+
 def test_matching_keeps_order_and_levels_and_prefers_equal_text():
     page = parse("<div><p>new<p>newer<p>same</div><ul><li>x</ul><h2>deep</h2>")
     exemplar = parse("<ul></ul><div><p>old<p>same<h2>deep</h2></div>")
