@@ -14,6 +14,11 @@ PARQUET_BYTES_PER_PARTITION = 64 * 2**20
 # Beyond this, keeping track of the shuffle's blocks costs more than letting tasks spill.
 MAX_PARTITIONS = 100_000
 CONCURRENT_STEPS = 8
+LEAN_WRITES = {
+    # A task keeps a file open in each of so many folders, and sorts its rows only if it meets more.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def get_session(name: str = "cablake", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,12 +56,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(INITIAL_PARTITIONS, usual))
 
 
-def shuffles_sized_for(spark: SparkSession, parquet_bytes: int) -> AbstractContextManager[None]:
+def shuffles_sized_for(
+    spark: SparkSession, parquet_bytes: int, per_partition: int | None = None
+) -> AbstractContextManager[None]:
     """Inside the block, start shuffles with enough partitions for this much Parquet input.
 
     Spark merges partitions that turn out small, but never splits those of an aggregation.
     """
-    needed = min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    needed = min(parquet_bytes // (per_partition or PARQUET_BYTES_PER_PARTITION), MAX_PARTITIONS)
     return default_settings(spark, {INITIAL_PARTITIONS: str(max(shuffle_width(spark), needed))})
 
 

@@ -1,8 +1,10 @@
 """Dropping repeated rows from a stream, at a cost that follows the batch and not the history."""
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +56,7 @@ class FirstCopies:
         )
         sizes = dict(marked.groupBy("day").count().collect())
         earlier = self._spans(batch_id)
-        seen = self._read(day for span in earlier for day in self._day_folders(span, sizes))
-        if (size := sum(sizes.values())) <= BROADCAST_ROWS:
-            # A small batch goes to the stored fingerprints, and at most one per row comes back.
-            asked = F.broadcast(marked.select(FINGERPRINT))
-            seen = F.broadcast(seen.join(asked, FINGERPRINT, "left_semi"))
-        new = self._unseen(marked, seen, size)
+        new = self._unseen(marked, self._seen(marked, sizes, earlier), sum(sizes.values()))
 
         span = self._spans(batch_id + 1)[-1]
         absorbed = self._read(self._folder(old) for old in earlier if old.start in span)
@@ -73,6 +70,23 @@ class FirstCopies:
             partial(publish, new.drop(*absorbed.columns)),
         )
 
+    def _seen(self, rows: DataFrame, sizes: dict[str, int], spans: list[range]) -> DataFrame:
+        """The fingerprints of ``spans`` that the rows, of which each day has ``sizes``, may repeat.
+
+        The rows of the sparsest days go to the stored fingerprints, and at most one per row comes
+        back. A few late rows thus do not send all that is stored of their days through a shuffle.
+        """
+
+        def stored(days: list[str]) -> DataFrame:
+            return self._read(day for span in spans for day in self._day_folders(span, days))
+
+        days = sorted(sizes, key=sizes.get)
+        cut = bisect_right(list(accumulate(map(sizes.get, days))), BROADCAST_ROWS)
+        sparse, crowded = days[:cut], days[cut:]
+        asked = (rows.where(F.col("day").isin(sparse)) if crowded else rows).select(FINGERPRINT)
+        found = stored(sparse).join(F.broadcast(asked), FINGERPRINT, "left_semi")
+        return found.unionByName(stored(crowded)) if crowded else F.broadcast(found)
+
     def _unseen(self, rows: DataFrame, seen: DataFrame, size: int) -> DataFrame:
         """One converted copy of each row that is not ``seen``, to be read without a shuffle."""
         # Either way, each task drops the copies among its own rows before the shuffle.

@@ -11,12 +11,20 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cablake.session import shuffles_sized_for
+from cablake.session import LEAN_WRITES, default_settings, shuffles_sized_for
 from cablake.sources.storage import Location
 from cablake.streaming.inbox import SchemaGate
 
 # The most that one batch takes out of an inbox with a backlog.
 BATCH_BYTES = 64 * 2**30
+# A larger batch gets more tasks, not larger ones, so that their hash tables and sorts do not spill.
+# This much Parquet holds under half a million trips, whose fingerprints take about half as much.
+TASK_BYTES = 16 * 2**20
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+    "spark.sql.files.openCostInBytes": str(TASK_BYTES // 32),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES // 2),
+}
 # The fixed columns of Spark's "binaryFile" source.
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -52,7 +60,10 @@ def follow(job: StreamJob, inbox: Location, seconds: int, batch_bytes: int = BAT
 def _run(job: StreamJob, inbox: Location, batch_bytes: int, **trigger) -> None:
     def consume(arrivals: DataFrame, batch_id: int) -> None:
         sizes = {unquote(uri): size for uri, size in arrivals.collect()}
-        with shuffles_sized_for(inbox.spark, sum(sizes.values())):
+        with (
+            shuffles_sized_for(inbox.spark, sum(sizes.values()), TASK_BYTES),
+            default_settings(inbox.spark, SMALL_TASKS | LEAN_WRITES),
+        ):
             job.consume(job.gate.admit(sorted(sizes), batch_id), batch_id)
 
     # By default Spark passes over a file whose date is a week behind the newest one's.

@@ -1,6 +1,6 @@
 """Comparing a Spark result with what DuckDB computes from the same tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -86,3 +86,25 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     before = so_far()
     action()
     return so_far() - before
+
+
+def bytes_spilled_by_sorts(spark: SparkSession, action: Callable[[], object], rows: int) -> int:
+    """The bytes that tasks spill while ``action`` runs, if a sort has memory for only ``rows``."""
+    context = spark.sparkContext._jsc.sc()
+    limit = "spark.shuffle.spill.numElementsForceSpillThreshold"
+
+    def by_stage(after: int) -> Iterator[tuple[int, int]]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        stages = newest_first.iterator()
+        while stages.hasNext() and (stage := stages.next()).stageId() > after:
+            yield stage.stageId(), stage.diskBytesSpilled()
+
+    latest, _ = next(by_stage(-1), (-1, 0))
+    context.conf().set(limit, str(rows))
+    try:
+        action()
+    finally:
+        context.conf().remove(limit)
+    return sum(spilled for _, spilled in by_stage(latest))

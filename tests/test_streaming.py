@@ -23,6 +23,7 @@ from cablake.schemas import (
     columns_of,
     schema_of,
 )
+from cablake.session import default_settings
 from cablake.sources.tables import local_table, replace_table
 from cablake.streaming import trips
 from cablake.streaming.repeats import FirstCopies
@@ -43,7 +44,7 @@ from tests.builders import (
     write_file,
     zone_trip,
 )
-from tests.comparison import plan_of, shuffled_bytes
+from tests.comparison import bytes_spilled_by_sorts, plan_of, shuffled_bytes
 from tests.stops import Stopped, stop_before_marker
 
 
@@ -250,6 +251,28 @@ def test_repeats_are_removed_without_shuffling_or_storing_whole_rows(
     assert passed == [list(range(0, 2_500, 3)), [n for n in range(2_500) if n % 3]]
 
 
+def test_a_batch_of_several_months_is_staged_without_spilling(spark, output, feed):
+    job = trips.StagedTripsStream(output)
+    rows = [raw_trip(source_month=f"2009-0{n % 3 + 1}", Fare_Amt=float(n)) for n in range(600)]
+    assert bytes_spilled_by_sorts(spark, lambda: feed(job, rows), rows=100) == 0
+    stored = job.read().select(FARE, "source_month").collect()
+    assert sorted(stored) == [(n, f"2009-0{n % 3 + 1}") for n in range(600)]
+
+
+def test_late_rows_of_a_large_batch_do_not_shuffle_their_whole_day(spark, output, monkeypatch):
+    monkeypatch.setattr("cablake.streaming.repeats.BROADCAST_ROWS", 10)
+    seen, passed = FirstCopies(output, F.expr("id div 20000")), []
+    seen.add(spark.range(1, 20_005), 0, lambda new: None)
+    batch = spark.range(3).union(spark.range(20_000, 20_050))
+
+    def add():
+        seen.add(batch, 1, lambda new: passed.extend(values(new, "id")))
+
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, add) < output.size() / 8
+    assert sorted(passed) == [0, *range(20_005, 20_050)]
+
+
 @pytest.mark.parametrize("limit", [100, 0], ids=["broadcast marks", "shuffled marks"])
 def test_first_copies_from_files_are_the_distinct_rows(spark, folder, output, monkeypatch, limit):
     monkeypatch.setattr("cablake.streaming.repeats.BROADCAST_MARKS", limit)
